@@ -1,6 +1,12 @@
 """Settings of a forecast. The defaults describe the standard monthly run."""
 
-from dataclasses import dataclass
+import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from pathlib import Path
+from typing import Any
+
+from shelfcast.errors import InputError
 
 
 @dataclass(frozen=True)
@@ -116,3 +122,20 @@ class ForecastConfig:
 
 
 DEFAULT_CONFIG = ForecastConfig()
+
+
+def read_config(path: Path) -> ForecastConfig:
+    """The defaults with the changes in a TOML file, whose sections are the fields above."""
+    try:
+        return _changed(DEFAULT_CONFIG, tomllib.loads(path.read_text(encoding="utf-8")))
+    except (OSError, AttributeError, TypeError, ValueError) as error:
+        raise InputError(f"cannot use the settings in {path}: {error}") from error
+
+
+def _changed(settings: Any, changes: Mapping[str, Any]) -> Any:
+    def converted(name: str, value: Any) -> Any:
+        if isinstance(value, dict):
+            return _changed(getattr(settings, name), value)
+        return tuple(value) if isinstance(value, list) else value
+
+    return replace(settings, **{name: converted(name, value) for name, value in changes.items()})

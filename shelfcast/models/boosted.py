@@ -58,7 +58,7 @@ def fit_boosted(data: TrainingSet, settings: BoostedSettings) -> BoostedModel:
         maxIter=settings.max_rounds,
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_share,
+        subsamplingRate=settings.row_share if data.can_sample else 1.0,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=settings.max_bins,
         seed=settings.seed,

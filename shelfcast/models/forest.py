@@ -21,6 +21,7 @@ def fit_forest(data: TrainingSet, settings: ForestSettings) -> ForestModel:
         return ForestModel(data.features, None, [0.0] * len(data.features))
     forest = RandomForestRegressor(
         numTrees=settings.trees,
+        bootstrap=data.can_sample,
         featureSubsetStrategy="all",
         maxBins=settings.max_bins,
         seed=settings.seed,

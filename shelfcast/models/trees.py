@@ -22,6 +22,9 @@ Ensemble = GBTRegressionModel | RandomForestRegressionModel
 # Row sampling draws instances, so none may stand for more than this share of the train rows.
 MAX_INSTANCE_SHARE = 1 / 20_000
 
+# A sample of fewer rows than this could come out empty, and its tree would predict 0.
+MIN_ROWS_TO_SAMPLE = 32
+
 # Every task ships a histogram of all open nodes per tree level, which only pays on this many rows.
 MIN_INSTANCES_PER_TASK = 30_000
 MAX_INSTANCES_PER_TASK = 1_000_000
@@ -73,6 +76,10 @@ class TrainingSet:
     def size(self, split: str) -> SplitSize:
         return self.sizes.get(split, SplitSize())
 
+    @property
+    def can_sample(self) -> bool:
+        return self.size("train").n_rows >= MIN_ROWS_TO_SAMPLE
+
     def instances(self, split: str) -> DataFrame:
         """A split as MLlib reads it: ``features``, ``label`` and ``weight``."""
         return self._assembled(self.vectors.where(f"split = '{split}'"), "n_rows")

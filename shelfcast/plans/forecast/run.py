@@ -25,7 +25,7 @@ def run_forecast(
 ) -> DataFrame:
     """Read the six CSV files in ``input_dir`` and forecast every request with all three models.
 
-    ``output_dir`` receives ``tables`` (the inputs as Parquet, which every other job can read),
+    ``output_dir`` receives ``tables`` (the inputs as Parquet, which other jobs can read),
     ``reports``, ``model_inputs``, ``models``, ``model_errors`` and ``forecasts``. Each step reads
     what the one before it wrote, so a stopped run resumes at its first unfinished output.
 

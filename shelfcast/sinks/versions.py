@@ -83,7 +83,8 @@ class KeyedTable:
             return False
 
         def write(draft: Location) -> None:
-            derive(rows, is_deleted=delete_where, version=f"{version}L").write.parquet(draft.path)
+            marked = derive(rows, is_deleted=f"({delete_where}) IS TRUE", version=f"{version}L")
+            marked.write.parquet(draft.path)
             (draft / NOTE_FILE).write_json(note)
 
         self._changes[version].publish(write)

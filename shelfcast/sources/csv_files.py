@@ -34,7 +34,7 @@ def csv_scan(
         multiline = _has_quoted_line_breaks(spark, path)
 
     def read(**options: object) -> DataFrame:
-        return spark.read.csv(path, multiLine=multiline, **READ_OPTIONS, **options)
+        return spark.read.options(multiLine=multiline, **READ_OPTIONS, **options).csv(path)
 
     if layout is None:
         return read(inferSchema=True, nullValue="NA", preferDate=False, timestampFormat="'never'")

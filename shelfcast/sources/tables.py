@@ -6,8 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.errors import InputError
+from shelfcast.folders import Location
 from shelfcast.frames import derive
 from shelfcast.functions.numeric import nan_to_null
+from shelfcast.session import for_each
 
 SCHEMAS = {
     "daily_sales": (
@@ -23,20 +26,35 @@ SCHEMAS = {
     "ad_spend": "market_id BIGINT, tv DOUBLE, radio DOUBLE, newspaper DOUBLE, product_sales DOUBLE",
 }
 
+# The load stamp is no part of the source files. Only the jobs about late sales need it.
+OPTIONAL_COLUMNS = {"received_at"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file or folder named after it."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table with whatever columns and types its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not Location(spark, path).exists():
+        raise InputError(f"missing input table {path}")
+    return spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan the declared columns of one input table, in their declared types.
+
+    The files are asked for their columns, because Spark would read a missing one as all null.
+    """
+    stored = read_as_stored(spark, data_dir, name)
+    declared = dict(field.split() for field in SCHEMAS[name].split(", "))
+    absent = declared.keys() - set(stored.columns)
+    if missing := sorted(absent - OPTIONAL_COLUMNS):
+        raise InputError(f"{table_path(data_dir, name)} lacks the column(s) {', '.join(missing)}")
+    present = (column for column in declared if column not in absent)
+    return stored.selectExpr(*(f"CAST({c} AS {declared[c]}) AS {c}" for c in present))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +77,7 @@ class ForecastInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> ForecastInputs:
-        return cls(
-            read_sales(spark, data_dir),
-            read_table(spark, data_dir, "item_catalog"),
-            read_table(spark, data_dir, "forecast_requests"),
-        )
+        names = ("daily_sales", "item_catalog", "forecast_requests")
+        tables = for_each(spark, names, lambda name: read_table(spark, data_dir, name))
+        sales, catalog, requests = tables.values()
+        return cls(without_nan(sales), catalog, requests)

@@ -23,6 +23,11 @@ def statement(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, including those that only serve others."""
+    return set(_texts())
+
+
 def _uses(name: str) -> list[str]:
     line = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
     return line[1].split(", ") if line else []

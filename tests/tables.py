@@ -75,3 +75,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     rows = map(tuple, frame.select(*columns or ["*"]).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file under a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
