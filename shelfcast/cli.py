@@ -18,6 +18,7 @@ from shelfcast.plans.forecast.run import run_forecast
 from shelfcast.plans.forecast.serving import score_with_saved_models, train_models
 from shelfcast.session import build_session
 from shelfcast.sinks.outputs import Outputs
+from shelfcast.sinks.scratch import temporary_scratch
 from shelfcast.streaming.job import read_arrivals
 
 Command = Callable[[argparse.Namespace, ForecastConfig], DataFrame | None]
@@ -37,12 +38,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.command(args, read_config(args.config) if args.config else DEFAULT_CONFIG)
+        config = read_config(args.config) if args.config else DEFAULT_CONFIG
+        with temporary_scratch():
+            if (result := args.command(args, config)) is not None:
+                result.show(args.show, truncate=40)
     except (InputError, AnalysisException) as error:
         print(f"shelfcast: {str(error).splitlines()[0]}", file=sys.stderr)
         return 2
-    if result is not None:
-        result.show(args.show, truncate=40)
     return 0
 
 

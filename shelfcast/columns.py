@@ -13,6 +13,10 @@ ROLLUP = ("date_block_num", "shop_id", "item_category_id", "item_id", *MEASURES)
 CALENDAR = ("year", "month")
 PANEL = (*CELL, "item_category_id", *MEASURES, *CALENDAR)
 
+# The values of ``split`` among the feature rows, and among the rows that the models read.
+TIME_SPLITS = ("train", "validation", "holdout")
+MODEL_SPLITS = ("train", "validation", "scoring")
+
 # Each target mean with the columns that it is grouped by.
 TARGET_MEANS = {
     "shop_mean": ("shop_id",),

@@ -75,10 +75,14 @@ class Location:
             if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
                 raise OSError(f"could not publish {self}; is another job writing it?")
         except Exception:
-            self._file_system.delete(draft._hadoop_path, True)
+            draft.discard()
             raise
         return True
 
+    def discard(self) -> None:
+        """Remove a draft or scratch table that this run wrote under a name of its own making."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

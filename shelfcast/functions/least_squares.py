@@ -12,20 +12,20 @@ import numpy as np
 RANK_TOLERANCE = 1e-11
 
 
-def product_sums(features: Sequence[str], label: str, weight: str = "1D") -> str:
+def product_sums(columns: Sequence[str], weight: str = "1D") -> str:
     """An aggregate that returns the upper triangle of the sums of products as one array."""
-    terms = ["1D", *features, label]
+    terms = ["1D", *columns]
     products = (f"{weight} * {a} * {b}" for row, a in enumerate(terms) for b in terms[row:])
     return f"array({', '.join(f'sum({product})' for product in products)})"
 
 
 def solve(sums: Sequence[float], spans: Sequence[float], scaled: bool) -> np.ndarray:
-    """The intercept followed by the slopes, given ``product_sums`` and each feature's range.
+    """The intercept followed by the slopes, given ``product_sums`` and each column's range.
 
     Where several fits are equally good, the one with the smallest sum of squared slopes is taken:
     slopes per range if ``scaled``, otherwise per unit. A constant feature has slope 0.
     """
-    spans = np.asarray(spans, dtype=float)
+    spans, label_span = np.asarray(spans[:-1], dtype=float), spans[-1]
     products = np.zeros((len(spans) + 2,) * 2)
     products[np.triu_indices_from(products)] = sums
     products += np.triu(products, 1).T
@@ -34,7 +34,7 @@ def solve(sums: Sequence[float], spans: Sequence[float], scaled: bool) -> np.nda
 
     slopes = np.zeros(len(spans))
     varying = np.flatnonzero((spans > 0) & (np.diag(covariance)[:-1] > 0))
-    if varying.size:
+    if varying.size and label_span > 0:
         deviations = np.sqrt(np.diag(covariance)[varying])
         correlation = covariance[np.ix_(varying, varying)] / np.outer(deviations, deviations)
         eigenvalues, directions = np.linalg.eigh(correlation)

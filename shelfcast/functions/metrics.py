@@ -1,41 +1,65 @@
-"""Forecast errors as aggregates. Rows without a prediction enter none of them."""
+"""Forecast errors as aggregates."""
 
+from dataclasses import dataclass
 
-def rmse(prediction: str = "prediction", label: str = "label", weight: str | None = None) -> str:
-    """Root mean squared error; ``weight`` says for how many equal rows a row stands."""
-    squared = _squared_error(prediction, label)
-    if weight is None:
-        return f"sqrt(avg({squared}))"
-    return f"sqrt(sum({weight} * {squared}) / sum(IF({prediction} IS NULL, NULL, {weight})))"
 
+@dataclass(frozen=True)
+class Errors:
+    """The error figures of one prediction column. Rows without a prediction enter none of them.
 
-def mae(prediction: str = "prediction", label: str = "label") -> str:
-    """Mean absolute error."""
-    return f"avg(abs({prediction} - {label}))"
+    ``weight`` says for how many equal rows a row stands.
+    """
 
+    prediction: str = "prediction"
+    label: str = "label"
+    weight: str | None = None
 
-def r2(prediction: str = "prediction", label: str = "label") -> str:
-    """Share of the label's variance that is explained; negative if worse than the label's mean.
+    @property
+    def n_rows(self) -> str:
+        return f"coalesce(sum({self._counted(self.weight or '1')}), 0)"
 
-    Constant labels have no variance to explain: a perfect fit then scores 1 and any other 0.
-    """
-    mean_squared = f"avg({_squared_error(prediction, label)})"
-    variance = f"var_pop(IF({prediction} IS NULL, NULL, {label}))"
-    return f"""CASE
-        WHEN {variance} = 0 THEN IF({mean_squared} = 0, 1D, 0D)
-        ELSE 1 - {mean_squared} / {variance}
-    END"""
-
-
-def error_figures(prediction: str = "prediction", label: str = "label") -> dict[str, str]:
-    """All three figures and the number of rows behind them, by column name."""
-    return {
-        "n_rows": f"count({prediction})",
-        "rmse": rmse(prediction, label),
-        "mae": mae(prediction, label),
-        "r2": r2(prediction, label),
-    }
-
-
-def _squared_error(prediction: str, label: str) -> str:
-    return f"(({prediction} - {label}) * ({prediction} - {label}))"
+    @property
+    def rmse(self) -> str:
+        """Root mean squared error."""
+        return f"sqrt({self._mean_squared})"
+
+    @property
+    def mae(self) -> str:
+        """Mean absolute error."""
+        return self._mean(f"abs({self.prediction} - {self.label})")
+
+    @property
+    def r2(self) -> str:
+        """Share of the label's variance that is explained; negative if worse than the label's mean.
+
+        Constant labels have no variance to explain: a perfect fit then scores 1 and any other 0.
+        """
+        label = self._counted(f"double({self.label})")
+        variance = f"var_pop({label})"
+        if self.weight:
+            variance = f"({self._mean(f'{label} * {label}')} - pow({self._mean(label)}, 2))"
+        return f"""CASE
+            WHEN min({label}) = max({label}) THEN IF({self._mean_squared} = 0, 1D, 0D)
+            ELSE 1 - {self._mean_squared} / {variance}
+        END"""
+
+    def figures(self) -> dict[str, str]:
+        """All three figures and the number of rows behind them, by column name."""
+        return {"n_rows": self.n_rows, "rmse": self.rmse, "mae": self.mae, "r2": self.r2}
+
+    def in_split(self, split: str) -> "Errors":
+        """The same figures over the rows of one split."""
+        return Errors(f"IF(split = '{split}', {self.prediction}, NULL)", self.label, self.weight)
+
+    @property
+    def _mean_squared(self) -> str:
+        error = f"({self.prediction} - {self.label})"
+        return self._mean(f"{error} * {error}")
+
+    def _mean(self, value: str) -> str:
+        if not self.weight:
+            return f"avg({value})"
+        return f"(sum({self.weight} * {value}) / sum({self._counted(self.weight)}))"
+
+    def _counted(self, value: str) -> str:
+        return f"IF({self.prediction} IS NULL, NULL, {value})"

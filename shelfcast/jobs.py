@@ -36,6 +36,8 @@ BATCH_JOBS = {
         sales.scope_sales,
         sales.monthly_rollup,
         sales.sorted_sales_export,
+        panel.distinct_keys,
+        panel.panel_grid,
         panel.dense_panel,
         panel.panel_features,
         panel.pair_lag_features,
@@ -51,6 +53,7 @@ BATCH_JOBS = {
         demand.category_mean_units,
         demand.shop_mean_units,
         outliers.units_box_stats,
+        outliers.units_box_outliers,
         outliers.category_box_stats,
         outliers.outlier_cells,
         outliers.outlier_bound_sweep,

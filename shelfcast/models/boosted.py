@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 
 from shelfcast.config import BoostedSettings
-from shelfcast.frames import aggregate
-from shelfcast.models.trees import TrainingSet, TreeModel
+from shelfcast.models.trees import SplitSize, TreeData, TreeModel
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def early_stopping(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
-def fit_boosted(data: TrainingSet, settings: BoostedSettings) -> BoostedModel:
+def fit_boosted(data: TreeData, settings: BoostedSettings) -> BoostedModel:
     """Boost on the train split, and keep the rounds that the validation split supports.
 
     MLlib's own stopping rule has no patience. Since a round depends only on those before it,
@@ -63,43 +63,32 @@ def fit_boosted(data: TrainingSet, settings: BoostedSettings) -> BoostedModel:
         maxBins=settings.max_bins,
         seed=settings.seed,
         **data.tree_limits(settings.max_depth, settings.min_leaf_rows),
-    ).fit(data.train_instances())
+    ).fit(data.train)
 
-    train, validation = (_error_curve(grown, data, split) for split in ("train", "validation"))
+    train = _error_curve(grown, data.train, data.size("train"))
+    validation = _error_curve(grown, data.validation, data.size("validation"))
     best, last = early_stopping(validation, settings.patience) if validation else (len(train),) * 2
     return BoostedModel(
         features=data.features,
         ensemble=_first_rounds(grown, best),
-        importances=_importances(grown, [_label_deviation(data), *train[:best]]),
+        importances=_importances(grown, [data.size("train").variance, *np.square(train[:best])]),
         best_round=best,
         train_rmse=train[:last],
         validation_rmse=validation[:last],
     )
 
 
-def _error_curve(grown: GBTRegressionModel, data: TrainingSet, split: str) -> list[float]:
-    """RMSE over the split's original rows after each round, from one pass over its vectors."""
-    size = data.size(split)
+def _error_curve(grown: GBTRegressionModel, instances: DataFrame, size: SplitSize) -> list[float]:
+    """RMSE over a split's original rows after each round, from one pass over its instances."""
     if not size.n_rows:
         return []
-    against_means = grown.evaluateEachIteration(data.instances(split), "squared")
-    return [math.sqrt(error + size.residual_variance) for error in against_means]
+    against_means = grown.evaluateEachIteration(instances, "squared")
+    return [math.sqrt(max(error + size.variance_within, 0.0)) for error in against_means]
 
 
-def _label_deviation(data: TrainingSet) -> float:
-    """Train RMSE before the first round, that is, of always predicting the mean."""
-    mean, mean_square = aggregate(
-        data.vectors.where("split = 'train'"),
-        [],
-        mean="sum(n_rows * mean_label) / sum(n_rows)",
-        mean_square="sum(n_rows * (mean_label * mean_label + label_variance)) / sum(n_rows)",
-    ).first()
-    return math.sqrt(max(mean_square - mean * mean, 0.0))
-
-
-def _importances(grown: GBTRegressionModel, train_rmse: Sequence[float]) -> list[float]:
+def _importances(grown: GBTRegressionModel, squared_errors: Sequence[float]) -> list[float]:
     """Share each round's drop in squared error among the features that its tree split on."""
-    drops = np.maximum(-np.diff(np.square(train_rmse)), 0.0)
+    drops = np.maximum(-np.diff(squared_errors), 0.0)
     credit = drops @ [tree.featureImportances.toArray() for tree in grown.trees[: len(drops)]]
     return (credit / (credit.sum() or 1.0)).tolist()
 

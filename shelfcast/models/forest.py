@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from shelfcast.config import ForestSettings
-from shelfcast.models.trees import TrainingSet, TreeModel
+from shelfcast.models.trees import TreeData, TreeModel
 
 
 @dataclass(frozen=True)
@@ -15,7 +15,7 @@ class ForestModel(TreeModel):
     ensemble_type = RandomForestRegressionModel
 
 
-def fit_forest(data: TrainingSet, settings: ForestSettings) -> ForestModel:
+def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
     """Grow all trees together, level by level, each on its own bootstrap of the train split."""
     if not data.size("train").n_rows:
         return ForestModel(data.features, None, [0.0] * len(data.features))
@@ -26,5 +26,5 @@ def fit_forest(data: TrainingSet, settings: ForestSettings) -> ForestModel:
         maxBins=settings.max_bins,
         seed=settings.seed,
         **data.tree_limits(settings.max_depth, settings.min_leaf_rows),
-    ).fit(data.train_instances())
+    ).fit(data.train)
     return ForestModel(data.features, forest, forest.featureImportances.toArray().tolist())

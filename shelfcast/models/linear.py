@@ -1,8 +1,8 @@
 """Ordinary least squares with an intercept and no penalty.
 
-The fit is one aggregation rather than MLlib's ``LinearRegression``, for three reasons: it yields the
-scaling bounds in the same pass, it fits any number of groups at once, and it has a defined answer
-when features are collinear.
+The fit is one aggregation rather than MLlib's ``LinearRegression``, for three reasons: it yields
+the scaling bounds in the same pass, it fits any number of groups at once, and it has a defined
+answer when features are collinear.
 """
 
 from __future__ import annotations
@@ -44,6 +44,11 @@ class LinearModel(Model):
             terms.append(f"{double_literal(coefficient)} * {self.scaler.scaled(feature)}")
         return f"({' + '.join(terms)})"
 
+    @property
+    def applies(self) -> str:
+        """Whether a row gets a prediction, as a test that is cheaper than computing it."""
+        return "false" if self.intercept is None else has_all(self.features)
+
     def terms(self) -> list[tuple[str, float, float | None, float | None]]:
         """Name, coefficient and train range of the intercept and of each scaled feature."""
         if self.intercept is None:
@@ -80,44 +85,32 @@ class LinearModel(Model):
 
 
 def fit_linear(
-    train: DataFrame, features: Sequence[str], label: str = "label", scaled: bool = True
+    train: DataFrame,
+    features: Sequence[str],
+    label: str = "label",
+    weight: str = "1D",
+    scaled: bool = True,
+    centred: bool = False,
 ) -> LinearModel:
-    """Fit one model to the complete rows of ``train``.
+    """Fit one model to labelled rows, leaving out those with a missing feature.
 
     Among equally good fits it has the smallest slopes, measured on the scaled features if
-    ``scaled`` and otherwise on the raw ones.
+    ``scaled`` and otherwise on the raw ones. ``centred`` takes the sums around one of the rows,
+    which costs a small job and keeps them accurate for values that are huge but vary little.
     """
-    models = fit_linear_folds(derive(train, fold="0"), "fold", features, label, scaled=scaled)
-    return models.get(0, LinearModel(features, MinMaxScaler({}), None, ()))
+    columns, complete = [*features, label], train.where(has_all(features))
+    origin = (centred and complete.select(*columns).first()) or [0.0] * len(columns)
+    totals = aggregate(complete, [], **_totals(columns, origin, weight)).first()
+    return _solved(totals, features, origin, scaled)
 
 
 def fit_linear_folds(
-    train: DataFrame,
-    fold: str,
-    features: Sequence[str],
-    label: str = "label",
-    weight: str = "1D",
-    scaled: bool = True,
+    train: DataFrame, fold: str, features: Sequence[str], weight: str
 ) -> dict[int, LinearModel]:
-    """Fit one model for each of a few folds in a single pass."""
-    columns = [*features, label]
-    complete = train.where(has_all(columns))
-    # Sums taken around one of the rows stay accurate when values are large and vary little.
-    origin = complete.selectExpr(*columns).first()
-    if origin is None:
-        return {}
-    *inputs, target = (f"({name} - {double_literal(origin[name])})" for name in columns)
-    sums = least_squares.product_sums(inputs, target, weight)
-
-    def model(totals: Row) -> LinearModel:
-        lows, spans = np.array(totals.lows), np.subtract(totals.highs, totals.lows)
-        at_origin, *slopes = least_squares.solve(totals.sums, spans, scaled)
-        intercept = origin[label] + at_origin + np.dot(slopes, lows - origin[:-1])
-        scaler = MinMaxScaler.of(features, totals)
-        return LinearModel(features, scaler, float(intercept), (slopes * spans).tolist())
-
-    folds = aggregate(complete, [fold], sums=sums, **extremes(features))
-    return {totals[fold]: model(totals) for totals in folds.collect()}
+    """Fit one model for each of a few folds of weighted rows, all in a single pass."""
+    columns, origin = [*features, "label"], [0.0] * (len(features) + 1)
+    folds = aggregate(train.where(has_all(features)), [fold], **_totals(columns, origin, weight))
+    return {row[fold]: _solved(row, features, origin, scaled=True) for row in folds.collect()}
 
 
 @dataclass(frozen=True)
@@ -128,7 +121,9 @@ class GroupedLinearModels:
     solutions: Lookup
 
     @classmethod
-    def fit(cls, train: DataFrame, by: str, features: Sequence[str]) -> GroupedLinearModels:
+    def fit(
+        cls, train: DataFrame, by: str, features: Sequence[str], weight: str = "1D"
+    ) -> GroupedLinearModels:
         """Reduce each group to its sums of products, and solve those on the executors."""
 
         @F.pandas_udf("array<double>")
@@ -136,14 +131,31 @@ class GroupedLinearModels:
             groups = zip(sums, highs - lows, strict=True)
             return pd.Series([least_squares.solve(*group, scaled=False) for group in groups])
 
-        complete = train.where(has_all([*features, "label"]))
-        sums = least_squares.product_sums(features, "label")
-        totals = aggregate(complete, [by], sums=sums, **extremes(features))
+        columns, origin = [*features, "label"], [0.0] * (len(features) + 1)
+        totals = aggregate(train.where(has_all(features)), [by], **_totals(columns, origin, weight))
         solutions = totals.select(by, solve("sums", "lows", "highs").alias("solution"))
-        return cls(features, Lookup.computed(solutions, by))
+        return cls(features, Lookup.short(solutions, by))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the value of each row's own model; null for a group without one."""
         slopes = (f"solution[{place}] * {name}" for place, name in enumerate(self.features, 1))
         formula = " + ".join(["solution[0]", *slopes])
         return derive(self.solutions.attach(rows), **{output: formula}).drop("solution")
+
+
+def _totals(columns: Sequence[str], origin: Sequence[float], weight: str = "1D") -> dict[str, str]:
+    """The aggregates that a fit needs of the features and the label, which comes last."""
+    shifted = [f"({c} - {double_literal(value)})" for c, value in zip(columns, origin, strict=True)]
+    return {"sums": least_squares.product_sums(shifted, weight), **extremes(columns)}
+
+
+def _solved(
+    totals: Row, features: Sequence[str], origin: Sequence[float], scaled: bool
+) -> LinearModel:
+    if totals.sums[0] is None:
+        return LinearModel(features, MinMaxScaler({}), None, ())
+    spans = np.subtract(totals.highs, totals.lows)
+    at_origin, *slopes = least_squares.solve(totals.sums, spans, scaled)
+    at_lows = origin[-1] + at_origin + np.dot(slopes, np.subtract(totals.lows, origin)[:-1])
+    scaler = MinMaxScaler.of(features, totals.lows[:-1], totals.highs[:-1])
+    return LinearModel(features, scaler, float(at_lows), (slopes * spans[:-1]).tolist())

@@ -2,20 +2,21 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import ForecastConfig
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate_to_rows
-from shelfcast.functions.metrics import mae, r2, rmse
+from shelfcast.frames import union_all
 from shelfcast.models.base import Model
 from shelfcast.models.boosted import BoostedModel, fit_boosted
+from shelfcast.models.examples import WEIGHT, Examples
 from shelfcast.models.forest import ForestModel, fit_forest
 from shelfcast.models.linear import LinearModel, fit_linear
-from shelfcast.models.trees import TrainingSet
+from shelfcast.models.trees import TreeData
 from shelfcast.session import for_each
 from shelfcast.sinks.outputs import Outputs
+from shelfcast.stages import stage
 
 MODEL_TYPES = {"boosted": BoostedModel, "forest": ForestModel, "linear": LinearModel}
 MODEL_NAMES = tuple(MODEL_TYPES)
@@ -28,38 +29,75 @@ def features_of(config: ForecastConfig, names: Sequence[str] = MODEL_NAMES) -> s
     return {feature for name in names for feature in getattr(config, name).features}
 
 
-def fit_model(name: str, labelled: DataFrame, config: ForecastConfig) -> Model:
+def fit_model(name: str, examples: Examples, config: ForecastConfig) -> Model:
     """Fit one model to the train rows. Validation rows only tell boosting where to stop."""
-    train = labelled.where("split = 'train'")
     match name:
         case "boosted":
-            return fit_boosted(TrainingSet.of(labelled, config.boosted.features), config.boosted)
+            return fit_boosted(TreeData(examples), config.boosted)
         case "forest":
-            return fit_forest(TrainingSet.of(train, config.forest.features), config.forest)
+            return fit_forest(TreeData(examples), config.forest)
         case "linear":
-            return fit_linear(train, config.linear.features)
+            return fit_linear(examples.train, examples.features, weight=WEIGHT)
     raise ValueError(f"unknown model {name!r}")
 
 
-def fit_models(
-    labelled: DataFrame, config: ForecastConfig, names: Sequence[str] = MODEL_NAMES
-) -> dict[str, Model]:
-    """Fit several models at the same time; boosting alone leaves most of a cluster idle."""
-    return for_each(labelled.sparkSession, names, lambda name: fit_model(name, labelled, config))
+class Training:
+    """One model and its errors, from the train and validation rows that ``labelled`` yields.
+
+    Given the ``outputs`` of a run, the model is saved there, or loaded if it already was.
+    """
+
+    def __init__(
+        self,
+        name: str,
+        labelled: Callable[[], DataFrame],
+        config: ForecastConfig,
+        outputs: Outputs | None = None,
+    ) -> None:
+        self.name = name
+        self._labelled = labelled
+        self._config = config
+        self._outputs = outputs
+
+    @stage
+    def examples(self) -> Examples:
+        return Examples.of(self._labelled(), getattr(self._config, self.name).features)
+
+    @stage
+    def model(self) -> Model:
+        output = f"{MODELS_FOLDER}/{self.name}"
+        if self._outputs and self._outputs.has(output):
+            return MODEL_TYPES[self.name].load(self._outputs.folder / output)
+        model = fit_model(self.name, self.examples, self._config)
+        if self._outputs:
+            self._outputs.publish(output, model.save)
+        return model
 
+    def errors(self) -> DataFrame:
+        return self.examples.errors(self.name, self.model)
 
-def fit_and_save(outputs: Outputs, fit: Callable[[str], Model]) -> dict[str, Model]:
-    """The three models of a run: loaded if the run saved them before, else fitted and saved."""
 
-    def obtain(name: str) -> Model:
-        output = f"{MODELS_FOLDER}/{name}"
-        if (outputs.folder / output).exists():
-            return MODEL_TYPES[name].load(outputs.folder / output)
-        model = fit(name)
-        outputs.publish(output, model.save)
-        return model
+class Suite:
+    """Several trainings run at the same time; boosting alone would leave most of a cluster idle."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        labelled: Callable[[], DataFrame],
+        config: ForecastConfig,
+        outputs: Outputs | None = None,
+        names: Sequence[str] = MODEL_NAMES,
+    ) -> None:
+        self._spark = spark
+        self._trainings = {name: Training(name, labelled, config, outputs) for name in names}
 
-    return for_each(outputs.folder.spark, MODEL_NAMES, obtain)
+    def models(self) -> dict[str, Model]:
+        return for_each(self._spark, self._trainings, lambda name: self._trainings[name].model)
+
+    def errors(self) -> DataFrame:
+        """One row of errors per model."""
+        rows = for_each(self._spark, self._trainings.values(), Training.errors)
+        return union_all(rows.values())
 
 
 def load_models(run_folder: Location) -> dict[str, Model]:
@@ -70,42 +108,15 @@ def load_models(run_folder: Location) -> dict[str, Model]:
     return for_each(folder.spark, MODEL_NAMES, lambda name: MODEL_TYPES[name].load(folder / name))
 
 
-def prediction_column(name: str) -> str:
-    return f"{name}_prediction"
-
-
-def predict_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """Add one prediction column per model, all in the same pass."""
+def predict_all(models: Mapping[str, Model], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of each row and a ``<name>_prediction`` column per model, in a single pass."""
     for name, model in models.items():
-        rows = model.predict(rows, prediction_column(name))
-    return rows
-
-
-def one_row_per_model(scored: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Turn the columns of ``predict_all`` into rows of ``model`` and ``prediction``."""
-    values = ", ".join(f"'{name}', {prediction_column(name)}" for name in names)
-    return scored.selectExpr(*keys, f"stack({len(names)}, {values}) AS (model, prediction)")
-
-
-def measure(models: Mapping[str, Model], labelled: DataFrame) -> DataFrame:
-    """The ``error_report`` of fitted models on the train and validation rows."""
-    return error_report(predict_all(models, labelled), list(models))
-
-
-def error_report(scored: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per model of ``predict_all``, its train RMSE and its validation RMSE, R2 and MAE."""
+        rows = model.predict(rows, f"{name}_prediction")
+    return rows.select(*keys, *(f"{name}_prediction" for name in models))
 
-    def figures(name: str) -> dict[str, str]:
-        train = f"IF(split = 'train', {prediction_column(name)}, NULL)"
-        validation = f"IF(split = 'validation', {prediction_column(name)}, NULL)"
-        return {
-            "model": f"'{name}'",
-            "n_train": f"count({train})",
-            "n_validation": f"count({validation})",
-            "train_rmse": rmse(train),
-            "validation_rmse": rmse(validation),
-            "validation_r2": r2(validation),
-            "validation_mae": mae(validation),
-        }
 
-    return aggregate_to_rows(scored, [], map(figures, names))
+def predict_each(models: Mapping[str, Model], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``predict_all``, but with one row of ``model`` and ``prediction`` per model."""
+    values = ", ".join(f"'{name}', {name}_prediction" for name in models)
+    stacked = f"stack({len(models)}, {values}) AS (model, prediction)"
+    return predict_all(models, rows, keys).selectExpr(*keys, stacked)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
@@ -15,7 +15,9 @@ from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, has_all
 from shelfcast.models.base import MODEL_FILE, Model
-from shelfcast.sinks.scratch import materialize
+from shelfcast.models.examples import WEIGHT, Examples
+from shelfcast.session import task_count
+from shelfcast.stages import stage
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
@@ -25,86 +27,71 @@ MAX_INSTANCE_SHARE = 1 / 20_000
 # A sample of fewer rows than this could come out empty, and its tree would predict 0.
 MIN_ROWS_TO_SAMPLE = 32
 
-# Every task ships a histogram of all open nodes per tree level, which only pays on this many rows.
-MIN_INSTANCES_PER_TASK = 30_000
-MAX_INSTANCES_PER_TASK = 1_000_000
+# Least and most. A task ships a histogram of all open nodes per tree level, however few its rows.
+INSTANCES_PER_TASK = (25_000, 1_000_000)
 
 HISTOGRAM_MEGABYTES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class SplitSize:
-    """A split's rows, its distinct feature vectors, and the label variance within those."""
+    """A split's rows and distinct feature vectors, and its label variance in all and in those."""
 
     n_rows: int = 0
     n_vectors: int = 0
-    residual_variance: float = 0.0
+    variance: float = 0.0
+    variance_within: float = 0.0
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows reduced to one weighted row per split and distinct feature vector.
+class TreeData:
+    """Complete examples as MLlib reads them: one weighted instance per distinct feature vector.
 
     Under squared error, rows that a tree cannot tell apart matter only through their number and
-    their mean label. Most panel rows are empty cells that look alike, so the trees make their
-    hundreds of passes over a fraction of the rows, and every row still counts.
+    their mean label, so the best splits of these instances are those of the original rows.
     """
 
-    features: Sequence[str]
-    vectors: DataFrame
-    sizes: Mapping[str, SplitSize]
-
-    @classmethod
-    def of(cls, labelled: DataFrame, features: Sequence[str]) -> TrainingSet:
-        grouped = aggregate(
-            labelled.where(has_all(features)),
-            ["split", *features],
-            n_rows="count(*)",
-            mean_label="avg(label)",
-            label_variance="var_pop(label)",
-        )
-        vectors = materialize(grouped, "feature-vectors")
+    def __init__(self, examples: Examples) -> None:
+        self.features = examples.features
+        self._rows = examples.rows.where(has_all(self.features))
+        mean = "sum(n_rows * mean_label) / sum(n_rows)"
         totals = aggregate(
-            vectors,
+            self._vectors(self._rows),
             ["split"],
             n_rows="sum(n_rows)",
             n_vectors="count(*)",
-            residual_variance="sum(n_rows * label_variance) / sum(n_rows)",
+            variance=f"sum(label_squares) / sum(n_rows) - pow({mean}, 2)",
+            variance_within="sum(label_squares - n_rows * pow(mean_label, 2)) / sum(n_rows)",
         )
-        return cls(features, vectors, {split: SplitSize(*size) for split, *size in totals.collect()})
+        self._sizes = {split: SplitSize(*figures) for split, *figures in totals.collect()}
 
     def size(self, split: str) -> SplitSize:
-        return self.sizes.get(split, SplitSize())
+        return self._sizes.get(split, SplitSize())
 
     @property
     def can_sample(self) -> bool:
         return self.size("train").n_rows >= MIN_ROWS_TO_SAMPLE
 
-    def instances(self, split: str) -> DataFrame:
-        """A split as MLlib reads it: ``features``, ``label`` and ``weight``."""
-        return self._assembled(self.vectors.where(f"split = '{split}'"), "n_rows")
-
-    def train_instances(self) -> DataFrame:
-        """The train split with frequent vectors cut into pieces that are sampled separately.
+    @stage
+    def train(self) -> DataFrame:
+        """The train instances, with frequent vectors cut into pieces that are sampled separately.
 
-        Partitions and their order depend on the data alone. A seed therefore gives the same trees
-        every time, and a partition rebuilt after an executor is lost is the same as before.
+        Partitions and their order do not depend on how the input was laid out, so a seed gives the
+        same trees every time. The checkpoint keeps them the same when an executor is lost.
         """
         size = self.size("train")
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(cores, math.ceil(size.n_vectors / MIN_INSTANCES_PER_TASK)),
-            math.ceil(size.n_vectors / MAX_INSTANCES_PER_TASK),
-        )
+        n_tasks = task_count(self._rows.sparkSession, size.n_vectors, *INSTANCES_PER_TASK)
         rows_per_piece = math.ceil(size.n_rows * MAX_INSTANCE_SHARE)
         pieces = (
-            self.vectors.where("split = 'train'")
-            .repartition(n_tasks, *self.features)
+            self._vectors(self._rows.where("split = 'train'").repartition(n_tasks, *self.features))
             .sortWithinPartitions(*self.features)
             .selectExpr("*", f"ceil(n_rows / {rows_per_piece}) AS n_pieces")
             .selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece")
         )
-        return self._assembled(pieces, "(n_rows + piece) DIV n_pieces").checkpoint()
+        return self._instances(pieces, "(n_rows + piece) DIV n_pieces").checkpoint()
+
+    @stage
+    def validation(self) -> DataFrame:
+        return self._instances(self._vectors(self._rows.where("split = 'validation'")), "n_rows")
 
     def tree_limits(self, max_depth: int, min_leaf_rows: int) -> dict[str, object]:
         """MLlib parameters that bound a tree's depth, and its leaves by their original rows."""
@@ -117,15 +104,25 @@ class TrainingSet:
             "maxMemoryInMB": HISTOGRAM_MEGABYTES_PER_TASK,
         }
 
-    def _assembled(self, vectors: DataFrame, weight: str) -> DataFrame:
-        assembled = model_features(vectors, self.features)
-        return assembled.selectExpr("features", "mean_label AS label", f"double({weight}) AS weight")
+    def _vectors(self, rows: DataFrame) -> DataFrame:
+        return aggregate(
+            rows,
+            ["split", *self.features],
+            n_rows=f"sum({WEIGHT})",
+            mean_label=f"sum({WEIGHT} * label) / sum({WEIGHT})",
+            label_squares=f"sum({WEIGHT} * pow(label, 2))",
+        )
+
+    def _instances(self, vectors: DataFrame, weight: str) -> DataFrame:
+        return model_features(vectors, self.features).selectExpr(
+            "features", "mean_label AS label", f"double({weight}) AS weight"
+        )
 
 
 def model_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``features``: the named columns as one vector, with NaN for null."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return assembler.transform(rows)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.setHandleInvalid("keep").transform(rows)
 
 
 @dataclass(frozen=True)
@@ -144,8 +141,9 @@ class TreeModel(Model):
         if self.ensemble is None:
             return derive(rows, **{output: double_literal(None)})
         named = {self.ensemble.predictionCol: output}
-        scored = self.ensemble.transform(model_features(rows, self.features), named).drop("features")
-        return derive(scored, **{output: f"IF({has_all(self.features)}, {output}, NULL)"})
+        scored = self.ensemble.transform(model_features(rows, self.features), named)
+        prediction = f"IF({has_all(self.features)}, {output}, NULL)"
+        return derive(scored.drop("features"), **{output: prediction})
 
     def save(self, folder: Location) -> None:
         values = {field.name: getattr(self, field.name) for field in fields(self)}

@@ -18,7 +18,7 @@ from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import choose, double_literal
 from shelfcast.operators.features import next_period_label
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.panel import unroll
+from shelfcast.operators.panel import kept_months, unroll
 from shelfcast.operators.splits import labelled_rows_before, time_split
 from shelfcast.session import for_each
 from shelfcast.sinks.scratch import materialize
@@ -28,18 +28,20 @@ def with_train_totals(series: DataFrame, calendar: Calendar) -> DataFrame:
     """Add each series' number of train rows, the sum of their labels, and ``shop_item_mean``."""
     spans = derive(
         series,
-        first_train=labelled_rows_before(calendar.train_start),
-        after_train=labelled_rows_before(calendar.validation_start),
+        months=kept_months(calendar),
+        first=labelled_rows_before(calendar.train_start, calendar),
+        after=labelled_rows_before(calendar.validation_start, calendar),
     )
-    # A row's label is the next row's units, and slice counts from 1.
-    labels = derive(spans, labels="slice(units, first_train + 2, after_train - first_train)")
+    # The labels are the units of the rows that follow the train rows, and empty cells add nothing.
+    sold_in = "cell.date_block_num"
+    is_label = f"{sold_in} > get(months, first) AND {sold_in} <= get(months, after)"
     totals = derive(
-        labels,
-        n_train="bigint(size(labels))",
-        train_sum="aggregate(labels, 0D, (total, label) -> total + label)",
+        spans,
+        n_train="bigint(after - first)",
+        train_sum=f"aggregate(cells, 0D, (sum, cell) -> sum + IF({is_label}, cell.item_cnt, 0D))",
     )
     means = derive(totals, shop_item_mean="try_divide(train_sum, n_train)")
-    return means.drop("first_train", "after_train", "labels")
+    return means.drop("months", "first", "after")
 
 
 def target_mean(series: DataFrame, name: str, calendar: Calendar) -> DataFrame:
@@ -76,7 +78,9 @@ class TargetEncoder:
         def fit_one(name: str) -> Lookup | dict[int, float]:
             (key,) = TARGET_MEANS[name]
             means = target_mean(series, name, calendar).selectExpr(key, f"target_mean AS {name}")
-            return dict(means.collect()) if _is_seasonal(name) else Lookup.computed(means, key)
+            if _is_seasonal(name):
+                return dict(means.collect())
+            return Lookup.short(means, key) if key == "shop_id" else Lookup.computed(means, key)
 
         shared = [name for name in names if TARGET_MEANS[name] != PAIR]
         fitted = for_each(series.sparkSession, shared, fit_one)
@@ -88,7 +92,7 @@ class TargetEncoder:
     def attach_to_series(self, series: DataFrame) -> DataFrame:
         """Add the shop and item means. If that takes a shuffle, it is done once and stored."""
         for means in self.tables.values():
-            series = means.attach(series)
+            series = means.attach(series, skewed=False)
         shuffled = any(not means.is_small for means in self.tables.values())
         return materialize(series, "encoded-series") if shuffled else series
 

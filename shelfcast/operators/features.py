@@ -27,24 +27,19 @@ def outlier_reason(
 
 
 def outlier_filter(series: DataFrame, bounds: OutlierBounds) -> DataFrame:
-    """Drop, rather than clip, the outlier months of each series.
-
-    Adds ``units``: the units of every remaining month, aligned with ``months``.
-    """
+    """Drop, rather than clip, the outlier months of each series."""
     reason = outlier_reason(bounds, "cell.item_cnt", "cell.item_price")
-    kept = derive(
+    return derive(
         series,
-        months=f"array_except(months, filter(cells, cell -> {reason} IS NOT NULL).date_block_num)",
         cells=f"filter(cells, cell -> {reason} IS NULL)",
-        units_by_month="map_from_arrays(cells.date_block_num, cells.item_cnt)",
+        dropped=f"dropped || filter(cells, cell -> {reason} IS NOT NULL).date_block_num",
     )
-    units = "transform(months, month -> coalesce(try_element_at(units_by_month, month), 0D))"
-    return derive(kept, units=units).drop("units_by_month")
 
 
 def next_period_label(rows: DataFrame) -> DataFrame:
     """Add ``item_cnt_month``: the units of the pair's next row, or null on its last."""
-    return derive(rows, item_cnt_month="get(units, position + 1)")
+    next_units = f"coalesce({_sold_units('position + 1')}, 0D)"
+    return derive(rows, item_cnt_month=f"IF(position + 1 < size(months), {next_units}, NULL)")
 
 
 def lag_features(rows: DataFrame, lags: Sequence[int], by_category: bool = True) -> DataFrame:
@@ -56,11 +51,11 @@ def lag_features(rows: DataFrame, lags: Sequence[int], by_category: bool = True)
     """
 
     def earlier_units(lag: int) -> str:
-        of_pair = f"get(units, position - {lag})"
+        of_pair = _sold_units(f"position - {lag}")
         if not by_category:
             return of_pair
-        of_sales = f"get(cells, cell_position - {lag}).item_cnt"
-        return f"IF(get(cells, 0).item_category_id = 0, {of_pair}, {of_sales})"
+        of_sales = f"get(sold_units, cell_position - {lag})"
+        return f"IF(sold_category = 0, {of_pair}, {of_sales})"
 
     shifted = (f"coalesce({earlier_units(lag)}, 0D)" for lag in lags)
     return derive(rows, **dict(zip(lag_columns(lags), shifted, strict=True)))
@@ -69,7 +64,8 @@ def lag_features(rows: DataFrame, lags: Sequence[int], by_category: bool = True)
 def item_trend(rows: DataFrame, lags: Sequence[int]) -> DataFrame:
     """Add ``item_trend``: the units less all their lags, over the number of terms."""
     terms = ("item_cnt", *lag_columns(lags))
-    return derive(rows, item_trend=f"({' - '.join(terms)}) / {len(terms)}")
+    # Never null; saying so keeps Spark from computing all lags a second time for a null test.
+    return derive(rows, item_trend=f"coalesce(({' - '.join(terms)}) / {len(terms)}, 0D)")
 
 
 def unit_price(rows: DataFrame) -> DataFrame:
@@ -77,7 +73,17 @@ def unit_price(rows: DataFrame) -> DataFrame:
     return derive(rows, item_price_unit=floor_divide("item_price", "item_cnt"))
 
 
-def feature_rows(series: DataFrame, config: ForecastConfig, by_category: bool = True) -> DataFrame:
-    """Unroll series that passed ``outlier_filter`` into rows with label, lags, trend and price."""
-    rows = next_period_label(unroll(series, config.calendar))
+def feature_rows(
+    series: DataFrame,
+    config: ForecastConfig,
+    by_category: bool = True,
+    only_position: str | None = None,
+) -> DataFrame:
+    """Unroll series into rows with label, unit price, lags and trend."""
+    rows = next_period_label(unroll(series, config.calendar, only_position))
     return item_trend(lag_features(unit_price(rows), config.lags, by_category), config.lags)
+
+
+def _sold_units(position: str) -> str:
+    """The units of the series' row at ``position``; null for an empty cell or no row at all."""
+    return f"get(sold_units, try_element_at(cell_positions, get(months, {position})))"

@@ -10,27 +10,34 @@ from pyspark.sql import DataFrame
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, nan_to_null
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, fits_broadcast
 from shelfcast.operators.quantiles import exact_quantiles, value_counts
 
 MEDIAN_SUFFIX = "_median"
 
 
-def columns_with_gaps(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of ``columns`` that are null in some row."""
-    if not columns:
-        return []
-    gaps = aggregate(rows, [], **{name: f"bool_or({name} IS NULL)" for name in columns}).first()
-    return [name for name in columns if gaps[name]]
+def count_gaps(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[str]]:
+    """The number of rows, and those of ``columns`` that are null in some of them."""
+    filled = {name: f"count({name})" for name in columns}
+    counts = aggregate(rows, [], n_rows="count(*)", **filled).first()
+    return counts.n_rows, [name for name in columns if counts[name] < counts.n_rows]
 
 
-def shop_medians(rows: DataFrame, columns: Sequence[str]) -> Lookup:
-    """The exact median of each column per shop, however many rows a shop has."""
-    values = rows.unpivot("shop_id", list(columns), "feature", "value")
-    group = ["shop_id", "feature"]
-    medians = exact_quantiles(value_counts(values, group, "value"), group, {"median": 0.5})
-    wide = {name + MEDIAN_SUFFIX: f"max(IF(feature = '{name}', median, NULL))" for name in columns}
-    return Lookup.computed(aggregate(medians, ["shop_id"], **wide), "shop_id")
+def shop_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> Lookup:
+    """The exact median of each column per shop, however many of the ``n_rows`` a shop has.
+
+    The built-in median gathers a shop's distinct values in one task, so it is used only while all
+    the values together are small enough to broadcast.
+    """
+    if fits_broadcast(rows.select(*columns), n_rows):
+        medians = {name + MEDIAN_SUFFIX: nan_to_null(f"median({name})") for name in columns}
+        return Lookup.short(aggregate(rows, ["shop_id"], **medians), "shop_id")
+    group, values = ["shop_id", "feature"], rows.unpivot("shop_id", columns, "feature", "value")
+    ranked = exact_quantiles(value_counts(values, group, "value"), group, {"median": 0.5})
+    medians = {
+        name + MEDIAN_SUFFIX: f"max(median) FILTER (WHERE feature = '{name}')" for name in columns
+    }
+    return Lookup.short(aggregate(ranked, ["shop_id"], **medians), "shop_id")
 
 
 def approximate_shop_medians(rows: DataFrame, columns: Sequence[str], accuracy: int) -> Lookup:
@@ -38,7 +45,7 @@ def approximate_shop_medians(rows: DataFrame, columns: Sequence[str], accuracy:
     sketches = {
         name + MEDIAN_SUFFIX: f"percentile_approx({name}, 0.5, {accuracy})" for name in columns
     }
-    return Lookup.computed(aggregate(rows, ["shop_id"], **sketches), "shop_id")
+    return Lookup.short(aggregate(rows, ["shop_id"], **sketches), "shop_id")
 
 
 def impute_group_median(rows: DataFrame, medians: Lookup) -> DataFrame:
@@ -69,11 +76,13 @@ class Fills:
     means: Mapping[str, float | None] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], mean_fallback: bool) -> Fills:
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], n_rows: int, mean_fallback: bool
+    ) -> Fills:
         """Take shop medians, and optionally the means of the columns as those leave them."""
         if not columns:
             return cls()
-        medians = shop_medians(rows, columns)
+        medians = shop_medians(rows, columns, n_rows)
         if not mean_fallback:
             return cls(medians)
         return cls(medians, overall_means(impute_group_median(rows, medians), columns))

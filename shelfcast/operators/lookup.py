@@ -1,7 +1,13 @@
-"""Joins of a large table to one with a single row per key, safe at any size and any skew."""
+"""Joins that are safe at any size and any skew.
+
+Spark's own choice of what to broadcast rests on compressed file sizes, which the mostly empty
+tables here understate many times over. So every join of the library goes through this module: a
+side is broadcast only once its rows have been counted or bounded, and is shuffled otherwise.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,12 +27,14 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the most frequent thousand holds under 0.1% of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 
+MAX_SHORT_ROWS = 20_000
+
 FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and whether it was proven small enough to broadcast."""
+    """A table to look keys up in, and whether it was proven small enough to broadcast."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -34,11 +42,16 @@ class Lookup:
 
     @classmethod
     def stored(cls, table: DataFrame, *keys: str) -> Lookup:
-        """Measure a table that is cheap to scan again, text included."""
-        texts = [name for name, kind in table.dtypes if kind == "string"]
-        sizes = [str(_fixed_bytes(table)), *(f"coalesce(octet_length({t}), 0L)" for t in texts)]
-        n_bytes = aggregate(table, [], n_bytes=f"sum({' + '.join(sizes)})").first().n_bytes
-        return cls(table, keys, (n_bytes or 0) <= _broadcast_limit(table))
+        """Measure a table that is cheap to scan again, text and arrays included."""
+        sizes = [str(_fixed_bytes(table))]
+        for name, kind in table.dtypes:
+            if kind == "string":
+                sizes.append(f"coalesce(octet_length({name}), 0L)")
+            elif kind.startswith("array"):
+                sizes.append(f"coalesce(array_size({name}), 0L) * {FIELD_BYTES}")
+        row_bytes = " + ".join(sizes)
+        n_bytes = aggregate(table, [], n_bytes=f"coalesce(sum({row_bytes}), 0)").first().n_bytes
+        return cls(table, keys, n_bytes <= _broadcast_limit(table))
 
     @classmethod
     def computed(cls, table: DataFrame, *keys: str, max_rows: int | None = None) -> Lookup:
@@ -46,44 +59,69 @@ class Lookup:
 
         For a table of numbers, a known bound ``max_rows`` can prove it small without doing either.
         """
-        if max_rows is not None and max_rows * _fixed_bytes(table) <= _broadcast_limit(table):
+        if max_rows is not None and fits_broadcast(table, max_rows):
             return cls(table, keys, True)
         return cls.stored(materialize(table, "lookup"), *keys)
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``facts`` to the table; ``how`` is left, inner, semi or anti."""
+    @classmethod
+    def short(cls, table: DataFrame, *keys: str) -> Lookup:
+        """Like ``computed``, but quicker for a table of numbers that should have few rows.
+
+        One with a row per shop or per category is then fetched in a single job, without a write.
+        """
+        if fits_broadcast(table, MAX_SHORT_ROWS):
+            fetched = table.limit(MAX_SHORT_ROWS + 1).toArrow()
+            if fetched.num_rows <= MAX_SHORT_ROWS:
+                return cls(table.sparkSession.createDataFrame(fetched, table.schema), keys, True)
+        return cls.computed(table, *keys)
+
+    def attach(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
+        """Join ``facts`` to the table; ``how`` is left, inner, semi or anti.
+
+        ``skewed=False`` says that no key can be hot, as in a panel, and saves looking for one. A
+        stream is not searched either: its trigger bounds the rows of a batch, hot or not.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.table), list(self.keys), how)
-        if facts.isStreaming:
-            # The trigger size bounds the rows of a micro-batch, and so those of its hottest key.
-            return facts.join(self.table.hint("merge"), list(self.keys), how)
-        return salted_join(facts, self.table, self.keys, how)
+        join = salted_join if skewed and not facts.isStreaming else shuffle_join
+        return join(facts, self.table, self.keys, how)
+
+
+def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
+    """Whether ``n_rows`` rows of a table of numbers stay within the broadcast limit."""
+    return n_rows * _fixed_bytes(table) <= _broadcast_limit(table)
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Sort-merge join, for two sides that may both be large and have few rows per key."""
+    return left.join(right.hint("merge"), list(keys), how)
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_facts: float = math.inf
 ) -> DataFrame:
     """Shuffle join in which the rows of each hot key of ``facts`` spread over many tasks.
 
     Only the hot keys' rows of ``table`` are repeated. A fact's salt is the number of its input
-    partition, which also splits identical rows and is the same when a task is retried.
+    partition, which also splits identical rows and is the same when a task is retried. Finding
+    the hot keys takes a pass over the facts, unless ``n_facts`` shows that there can be none.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = _frequent_values(facts, key_hash)
+    spark, key_hash = facts.sparkSession, f"xxhash64({', '.join(keys)})"
+    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_hashes = _frequent_values(facts, key_hash, min_rows) if n_facts >= min_rows else []
     if not hot_hashes:
-        return facts.join(table.hint("merge"), list(keys), how)
+        return shuffle_join(facts, table, keys, how)
+
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    n_salts = shuffle_partitions(facts.sparkSession)
-    key_types = {key: f"CAST({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys}
-    salted = derive(facts, salt=f"IF({is_hot}, spark_partition_id() % {n_salts}, 0)")
-    repeated = derive(
-        derive(table, **key_types), salt=f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"
-    )
-    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
+    n_salts = f"IF({is_hot}, {shuffle_partitions(spark)}, 1)"
+    # Equal keys hash alike only if their types are equal too.
+    alike = derive(table, **{key: f"CAST({key} AS {dict(facts.dtypes)[key]})" for key in keys})
+    salted = derive(facts, salt=f"spark_partition_id() % {n_salts}")
+    repeated = derive(alike, salt=f"explode(sequence(0, {n_salts} - 1))")
+    return shuffle_join(salted, repeated, [*keys, "salt"], how).drop("salt")
 
 
-def _frequent_values(frame: DataFrame, value: str) -> list[int]:
-    min_rows = int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def _frequent_values(frame: DataFrame, value: str, min_rows: int) -> list[int]:
     counts = aggregate(frame.selectExpr(f"{value} AS value"), ["value"], n_rows="count(*)")
     hottest = counts.where(f"n_rows >= {min_rows}").orderBy(F.desc("n_rows"))
     return [row.value for row in hottest.take(MAX_HOT_KEYS)]

@@ -8,29 +8,34 @@ from pyspark.sql import functions as F
 
 from shelfcast.frames import aggregate, derive, literal_table
 from shelfcast.operators.lookup import Lookup
-from shelfcast.session import shuffle_partitions
+from shelfcast.session import task_count
 
 # Spark pads part numbers to five digits, so only this many files sort by name.
 MAX_ORDERED_FILES = 100_000
 
+# Least and most.
+ROWS_PER_FILE = (20_000, 10_000_000)
 
-def sort_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def sort_rows(
+    rows: DataFrame, columns: Sequence[str], rows_per_file: tuple[int, int] = ROWS_PER_FILE
+) -> DataFrame:
     """Sort ascending with nulls last, such that written files follow each other by name.
 
     The input partition is the last sort key. It changes nothing among rows that are otherwise
     equal, but lets a long run of them span several output files.
     """
     keys = [*(F.asc_nulls_last(name) for name in columns), F.col("origin")]
-    too_many = shuffle_partitions(rows.sparkSession) > MAX_ORDERED_FILES
-    ranges = [MAX_ORDERED_FILES, *keys] if too_many else keys
-    ranged = derive(rows, origin="spark_partition_id()").repartitionByRange(*ranges)
+    # Counted in rows: equal rows compress so well that Spark would merge them into one task again.
+    n_files = min(task_count(rows.sparkSession, rows.count(), *rows_per_file), MAX_ORDERED_FILES)
+    ranged = derive(rows, origin="spark_partition_id()").repartitionByRange(n_files, *keys)
     return ranged.sortWithinPartitions(*keys).drop("origin")
 
 
 def number_stored_rows(scan: DataFrame) -> DataFrame:
     """Put ``row_no``, from 1, before the columns of a Parquet scan, taking files in name order.
 
-    A row's number is its position in its file plus the size of the files before it, so no row moves.
+    A row's number is its place in its file plus the size of the files before it, so no row moves.
     """
     placed = scan.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS place")
     sizes = sorted(aggregate(placed, ["file"], n_rows="count(*)").collect())

@@ -3,11 +3,12 @@
 Nine panel cells in ten are empty, so the panel is shuffled and stored as *series*: one row per
 pair, with
 
-* ``months``: the month numbers that the pair has rows for, ascending;
-* ``cells``: the measures of those months that have sales, ascending.
+* ``cells``: the measures of the months that have sales, ascending;
+* ``dropped``: the months that the pair has no row for, because they were outliers.
 
-Neither array can outgrow the calendar. ``unroll`` turns series into one row per month inside the
-task that scans them, so the dense rows are never shuffled or sorted.
+Every other month is an empty cell, and neither array can outgrow the calendar. ``unroll`` turns
+series into one row per month inside the task that scans them, so the dense rows are never shuffled
+or sorted.
 """
 
 import math
@@ -42,7 +43,7 @@ def panel_grid(monthly: DataFrame, shops_per_block: int = SHOPS_PER_BLOCK) -> Da
         hashed = derive(shops, block=f"pmod(xxhash64(shop_id), {n_blocks})")
         blocks = aggregate(hashed, ["block"], shops="collect_list(shop_id)")
         wanted = derive(items, block=f"explode(sequence(0L, {n_blocks - 1}L))")
-        stocked = Lookup(blocks, ("block",), is_small=False).attach(wanted, "inner")
+        stocked = Lookup.computed(blocks, "block").attach(wanted, "inner")
     return stocked.selectExpr("explode(shops) AS shop_id", "item_id")
 
 
@@ -51,9 +52,14 @@ def zero_fill(cells: DataFrame) -> DataFrame:
     return derive(cells, **{name: f"coalesce({name}, 0)" for name in CELL_VALUES})
 
 
+def in_calendar(calendar: Calendar) -> str:
+    """Whether a row's month belongs to the panel."""
+    return f"(date_block_num BETWEEN 0 AND {calendar.holdout_month})"
+
+
 def within_calendar(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """Keep the rows whose month belongs to the panel."""
-    return rows.where(f"date_block_num BETWEEN 0 AND {calendar.holdout_month}")
+    return rows.where(in_calendar(calendar))
 
 
 def sold_cells(monthly: DataFrame, calendar: Calendar) -> DataFrame:
@@ -65,8 +71,10 @@ def densify_panel(grid: DataFrame, monthly: DataFrame, calendar: Calendar) -> Da
     """One series over the whole calendar for each pair of ``grid`` or ``monthly``."""
     cell = f"struct(date_block_num, {', '.join(CELL_VALUES)}) AS cell"
     sold = sold_cells(monthly, calendar).selectExpr(*PAIR, cell)
-    series = aggregate(union_all([sold, grid]), PAIR, cells="sort_array(collect_list(cell))")
-    return derive(series, months=f"sequence(0L, {calendar.holdout_month}L)")
+    # A pair has one row per month at most, so partial lists would only make the shuffle larger.
+    by_pair = union_all([sold, grid]).repartition(*PAIR)
+    series = aggregate(by_pair, PAIR, cells="sort_array(collect_list(cell))")
+    return derive(series, dropped="CAST(array() AS ARRAY<BIGINT>)")
 
 
 def calendar_features(rows: DataFrame, calendar: Calendar) -> DataFrame:
@@ -78,18 +86,36 @@ def calendar_features(rows: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def unroll(series: DataFrame, calendar: Calendar) -> DataFrame:
+def kept_months(calendar: Calendar) -> str:
+    """The months that a series has rows for, ascending."""
+    every_month = f"sequence(0L, {calendar.holdout_month}L)"
+    return f"IF(size(dropped) = 0, {every_month}, array_except({every_month}, dropped))"
+
+
+def unroll(series: DataFrame, calendar: Calendar, only_position: str | None = None) -> DataFrame:
     """One row per month of each series, with the panel columns beside the series' own.
 
-    ``position`` is the row's index in ``months``; ``cell_position`` is its index in ``cells``, or
-    -1 for an empty cell.
+    ``position`` is the row's index in ``months``, the series' kept months. ``cell_position`` is its
+    index in ``cells``, or null for an empty cell; ``cell_positions`` holds those of all months.
+    Given ``only_position``, a series yields just that row, if it has it.
     """
-    rows = (
-        series.selectExpr("*", "cells.date_block_num AS sold_months")
-        .selectExpr("*", "posexplode(months) AS (position, date_block_num)")
-        .selectExpr("*", "int(array_position(sold_months, date_block_num)) - 1 AS cell_position")
-        .selectExpr("*", *(f"get(cells, cell_position).{name} AS {name}" for name in CELL_VALUES))
+    listed = derive(
+        series,
+        months=kept_months(calendar),
+        sold_units="cells.item_cnt",
+        sold_category="get(cells, 0).item_category_id",
+        cell_positions=(
+            "map_from_arrays(cells.date_block_num, "
+            f"slice(sequence(0, {calendar.holdout_month}), 1, size(cells)))"
+        ),
     )
+    if only_position is None:
+        rows = listed.selectExpr("*", "posexplode(months) AS (position, date_block_num)")
+    else:
+        rows = derive(listed, position=only_position).where("position >= 0")
+        rows = derive(rows, date_block_num="get(months, position)")
+    rows = derive(rows, cell_position="try_element_at(cell_positions, date_block_num)")
+    rows = derive(rows, **{name: f"get(cells, cell_position).{name}" for name in CELL_VALUES})
     return calendar_features(zero_fill(rows), calendar)
 
 

@@ -8,7 +8,8 @@ from shelfcast.errors import InputError
 from shelfcast.frames import aggregate, aggregate_to_rows, derive, union_all
 from shelfcast.functions.numeric import double_literal, finite_or_null, nan_to_null
 from shelfcast.operators.imputation import Fills
-from shelfcast.operators.scaling import MinMaxScaler
+from shelfcast.operators.lookup import shuffle_join
+from shelfcast.sinks.scratch import materialize
 
 # How far a value must lie beyond the train range to count as outside it.
 RANGE_TOLERANCE = 1e-6
@@ -105,15 +106,14 @@ def fill_counts(unfilled: DataFrame, features: Sequence[str], fills: Fills) -> D
     return aggregate_to_rows(fills.apply_medians(rows), ["split"], map(figures, features))
 
 
-def feature_ranges(rows: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per split and feature, its finite range and how many values leave that of ``train``."""
-    finite_train = derive(train, **{name: finite_or_null(name) for name in features})
-    train_bounds = MinMaxScaler.fit(finite_train, features).bounds
+def feature_ranges(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per split and feature, its finite range and how many values leave the range of train.
 
-    def figures(name: str) -> dict[str, str]:
+    The train rows are read once, and the others a second time when that range is known.
+    """
+
+    def spread(name: str) -> dict[str, str]:
         finite = finite_or_null(name)
-        low, high = map(double_literal, train_bounds[name])
-        inside = f"BETWEEN {low} - {RANGE_TOLERANCE} AND {high} + {RANGE_TOLERANCE}"
         return {
             "feature": f"'{name}'",
             "n_finite": f"count({finite})",
@@ -122,7 +122,19 @@ def feature_ranges(rows: DataFrame, train: DataFrame, features: Sequence[str]) -
             "min_value": f"min({finite})",
             "max_value": f"max({finite})",
             "mean_value": f"try_divide(sum({finite}), count({finite}))",
-            "n_outside_train": f"count_if({finite} NOT {inside})",
         }
 
-    return aggregate_to_rows(rows, ["split"], map(figures, features))
+    def strays(name: str) -> dict[str, str]:
+        low, high = map(double_literal, train_ranges.get(name, (None, None)))
+        inside = f"BETWEEN {low} - {RANGE_TOLERANCE} AND {high} + {RANGE_TOLERANCE}"
+        return {
+            "feature": f"'{name}'",
+            "n_outside_train": f"count_if({finite_or_null(name)} NOT {inside})",
+        }
+
+    ranges = materialize(aggregate_to_rows(rows, ["split"], map(spread, features)), "ranges")
+    in_train = ranges.where("split = 'train'").collect()
+    train_ranges = {row.feature: (row.min_value, row.max_value) for row in in_train}
+    outside = aggregate_to_rows(rows.where("split <> 'train'"), ["split"], map(strays, features))
+    both = shuffle_join(ranges, outside, ["split", "feature"], "left")
+    return derive(both, n_outside_train="coalesce(n_outside_train, 0)")

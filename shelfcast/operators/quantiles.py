@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.functions.numeric import nan_to_null
+from shelfcast.sinks.scratch import materialize
 
 # Rises with the value. A bucket spans 0.1% of its values' size, or 0.001 near zero.
 VALUE_BUCKET = "rint(signum(value) * log1p(abs(value)) * 1000)"
@@ -43,9 +44,9 @@ def running_total(
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str, weight: str = "1") -> DataFrame:
-    """Each group's distinct non-null values with how often they occur: ``value``, ``n_rows``."""
+    """A stored table of each group's distinct non-null values: ``value`` and its ``n_rows``."""
     values = derive(rows, value=value).where("value IS NOT NULL")
-    return aggregate(values, [*by, "value"], n_rows=f"sum({weight})")
+    return materialize(aggregate(values, [*by, "value"], n_rows=f"sum({weight})"), "value-counts")
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:

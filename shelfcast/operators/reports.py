@@ -9,10 +9,9 @@ from shelfcast.frames import aggregate, aggregate_to_rows, derive, union_all
 from shelfcast.functions.months import month_of_year
 from shelfcast.operators.features import outlier_reason
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.panel import sold_cells
+from shelfcast.operators.panel import in_calendar, sold_cells
 from shelfcast.operators.quantiles import exact_quantiles, value_counts
 from shelfcast.operators.sales import distinct_keys
-from shelfcast.sinks.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -26,21 +25,18 @@ def weighted_panel(monthly: DataFrame, calendar: Calendar) -> DataFrame:
     ``n_cells`` says for how many cells a row stands. ``monthly`` is read three times.
     """
     cells_per_shop = calendar.periods * distinct_keys(monthly, "item_id").count()
-    n_sold = f"count_if(date_block_num BETWEEN 0 AND {calendar.holdout_month})"
+    n_sold = f"count_if({in_calendar(calendar)})"
     empty = aggregate(monthly, ["shop_id"], n_cells=f"{cells_per_shop}L - {n_sold}")
-    empty = derive(empty.where("n_cells > 0"), item_category_id="0L", item_price="0D", item_cnt="0D")
+    empty = derive(empty, item_category_id="0L", item_price="0D", item_cnt="0D")
     sold = derive(sold_cells(monthly, calendar), n_cells="1L")
-    return union_all([sold.select(*empty.columns), empty])
+    return union_all([sold.select(*empty.columns), empty.where("n_cells > 0")])
 
 
 def seasonal_totals(monthly: DataFrame, calendar: Calendar) -> DataFrame:
     """Units per month of the year, pooled over years. A month without sales has 0."""
     totals = aggregate(monthly, ["date_block_num"], units="sum(item_cnt)")
     seasons = derive(totals, month=f"explode(sequence(0L, {min(calendar.holdout_month, 11)}L))")
-    counts = (
-        f"date_block_num BETWEEN 0 AND {calendar.holdout_month} "
-        f"AND {month_of_year('date_block_num')} = month"
-    )
+    counts = f"{in_calendar(calendar)} AND {month_of_year('date_block_num')} = month"
     return aggregate(seasons, ["month"], total_units=f"coalesce(sum(IF({counts}, units, 0D)), 0D)")
 
 
@@ -55,15 +51,9 @@ def box_stats(cells: DataFrame, by: Sequence[str] = (), weight: str = "1") -> Da
 
     Quartiles are exact. Whiskers end at the furthest values within the fences.
     """
-    group = list(by) or ["all_cells"]
-    counts = value_counts(derive(cells, all_cells="true"), group, "item_cnt", weight)
-    counts = materialize(counts, "value-counts")
-    quartiles = Lookup.computed(exact_quantiles(counts, group, QUARTILES), *group)
-    reach = f"IF(q1 = q3, 0D, {FENCE_REACH}D * (q3 - q1))"
-    fenced = derive(quartiles.attach(counts), low=f"q1 - {reach}", high=f"q3 + {reach}")
     inside = "IF(value BETWEEN low AND high, value, NULL)"
     return aggregate(
-        fenced,
+        _fenced_values(cells, by, weight),
         by,
         n_cells="coalesce(sum(n_rows), 0)",
         **{name: f"max({name})" for name in QUARTILES},
@@ -76,21 +66,44 @@ def box_stats(cells: DataFrame, by: Sequence[str] = (), weight: str = "1") -> Da
     )
 
 
-def bound_sweep(cells: DataFrame, candidates: Sequence[OutlierBounds]) -> DataFrame:
-    """Cells and units of a weighted panel that each candidate keeps and drops, in one pass."""
+def box_outliers(cells: DataFrame, weight: str = "1") -> DataFrame:
+    """The points that a box plot of ``item_cnt`` draws beyond its whiskers, with their counts."""
+    return (
+        _fenced_values(cells, (), weight)
+        .where("value < low OR value > high")
+        .selectExpr(
+            "value AS item_cnt", "IF(value < low, 'below', 'above') AS side", "n_rows AS n_cells"
+        )
+    )
 
-    def outcome(bounds: OutlierBounds) -> dict[str, str]:
-        def total(amount: str, kept: bool) -> str:
-            chosen = f"({outlier_reason(bounds)} IS NULL) = {kept}"
-            return f"coalesce(sum({amount}) FILTER (WHERE {chosen}), 0)"
 
-        return {
+def bound_sweep(cells: DataFrame, candidates: Sequence[OutlierBounds]) -> DataFrame:
+    """Cells and units of a weighted panel that each candidate keeps and drops.
+
+    One pass adds up the cells on which all candidates give the same verdicts.
+    """
+    verdicts = {f"keeps{n}": f"{outlier_reason(c)} IS NULL" for n, c in enumerate(candidates)}
+    classes = aggregate(
+        derive(cells, **verdicts), verdicts, n_cells="sum(n_cells)", units="sum(item_cnt * n_cells)"
+    )
+    outcomes = (
+        {
             "max_cnt": f"bigint({bounds.max_units})",
             "max_price": f"bigint({bounds.max_price})",
-            "n_kept": total("n_cells", kept=True),
-            "n_dropped": total("n_cells", kept=False),
-            "units_kept": total("item_cnt * n_cells", kept=True),
-            "units_dropped": total("item_cnt * n_cells", kept=False),
+            "n_kept": f"coalesce(sum(n_cells) FILTER (WHERE {keeps}), 0)",
+            "n_dropped": f"coalesce(sum(n_cells) FILTER (WHERE NOT {keeps}), 0)",
+            "units_kept": f"coalesce(sum(units) FILTER (WHERE {keeps}), 0)",
+            "units_dropped": f"coalesce(sum(units) FILTER (WHERE NOT {keeps}), 0)",
         }
+        for keeps, bounds in zip(verdicts, candidates, strict=True)
+    )
+    return aggregate_to_rows(classes, [], outcomes)
+
 
-    return aggregate_to_rows(cells, [], map(outcome, candidates))
+def _fenced_values(cells: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
+    """Each group's value counts, with its quartiles and its ``low`` and ``high`` fence."""
+    group = list(by) or ["all_cells"]
+    counts = value_counts(derive(cells, all_cells="true"), group, "item_cnt", weight)
+    quartiles = Lookup.short(exact_quantiles(counts, group, QUARTILES), *group)
+    reach = f"IF(q1 = q3, 0D, {FENCE_REACH}D * (q3 - q1))"
+    return derive(quartiles.attach(counts), low=f"q1 - {reach}", high=f"q3 + {reach}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.columns import CELL
 from shelfcast.frames import aggregate
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, shuffle_join
 from shelfcast.session import concurrently
 
 
@@ -43,15 +43,17 @@ class Scope:
 
     shops: Lookup
     items: Lookup
+    n_requests: int
 
     @classmethod
     def of(cls, requests: DataFrame, catalog: DataFrame) -> Scope:
         n_requests = requests.count()
         categories = catalog.select("item_id", "item_category_id")
-        items = distinct_keys(requests, "item_id").join(categories, "item_id", "left")
+        items = shuffle_join(distinct_keys(requests, "item_id"), categories, ["item_id"], "left")
         return cls(
             Lookup.computed(distinct_keys(requests, "shop_id"), "shop_id", max_rows=n_requests),
             Lookup.computed(items, "item_id", max_rows=n_requests),
+            n_requests,
         )
 
 
@@ -60,20 +62,22 @@ def scope_to_requests(sales: DataFrame, scope: Scope) -> DataFrame:
     return scope.items.attach(scope.shops.attach(sales, "semi"), "inner")
 
 
+def counted_sales(sales: DataFrame, scope: Scope) -> DataFrame:
+    """The sales that enter a cell: those in scope that have a month, and whose item a category."""
+    dated = sales.where("date_block_num IS NOT NULL")
+    return scope_to_requests(dated, scope).where("item_category_id IS NOT NULL")
+
+
 def aggregate_cells(
     sales: DataFrame, scope: Scope, by: Sequence[str] = (), /, **figures: str
 ) -> DataFrame:
-    """Aggregate the sales in scope per month, shop and item, and per ``by`` within those.
+    """Aggregate the ``counted_sales`` per month, shop and item, and a few values of ``by``.
 
-    Sales without a month, and items without a category, are left out. A small item list filters
-    the sales before the shuffle. A large one is joined after it, when a best seller has already
-    shrunk to one row per shop and month.
+    A small item list filters the sales before the shuffle. A large one is joined after it, when a
+    best seller has already shrunk to one row per shop and month.
     """
-    dated = sales.where("date_block_num IS NOT NULL")
     if scope.items.is_small or sales.isStreaming:
-        keys = [*CELL, "item_category_id", *by]
-        cells = aggregate(scope_to_requests(dated, scope), keys, **figures)
-    else:
-        cells = aggregate(scope.shops.attach(dated, "semi"), [*CELL, *by], **figures)
-        cells = cells.join(scope.items.table.hint("merge"), "item_id")
-    return cells.where("item_category_id IS NOT NULL")
+        return aggregate(counted_sales(sales, scope), [*CELL, "item_category_id", *by], **figures)
+    in_shops = scope.shops.attach(sales.where("date_block_num IS NOT NULL"), "semi")
+    cells = aggregate(in_shops, [*CELL, *by], **figures)
+    return scope.items.attach(cells, "inner", skewed=False).where("item_category_id IS NOT NULL")

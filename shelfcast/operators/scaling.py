@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal
@@ -31,12 +31,12 @@ class MinMaxScaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> MinMaxScaler:
-        return cls.of(features, aggregate(train, [], **extremes(features)).first())
+        return cls.of(features, *aggregate(train, [], **extremes(features)).first())
 
     @classmethod
-    def of(cls, features: Sequence[str], row: Row) -> MinMaxScaler:
-        """The scaler for a row of ``extremes``."""
-        return cls(dict(zip(features, zip(row.lows, row.highs, strict=True), strict=True)))
+    def of(cls, features: Sequence[str], lows: Sequence, highs: Sequence) -> MinMaxScaler:
+        """The scaler for the values of ``extremes``."""
+        return cls(dict(zip(features, zip(lows, highs, strict=True), strict=True)))
 
     def divisor(self, feature: str) -> float:
         low, high = self.bounds[feature]

@@ -33,17 +33,18 @@ def integer_label(rows: DataFrame) -> DataFrame:
     return derive(rows, label="CAST(item_cnt_month AS BIGINT)")
 
 
-def labelled_rows_before(month: int) -> str:
+def labelled_rows_before(month: int, calendar: Calendar) -> str:
     """How many rows of a series lie before ``month`` and have a successor to label them."""
-    return f"least(size(filter(months, month -> month < {month})), greatest(size(months) - 1, 0))"
+    earlier_rows = f"{month} - size(filter(dropped, gone -> gone < {month}))"
+    return f"least({earlier_rows}, greatest({calendar.periods} - size(dropped) - 1, 0))"
 
 
 def latest_record(series: DataFrame, config: ForecastConfig) -> DataFrame:
     """The last train or validation row of each series that has one."""
     calendar = config.calendar
-    marked = derive(series, last_position=f"{labelled_rows_before(calendar.holdout_month)} - 1")
-    is_latest = f"position = last_position AND date_block_num >= {calendar.train_start}"
-    return feature_rows(marked, config).where(is_latest)
+    last_labelled = f"{labelled_rows_before(calendar.holdout_month, calendar)} - 1"
+    rows = feature_rows(series, config, only_position=last_labelled)
+    return rows.where(f"date_block_num >= {calendar.train_start}")
 
 
 def stamp_period(rows: DataFrame, calendar: Calendar) -> DataFrame:

@@ -10,7 +10,8 @@ from shelfcast.columns import PAIR, SALE
 from shelfcast.config import Calendar
 from shelfcast.frames import aggregate, aggregate_to_rows, derive, union_all
 from shelfcast.functions.months import iso_date, month_number_of
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, shuffle_join
+from shelfcast.operators.panel import in_calendar
 
 
 def check_sales(
@@ -22,7 +23,7 @@ def check_sales(
     own_checks = _tally(
         distinct,
         null_key=_rows_where("date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL"),
-        month_out_of_range=_rows_where(f"date_block_num NOT BETWEEN 0 AND {calendar.holdout_month}"),
+        month_out_of_range=_rows_where(f"NOT {in_calendar(calendar)}"),
         bad_price=_rows_where("item_price IS NULL OR item_price <= 0"),
         missing_units=_rows_where("item_cnt_day IS NULL"),
         bad_date=_rows_where("day IS NULL"),
@@ -59,7 +60,8 @@ def check_requests(requests: DataFrame, catalog: DataFrame, shops: DataFrame) ->
 
 def _referenced(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     used = aggregate(rows.selectExpr(f"{key} AS id"), ["id"], copies="count(*)")
-    return used.join(dimension.selectExpr(f"{key} AS id", "true AS is_known"), "id", "left")
+    known = dimension.selectExpr(f"{key} AS id", "true AS is_known")
+    return shuffle_join(used, known, ["id"], "left")
 
 
 def _rows_where(condition: str) -> str:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CELL, PAIR, REQUEST
+from shelfcast.columns import CELL, PAIR, REQUEST, TIME_SPLITS
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive
-from shelfcast.operators.lookup import Lookup, salted_join
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.panel import panel_rows, within_calendar
 from shelfcast.operators.profiling import stage_totals
-from shelfcast.operators.sales import distinct_keys, scope_to_requests
+from shelfcast.operators.sales import counted_sales, distinct_keys, scope_to_requests
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.scratch import materialize
 
@@ -22,7 +22,6 @@ def stage_reconciliation(
     """Rows, shops, items and units at every preparation stage, to see where data comes and goes."""
     prepared = Preparation.read(spark, data_dir, config, features=["item_cnt"])
     sales = prepared.inputs.sales.withColumnRenamed("item_cnt_day", "item_cnt")
-    splits = ("train", "validation", "holdout")
     return stage_totals(
         {
             "daily_sales": sales,
@@ -30,7 +29,7 @@ def stage_reconciliation(
             "monthly_rollup": prepared.monthly,
             "dense_panel": panel_rows(prepared.panel_series, config.calendar),
             "panel_features": panel_rows(prepared.series, config.calendar),
-            **{split: prepared.split_rows.where(f"split = '{split}'") for split in splits},
+            **{split: prepared.split_rows.where(f"split = '{split}'") for split in TIME_SPLITS},
             "latest_records": prepared.latest,
             "scoring_rows": prepared.scoring,
         }
@@ -49,10 +48,11 @@ def request_coverage(
         last_month="max(date_block_num)",
     )
     history = materialize(per_pair, "pair-history")
-    requests = salted_join(prepared.inputs.requests, history, PAIR)
+    requests = prepared.attach_to_requests(prepared.inputs.requests, history)
     for key, flag in (("shop_id", "shop_has_sold"), ("item_id", "item_has_sold")):
         sellers = derive(distinct_keys(history, key), **{flag: "true"})
-        requests = Lookup.computed(sellers, key).attach(requests)
+        lookup = Lookup.computed(sellers, key, max_rows=prepared.scope.n_requests)
+        requests = lookup.attach(requests)
     coverage = """CASE
         WHEN last_month IS NOT NULL THEN 'sold_here'
         WHEN shop_has_sold AND item_has_sold THEN 'not_sold_here'
@@ -73,13 +73,12 @@ def approx_panel_size(
 ) -> DataFrame:
     """Estimate the panel's size and fill from sketches of the sales, to size a cluster."""
     prepared = Preparation.read(spark, data_dir, config)
-    scoped = scope_to_requests(prepared.inputs.sales, prepared.scope)
 
     def distinct_count(*keys: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(keys)}), {SKETCH_BITS}))"
 
     estimates = aggregate(
-        scoped.where("date_block_num IS NOT NULL AND item_category_id IS NOT NULL"),
+        counted_sales(prepared.inputs.sales, prepared.scope),
         [],
         n_sales="count(*)",
         est_shops=distinct_count("shop_id"),

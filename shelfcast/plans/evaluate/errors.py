@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, aggregate_to_rows, derive
-from shelfcast.functions.metrics import error_figures, mae, rmse
+from shelfcast.functions.metrics import Errors
 from shelfcast.functions.numeric import double_literal
+from shelfcast.models.examples import WEIGHT, WEIGHTED_ERRORS, Examples
 from shelfcast.models.linear import fit_linear
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import shuffle_join
 from shelfcast.preparation import Preparation
-from shelfcast.sinks.scratch import materialize
 
 SEGMENTS = {"shop": "shop_id", "category": "item_category_id", "month": "date_block_num"}
 
-IS_VALIDATED = "split = 'validation' AND prediction IS NOT NULL"
-
 
 def linear_errors(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """RMSE, MAE and R2 of the linear model on the train and validation sets."""
-    _, scored = score_labelled(spark, data_dir, config)
-    errors = aggregate(scored, ["split"], n_skipped="count_if(prediction IS NULL)", **error_figures())
+    features = config.linear.features
+    examples = Examples.of(Preparation.read(spark, data_dir, config, features).labelled, features)
+    errors = aggregate(
+        fit_linear(examples.train, features, weight=WEIGHT).predict(examples.rows),
+        ["split"],
+        n_skipped=f"sum(IF(prediction IS NULL, {WEIGHT}, 0))",
+        **WEIGHTED_ERRORS.figures(),
+    )
     return errors.select("split", "n_rows", "n_skipped", "rmse", "mae", "r2")
 
 
@@ -36,17 +40,21 @@ def baseline_errors(
         "last_month": "item_cnt",
         "pair_mean": "shop_item_mean",
     }
-    rows = ({"baseline": f"'{name}'", **error_figures(guess)} for name, guess in baselines.items())
-    return aggregate_to_rows(prepared.validation, [], rows)
+    return aggregate_to_rows(
+        prepared.validation,
+        [],
+        ({"baseline": f"'{name}'", **Errors(guess).figures()} for name, guess in baselines.items()),
+    )
 
 
 def errors_by_segment(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The linear model's validation error per shop, per real item category and per month."""
-    prepared, scored = score_labelled(spark, data_dir, config)
+    prepared = Preparation.read(spark, data_dir, config, config.linear.features)
     segments = ", ".join(f"'{name}', {column}" for name, column in SEGMENTS.items())
-    segmented = prepared.scope.items.attach(scored.where(IS_VALIDATED)).selectExpr(
+    categorised = prepared.scope.items.attach(_validation_forecasts(prepared), skewed=False)
+    segmented = categorised.selectExpr(
         "label", "prediction", f"stack({len(SEGMENTS)}, {segments}) AS (segment_type, segment_id)"
     )
     return aggregate(
@@ -55,8 +63,8 @@ def errors_by_segment(
         n_rows="count(*)",
         actual_units="sum(label)",
         predicted_units="sum(prediction)",
-        rmse=rmse(),
-        mae=mae(),
+        rmse=Errors().rmse,
+        mae=Errors().mae,
     )
 
 
@@ -67,14 +75,12 @@ def largest_forecast_misses(
 
     Spark applies the rank limit in every task before the shuffle, so a big shop costs no more.
     """
-    prepared, scored = score_labelled(spark, data_dir, config)
-    misses = derive(scored.where(IS_VALIDATED), abs_error="abs(prediction - label)")
+    prepared = Preparation.read(spark, data_dir, config, config.linear.features)
+    misses = derive(_validation_forecasts(prepared), abs_error="abs(prediction - label)")
     worst_first = "PARTITION BY shop_id ORDER BY abs_error DESC, item_id, date_block_num"
     ranked = derive(misses, miss_rank=f"row_number() OVER ({worst_first})")
-    worst = materialize(ranked.where(f"miss_rank <= {per_shop}"), "worst-misses")
-    names = prepared.inputs.catalog.join(worst, "item_id", "semi").select("item_id", "item_name")
-    named = Lookup.computed(names, "item_id").attach(worst)
-    return named.select(
+    worst = ranked.where(f"miss_rank <= {per_shop}")
+    return shuffle_join(worst, prepared.inputs.catalog, ["item_id"], "left").select(
         "shop_id",
         "miss_rank",
         "item_id",
@@ -86,9 +92,7 @@ def largest_forecast_misses(
     )
 
 
-def score_labelled(
-    spark: SparkSession, data_dir: str, config: ForecastConfig
-) -> tuple[Preparation, DataFrame]:
-    """Fit the linear model and predict the train and validation rows; no scoring set is built."""
-    prepared = Preparation.read(spark, data_dir, config, config.linear.features)
-    return prepared, fit_linear(prepared.train, config.linear.features).predict(prepared.labelled)
+def _validation_forecasts(prepared: Preparation) -> DataFrame:
+    """The validation rows that the linear model has a prediction for."""
+    model = fit_linear(prepared.train, prepared.config.linear.features)
+    return model.predict(prepared.validation.where(model.applies))

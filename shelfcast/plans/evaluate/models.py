@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, BoostedSettings, ForecastConfig
 from shelfcast.frames import literal_table
-from shelfcast.models import suite
 from shelfcast.models.boosted import fit_boosted
-from shelfcast.models.trees import TrainingSet
+from shelfcast.models.examples import Examples
+from shelfcast.models.suite import MODEL_NAMES, Suite, features_of
+from shelfcast.models.trees import TreeData
 from shelfcast.preparation import Preparation
 from shelfcast.session import for_each
 
@@ -23,8 +24,7 @@ def compare_models(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Fit the boosted, forest and linear models on the same data and list their errors."""
-    labelled = Preparation.read(spark, data_dir, config, suite.features_of(config)).labelled
-    return suite.measure(suite.fit_models(labelled, config), labelled)
+    return _suite(spark, data_dir, config, MODEL_NAMES).errors()
 
 
 def boosted_early_stopping(
@@ -87,15 +87,22 @@ def tree_feature_importance(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Rank the features of the boosted and forest models by their share of the error reduction."""
-    prepared = Preparation.read(spark, data_dir, config, suite.features_of(config, TREE_MODELS))
     rows = []
-    for name, model in suite.fit_models(prepared.labelled, config, TREE_MODELS).items():
+    for name, model in _suite(spark, data_dir, config, TREE_MODELS).models().items():
         shares = zip(model.features, model.importances, strict=True)
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows += [(name, *share, rank) for rank, share in enumerate(ranked, start=1)]
     return literal_table(spark, rows, "model STRING, feature STRING, importance DOUBLE, rank INT")
 
 
-def _boosting_data(spark: SparkSession, data_dir: str, config: ForecastConfig) -> TrainingSet:
+def _suite(
+    spark: SparkSession, data_dir: str, config: ForecastConfig, names: Sequence[str]
+) -> Suite:
+    prepared = Preparation.read(spark, data_dir, config, features_of(config, names))
+    return Suite(spark, lambda: prepared.labelled, config, names=names)
+
+
+def _boosting_data(spark: SparkSession, data_dir: str, config: ForecastConfig) -> TreeData:
     features = config.boosted.features
-    return TrainingSet.of(Preparation.read(spark, data_dir, config, features).labelled, features)
+    labelled = Preparation.read(spark, data_dir, config, features).labelled
+    return TreeData(Examples.of(labelled, features))

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import TARGET_MEANS
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive
-from shelfcast.functions.metrics import mae, r2, rmse
+from shelfcast.functions.metrics import Errors
 from shelfcast.functions.numeric import choose
-from shelfcast.models.linear import GroupedLinearModels, fit_linear_folds
-from shelfcast.operators.lookup import Lookup
+from shelfcast.models.examples import WEIGHT, WEIGHTED_ERRORS, Examples
+from shelfcast.models.linear import GroupedLinearModels, fit_linear, fit_linear_folds
+from shelfcast.operators.lookup import Lookup, shuffle_join
 from shelfcast.operators.splits import integer_label
-from shelfcast.plans.evaluate.errors import score_labelled
 from shelfcast.preparation import Preparation
-from shelfcast.sinks.scratch import materialize
+from shelfcast.session import concurrently
 
 
 def rolling_backtest(
@@ -28,35 +28,35 @@ def rolling_backtest(
         raise ValueError(f"the backtest cannot refit {', '.join(leaking)}")
     rows = integer_label(Preparation.read(spark, data_dir, config, own_features).encoded)
 
+    last_test_month = calendar.holdout_month - 1
     first_use = f"greatest(date_block_num + 1, {calendar.validation_start})"
-    usable = derive(rows, first_use=first_use).where(f"first_use < {calendar.holdout_month}")
-    keys = ["first_use", "shop_id", *own_features, "item_cnt_month", "label"]
-    counted = materialize(aggregate(usable, keys, n_rows="count(*)"), "backtest-rows")
-    folds = derive(counted, test_month=f"explode(sequence(first_use, {calendar.holdout_month - 1}))")
+    usable = derive(rows, first_use=first_use).where(f"first_use <= {last_test_month}")
+    counted = Examples.of(usable, ["first_use", "shop_id", *own_features, "item_cnt_month"]).rows
+    folds = derive(counted, test_month=f"explode(sequence(first_use, {last_test_month}))")
 
     fold_shop = ["test_month", "shop_id"]
-    means = aggregate(folds, fold_shop, shop_mean="sum(n_rows * item_cnt_month) / sum(n_rows)")
-    shop_means = Lookup.computed(means, *fold_shop)
+    means = aggregate(folds, fold_shop, shop_mean=f"sum({WEIGHT} * item_cnt_month) / sum({WEIGHT})")
+    shop_means = Lookup.short(means, *fold_shop)
     train = shop_means.attach(folds)
     test = derive(rows.where("split = 'validation'"), test_month="date_block_num")
-    models = fit_linear_folds(train, "test_month", config.linear.features, weight="n_rows")
+    models = fit_linear_folds(train, "test_month", config.linear.features, weight=WEIGHT)
     prediction = choose("test_month", {month: model.formula for month, model in models.items()})
 
     train_errors = aggregate(
         derive(train, prediction=prediction),
         ["test_month"],
-        n_train="sum(n_rows)",
-        train_rmse=rmse(weight="n_rows"),
+        n_train=WEIGHTED_ERRORS.n_rows,
+        train_rmse=WEIGHTED_ERRORS.rmse,
     )
     test_errors = aggregate(
         derive(shop_means.attach(test, "inner"), prediction=prediction),
         ["test_month"],
         n_test="count(*)",
-        test_rmse=rmse(),
-        test_mae=mae(),
-        test_r2=r2(),
+        test_rmse=Errors().rmse,
+        test_mae=Errors().mae,
+        test_r2=Errors().r2,
     )
-    return train_errors.join(test_errors, "test_month").select(
+    return shuffle_join(train_errors, test_errors, ["test_month"], "inner").select(
         "test_month", "n_train", "n_test", "train_rmse", "test_rmse", "test_mae", "test_r2"
     )
 
@@ -65,16 +65,23 @@ def per_shop_linear_models(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Fit one linear model per shop and set its errors beside those of the chain-wide model."""
-    prepared, chain_scored = score_labelled(spark, data_dir, config)
-    shop_models = GroupedLinearModels.fit(prepared.train, "shop_id", _without_shop_mean(config))
+    features, own_features = config.linear.features, _without_shop_mean(config)
+    labelled = Preparation.read(spark, data_dir, config, features).labelled
+    examples = Examples.of(labelled, list(dict.fromkeys(["shop_id", *features])))
+    chain, shops = concurrently(
+        spark,
+        lambda: fit_linear(examples.train, features, weight=WEIGHT),
+        lambda: GroupedLinearModels.fit(examples.train, "shop_id", own_features, WEIGHT),
+    )
+    train, validation = map(WEIGHTED_ERRORS.in_split, ("train", "validation"))
     return aggregate(
-        shop_models.predict(chain_scored, "own_prediction"),
+        shops.predict(chain.predict(examples.rows, "chain_prediction")),
         ["shop_id"],
-        n_train="count_if(split = 'train')",
-        n_validation="count_if(split = 'validation')",
-        train_rmse=rmse("IF(split = 'train', own_prediction, NULL)"),
-        validation_rmse=rmse("IF(split = 'validation', own_prediction, NULL)"),
-        chain_validation_rmse=rmse("IF(split = 'validation', prediction, NULL)"),
+        n_train=train.n_rows,
+        n_validation=validation.n_rows,
+        train_rmse=train.rmse,
+        validation_rmse=validation.rmse,
+        chain_validation_rmse=Errors("chain_prediction", weight=WEIGHT).in_split("validation").rmse,
     ).where("n_train > 0")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.frames import aggregate, derive, literal_table
-from shelfcast.functions.metrics import error_figures
+from shelfcast.functions.metrics import Errors
 from shelfcast.functions.numeric import finite_or_null, has_all
 from shelfcast.models.linear import fit_linear
 from shelfcast.sinks.outputs import Outputs
@@ -23,12 +23,13 @@ def ad_sales_regression(
     measures = [*CHANNELS, SALES]
     markets = read_table(spark, data_dir, "ad_spend")
     markets = derive(markets, **{name: finite_or_null(name) for name in measures})
-    model = fit_linear(markets, CHANNELS, SALES, scaled=False)
-    scored = derive(model.predict(markets), is_train=has_all(measures))
+    markets = derive(markets, is_train=has_all(measures))
+    model = fit_linear(markets.where("is_train"), CHANNELS, SALES, scaled=False, centred=True)
+    scored = model.predict(markets)
 
     outputs = Outputs.open(spark, data_dir, output_dir)
     terms = literal_table(spark, model.raw_terms(), "term STRING, coefficient DOUBLE")
-    errors = aggregate(scored.where("is_train"), [], **error_figures(label=SALES))
+    errors = aggregate(scored.where("is_train"), [], **Errors(label=SALES).figures())
     outputs.table("ad_coefficients", lambda: terms)
     outputs.table("ad_errors", lambda: errors)
     return scored.select("market_id", "is_train", "prediction")

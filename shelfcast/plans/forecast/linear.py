@@ -1,7 +1,5 @@
 """The linear model put to work: published, rolled forward, and added up for planning."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import PAIR, REQUEST, lag_columns
@@ -9,7 +7,6 @@ from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive, literal_table
 from shelfcast.models.linear import LinearModel, fit_linear
 from shelfcast.operators.features import item_trend
-from shelfcast.operators.lookup import salted_join
 from shelfcast.preparation import Preparation
 from shelfcast.session import concurrently
 
@@ -56,7 +53,7 @@ def holdout_month_forecast(
     model = fit_while_scoring(prepared)
     newest = model.predict(prepared.split_rows.where("split = 'holdout'"), "from_newest")
     standard = model.predict(prepared.scoring).select(*REQUEST, "prediction")
-    return salted_join(standard, newest.select(*PAIR, "from_newest"), PAIR).selectExpr(
+    return prepared.attach_to_requests(standard, newest.select(*PAIR, "from_newest")).selectExpr(
         *REQUEST,
         "from_newest IS NOT NULL AS from_holdout",
         "coalesce(from_newest, prediction) AS prediction",
@@ -70,7 +67,7 @@ def forecast_totals(
     prepared = Preparation.read(spark, data_dir, config, config.linear.features)
     model = fit_while_scoring(prepared)
     return aggregate(
-        prepared.scope.items.attach(pair_forecasts(prepared.scoring, model)),
+        prepared.scope.items.attach(pair_forecasts(prepared.scoring, model), skewed=False),
         ["shop_id", "item_category_id"],
         n_pairs="count(*)",
         n_without_history="count_if(NOT has_history)",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import REQUEST
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.models import suite
+from shelfcast.models.suite import Suite, predict_all
 from shelfcast.operators import reports
 from shelfcast.operators.profiling import require_unique, schema_profile
 from shelfcast.plans.audit.inputs import PROFILED_TABLES, summarize
@@ -58,7 +58,7 @@ def _load_tables(spark: SparkSession, input_dir: str, outputs: Outputs) -> dict[
         return outputs.table(names[layout], lambda: checked[layout])
 
     names = {layout: table_path("tables", layout.table) for layout in LAYOUTS}
-    pending = [layout for layout in LAYOUTS if not (outputs.folder / names[layout]).exists()]
+    pending = [layout for layout in LAYOUTS if not outputs.has(names[layout])]
     checked = for_each(spark, pending, check)
     return {layout.table: table for layout, table in for_each(spark, LAYOUTS, store).items()}
 
@@ -84,13 +84,6 @@ def _reports(
 def _forecast(prepared: Preparation, outputs: Outputs) -> DataFrame:
     sets = write_model_inputs(prepared, outputs)
     labelled, scoring = sets.where("split <> 'scoring'"), sets.where("split = 'scoring'")
-    models = suite.fit_and_save(
-        outputs, lambda name: suite.fit_model(name, labelled, prepared.config)
-    )
-
-    def forecasts() -> DataFrame:
-        scored = suite.predict_all(models, scoring)
-        return scored.select(*REQUEST, *map(suite.prediction_column, models))
-
-    outputs.table("model_errors", lambda: suite.measure(models, labelled))
-    return outputs.table("forecasts", forecasts)
+    suite = Suite(prepared.spark, lambda: labelled, prepared.config, outputs)
+    outputs.table("model_errors", suite.errors)
+    return outputs.table("forecasts", lambda: predict_all(suite.models(), scoring, REQUEST))

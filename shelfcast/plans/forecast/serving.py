@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import REQUEST
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.folders import Location
-from shelfcast.models import suite
-from shelfcast.models.base import Model
+from shelfcast.models.suite import Suite, features_of, load_models, predict_each
+from shelfcast.operators.lookup import shuffle_join
 from shelfcast.preparation import Preparation
 from shelfcast.session import concurrently
 from shelfcast.sinks.outputs import Outputs, output_folder
@@ -20,8 +20,9 @@ def train_models(
     spark: SparkSession, data_dir: str, model_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> None:
     """Fit the three models and save each with its features and its bounds or best round."""
-    prepared = Preparation.read(spark, data_dir, config, suite.features_of(config))
-    _train(prepared, Outputs.open(spark, data_dir, model_dir, config))
+    prepared = Preparation.read(spark, data_dir, config, features_of(config))
+    outputs = Outputs.open(spark, data_dir, model_dir, config)
+    Suite(spark, lambda: prepared.labelled, config, outputs).models()
 
 
 def score_with_saved_models(
@@ -32,12 +33,12 @@ def score_with_saved_models(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write one prediction per request and model, from the saved models alone."""
-    models = suite.load_models(Location(spark, model_dir))
+    models = load_models(Location(spark, model_dir))
 
     def predictions() -> DataFrame:
         features = {feature for model in models.values() for feature in model.features}
         scoring = Preparation.read(spark, data_dir, config, features).scoring
-        return suite.one_row_per_model(suite.predict_all(models, scoring), REQUEST, list(models))
+        return predict_each(models, scoring, REQUEST)
 
     outputs = Outputs.open(spark, data_dir, output_dir, config, model_dir=model_dir)
     return outputs.table("predictions", predictions)
@@ -68,21 +69,21 @@ def best_model_submission(
     Besides the form as CSV, the job writes the errors and the requests that the form lacks.
     """
     outputs = Outputs.open(spark, data_dir, output_dir, config)
-    prepared = Preparation.read(spark, data_dir, config, suite.features_of(config))
+    prepared = Preparation.read(spark, data_dir, config, features_of(config))
     form = read_table(spark, data_dir, "submission_template").select("request_id")
-    unlisted = prepared.inputs.requests.join(form, "request_id", "anti")
-    models, *_ = concurrently(
+    unlisted = shuffle_join(prepared.inputs.requests, form, ["request_id"], "anti")
+    suite = Suite(spark, lambda: prepared.labelled, config, outputs if output_dir else None)
+    errors, *_ = concurrently(
         spark,
-        lambda: _train(prepared, outputs),
+        lambda: outputs.table("model_errors", suite.errors),
         lambda: prepared.scoring,
         lambda: outputs.table("requests_missing_from_form", lambda: unlisted),
     )
-    errors = outputs.table("model_errors", lambda: suite.measure(models, prepared.labelled))
     winner = errors.orderBy(F.asc_nulls_last("validation_rmse"), "model").first().model
 
     def filled_form() -> DataFrame:
-        forecasts = models[winner].predict(prepared.scoring, "item_cnt_month")
-        return form.join(forecasts, "request_id", "left").selectExpr(
+        forecasts = suite.models()[winner].predict(prepared.scoring, "item_cnt_month")
+        return shuffle_join(form, forecasts, ["request_id"], "left").selectExpr(
             "request_id",
             "shop_id IS NOT NULL AS is_requested",
             f"'{winner}' AS model",
@@ -92,9 +93,3 @@ def best_model_submission(
     submission = outputs.table("submission", filled_form)
     outputs.csv("submission.csv", as_delivered(submission, SUBMISSION))
     return submission
-
-
-def _train(prepared: Preparation, outputs: Outputs) -> dict[str, Model]:
-    return suite.fit_and_save(
-        outputs, lambda name: suite.fit_model(name, prepared.labelled, prepared.config)
-    )

@@ -1,6 +1,7 @@
 """Fit one model, predict the train, validation and scoring sets, and report its errors.
 
-Each job writes ``<model>_predictions`` and ``<model>_errors`` and returns the predictions.
+Each job returns the predictions and logs the train RMSE and the validation RMSE, R2 and MAE. Given
+an ``output_dir``, it stores the model, ``<model>_predictions`` and ``<model>_errors`` there.
 """
 
 import logging
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import MODEL_ROW
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.models.suite import error_report, features_of, fit_model, prediction_column
+from shelfcast.models.suite import Training, features_of
 from shelfcast.preparation import Preparation
 from shelfcast.session import concurrently
 from shelfcast.sinks.outputs import Outputs
@@ -51,17 +52,17 @@ def _forecast(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None, config: ForecastConfig
 ) -> DataFrame:
     prepared = Preparation.read(spark, data_dir, config, features_of(config, [name]))
+    outputs = Outputs.open(spark, data_dir, output_dir, config)
+    training = Training(name, lambda: prepared.labelled, config, outputs if output_dir else None)
 
     def predict() -> DataFrame:
-        model, rows = concurrently(
-            spark, lambda: fit_model(name, prepared.labelled, config), lambda: prepared.model_inputs
-        )
-        return model.predict(rows).select(*MODEL_ROW, "label", "prediction")
+        rows = prepared.model_inputs
+        return training.model.predict(rows).select(*MODEL_ROW, "label", "prediction")
 
-    outputs = Outputs.open(spark, data_dir, output_dir, config)
-    predictions = outputs.table(f"{name}_predictions", predict)
-    scored = predictions.withColumnRenamed("prediction", prediction_column(name))
-    errors = outputs.table(f"{name}_errors", lambda: error_report(scored, [name]))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("errors: %s", errors.first().asDict())
+    errors, predictions = concurrently(
+        spark,
+        lambda: outputs.table(f"{name}_errors", training.errors).first(),
+        lambda: outputs.table(f"{name}_predictions", predict) if output_dir else predict(),
+    )
+    logger.info("errors: %s", errors.asDict())
     return predictions

@@ -9,7 +9,7 @@ from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.operators.features import feature_rows, outlier_filter
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, shuffle_join
 from shelfcast.operators.panel import densify_panel, panel_grid
 from shelfcast.operators.rollup import CELL_TOTALS, monthly_measures
 from shelfcast.operators.sales import Scope, aggregate_cells
@@ -85,12 +85,12 @@ class StoredFeatures:
         monthly = _stamped_rollup(sales, scope)
         reflected = self._table.note()
         is_known = f"last_received <= TIMESTAMP_NTZ '{reflected}'" if reflected else "false"
-        added = panel_grid(monthly).join(panel_grid(monthly.where(is_known)), list(PAIR), "anti")
+        added = shuffle_join(panel_grid(monthly), panel_grid(monthly.where(is_known)), PAIR, "anti")
         touched = monthly.where(f"NOT ({is_known})").select(*PAIR)
         affected = Lookup.computed(union_all([added, touched]).distinct(), *PAIR)
 
-        old = affected.attach(self.read(), "semi")
-        new = self._features(affected.table, affected.attach(monthly, "semi"))
+        old = affected.attach(self.read(), "semi", skewed=False)
+        new = self._features(affected.table, affected.attach(monthly, "semi", skewed=False))
         changes = materialize(self._differences(old, new), "feature-changes")
         if (newest := _newest(monthly)) != reflected:
             rows = derive(changes, kept="coalesce(new, old)").select(*CELL, "kept.*", "change_type")
@@ -104,10 +104,9 @@ class StoredFeatures:
 
     def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         values = f"struct({', '.join(name for name in self._columns if name not in CELL)})"
-        both = old.selectExpr(*CELL, f"{values} AS old").join(
-            new.selectExpr(*CELL, f"{values} AS new"), list(CELL), "full"
-        )
-        kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+        before = old.selectExpr(*CELL, f"{values} AS old")
+        both = shuffle_join(before, new.selectExpr(*CELL, f"{values} AS new"), CELL, "full")
+        kind = "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update'))"
         return derive(both.where("old IS DISTINCT FROM new"), change_type=kind)
 
 

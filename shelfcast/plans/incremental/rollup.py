@@ -52,7 +52,8 @@ class StoredRollup:
         The sales are scanned once for all loads, and a load writes only the cells that it touches.
         """
         unapplied = sales.where(f"load_no >= {self._totals.next_version()}")
-        pending = materialize(aggregate_cells(unapplied, scope, ["load_no"], **CELL_TOTALS), "loads")
+        totals = aggregate_cells(unapplied, scope, ["load_no"], **CELL_TOTALS)
+        pending = materialize(totals, "loads")
         sizes = aggregate(pending, ["load_no"], n_cells="count(*)")
         for load_no, n_cells in sorted(sizes.collect()):
             load = pending.where(f"load_no = {load_no}")
@@ -67,7 +68,7 @@ class StoredRollup:
     def _added_to_stored(self, cells: DataFrame, n_cells: int) -> DataFrame:
         touched = Lookup.computed(cells.select(*CELL), *CELL, max_rows=n_cells)
         return aggregate(
-            union_all([cells, touched.attach(self._totals.read(), "semi")]),
+            union_all([cells, touched.attach(self._totals.read(), "semi", skewed=False)]),
             [*CELL, "item_category_id"],
             **{name: f"sum({name})" for name in CELL_TOTALS},
             first_load="min(first_load)",

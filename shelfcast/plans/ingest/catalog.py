@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate
+from shelfcast.operators.lookup import shuffle_join
+from shelfcast.session import concurrently
+from shelfcast.sinks.delivery_store import DeliveryStore
 from shelfcast.sinks.outputs import output_folder
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import KeyedTable
-from shelfcast.sources.deliveries import of_kinds, split_records, typed_records
 from shelfcast.sources.layouts import ITEMS
 from shelfcast.sources.tables import read_table
 
@@ -20,25 +22,29 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     The stored catalog starts as a copy of ``item_catalog``, which outcomes are measured against.
     """
     catalog = read_table(spark, data_dir, "item_catalog")
-    stored = stored_catalog(output_folder(spark, output_dir, "catalog"))
-    stored.merge(0, catalog)
-    merge_item_files(stored, read_table(spark, data_dir, "csv_files"))
+    folder = output_folder(spark, output_dir, "catalog")
+    stored, deliveries = stored_catalog(folder), DeliveryStore(folder, [ITEMS])
+    concurrently(
+        spark,
+        lambda: stored.merge(0, catalog),
+        lambda: deliveries.load(read_table(spark, data_dir, "csv_files")),
+    )
+    merge_item_records(stored, deliveries.table(ITEMS))
     return _with_outcome(stored.read(), catalog)
 
 
 def stored_catalog(folder: Location) -> KeyedTable:
     """The catalog that is kept in ``folder``."""
-    return KeyedTable(folder, ["item_id"], ITEMS.schema)
+    return KeyedTable(folder / "catalog", ["item_id"], ITEMS.schema)
 
 
-def merge_item_files(stored: KeyedTable, files: DataFrame) -> None:
+def merge_item_records(stored: KeyedTable, records: DataFrame) -> None:
     """Apply each item's newest record, nulls included, in one atomic step. Nothing is deleted.
 
     Ties in download time go to the greater file id, and then to the later record.
     """
-    records = typed_records(split_records(of_kinds(files, [ITEMS])), [ITEMS])
     newest = aggregate(
-        records.where("reason IS NULL AND item_id IS NOT NULL"),
+        records.where("item_id IS NOT NULL"),
         ["item_id"],
         item=f"max_by({ITEM_VALUES}, struct(fetched_at, file_id, record_no))",
     )
@@ -55,4 +61,5 @@ def _with_outcome(items: DataFrame, before: DataFrame) -> DataFrame:
         ELSE 'updated'
     END"""
     earlier = before.selectExpr("item_id", f"{ITEM_VALUES} AS earlier")
-    return items.join(earlier, "item_id", "left").selectExpr(*items.columns, f"{outcome} AS outcome")
+    both = shuffle_join(items, earlier, ["item_id"], "left")
+    return both.selectExpr(*items.columns, f"{outcome} AS outcome")

@@ -90,7 +90,7 @@ def load_requests_csv(
             ]
         )
 
-    outputs = Outputs(folder / f"after-load-{store.loads.numbers()[-1]}")
+    outputs = Outputs(folder / f"after-{store.loads.next_number()}-loads")
     outputs.table("quarantine", quarantine)
     return outputs.table("requests", lambda: per_id.where("is_consistent").drop("is_consistent"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CALENDAR, MODEL_ROW, PAIR, REQUEST, TARGET_MEANS
+from shelfcast.columns import CALENDAR, MODEL_ROW, MODEL_SPLITS, PAIR, REQUEST, TARGET_MEANS
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import derive, union_all
 from shelfcast.functions.numeric import has_all
@@ -29,7 +29,7 @@ def target_means(
         ).select("mean_name", *PAIR, *CALENDAR, "n_rows", "target_mean")
 
     outputs = Outputs.open(spark, data_dir, output_dir, config)
-    return outputs.table("target_means", means, ["mean_name"])
+    return outputs.partitioned_table("target_means", means, "mean_name", TARGET_MEANS)
 
 
 def encoded_rows(
@@ -81,7 +81,9 @@ def prepare_model_inputs(
 
 def write_model_inputs(prepared: Preparation, outputs: Outputs) -> DataFrame:
     """The three sets as a stored table; nothing is prepared if it is already there."""
-    return outputs.table("model_inputs", lambda: prepared.model_inputs, ["split"])
+    return outputs.partitioned_table(
+        "model_inputs", lambda: prepared.model_inputs, "split", MODEL_SPLITS
+    )
 
 
 def minmax_scaled_features(

@@ -2,15 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CELL, feature_row_columns, lag_columns
+from shelfcast.columns import CELL, PAIR, TIME_SPLITS, feature_row_columns, lag_columns
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.operators import splits
+from shelfcast.frames import aggregate
 from shelfcast.operators.features import feature_rows
 from shelfcast.operators.panel import panel_rows
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.outputs import Outputs
 
 
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops and items that span the panel, each with its cells and its first and last month.
+
+    An item that sold in few months still adds a full series for every shop, which this shows.
+    """
+    keys = "stack(2, 'shop_id', shop_id, 'item_id', item_id) AS (key_name, key_value)"
+    return aggregate(
+        Preparation.read(spark, data_dir).rollup.selectExpr("date_block_num", keys),
+        ["key_name", "key_value"],
+        n_cells="count(*)",
+        first_month="min(date_block_num)",
+        last_month="max(date_block_num)",
+    )
+
+
+def panel_grid(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every shop and item of the panel, with its numbers of sold, empty and outlier months."""
+    return Preparation.read(spark, data_dir, config).kept_series.selectExpr(
+        *PAIR,
+        "bigint(size(cells)) AS n_sold",
+        f"{config.calendar.periods}L - size(cells) - size(dropped) AS n_empty",
+        "bigint(size(dropped)) AS n_outliers",
+    )
+
+
 def dense_panel(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -42,9 +69,8 @@ def time_split(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write the feature rows as train, validation and holdout sets, one folder for each."""
-
-    def sets() -> DataFrame:
-        return splits.time_split(panel_features(spark, data_dir, config), config.calendar)
-
-    written = Outputs.open(spark, data_dir, output_dir, config).table("time_split", sets, ["split"])
-    return written.select("split", *feature_row_columns(config.lags))
+    prepared = Preparation.read(spark, data_dir, config, features=())
+    outputs = Outputs.open(spark, data_dir, output_dir, config)
+    return outputs.partitioned_table(
+        "time_split", lambda: prepared.split_rows, "split", TIME_SPLITS
+    )

@@ -30,4 +30,4 @@ def feature_ranges_by_split(
 ) -> DataFrame:
     """Per set and feature, its range and how many values lie outside the range seen in training."""
     prepared = Preparation.read(spark, data_dir, config)
-    return feature_ranges(prepared.model_inputs, prepared.train, prepared.fillable)
+    return feature_ranges(prepared.model_inputs, prepared.fillable)

@@ -10,7 +10,7 @@ from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive
 from shelfcast.operators.features import outlier_reason
 from shelfcast.operators.panel import sold_cells, within_calendar
-from shelfcast.operators.reports import bound_sweep, box_stats
+from shelfcast.operators.reports import bound_sweep, box_outliers, box_stats
 from shelfcast.preparation import Preparation
 
 
@@ -21,6 +21,13 @@ def units_box_stats(
     return box_stats(Preparation.read(spark, data_dir, config).weighted_panel, weight="n_cells")
 
 
+def units_box_outliers(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The monthly units beyond the panel's box-plot fences, and how many cells have each."""
+    return box_outliers(Preparation.read(spark, data_dir, config).weighted_panel, "n_cells")
+
+
 def category_box_stats(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterable
-from functools import cached_property
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +20,7 @@ from shelfcast.errors import InputError
 from shelfcast.frames import derive, union_all
 from shelfcast.operators.encoding import TargetEncoder, with_train_totals
 from shelfcast.operators.features import feature_rows, outlier_filter
-from shelfcast.operators.imputation import Fills, columns_with_gaps
+from shelfcast.operators.imputation import Fills, count_gaps
 from shelfcast.operators.lookup import salted_join
 from shelfcast.operators.panel import densify_panel, panel_grid
 from shelfcast.operators.reports import weighted_panel
@@ -39,16 +36,7 @@ from shelfcast.operators.splits import (
 from shelfcast.session import concurrently
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sources.tables import ForecastInputs
-
-
-class stage(cached_property):
-    """A cached property that is built once even if several threads ask for it together."""
-
-    def __get__(self, instance: Any, owner: type | None = None) -> Any:
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+from shelfcast.stages import stage
 
 
 class Preparation:
@@ -150,24 +138,29 @@ class Preparation:
     @stage
     def latest_features(self) -> DataFrame:
         """What a request inherits from its pair."""
-        return self._as_doubles(self.latest).selectExpr(*PAIR, *self.fillable, "true AS has_history")
+        latest = self._as_doubles(self.latest)
+        return latest.selectExpr(*PAIR, *self.fillable, "true AS has_history")
 
     @stage
     def unfilled_scoring(self) -> DataFrame:
         """One stored row per request, with null features where its pair has no history."""
-        rows = salted_join(self.inputs.requests.select(*REQUEST), self.latest_features, PAIR)
+        rows = self.attach_to_requests(self.inputs.requests.select(*REQUEST), self.latest_features)
         return materialize(derive(rows, has_history="has_history IS NOT NULL"), "scoring")
 
     @stage
     def scoring_fills(self) -> Fills:
-        return Fills.fit(self.unfilled_scoring, self.fillable, mean_fallback=True)
+        n_rows = self.scope.n_requests
+        return Fills.fit(self.unfilled_scoring, self.fillable, n_rows, mean_fallback=True)
 
     @stage
     def validation_fills(self) -> Fills:
         """Only target means can be missing here, and a shop without ``shop_mean`` has no median."""
-        validation = self.encoded.where("split = 'validation'")
         candidates = [name for name in self.mean_names if name != "shop_mean"]
-        return Fills.fit(validation, columns_with_gaps(validation, candidates), mean_fallback=False)
+        if not candidates:
+            return Fills()
+        validation = self.encoded.where("split = 'validation'")
+        n_rows, with_gaps = count_gaps(validation, candidates)
+        return Fills.fit(validation, with_gaps, n_rows, mean_fallback=False)
 
     @stage
     def scoring(self) -> DataFrame:
@@ -195,6 +188,10 @@ class Preparation:
         labelled, scoring = concurrently(self.spark, lambda: self.labelled, lambda: self.scoring)
         return union_all([labelled, scoring.select(*labelled.columns)])
 
+    def attach_to_requests(self, requests: DataFrame, per_pair: DataFrame) -> DataFrame:
+        """Left-join one row per request to a table of pairs; a pair may be requested very often."""
+        return salted_join(requests, per_pair, PAIR, "left", n_facts=self.scope.n_requests)
+
     @property
     def _encoded_columns(self) -> tuple[str, ...]:
         return (*feature_row_columns(self.config.lags), *self.mean_names)

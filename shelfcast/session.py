@@ -1,7 +1,10 @@
 """Session settings that suit the jobs, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -31,18 +34,38 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of ``settings`` that the session does not set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """Enough tasks to use the cores, within the given least and most rows per task."""
+    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
+    return max(1, worth_starting, math.ceil(n_rows / max_rows))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's short stages fill the other's idle cores.
 
-    The threads inherit the caller's job group and tags. Results come back in the order given.
+    The threads inherit the caller's job group, tags and context. Results keep the order given.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in futures]
 
 

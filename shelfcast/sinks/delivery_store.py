@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, shuffle_join
+from shelfcast.session import concurrently
+from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import Versions
 from shelfcast.sources.deliveries import of_kinds, split_records, typed_records
 from shelfcast.sources.layouts import Layout
@@ -41,13 +43,19 @@ class DeliveryStore:
         distinct = aggregate(
             derive(offered, identity=self._identity), ["identity"], file_id="min(file_id)"
         )
-        unseen = distinct.join(self.files(), "identity", "anti")
+        unseen = materialize(shuffle_join(distinct, self.files(), ["identity"], "anti"), "files")
+        n_unseen = unseen.count()
+        if not n_unseen:
+            return
+        wanted = Lookup.computed(unseen.select("file_id"), "file_id", max_rows=n_unseen)
+        records = self._routed(wanted.attach(offered, "semi"))
 
         def write(draft: Location) -> None:
-            unseen.write.parquet((draft / "files").path)
-            taken = self.loads.scan(FILES_SCHEMA, [draft / "files"]).select("file_id")
-            fresh = Lookup.stored(taken, "file_id").attach(offered, "semi")
-            self._routed(fresh).write.parquet((draft / "records").path, partitionBy="table")
+            concurrently(
+                draft.spark,
+                lambda: records.write.parquet((draft / "records").path, partitionBy="table"),
+                lambda: unseen.write.parquet((draft / "files").path),
+            )
 
         self.loads[self.loads.next_number()].publish(write)
 
@@ -65,12 +73,14 @@ class DeliveryStore:
         return self._scan(f"records/table={QUARANTINE}", schema)
 
     def _routed(self, files: DataFrame) -> DataFrame:
-        records = split_records(files).where("record IS NOT NULL OR status <> 'ok'")
-        return derive(
-            typed_records(records, self._layouts).drop("status"),
-            table=f"IF(reason IS NULL, file_kind, '{QUARANTINE}')",
-            record="IF(reason IS NULL, NULL, record)",
-        )
+        """The records with the ``table`` that each goes to; a bare header goes to none."""
+        tables = f"""CASE
+            WHEN reason IS NOT NULL THEN array('{QUARANTINE}')
+            WHEN record_no IS NOT NULL THEN array(file_kind)
+        END"""
+        records = typed_records(split_records(files), self._layouts)
+        rejected_text = "IF(reason IS NULL, NULL, record)"
+        return derive(records, record=rejected_text, table=f"explode({tables})")
 
     def _scan(self, part: str, schema: str) -> DataFrame:
         folders = (self.loads[number] / part for number in self.loads.numbers())

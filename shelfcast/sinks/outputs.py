@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
+from shelfcast.session import for_each
 from shelfcast.sinks.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ class Outputs:
         self._claiming = threading.Lock()
         record = folder / MANIFEST_FOLDER / MANIFEST_FILE
         if manifest and record.exists() and record.read_json() != self._manifest:
-            raise InputError(f"{folder} holds a run with other inputs or settings; use a new folder")
+            raise InputError(f"{folder} holds a run with other inputs or settings; use a new one")
 
     @classmethod
     def open(
@@ -84,20 +85,47 @@ class Outputs:
         logger.info("%s %s", "wrote" if is_new else "kept", target)
         return target
 
-    def table(
-        self, name: str, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def has(self, name: str) -> bool:
+        """Whether an output is finished."""
+        return (self.folder / name).exists()
+
+    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Publish a Parquet table and return a scan of it."""
+        return self._parquet(name, compute, lambda frame, draft: frame.write.parquet(draft.path))
+
+    def partitioned_table(
+        self, name: str, compute: Callable[[], DataFrame], column: str, values: Iterable[str]
+    ) -> DataFrame:
+        """Publish a table with a folder, readable on its own, for each of a column's ``values``.
+
+        Every value is written by a job of its own, which spares the sort of all rows that
+        ``partitionBy`` would need.
+        """
 
+        def write(frame: DataFrame, draft: Location) -> None:
+            def write_part(value: str) -> None:
+                part = frame.where(f"{column} = '{value}'").drop(column)
+                part.write.parquet((draft / f"{column}={value}").path)
+
+            for_each(draft.spark, values, write_part)
+
+        return self._parquet(name, compute, write)
+
+    def csv(self, name: str, frame: DataFrame) -> Location:
+        """Publish a folder of CSV files, each with a header."""
+        return self.publish(name, lambda draft: frame.write.options(**CSV_OPTIONS).csv(draft.path))
+
+    def _parquet(
+        self,
+        name: str,
+        compute: Callable[[], DataFrame],
+        write_rows: Callable[[DataFrame, Location], None],
+    ) -> DataFrame:
         def write(draft: Location) -> None:
             frame = compute()
-            frame.write.parquet(draft.path, partitionBy=list(partition_by) or None)
+            write_rows(frame, draft)
             (draft / SCHEMA_FILE).write_json(frame.schema.jsonValue())
 
         target = self.publish(name, write)
         schema = StructType.fromJson((target / SCHEMA_FILE).read_json())
         return target.spark.read.schema(schema).parquet(target.path).selectExpr(*schema.names)
-
-    def csv(self, name: str, frame: DataFrame) -> Location:
-        """Publish a folder of CSV files, each with a header."""
-        return self.publish(name, lambda draft: frame.write.options(**CSV_OPTIONS).csv(draft.path))

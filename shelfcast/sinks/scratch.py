@@ -5,6 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from shelfcast.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
+_written_in_block: ContextVar[list[Location]] = ContextVar("written_in_block")
 
 
 def checkpoint_root(spark: SparkSession) -> Location:
@@ -34,6 +38,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return checkpoint_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` wrote inside it.
+
+    DataFrames that rest on those tables must not be used afterwards.
+    """
+    written: list[Location] = []
+    token = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(token)
+        for folder in written:
+            folder.discard()
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once and return a scan of the result.
 
@@ -41,6 +61,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     row groups that they need.
     """
     folder = scratch_folder(frame.sparkSession, purpose)
+    _written_in_block.get([]).append(folder)
     frame.write.parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 

@@ -4,13 +4,14 @@ The number of a step is that of the load or micro-batch that caused it. Writing
 time does nothing, which is what makes a replay after a stop harmless. One job writes at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from shelfcast.folders import Location
 from shelfcast.frames import derive, literal_table, union_all
+from shelfcast.operators.lookup import Lookup
 
 NOTE_FILE = "_note.json"
 
@@ -101,7 +102,8 @@ class KeyedTable:
             changes = self._changes.scan(self._stored_schema, layers[1:])
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
             newest = derive(changes, age=age).where("age = 1").drop("age")
-            rows = union_all([newest, rows.join(changes, self.keys, "anti")])
+            changed = Lookup.stored(changes.select(*self.keys), *self.keys)
+            rows = union_all([newest, changed.attach(rows, "anti", skewed=False)])
         return rows.where("NOT is_deleted").drop("is_deleted", "version")
 
     def _layers(self) -> list[Location]:

@@ -64,5 +64,6 @@ def _typed(header: str, layout: Layout) -> str:
     value, sql_type = null_if_missing(f"`{header}`"), HEADER_TYPES[header]
     if sql_type != "STRING":
         complaint = f"raise_error('{layout.file_name}: {header} is not a {sql_type}: ' || {value})"
-        value = f"IF({value} IS NULL, NULL, coalesce(try_cast(`{header}` AS {sql_type}), {complaint}))"
+        number = f"coalesce(try_cast(`{header}` AS {sql_type}), {complaint})"
+        value = f"IF({value} IS NULL, NULL, {number})"
     return f"{nan_to_null(value) if sql_type == 'DOUBLE' else value} AS {column_name(header)}"

@@ -8,11 +8,12 @@ cut up with SQL functions instead. A file's ``status`` is
 * ``ok`` otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from shelfcast.frames import aggregate, derive
+from shelfcast.frames import aggregate
 from shelfcast.functions.csv_text import (
     NUMBER_FORMS,
     fields_of,
@@ -30,76 +31,57 @@ RECORDS_PER_CHUNK = 2000
 
 def of_kinds(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Keep the files of the given kinds."""
-    return files.where(_is_of(layouts))
+    return files.where(f"file_kind IN ({_listed(layout.kind for layout in layouts)})")
 
 
 def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
-    """One row per data record, with its file's ``status`` and ``header``, and its ``fields``.
+    """One row per data record, with its unquoted ``fields`` and the ``reason`` to reject it.
 
-    A file that is not ok, or has only a header, yields one row with a null ``record``. Records are
-    dealt out in chunks, so a huge file is parsed by many tasks.
+    ``reason`` is null, ``field_count`` or ``malformed_<header>``. A file that is not ok, or has
+    only a header, yields one row without a ``record``; a bad file's ``reason`` is its status.
+    Records are dealt out in chunks, so a huge file is parsed by many tasks.
     """
-    has_columns = " ".join(
-        f"WHEN '{layout.kind}' THEN "
-        + " AND ".join(f"array_contains(header, '{name}')" for name in layout.headers)
-        for layout in LAYOUTS
-    )
-    status = f"""CASE
-        WHEN header IS NULL THEN 'empty'
-        WHEN array_distinct(header) = header AND CASE file_kind {has_columns} END THEN 'ok'
-        ELSE 'bad_header'
-    END"""
-    header = f"transform({fields_of('get(records, 0)')}, name -> {unquoted('name')})"
     last_start = "IF(status = 'ok', greatest(size(records) - 1, 1), 1)"
     chunk = f"IF(status = 'ok', slice(records, first_no + 1, {records_per_chunk}), NULL)"
-    described = (*FILE, "status", "header")
+    texts = f"transform({fields_of('record')}, field -> {unquoted('field')})"
+    is_malformed = " ".join(
+        f"WHEN '{kind}' THEN NOT {has_form('fields[place]', kind)}" for kind in NUMBER_FORMS
+    )
+    malformed = f"filter(header, (name, place) -> CASE types[place] {is_malformed} ELSE false END)"
+    reason = f"""CASE
+        WHEN status <> 'ok' THEN status
+        WHEN record IS NULL THEN NULL
+        WHEN size(fields) <> size(header) THEN 'field_count'
+        ELSE 'malformed_' || get({malformed}, 0)
+    END"""
+    described = (*FILE, "status", "header", "types")
     return (
-        files.selectExpr(*FILE, f"{records_of('csv_text')} AS records")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("*", f"{status} AS status")
+        _with_headers(files)
         .selectExpr("*", f"explode(sequence(1, {last_start}, {records_per_chunk})) AS first_no")
         .selectExpr(*described, "first_no", f"{chunk} AS chunk")
         .repartition("file_id", "first_no")
-        .selectExpr(*described, "first_no", "posexplode_outer(chunk) AS (place, record)")
-        .selectExpr(*described, "first_no + place AS record_no", "record")
-        .selectExpr("*", f"{fields_of('record')} AS fields")
+        .selectExpr(*described, "first_no", "posexplode_outer(chunk) AS (offset, record)")
+        .selectExpr(*described, "first_no + offset AS record_no", "record")
+        .selectExpr("*", f"transform({texts}, text -> {null_if_missing('text')}) AS fields")
+        .selectExpr("*", f"{reason} AS reason")
     )
 
 
 def typed_records(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Add the declared columns of ``layouts``, and the ``reason`` for setting a row aside.
+    """Replace the fields by the declared columns of ``layouts``, taken by header name."""
 
-    A column is null in the kinds of file that do not declare it. ``reason`` is the status of a bad
-    file, ``field_count`` or ``malformed_<header>`` for a bad record, and otherwise null.
-    """
-    headers = list(dict.fromkeys(name for layout in layouts for name in layout.headers))
-    texts = {name: f"{column_name(name)}_text" for name in headers}
-
-    def field(name: str) -> str:
-        declared = _is_of([layout for layout in layouts if name in layout.headers])
-        return f"IF({declared}, get(fields, int(array_position(header, '{name}')) - 1), NULL)"
-
-    rows = derive(records, **{texts[name]: field(name) for name in headers})
-    rows = derive(rows, **{text: unquoted(text) for text in texts.values()})
-    rows = derive(rows, **{text: null_if_missing(text) for text in texts.values()})
-    malformed = " ".join(
-        f"WHEN NOT {has_form(texts[name], HEADER_TYPES[name])} THEN 'malformed_{name}'"
-        for name in headers
-        if HEADER_TYPES[name] in NUMBER_FORMS
-    )
-    reason = f"""CASE
-        WHEN status <> 'ok' THEN status
-        WHEN record IS NOT NULL AND size(fields) <> size(header) THEN 'field_count'
-        {malformed}
-    END"""
-    values = (f"try_cast({texts[h]} AS {HEADER_TYPES[h]}) AS {column_name(h)}" for h in headers)
-    return rows.selectExpr(*FILE, "status", "record_no", "record", f"{reason} AS reason", *values)
+    def column(header: str) -> str:
+        field = f"get(fields, int(array_position(header, '{header}')) - 1)"
+        return f"try_cast({field} AS {HEADER_TYPES[header]}) AS {column_name(header)}"
+
+    headers = dict.fromkeys(header for layout in layouts for header in layout.headers)
+    return records.selectExpr(*FILE, "record_no", "record", "reason", *map(column, headers))
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file, its status and how many records are accepted and rejected."""
     return aggregate(
-        typed_records(split_records(files), LAYOUTS),
+        split_records(files),
         ["file_id", "file_kind", "status"],
         n_accepted="count_if(record_no IS NOT NULL AND reason IS NULL)",
         n_rejected="count_if(record_no IS NOT NULL AND reason IS NOT NULL)",
@@ -111,25 +93,48 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Records with the wrong number of fields are ignored. A column without values is a double.
     """
-    sound = split_records(files).where("status = 'ok'")
-    aligned = derive(sound, fields="IF(size(fields) = size(header), fields, NULL)")
-    cells = aligned.selectExpr("file_id", "fields", "posexplode(header) AS (place, column_name)")
-    cells = derive(cells, column_no="place + 1", field=unquoted("get(fields, place)"))
-    cells = derive(cells, value=null_if_missing("field"))
-    width = f"""CASE
+    cells = (
+        split_records(files)
+        .selectExpr("*", "IF(size(fields) = size(header), fields, NULL) AS aligned")
+        .selectExpr("*", "posexplode(IF(status = 'ok', header, NULL)) AS (place, column_name)")
+        .selectExpr("*", "place + 1 AS column_no", "get(aligned, place) AS value")
+    )
+    widest = f"""max(CASE
         WHEN {has_form("value", "BIGINT")} THEN 1
         WHEN {has_form("value", "DOUBLE")} THEN 2
         WHEN value IS NOT NULL THEN 3
-    END"""
+    END)"""
     return aggregate(
         cells,
         ["file_id", "column_no", "column_name"],
-        inferred_type=f"CASE max({width}) WHEN 1 THEN 'bigint' WHEN 3 THEN 'string' ELSE 'double' END",
+        inferred_type=f"CASE {widest} WHEN 1 THEN 'bigint' WHEN 3 THEN 'string' ELSE 'double' END",
         n_values="count(value)",
-        n_nulls="count(field) - count(value)",
+        n_nulls="count(aligned) - count(value)",
+    )
+
+
+def _with_headers(files: DataFrame) -> DataFrame:
+    """Cut each text into ``records``; add ``header``, its declared ``types``, and ``status``."""
+    is_declared = " ".join(
+        f"WHEN '{layout.kind}' THEN name IN ({_listed(layout.headers)})" for layout in LAYOUTS
+    )
+    n_declared = " ".join(f"WHEN '{layout.kind}' THEN {len(layout.headers)}" for layout in LAYOUTS)
+    types_by_name = f"map({_listed(chain.from_iterable(HEADER_TYPES.items()))})"
+    declared_type = f"IF(CASE file_kind {is_declared} END, {types_by_name}[name], NULL)"
+    status = f"""CASE
+        WHEN header IS NULL THEN 'empty'
+        WHEN array_distinct(header) = header
+            AND size(array_compact(types)) = CASE file_kind {n_declared} END THEN 'ok'
+        ELSE 'bad_header'
+    END"""
+    header = f"transform({fields_of('get(records, 0)')}, name -> {unquoted('name')})"
+    return (
+        files.selectExpr(*FILE, f"{records_of('csv_text')} AS records")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", f"transform(header, name -> {declared_type}) AS types")
+        .selectExpr("*", f"{status} AS status")
     )
 
 
-def _is_of(layouts: Sequence[Layout]) -> str:
-    kinds = ", ".join(f"'{layout.kind}'" for layout in layouts)
-    return f"file_kind IN ({kinds})"
+def _listed(texts: Iterable[str]) -> str:
+    return ", ".join(f"'{text}'" for text in texts)

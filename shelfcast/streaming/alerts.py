@@ -1,5 +1,7 @@
 """Alerts for cells whose running monthly units pass the outlier bound."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,11 +11,11 @@ from shelfcast.frames import aggregate
 from shelfcast.functions.numeric import double_literal, nan_to_null
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import running_total
-from shelfcast.operators.sales import aggregate_cells
+from shelfcast.operators.sales import Scope, counted_sales
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.versions import KeyedTable, Versions
 from shelfcast.sources.tables import without_nan
-from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.job import StreamJob, for_each_batch
 
 CELL_SCHEMA = "date_block_num BIGINT, shop_id BIGINT, item_id BIGINT"
 LEDGER_SCHEMA = f"{CELL_SCHEMA}, received_at TIMESTAMP_NTZ, units DOUBLE"
@@ -53,23 +55,29 @@ class OutlierAlerts(StreamJob):
         super().__init__(folder, prepared)
         self._bound = prepared.config.bounds.max_units
         self._ledger = Versions(folder / "ledger")
-        self._traced = Versions(folder / "traced")
         self._alerts = KeyedTable(folder / "alerts", CELL, ALERT_SCHEMA)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return without_nan(arrivals).writeStream.foreachBatch(self._take_batch)
+        return for_each_batch(without_nan(arrivals), partial(self._take_batch, self.prepared.scope))
 
-    def _take_batch(self, sales: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, scope: Scope, sales: DataFrame, batch_id: int) -> None:
         units = "coalesce(sum(item_cnt_day), 0D)"
-        entries = aggregate_cells(sales, self.prepared.scope, ["received_at"], units=units)
-        arrived = self._ledger.append(batch_id, entries.drop("item_category_id"))
-        ledger = self._ledger.scan(LEDGER_SCHEMA)
-        gross = aggregate(ledger, CELL, sold="sum(greatest(units, 0D))")
+        entries = aggregate(counted_sales(sales, scope), [*CELL, "received_at"], units=units)
+        arrived = self._ledger.append(batch_id, entries)
+        n_entries, first_month, last_month = aggregate(
+            arrived, [], n="count(*)", first="min(date_block_num)", last="max(date_block_num)"
+        ).first()
+        if not n_entries:
+            return
+        # Parquet statistics skip the ledger files that hold none of the batch's months.
+        in_reach = f"date_block_num BETWEEN {first_month}L AND {last_month}L"
+        ledger = self._ledger.scan(LEDGER_SCHEMA).where(in_reach)
+        touched = Lookup.computed(arrived.select(*CELL).distinct(), *CELL, max_rows=n_entries)
+        gross = aggregate(touched.attach(ledger, "semi"), CELL, sold="sum(greatest(units, 0D))")
         suspects = gross.where(f"sold > {double_literal(self._bound)}").select(*CELL)
-        touched = suspects.join(arrived.select(*CELL).distinct(), list(CELL), "semi")
-        traced = Lookup.stored(self._traced.append(batch_id, touched), *CELL)
-        crossings = first_crossings(traced.attach(ledger, "semi"), self._bound)
+        traced = Lookup.computed(suspects, *CELL).attach(ledger, "semi")
+        crossings = first_crossings(traced, self._bound)
         self._alerts.merge(batch_id, crossings, delete_where="crossed_at IS NULL")

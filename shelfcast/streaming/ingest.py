@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sinks.delivery_store import BY_CONTENT, DeliveryStore
 from shelfcast.sources.layouts import SALES
-from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.job import StreamJob, for_each_batch
 
 
 class CsvIngest(StreamJob):
@@ -25,4 +25,4 @@ class CsvIngest(StreamJob):
         return self.store.table(SALES).select(*SALES.columns)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda files, _: self.store.load(files))
+        return for_each_batch(arrivals, lambda files, _: self.store.load(files))

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a source with a declared schema, a checkpoint, and a result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.folders import Location
 from shelfcast.preparation import Preparation
+from shelfcast.session import defaults_applied
+from shelfcast.sinks.scratch import temporary_scratch
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import SCHEMAS
 
+# State is never evicted, so it lives off the heap, and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000
@@ -45,7 +56,8 @@ class StreamJob(ABC):
         """Run at an interval such as ``"5 minutes"``, or by default until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(arrivals).trigger(**trigger)
-        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
+        with defaults_applied(self.folder.spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Work through everything that has landed so far, and return the result."""
@@ -60,6 +72,19 @@ class StreamJob(ABC):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter: ...
 
 
+def for_each_batch(stream: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch's new or changed rows to ``take``.
+
+    Scratch tables end with their batch, so whatever the batches share has to be built beforehand.
+    """
+
+    def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            take(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(take_and_tidy)
+
+
 def store_updates(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a streaming aggregation changed in one batch."""
     if not table.merge(batch_id, updates):

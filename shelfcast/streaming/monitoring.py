@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.columns import PAIR
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
-from shelfcast.functions.metrics import mae, rmse
+from shelfcast.functions.metrics import Errors
+from shelfcast.operators.lookup import shuffle_join
 from shelfcast.plans.forecast.linear import fit_while_scoring, pair_forecasts
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.outputs import Outputs
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
-from shelfcast.streaming.job import StreamJob, store_updates
+from shelfcast.streaming.job import StreamJob, for_each_batch, store_updates
 
 ACTUAL_SCHEMA = "shop_id BIGINT, item_id BIGINT, actual DOUBLE"
 ERROR_SCHEMA = (
@@ -24,7 +25,7 @@ ERROR_SCHEMA = (
 class ForecastErrors(StreamJob):
     """Compares each requested pair's linear forecast with its units so far in the holdout month.
 
-    The forecasts are stored on first use and never change. A pair that has not sold counts with 0.
+    The forecasts are stored before the first start and never change. An unsold pair counts with 0.
     """
 
     source_table = "daily_sales"
@@ -32,6 +33,7 @@ class ForecastErrors(StreamJob):
     def __init__(self, folder: Location, prepared: Preparation) -> None:
         super().__init__(folder, prepared)
         self._month = prepared.config.calendar.holdout_month
+        self._forecasts = Outputs(folder).table("forecasts", self._forecast_pairs)
         self._actuals = KeyedTable(folder / "actuals", PAIR, ACTUAL_SCHEMA)
         self._errors = KeyedTable(folder / "errors", ["shop_id"], ERROR_SCHEMA)
 
@@ -41,23 +43,22 @@ class ForecastErrors(StreamJob):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         sales = without_nan(arrivals).where(f"date_block_num = {self._month}").dropna(subset=PAIR)
         actuals = aggregate(sales, PAIR, actual="sum(item_cnt_day)")
-        return actuals.writeStream.outputMode("update").foreachBatch(self._take_batch)
+        return for_each_batch(actuals, self._take_batch)
 
     def _take_batch(self, actuals: DataFrame, batch_id: int) -> None:
         store_updates(self._actuals, actuals, batch_id)
         self._errors.merge(batch_id, self._current_errors())
 
     def _current_errors(self) -> DataFrame:
-        forecasts = Outputs(self.folder).table("forecasts", self._forecast_pairs)
-        pairs = forecasts.join(self._actuals.read(), list(PAIR), "left")
+        pairs = shuffle_join(self._forecasts, self._actuals.read(), PAIR, "left")
         return aggregate(
             derive(pairs, actual="coalesce(actual, 0D)"),
             ["shop_id"],
             n_pairs="count(*)",
             forecast_units="sum(prediction)",
             actual_units="sum(actual)",
-            rmse=rmse(label="actual"),
-            mae=mae(label="actual"),
+            rmse=Errors(label="actual").rmse,
+            mae=Errors(label="actual").mae,
         )
 
     def _forecast_pairs(self) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfcast.operators.sales import aggregate_cells
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
-from shelfcast.streaming.job import StreamJob, store_updates
+from shelfcast.streaming.job import StreamJob, for_each_batch, store_updates
 
 
 class RollupStream(StreamJob):
@@ -29,6 +29,4 @@ class RollupStream(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         totals = aggregate_cells(without_nan(arrivals), self.prepared.scope, **CELL_TOTALS)
-        return totals.writeStream.outputMode("update").foreachBatch(
-            partial(store_updates, self._cells)
-        )
+        return for_each_batch(totals, partial(store_updates, self._cells))

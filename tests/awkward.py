@@ -168,7 +168,7 @@ def _csv_files():
 def _markets():
     chance = random.Random(3)
     spends = [[round(chance.uniform(0, 300), 1) for _ in range(3)] for _ in range(40)]
-    rows = [(tv, radio, paper, 3 + tv / 20 + radio / 5 + chance.random()) for tv, radio, paper in spends]
+    rows = [(*spend, 3 + spend[0] / 20 + spend[1] / 5 + chance.random()) for spend in spends]
     rows += [(None, 1.0, 1.0, 5.0), (1.0, NAN, 1.0, 5.0), (1.0, 1.0, -INF, 5.0)]
     rows += [(1.0, 1.0, 1.0, None), (1.0, 1.0, 1.0, INF)]
     return [(number, *row) for number, row in enumerate(rows)]

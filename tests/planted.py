@@ -6,7 +6,7 @@ from itertools import product
 from shelfcast import BoostedSettings, ForecastConfig, ForestSettings
 from tests.awkward import sale
 
-# The behaviour under test does not depend on the size of an ensemble, and every tree level is a job.
+# For behaviour that does not depend on the size of an ensemble; every tree level costs a job.
 SMALL_ENSEMBLES = ForecastConfig(
     boosted=BoostedSettings(max_rounds=6, max_depth=3, min_leaf_rows=20, patience=2),
     forest=ForestSettings(trees=8, max_depth=4),

@@ -29,7 +29,13 @@ def test_settings_change_only_what_they_name(settings_file):
 
 @pytest.mark.parametrize(
     "text",
-    ["[forest]\ntress = 5", "[wood]\ntrees = 5", "lags = [0]", "[calendar]\nholdout_month = 2", "["],
+    [
+        "[forest]\ntress = 5",
+        "[wood]\ntrees = 5",
+        "lags = [0]",
+        "[calendar]\nholdout_month = 2",
+        "[",
+    ],
 )
 def test_faulty_settings_are_refused(settings_file, text):
     with pytest.raises(InputError, match="cannot use the settings"):
@@ -41,7 +47,7 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(BATCH_JOBS) + len(STREAM_JOBS)
 
 
-def test_a_job_runs_with_settings_and_stores_its_result(spark, planted_dir, tmp_path, settings_file):
+def test_a_job_uses_the_settings_and_is_stored(spark, planted_dir, tmp_path, settings_file):
     settings = settings_file("[bounds]\nmax_units = 12")
     output_dir = str(tmp_path / "out")
     assert main(["job", "outlier_cells", planted_dir, output_dir, "--config", str(settings)]) == 0

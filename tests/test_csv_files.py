@@ -30,7 +30,8 @@ def test_headers_may_be_marked_quoted_reordered_and_extended(spark, file_with, n
     ("layout", "rows"),
     [
         (ITEMS, [(1, ' a, "b"\\', 2), (2**62, "line\nbreak 🎁", None), (3, "#hash", 0)]),
-        (SALES, [(" 1.2.2013", 0, 1, 2, 0.1 + 0.2, -1e-9), ("x", -1, 1, 2, 1e22, INF), (None,) * 6]),
+        (SALES, [(" 1.2.2013", 0, 1, 2, 0.1 + 0.2, -1e-9), ("x", -1, 1, 2, 1e22, INF)]),
+        (SALES, [(None,) * 6]),
         (SALES, []),
     ],
 )

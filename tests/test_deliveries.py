@@ -56,7 +56,7 @@ def test_chunking_neither_loses_nor_repeats_records(spark, awkward_dir):
 def test_incomplete_and_conflicting_requests_are_set_aside(spark, awkward_dir, tmp_path):
     requests = load_requests_csv(spark, awkward_dir, str(tmp_path))
     assert rows_of(requests) == [(1, 0, 1, 3), (2, 0, 1, 1), (4, 0, 2, 1)]
-    quarantine = spark.read.parquet(f"{tmp_path}/after-load-0/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/after-1-loads/quarantine")
     assert rows_of(quarantine, "request_id", "record", "reason") == [
         (None, None, "incomplete"),
         (None, "5,0,x", "malformed_item_id"),
@@ -66,7 +66,7 @@ def test_incomplete_and_conflicting_requests_are_set_aside(spark, awkward_dir, t
     ]
 
 
-def test_the_newest_record_of_an_item_wins_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path):
+def test_the_newest_item_record_wins_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path):
     merged = catalog_upsert(spark, awkward_dir, str(tmp_path))
     assert rows_of(merged.where("item_id IN (3, 4, 50, 52, 53)")) == [
         (3, None, 7, "unchanged"),

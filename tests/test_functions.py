@@ -12,7 +12,7 @@ from pytest import approx
 
 from shelfcast.frames import aggregate, literal_table
 from shelfcast.functions.csv_text import fields_of, records_of, unquoted
-from shelfcast.functions.metrics import error_figures, rmse
+from shelfcast.functions.metrics import Errors
 from shelfcast.functions.months import iso_date, month_of_year, year_of
 from shelfcast.functions.numeric import double_literal, finite_or_null, floor_divide
 from tests.tables import INF, NAN
@@ -66,7 +66,7 @@ def test_only_exact_real_dates_are_read(spark):
 def test_error_figures(spark):
     def figures(*rows):
         table = literal_table(spark, rows, "prediction DOUBLE, label BIGINT")
-        return tuple(aggregate(table, [], **error_figures()).first())
+        return tuple(aggregate(table, [], **Errors().figures()).first())
 
     assert figures((1, 0), (1, 4), (None, 99)) == approx((2, math.sqrt(5), 2, -0.25))
     assert figures((3, 3), (3, 3)) == (2, 0, 0, 1)
@@ -75,9 +75,11 @@ def test_error_figures(spark):
 
 
 def test_weights_count_as_repeated_rows(spark):
-    rows = [(1, 0, 3), (3, 0, 1), (None, 0, 50)]
+    rows = [(1, 0, 3), (3, 7, 1), (2.5, 2, 5), (None, 9, 50)]
     table = literal_table(spark, rows, "prediction DOUBLE, label BIGINT, n BIGINT")
-    assert aggregate(table, [], error=rmse(weight="n")).first().error == approx(math.sqrt(3))
+    weighted = aggregate(table, [], **Errors(weight="n").figures())
+    repeated = aggregate(table.selectExpr("*", "explode(sequence(1, n))"), [], **Errors().figures())
+    assert tuple(weighted.first()) == approx(tuple(repeated.first()))
 
 
 FIELDS = st.text(alphabet='ab ,"\\\n\r\té🎁', max_size=6)

@@ -51,9 +51,9 @@ def test_collinear_features_get_the_smallest_slopes(spark, collinear, scaled):
     assert model.coefficients[-1] == 0
 
 
-def test_large_offsets_cost_no_accuracy(spark):
+def test_a_centred_fit_loses_no_accuracy_to_large_offsets(spark):
     rows = spark.range(50).selectExpr("1e12D + id AS x", "3 * id + 1 AS label")
-    scored = fit_linear(rows, ["x"]).predict(rows)
+    scored = fit_linear(rows, ["x"], centred=True).predict(rows)
     assert [row.prediction - row.label for row in scored.collect()] == approx([0] * 50, abs=1e-9)
 
 
@@ -85,7 +85,8 @@ def test_rolling_backtest(spark, request, folder):
     expected = []
     for month in sorted(set(rows.date_block_num) & set(range(28, 33))):
         is_train = rows.date_block_num.between(3, month - 1)
-        rows["shop_mean"] = rows.item_cnt_month.where(is_train).groupby(rows.shop_id).transform("mean")
+        train_labels = rows.item_cnt_month.where(is_train)
+        rows["shop_mean"] = train_labels.groupby(rows.shop_id).transform("mean")
         train, test = rows[is_train], rows[(rows.date_block_num == month) & rows.shop_mean.notna()]
         model = brute_force(train, features, scaled=True)
         misses = residuals(model, test, features)

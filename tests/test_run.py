@@ -106,7 +106,7 @@ def test_a_used_folder_refuses_other_settings(spark, csv_dir, output_dir):
         ("shop_name,shop_id\nMall,4\nDock,4\n", "shops.csv repeats shop_id 4"),
     ],
 )
-def test_faulty_input_stops_the_run_before_it_writes(spark, csv_dir, tmp_path, shops_text, complaint):
+def test_faulty_input_stops_the_run_early(spark, csv_dir, tmp_path, shops_text, complaint):
     inputs = shutil.copytree(csv_dir, tmp_path / "in", ignore=shutil.ignore_patterns("shops.csv"))
     if shops_text is not None:
         (inputs / "shops.csv").write_text(shops_text)

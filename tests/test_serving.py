@@ -59,7 +59,8 @@ def test_scoring_needs_saved_models(spark, planted_dir, tmp_path):
 
 def test_submission_holds_the_winners_forecasts(spark, predictions, planted_dir, tmp_path):
     form = serving.best_model_submission(spark, planted_dir, str(tmp_path), SMALL_ENSEMBLES)
-    _, winner = rows_of(spark.read.parquet(f"{tmp_path}/model_errors"), "validation_rmse", "model")[0]
+    errors = spark.read.parquet(f"{tmp_path}/model_errors")
+    _, winner = rows_of(errors, "validation_rmse", "model")[0]
     forecasts = dict(rows_of(predictions.where(f"model = '{winner}'"), "request_id", "prediction"))
     expected = {number: forecasts.get(number) for number in range(1, len(forecasts) + 1)}
     assert rows_of(form) == [

@@ -5,13 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfcast.columns import TIME_SPLITS
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
 from shelfcast.frames import literal_table
+from shelfcast.session import concurrently
 from shelfcast.sinks.outputs import Outputs
-from shelfcast.sinks.scratch import checkpoint_root, materialize
+from shelfcast.sinks.scratch import checkpoint_root, materialize, temporary_scratch
 from shelfcast.sinks.versions import KeyedTable
-from tests.tables import rows_of, write_tables
+from tests.tables import assert_same_table, rows_of, write_tables
 
 SCHEMA = "id BIGINT, value BIGINT"
 
@@ -38,7 +40,8 @@ def test_a_finished_output_is_neither_computed_nor_written_again(spark, tmp_path
 
 def test_a_partition_of_an_output_can_be_read_alone(spark, tmp_path):
     rows = spark.range(4).selectExpr("IF(id < 3, 'train', 'holdout') AS split", "id")
-    assert Outputs(Location(spark, tmp_path)).table("sets", lambda: rows, ["split"]).columns == rows.columns
+    outputs = Outputs(Location(spark, tmp_path))
+    assert_same_table(outputs.partitioned_table("sets", lambda: rows, "split", TIME_SPLITS), rows)
     assert rows_of(spark.read.parquet(f"{tmp_path}/sets/split=holdout")) == [(3,)]
 
 
@@ -57,6 +60,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert paths and all(root in path for path in paths)
 
 
+def test_temporary_scratch_removes_only_the_tables_written_inside(spark):
+    def files_exist(table):
+        return all(Location(spark, path).exists() for path in table.inputFiles())
+
+    earlier = materialize(spark.range(3), "numbers")
+    with temporary_scratch():
+        (inside,) = concurrently(spark, lambda: materialize(earlier, "numbers"))
+        assert files_exist(inside)
+    assert files_exist(earlier) and not files_exist(inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -103,10 +103,9 @@ def test_running_totals_carry_across_buckets(spark):
     assert rows_of(summed, "id", "running_total", "group_total") == expected
 
 
-@pytest.mark.usefixtures("uncoalesced")
 def test_sorted_files_follow_each_other_and_split_equal_rows(spark, facts, tmp_path):
     folder = tmp_path / "sorted"
-    sort_rows(facts, ["key"]).write.parquet(str(folder))
+    sort_rows(facts, ["key"], rows_per_file=(1000, 1000)).write.parquet(str(folder))
     files = [pq.read_table(path)["key"].to_pylist() for path in sorted(folder.glob("part-*"))]
     expected = sorted((row.key for row in facts.collect()), key=lambda key: (key is None, key))
     assert [key for keys in files for key in keys] == expected

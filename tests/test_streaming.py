@@ -43,7 +43,8 @@ class Stream:
 
     def catch_up(self):
         job = self.job_type.create(self.folder, self.data_dir)
-        return job.catch_up(read_arrivals(self.folder.spark, str(self.landing), job.source_table, 1))
+        arrivals = read_arrivals(self.folder.spark, str(self.landing), job.source_table, 1)
+        return job.catch_up(arrivals)
 
 
 def shuffled_parts(data_dir, name, n_parts):
@@ -97,10 +98,11 @@ def test_a_stop_in_the_middle_of_a_batch_loses_nothing(
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("job_type", [RollupStream, RequestScoring])
+@pytest.mark.parametrize("job_type", [RollupStream, OutlierAlerts, RequestScoring])
 def test_static_tables_need_not_fit_in_a_broadcast(spark, awkward_dir, tmp_path, job_type):
     stream = Stream(spark, job_type, awkward_dir, tmp_path)
-    stream.land(*shuffled_parts(awkward_dir, job_type.source_table, 1))
+    for part in shuffled_parts(awkward_dir, job_type.source_table, 2):
+        stream.land(part)
     assert_same_table(stream.catch_up(), stated(awkward_dir, STATEMENTS[job_type]))
 
 

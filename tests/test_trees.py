@@ -10,10 +10,12 @@ from shelfcast import BoostedSettings, ForestSettings
 from shelfcast.columns import MODEL_ROW
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate
+from shelfcast.functions.metrics import Errors
 from shelfcast.models import suite
 from shelfcast.models.boosted import early_stopping, fit_boosted
+from shelfcast.models.examples import Examples
 from shelfcast.models.forest import fit_forest
-from shelfcast.models.trees import TrainingSet
+from shelfcast.models.trees import TreeData
 from shelfcast.plans.evaluate import models as model_jobs
 from shelfcast.plans.forecast.single_model import boosted_forecast, forest_forecast
 from shelfcast.preparation import Preparation
@@ -29,8 +31,13 @@ def labelled(spark, planted_dir):
 
 
 @pytest.fixture(scope="module")
-def models(labelled):
-    return suite.fit_models(labelled, SMALL_ENSEMBLES)
+def models(spark, labelled):
+    return suite.Suite(spark, lambda: labelled, SMALL_ENSEMBLES).models()
+
+
+def errors_on_all_rows(model, labelled):
+    """Train and validation errors, row by row."""
+    return sorted(aggregate(model.predict(labelled), ["split"], **Errors().figures()).collect())
 
 
 @pytest.mark.parametrize(
@@ -47,13 +54,14 @@ def test_early_stopping_with_a_patience_of_two(errors, best, last):
 
 
 def test_every_model_explains_the_planted_demand(models, labelled):
-    for row in suite.measure(models, labelled).collect():
-        assert row.validation_r2 > 0.9, row
+    for name, model in models.items():
+        _, validation = errors_on_all_rows(model, labelled)
+        assert validation.r2 > 0.9, name
 
 
 def test_error_curve_on_grouped_rows_equals_the_errors_on_all_rows(models, labelled):
-    measured = suite.measure({"boosted": models["boosted"]}, labelled).first()
-    assert models["boosted"].best_errors() == approx((measured.train_rmse, measured.validation_rmse))
+    train, validation = errors_on_all_rows(models["boosted"], labelled)
+    assert models["boosted"].best_errors() == approx((train.rmse, validation.rmse))
     assert models["boosted"].ensemble.getNumTrees == models["boosted"].best_round
 
 
@@ -67,22 +75,24 @@ def test_a_saved_model_predicts_the_same(spark, models, labelled, tmp_path, name
 
 @pytest.mark.parametrize("name", FORECASTS)
 def test_a_fit_does_not_depend_on_row_order_or_partitions(models, labelled, name):
-    refitted = suite.fit_model(name, labelled.repartition(5), SMALL_ENSEMBLES)
+    refitted = suite.Training(name, lambda: labelled.repartition(5), SMALL_ENSEMBLES).model
     assert_same_table(refitted.predict(labelled), models[name].predict(labelled))
 
 
 def test_boosting_stops_when_validation_only_gets_worse(spark):
-    rows = spark.range(4000).selectExpr("IF(id < 3000, 'train', 'validation') AS split", "id % 50 AS x")
+    split = "IF(id < 3000, 'train', 'validation') AS split"
+    rows = spark.range(4000).selectExpr(split, "id % 50 AS x")
     rows = rows.selectExpr("*", "IF(split = 'train', x, 49 - x) AS label")
     settings = replace(SMALL_ENSEMBLES.boosted, max_depth=1)
-    model = fit_boosted(TrainingSet.of(rows, ["x"]), settings)
+    model = fit_boosted(TreeData(Examples.of(rows, ["x"])), settings)
     assert (model.best_round, len(model.train_rmse), len(model.validation_rmse)) == (1, 3, 3)
     assert model.train_rmse[2] < model.train_rmse[0]
 
 
 def test_leaf_limit_counts_original_rows(spark):
     rows = spark.range(3000).selectExpr("'train' AS split", "id DIV 30 AS x", "id DIV 30 AS label")
-    model = fit_boosted(TrainingSet.of(rows, ["x"]), BoostedSettings(max_rounds=1, row_share=1))
+    one_tree = BoostedSettings(max_rounds=1, row_share=1)
+    model = fit_boosted(TreeData(Examples.of(rows, ["x"])), one_tree)
     leaves = rows_of(aggregate(model.predict(rows), ["prediction"], n_rows="count(*)"), "n_rows")
     assert len(leaves) > 10
     assert min(leaves) >= (100,)
@@ -91,9 +101,9 @@ def test_leaf_limit_counts_original_rows(spark):
 @pytest.mark.parametrize("n_rows", [1, 3])
 def test_a_handful_of_rows_still_gives_predictions_within_their_labels(spark, n_rows):
     rows = spark.range(n_rows).selectExpr("'train' AS split", "id AS x", "id + 5 AS label")
-    data = TrainingSet.of(rows, ["x"])
+    data = TreeData(Examples.of(rows, ["x"]))
     for model in (fit_forest(data, ForestSettings()), fit_boosted(data, SMALL_ENSEMBLES.boosted)):
-        assert all(5 <= value <= 4 + n_rows for (value,) in rows_of(model.predict(rows), "prediction"))
+        assert all(5 <= row.prediction <= 4 + n_rows for row in model.predict(rows).collect())
 
 
 @pytest.mark.parametrize("name", FORECASTS)
