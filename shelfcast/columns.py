@@ -7,6 +7,10 @@ CELL = ("date_block_num", *PAIR)
 REQUEST = ("request_id", *PAIR)
 MODEL_ROW = ("split", "request_id", *CELL)
 
+# The same keys for sorts and sort-merge joins, which are fastest if the first key tells rows apart.
+PAIR_KEY = PAIR[::-1]
+CELL_KEY = CELL[::-1]
+
 SALE = ("sale_date", *CELL, "item_price", "item_cnt_day")
 MEASURES = ("item_price", "mean_item_price", "item_cnt", "mean_item_cnt", "transactions")
 ROLLUP = ("date_block_num", "shop_id", "item_category_id", "item_id", *MEASURES)

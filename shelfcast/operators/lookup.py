@@ -75,6 +75,15 @@ class Lookup:
                 return cls(table.sparkSession.createDataFrame(fetched, table.schema), keys, True)
         return cls.computed(table, *keys)
 
+    def narrowed_to(self, facts: DataFrame) -> Lookup:
+        """Only the rows that ``facts`` need, so that a few facts do not shuffle a large table."""
+        if self.is_small:
+            return self
+        wanted = Lookup.computed(facts.select(*self.keys).distinct(), *self.keys)
+        if not wanted.is_small:
+            return self
+        return Lookup.computed(wanted.attach(self.table, "semi"), *self.keys)
+
     def attach(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is left, inner, semi or anti.
 

@@ -15,7 +15,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from shelfcast.columns import MEASURES, PAIR, PANEL
+from shelfcast.columns import MEASURES, PAIR, PAIR_KEY, PANEL
 from shelfcast.config import Calendar
 from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.functions.months import month_of_year, year_of
@@ -72,8 +72,8 @@ def densify_panel(grid: DataFrame, monthly: DataFrame, calendar: Calendar) -> Da
     cell = f"struct(date_block_num, {', '.join(CELL_VALUES)}) AS cell"
     sold = sold_cells(monthly, calendar).selectExpr(*PAIR, cell)
     # A pair has one row per month at most, so partial lists would only make the shuffle larger.
-    by_pair = union_all([sold, grid]).repartition(*PAIR)
-    series = aggregate(by_pair, PAIR, cells="sort_array(collect_list(cell))")
+    by_pair = union_all([sold, grid]).repartition(*PAIR_KEY)
+    series = aggregate(by_pair, PAIR_KEY, cells="sort_array(collect_list(cell))")
     return derive(series, dropped="CAST(array() AS ARRAY<BIGINT>)")
 
 

@@ -34,15 +34,15 @@ def check_sales(
     return union_all(
         [
             own_checks,
-            _tally(_referenced(sales, shops, "shop_id"), unknown_shop=unknown),
-            _tally(_referenced(sales, catalog, "item_id"), unknown_item=unknown),
+            _tally(_ids_in_use(sales, shops, "shop_id"), unknown_shop=unknown),
+            _tally(_ids_in_use(sales, catalog, "item_id"), unknown_item=unknown),
         ]
     )
 
 
 def check_catalog(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """Items whose category is missing or unknown."""
-    used = _referenced(catalog, categories, "item_category_id")
+    used = _ids_in_use(catalog, categories, "item_category_id")
     return _tally(used, bad_category=_rows_where("is_known IS NULL"))
 
 
@@ -58,7 +58,7 @@ def check_requests(requests: DataFrame, catalog: DataFrame, shops: DataFrame) ->
     )
 
 
-def _referenced(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def _ids_in_use(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     used = aggregate(rows.selectExpr(f"{key} AS id"), ["id"], copies="count(*)")
     known = dimension.selectExpr(f"{key} AS id", "true AS is_known")
     return shuffle_join(used, known, ["id"], "left")

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CALENDAR, CELL, PAIR, feature_row_columns, lag_columns
+from shelfcast.columns import (
+    CALENDAR,
+    CELL,
+    CELL_KEY,
+    PAIR,
+    PAIR_KEY,
+    feature_row_columns,
+    lag_columns,
+)
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive, union_all
@@ -63,7 +71,7 @@ class StoredFeatures:
         self._config = config
         self._columns = feature_row_columns(config.lags)
         types = (f"{c} {'BIGINT' if c in WHOLE_NUMBERS else 'DOUBLE'}" for c in self._columns)
-        self._table = KeyedTable(folder, CELL, ", ".join(types))
+        self._table = KeyedTable(folder, CELL_KEY, ", ".join(types))
 
     def exists(self) -> bool:
         return bool(self._table.versions())
@@ -85,9 +93,10 @@ class StoredFeatures:
         monthly = _stamped_rollup(sales, scope)
         reflected = self._table.note()
         is_known = f"last_received <= TIMESTAMP_NTZ '{reflected}'" if reflected else "false"
-        added = shuffle_join(panel_grid(monthly), panel_grid(monthly.where(is_known)), PAIR, "anti")
+        known_pairs = panel_grid(monthly.where(is_known))
+        added = shuffle_join(panel_grid(monthly), known_pairs, PAIR_KEY, "anti")
         touched = monthly.where(f"NOT ({is_known})").select(*PAIR)
-        affected = Lookup.computed(union_all([added, touched]).distinct(), *PAIR)
+        affected = Lookup.computed(union_all([added, touched]).distinct(), *PAIR_KEY)
 
         old = affected.attach(self.read(), "semi", skewed=False)
         new = self._features(affected.table, affected.attach(monthly, "semi", skewed=False))
@@ -105,7 +114,7 @@ class StoredFeatures:
     def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         values = f"struct({', '.join(name for name in self._columns if name not in CELL)})"
         before = old.selectExpr(*CELL, f"{values} AS old")
-        both = shuffle_join(before, new.selectExpr(*CELL, f"{values} AS new"), CELL, "full")
+        both = shuffle_join(before, new.selectExpr(*CELL, f"{values} AS new"), CELL_KEY, "full")
         kind = "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update'))"
         return derive(both.where("old IS DISTINCT FROM new"), change_type=kind)
 

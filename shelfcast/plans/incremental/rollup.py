@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CELL
+from shelfcast.columns import CELL, CELL_KEY
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.functions.months import month_number_of
@@ -41,7 +41,7 @@ class StoredRollup:
 
     def __init__(self, folder: Location) -> None:
         schema = f"{CELL_TOTALS_SCHEMA}, first_load INT, last_load INT"
-        self._totals = KeyedTable(folder, CELL, schema)
+        self._totals = KeyedTable(folder, CELL_KEY, schema)
 
     def applied_loads(self) -> list[int]:
         return self._totals.versions()
@@ -66,7 +66,7 @@ class StoredRollup:
         return monthly_measures(self._totals.read(), "first_load", "last_load")
 
     def _added_to_stored(self, cells: DataFrame, n_cells: int) -> DataFrame:
-        touched = Lookup.computed(cells.select(*CELL), *CELL, max_rows=n_cells)
+        touched = Lookup.computed(cells.select(*CELL), *CELL_KEY, max_rows=n_cells)
         return aggregate(
             union_all([cells, touched.attach(self._totals.read(), "semi", skewed=False)]),
             [*CELL, "item_category_id"],

@@ -10,6 +10,7 @@ from shelfcast.columns import (
     CALENDAR,
     MODEL_ROW,
     PAIR,
+    PAIR_KEY,
     REQUEST,
     TARGET_MEANS,
     feature_row_columns,
@@ -190,7 +191,7 @@ class Preparation:
 
     def attach_to_requests(self, requests: DataFrame, per_pair: DataFrame) -> DataFrame:
         """Left-join one row per request to a table of pairs; a pair may be requested very often."""
-        return salted_join(requests, per_pair, PAIR, "left", n_facts=self.scope.n_requests)
+        return salted_join(requests, per_pair, PAIR_KEY, "left", n_facts=self.scope.n_requests)
 
     @property
     def _encoded_columns(self) -> tuple[str, ...]:

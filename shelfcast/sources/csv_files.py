@@ -12,6 +12,8 @@ READ_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
     "enforceSchema": False,
 }

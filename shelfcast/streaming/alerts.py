@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import CELL
+from shelfcast.columns import CELL, CELL_KEY
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate
 from shelfcast.functions.numeric import double_literal, nan_to_null
@@ -33,7 +33,7 @@ def first_crossings(ledger: DataFrame, bound: float) -> DataFrame:
     hour = "timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', received_at)"
     is_over = f"{nan_to_null('running_total')} > {double_literal(bound)}"
     return aggregate(
-        running_total(instants, CELL, "received_at", hour, "units"),
+        running_total(instants, CELL_KEY, "received_at", hour, "units"),
         CELL,
         crossed_at=f"min(received_at) FILTER (WHERE {is_over})",
         units_at_crossing=f"min_by(running_total, received_at) FILTER (WHERE {is_over})",
@@ -55,7 +55,7 @@ class OutlierAlerts(StreamJob):
         super().__init__(folder, prepared)
         self._bound = prepared.config.bounds.max_units
         self._ledger = Versions(folder / "ledger")
-        self._alerts = KeyedTable(folder / "alerts", CELL, ALERT_SCHEMA)
+        self._alerts = KeyedTable(folder / "alerts", CELL_KEY, ALERT_SCHEMA)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -75,9 +75,9 @@ class OutlierAlerts(StreamJob):
         # Parquet statistics skip the ledger files that hold none of the batch's months.
         in_reach = f"date_block_num BETWEEN {first_month}L AND {last_month}L"
         ledger = self._ledger.scan(LEDGER_SCHEMA).where(in_reach)
-        touched = Lookup.computed(arrived.select(*CELL).distinct(), *CELL, max_rows=n_entries)
+        touched = Lookup.computed(arrived.select(*CELL).distinct(), *CELL_KEY, max_rows=n_entries)
         gross = aggregate(touched.attach(ledger, "semi"), CELL, sold="sum(greatest(units, 0D))")
         suspects = gross.where(f"sold > {double_literal(self._bound)}").select(*CELL)
-        traced = Lookup.computed(suspects, *CELL).attach(ledger, "semi")
+        traced = Lookup.computed(suspects, *CELL_KEY).attach(ledger, "semi")
         crossings = first_crossings(traced, self._bound)
         self._alerts.merge(batch_id, crossings, delete_where="crossed_at IS NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import PAIR
+from shelfcast.columns import PAIR, PAIR_KEY
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.metrics import Errors
@@ -34,7 +34,7 @@ class ForecastErrors(StreamJob):
         super().__init__(folder, prepared)
         self._month = prepared.config.calendar.holdout_month
         self._forecasts = Outputs(folder).table("forecasts", self._forecast_pairs)
-        self._actuals = KeyedTable(folder / "actuals", PAIR, ACTUAL_SCHEMA)
+        self._actuals = KeyedTable(folder / "actuals", PAIR_KEY, ACTUAL_SCHEMA)
         self._errors = KeyedTable(folder / "errors", ["shop_id"], ERROR_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -50,7 +50,7 @@ class ForecastErrors(StreamJob):
         self._errors.merge(batch_id, self._current_errors())
 
     def _current_errors(self) -> DataFrame:
-        pairs = shuffle_join(self._forecasts, self._actuals.read(), PAIR, "left")
+        pairs = shuffle_join(self._forecasts, self._actuals.read(), PAIR_KEY, "left")
         return aggregate(
             derive(pairs, actual="coalesce(actual, 0D)"),
             ["shop_id"],

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import CELL
+from shelfcast.columns import CELL_KEY
 from shelfcast.folders import Location
 from shelfcast.operators.rollup import CELL_TOTALS, CELL_TOTALS_SCHEMA, monthly_measures
 from shelfcast.operators.sales import aggregate_cells
@@ -22,7 +22,7 @@ class RollupStream(StreamJob):
 
     def __init__(self, folder: Location, prepared: Preparation) -> None:
         super().__init__(folder, prepared)
-        self._cells = KeyedTable(folder / "cells", CELL, CELL_TOTALS_SCHEMA)
+        self._cells = KeyedTable(folder / "cells", CELL_KEY, CELL_TOTALS_SCHEMA)
 
     def result(self) -> DataFrame:
         return monthly_measures(self._cells.read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import PAIR, REQUEST
+from shelfcast.columns import PAIR_KEY, REQUEST
 from shelfcast.folders import Location
 from shelfcast.models.linear import LinearModel, fit_linear
 from shelfcast.operators.imputation import Fills
@@ -11,7 +11,8 @@ from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.splits import stamp_period
 from shelfcast.preparation import Preparation
 from shelfcast.session import concurrently
-from shelfcast.streaming.job import StreamJob
+from shelfcast.sinks.versions import Versions
+from shelfcast.streaming.job import StreamJob, for_each_batch
 
 FORECAST_SCHEMA = (
     "request_id BIGINT, shop_id BIGINT, item_id BIGINT, has_history BOOLEAN, prediction DOUBLE"
@@ -30,20 +31,25 @@ class RequestScoring(StreamJob):
     def __init__(self, folder: Location, prepared: Preparation) -> None:
         super().__init__(folder, prepared)
         self._kit = folder / "scoring-kit"
-        self._forecasts = folder / "forecasts"
+        self._forecasts = Versions(folder / "forecasts")
 
     def result(self) -> DataFrame:
-        return self.folder.spark.read.schema(FORECAST_SCHEMA).parquet(self._forecasts.path)
+        return self._forecasts.scan(FORECAST_SCHEMA)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        self._kit.publish(self._write_kit)
-        model, fills = LinearModel.load(self._kit / "model"), Fills.load(self._kit / "fills")
-        latest = Lookup.stored(self.folder.spark.read.parquet((self._kit / "latest").path), *PAIR)
-        rows = stamp_period(fills.apply(latest.attach(arrivals)), self.prepared.config.calendar)
-        answers = model.predict(rows).selectExpr(
-            *REQUEST, "has_history IS NOT NULL AS has_history", "prediction"
-        )
-        return answers.writeStream.format("parquet").option("path", self._forecasts.path)
+        kit, calendar = self._kit, self.prepared.config.calendar
+        kit.publish(self._write_kit)
+        model, fills = LinearModel.load(kit / "model"), Fills.load(kit / "fills")
+        latest = Lookup.stored(kit.spark.read.parquet((kit / "latest").path), *PAIR_KEY)
+
+        def answer(requests: DataFrame, batch_id: int) -> None:
+            rows = fills.apply(latest.narrowed_to(requests).attach(requests))
+            forecasts = model.predict(stamp_period(rows, calendar)).selectExpr(
+                *REQUEST, "has_history IS NOT NULL AS has_history", "prediction"
+            )
+            self._forecasts.append(batch_id, forecasts)
+
+        return for_each_batch(arrivals, answer)
 
     def _write_kit(self, kit: Location) -> None:
         prepared, features = self.prepared, self.prepared.config.linear.features

@@ -1,12 +1,14 @@
 """CSV files are read by header name, with their text and numbers intact."""
 
+from itertools import product
+
 import pytest
 
 from shelfcast.folders import Location
 from shelfcast.frames import literal_table
 from shelfcast.sinks.outputs import Outputs
 from shelfcast.sources.csv_files import as_delivered, csv_scan, request_scan
-from shelfcast.sources.layouts import ITEMS, SALES
+from shelfcast.sources.layouts import ITEMS, SALES, SHOPS
 from tests.tables import INF, rows_of
 
 
@@ -41,6 +43,14 @@ def test_tables_survive_a_round_trip(spark, tmp_path, layout, rows):
     assert rows_of(csv_scan(spark, folder.path, layout)) == rows_of(table)
 
 
+@pytest.mark.parametrize("alphabet", ['a ,"\\#\t\0é', 'a ,"\\\n', 'a ,"\r', 'a ,"\r\n'])
+def test_every_short_name_survives_a_round_trip(spark, tmp_path, alphabet):
+    names = ["".join(letters) for size in (1, 2, 3) for letters in product(alphabet, repeat=size)]
+    table = literal_table(spark, enumerate(names), SHOPS.schema).coalesce(1)
+    folder = Outputs(Location(spark, tmp_path)).csv(SHOPS.file_name, as_delivered(table, SHOPS))
+    assert rows_of(csv_scan(spark, folder.path, SHOPS)) == list(enumerate(names))
+
+
 def test_a_file_without_quoted_line_breaks_is_split_among_tasks(spark, file_with, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
     requests = request_scan(spark, file_with("ID,shop_id,item_id\n" + '1,"2",3\n' * 1000))

@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from shelfcast.frames import aggregate, derive, literal_table
-from shelfcast.operators.lookup import BROADCAST_SETTING, Lookup
+from shelfcast.operators.lookup import BROADCAST_SETTING, MAX_SHORT_ROWS, Lookup
 from shelfcast.operators.ordering import number_stored_rows, sort_rows
 from shelfcast.operators.panel import panel_grid
 from shelfcast.operators.quantiles import exact_quantiles, running_total, value_counts
@@ -63,6 +63,18 @@ def test_a_loose_row_bound_is_followed_by_measuring(spark, set_conf):
     assert not Lookup.computed(spark.range(1000), "id", max_rows=1000).is_small
 
 
+def test_a_large_table_is_narrowed_to_a_few_facts(facts, names, set_conf):
+    set_conf(BROADCAST_SETTING, 1000)
+    lookup, few = Lookup.stored(names, "key"), facts.where("key IN (7, 9, 399)")
+    assert not lookup.narrowed_to(facts).is_small
+    assert lookup.narrowed_to(few).is_small
+    assert_same_table(lookup.narrowed_to(few).attach(few), few.join(names, "key", "left"))
+
+
+def test_a_short_table_that_turns_out_long_stays_whole(spark):
+    assert Lookup.short(spark.range(MAX_SHORT_ROWS + 5), "id").table.count() == MAX_SHORT_ROWS + 5
+
+
 def test_grid_is_whole_when_the_shops_need_several_blocks(spark):
     monthly = spark.range(23).selectExpr("id - 5 AS shop_id", "id % 4 AS item_id")
     assert rows_of(panel_grid(monthly, shops_per_block=4)) == list(product(range(-5, 18), range(4)))
