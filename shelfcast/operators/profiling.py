@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.errors import InputError
-from shelfcast.frames import aggregate, aggregate_to_rows, derive, union_all
+from shelfcast.frames import aggregate, aggregate_to_rows, derive, literal_table, union_all
 from shelfcast.functions.numeric import double_literal, finite_or_null, nan_to_null
 from shelfcast.operators.imputation import Fills
 from shelfcast.operators.lookup import shuffle_join
@@ -74,17 +74,20 @@ def require_unique(table: DataFrame, key: str, source: str) -> None:
 
 
 def stage_totals(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, distinct shops, distinct items and summed ``item_cnt`` of each stage."""
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS stage",
-            "count(*) AS n_rows",
-            "count(DISTINCT shop_id) AS n_shops",
-            "count(DISTINCT item_id) AS n_items",
-            "coalesce(sum(item_cnt), 0D) AS total_units",
-        )
+    """Rows, distinct shops, distinct items and summed ``item_cnt`` of each stage, even if empty."""
+    tagged = union_all(
+        rows.selectExpr(f"'{name}' AS stage", "shop_id", "item_id", "item_cnt", "true AS is_row")
         for name, rows in stages.items()
     )
+    names = literal_table(tagged.sparkSession, [(name,) for name in stages], "stage STRING")
+    return aggregate(
+        union_all([tagged, names]),
+        ["stage"],
+        n_rows="count(is_row)",
+        n_shops="count(DISTINCT shop_id)",
+        n_items="count(DISTINCT item_id)",
+        total_units="coalesce(sum(item_cnt), 0D)",
+    )
 
 
 def fill_counts(unfilled: DataFrame, features: Sequence[str], fills: Fills) -> DataFrame:

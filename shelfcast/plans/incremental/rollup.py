@@ -27,6 +27,7 @@ def monthly_rollup_upsert(
 
     Load 0 is everything received before the month of ``first_monthly_load``; from then on each
     calendar month of ``received_at`` is one load. A late row changes the month that it was sold in.
+    A load is applied only once, so run the job when its month is over.
     """
     prepared = Preparation.read(spark, data_dir)
     months = month_number_of("received_at", first_monthly_load.year)

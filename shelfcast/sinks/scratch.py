@@ -25,12 +25,11 @@ def checkpoint_root(spark: SparkSession) -> Location:
     Only a local session may leave the setting out. It gets a temporary folder, which is removed
     when Python exits.
     """
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_root:
         if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
             context.setCheckpointDir(shared or _local_folder(context.master))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, shared or context.getCheckpointDir()) / context.applicationId
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:

@@ -124,7 +124,7 @@ def _odd_sales():
 
 
 def _csv_files():
-    """Deliberately damaged downloads among sound ones."""
+    """Sound downloads and deliberately damaged ones, all made up for the tests."""
     sound_sales = f"{SALES_HEADER}\n2013-01-02,0,1,2,9.5,1\n2013-01-02,0,1,2,9.5,1\n"
     texts = [
         ("sales", sound_sales),

@@ -27,6 +27,7 @@ def test_settings_change_only_what_they_name(settings_file):
     assert (config.forest.max_depth, config.boosted) == (8, DEFAULT_CONFIG.boosted)
 
 
+# These mistakes are made up for the test.
 @pytest.mark.parametrize(
     "text",
     [

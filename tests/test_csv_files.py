@@ -63,6 +63,7 @@ def test_types_are_inferred_without_a_layout(spark, file_with):
     assert table.dtypes == [("day", "string"), ("shop", "int"), ("price", "double")]
 
 
+# These damaged records are made up for the test.
 @pytest.mark.parametrize(
     ("record", "complaint"),
     [("1,2.5,3", "shop_id is not a BIGINT: 2.5"), ("1,2", "MALFORMED|FAILED_READ_FILE")],

@@ -97,6 +97,7 @@ def test_a_used_folder_refuses_other_settings(spark, csv_dir, output_dir):
         run_forecast(spark, str(csv_dir), str(output_dir))
 
 
+# These faulty files are made up for the test.
 @pytest.mark.parametrize(
     ("shops_text", "complaint"),
     [

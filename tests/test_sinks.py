@@ -11,7 +11,12 @@ from shelfcast.folders import Location
 from shelfcast.frames import literal_table
 from shelfcast.session import concurrently
 from shelfcast.sinks.outputs import Outputs
-from shelfcast.sinks.scratch import checkpoint_root, materialize, temporary_scratch
+from shelfcast.sinks.scratch import (
+    CHECKPOINT_SETTING,
+    checkpoint_root,
+    materialize,
+    temporary_scratch,
+)
 from shelfcast.sinks.versions import KeyedTable
 from tests.tables import assert_same_table, rows_of, write_tables
 
@@ -56,7 +61,8 @@ def test_a_used_folder_refuses_changed_inputs(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     paths = materialize(spark.range(3), "numbers").inputFiles()
-    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = named.removeprefix("file:")
     assert paths and all(root in path for path in paths)
 
 

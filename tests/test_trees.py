@@ -98,6 +98,13 @@ def test_leaf_limit_counts_original_rows(spark):
     assert min(leaves) >= (100,)
 
 
+def test_forest_keeps_its_leaf_limit(spark):
+    rows = spark.range(3000).selectExpr("'train' AS split", "id DIV 30 AS x", "id DIV 30 AS label")
+    one_tree = ForestSettings(trees=1, min_leaf_rows=700)
+    model = fit_forest(TreeData(Examples.of(rows, ["x"])), one_tree)
+    assert 2 <= model.predict(rows).select("prediction").distinct().count() <= 4
+
+
 @pytest.mark.parametrize("n_rows", [1, 3])
 def test_a_handful_of_rows_still_gives_predictions_within_their_labels(spark, n_rows):
     rows = spark.range(n_rows).selectExpr("'train' AS split", "id AS x", "id + 5 AS label")
