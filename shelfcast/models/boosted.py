@@ -1,22 +1,39 @@
-"""Gradient-boosted squared-error trees, cut off where the validation error stops falling."""
+"""Gradient-boosted squared-error trees that stop when the validation error stops falling.
+
+Each round fits one MLlib regression tree to the residuals so far. MLlib's ``GBTRegressor`` would
+not do: it cannot wait several rounds for a gain, and it adds its first tree at full weight whatever
+the learning rate, which overfits a feature as close to the label as ``shop_item_mean``.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from py4j.java_gateway import JavaObject
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+)
+from pyspark.ml.wrapper import JavaTransformer
 from pyspark.sql import DataFrame
 
 from shelfcast.config import BoostedSettings
 from shelfcast.models.trees import SplitSize, TreeData, TreeModel
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
-    """The trees up to ``best_round``, with the error after each round up to the stop."""
+    """The mean label plus the trees up to ``best_round``, and the errors of each round grown."""
 
     ensemble_type = GBTRegressionModel
 
@@ -30,72 +47,112 @@ class BoostedModel(TreeModel):
         return tuple(curve[self.best_round - 1] if curve else None for curve in curves)
 
 
-def early_stopping(errors: Sequence[float], patience: int) -> tuple[int, int]:
-    """The best round and the last round of an error curve, both counted from 1.
+def early_stopping(errors: Sequence[float], settings: BoostedSettings) -> tuple[int, int]:
+    """The best round of a validation curve, and the round at which to stop unless one beats it.
 
-    The best round is the earliest with the lowest error so far. Boosting ends once ``patience``
-    rounds have followed it, so a gain that comes later than that is not seen.
+    Rounds count from 1, and the best is the earliest with the lowest error.
     """
-    best = 1
-    for current, error in enumerate(errors, start=1):
-        if error < errors[best - 1]:
-            best = current
-        if current - best >= patience:
-            return best, current
-    return best, len(errors)
+    best = int(np.argmin(errors)) + 1
+    return best, min(best + settings.patience, settings.max_rounds)
 
 
 def fit_boosted(data: TreeData, settings: BoostedSettings) -> BoostedModel:
-    """Boost on the train split, and keep the rounds that the validation split supports.
+    """Boost on the train split until ``patience`` rounds bring no gain on the validation split.
 
-    MLlib's own stopping rule has no patience. Since a round depends only on those before it,
-    growing all rounds and cutting at the stop gives the model that stopping there would have.
-    Without validation rows every round is kept.
+    No stop can come sooner than that after the best round, so the rounds up to there are grown
+    first and then measured in one pass. Without validation rows every round is grown and kept.
     """
     if not data.size("train").n_rows:
         return BoostedModel(data.features, None, [0.0] * len(data.features))
-    grown = GBTRegressor(
-        maxIter=settings.max_rounds,
-        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_share if data.can_sample else 1.0,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        **data.tree_limits(settings.max_depth, settings.min_leaf_rows),
-    ).fit(data.train)
-
-    train = _error_curve(grown, data.train, data.size("train"))
-    validation = _error_curve(grown, data.validation, data.size("validation"))
-    best, last = early_stopping(validation, settings.patience) if validation else (len(train),) * 2
+    booster = _Booster(data, settings)
+    best, stop = 1, min(1 + settings.patience, settings.max_rounds)
+    while len(booster.trees) < stop:
+        booster.grow_to(stop)
+        validation = booster.error_curve(data.validation, data.size("validation"))
+        if validation:
+            best, stop = early_stopping(validation, settings)
+        else:
+            best = stop = settings.max_rounds
+        logger.info("boosted %d rounds; round %d is best", len(booster.trees), best)
+
+    train = booster.error_curve(data.train, data.size("train"))
+    squared_errors = [data.size("train").variance, *np.square(train[:best])]
     return BoostedModel(
         features=data.features,
-        ensemble=_first_rounds(grown, best),
-        importances=_importances(grown, [data.size("train").variance, *np.square(train[:best])]),
+        ensemble=booster.ensemble(best),
+        importances=_importances(booster.trees[:best], squared_errors),
         best_round=best,
-        train_rmse=train[:last],
-        validation_rmse=validation[:last],
+        train_rmse=train,
+        validation_rmse=validation,
     )
 
 
-def _error_curve(grown: GBTRegressionModel, instances: DataFrame, size: SplitSize) -> list[float]:
-    """RMSE over a split's original rows after each round, from one pass over its instances."""
-    if not size.n_rows:
-        return []
-    against_means = grown.evaluateEachIteration(instances, "squared")
-    return [math.sqrt(max(error + size.variance_within, 0.0)) for error in against_means]
-
-
-def _importances(grown: GBTRegressionModel, squared_errors: Sequence[float]) -> list[float]:
+class _Booster:
+    """The trees grown so far, on top of a start that predicts the mean train label."""
+
+    def __init__(self, data: TreeData, settings: BoostedSettings) -> None:
+        self.trees: list[DecisionTreeRegressionModel] = []
+        self._data = data
+        self._settings = settings
+        self._chance = random.Random(settings.seed)
+        self._row_share = float(settings.row_share) if data.can_sample else 1.0
+        self._start = DecisionTreeRegressor(maxDepth=0, weightCol="weight").fit(data.train)
+        self._learner = DecisionTreeRegressor(
+            featuresCol="offered",
+            labelCol="residual",
+            maxBins=settings.max_bins,
+            seed=settings.seed,
+            **data.tree_limits(settings.max_depth, settings.min_leaf_rows, self._row_share),
+        )
+
+    def grow_to(self, n_rounds: int) -> None:
+        """Fit each further tree to a fresh sample of the rows and of the features."""
+        while len(self.trees) < n_rounds:
+            rows = self._data.train.sample(self._row_share, self._chance.getrandbits(31))
+            # A bare transformer, because the model class would wrap every tree anew each round.
+            scored = JavaTransformer(self._java_ensemble(len(self.trees))).transform(rows)
+            residuals = scored.selectExpr("features", "weight", "label - prediction AS residual")
+            self.trees.append(self._learner.fit(self._with_offered_features(residuals)))
+
+    def error_curve(self, instances: DataFrame, size: SplitSize) -> list[float]:
+        """RMSE over a split's original rows after each round, from one pass over its instances."""
+        if not size.n_rows:
+            return []
+        model = self.ensemble(len(self.trees))
+        weighted = model.copy({model.weightCol: "weight"})
+        _, *against_means = weighted.evaluateEachIteration(instances, "squared")
+        return [math.sqrt(max(error + size.variance_within, 0.0)) for error in against_means]
+
+    def ensemble(self, n_rounds: int) -> GBTRegressionModel:
+        """The start and the first rounds as one MLlib model, which can be applied and saved."""
+        return GBTRegressionModel(self._java_ensemble(n_rounds))
+
+    def _java_ensemble(self, n_rounds: int) -> JavaObject:
+        """MLlib puts a model together from given trees only in its JVM constructor."""
+        jvm, java_array = self._data.train.sparkSession._jvm, JavaTransformer._new_java_array
+        regression = jvm.org.apache.spark.ml.regression
+        trees = [tree._java_obj for tree in (self._start, *self.trees[:n_rounds])]
+        weights = [1.0] + [float(self._settings.learning_rate)] * n_rounds
+        return regression.GBTRegressionModel(
+            "boosted",
+            java_array(trees, regression.DecisionTreeRegressionModel),
+            java_array(weights, jvm.double),
+        )
+
+    def _with_offered_features(self, rows: DataFrame) -> DataFrame:
+        """Zero some features. They offer no split but keep their place in the trees' vector."""
+        places = range(len(self._data.features))
+        n_offered = max(int(len(places) * self._settings.feature_share), 1)
+        offered = self._chance.sample(places, n_offered)
+        mask = Vectors.dense([float(place in offered) for place in places])
+        masking = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="offered")
+        return masking.transform(rows)
+
+
+def _importances(
+    trees: Sequence[DecisionTreeRegressionModel], squared_errors: Sequence[float]
+) -> list[float]:
     """Share each round's drop in squared error among the features that its tree split on."""
     drops = np.maximum(-np.diff(squared_errors), 0.0)
-    credit = drops @ [tree.featureImportances.toArray() for tree in grown.trees[: len(drops)]]
+    credit = drops @ [tree.featureImportances.toArray() for tree in trees]
     return (credit / (credit.sum() or 1.0)).tolist()
-
-
-def _first_rounds(grown: GBTRegressionModel, n_rounds: int) -> GBTRegressionModel:
-    """MLlib builds a model from given trees only through its JVM constructor."""
-    source = grown._java_obj
-    trees, weights = source.trees()[:n_rounds], source.treeWeights()[:n_rounds]
-    java_class = "org.apache.spark.ml.regression.GBTRegressionModel"
-    return GBTRegressionModel(grown._new_java_obj(java_class, grown.uid, trees, weights))

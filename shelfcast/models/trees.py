@@ -28,7 +28,7 @@ MAX_INSTANCE_SHARE = 1 / 20_000
 MIN_ROWS_TO_SAMPLE = 32
 
 # Least and most. A task ships a histogram of all open nodes per tree level, however few its rows.
-INSTANCES_PER_TASK = (25_000, 1_000_000)
+INSTANCES_PER_TASK = (10_000, 1_000_000)
 
 HISTOGRAM_MEGABYTES_PER_TASK = 64
 
@@ -79,8 +79,9 @@ class TreeData:
         same trees every time. The checkpoint keeps them the same when an executor is lost.
         """
         size = self.size("train")
-        n_tasks = task_count(self._rows.sparkSession, size.n_vectors, *INSTANCES_PER_TASK)
         rows_per_piece = math.ceil(size.n_rows * MAX_INSTANCE_SHARE)
+        most_pieces = size.n_vectors + (size.n_rows - size.n_vectors) // rows_per_piece
+        n_tasks = task_count(self._rows.sparkSession, most_pieces, *INSTANCES_PER_TASK)
         pieces = (
             self._vectors(self._rows.where("split = 'train'").repartition(n_tasks, *self.features))
             .sortWithinPartitions(*self.features)
@@ -93,9 +94,11 @@ class TreeData:
     def validation(self) -> DataFrame:
         return self._instances(self._vectors(self._rows.where("split = 'validation'")), "n_rows")
 
-    def tree_limits(self, max_depth: int, min_leaf_rows: int) -> dict[str, object]:
+    def tree_limits(
+        self, max_depth: int, min_leaf_rows: int, row_share: float = 1.0
+    ) -> dict[str, object]:
         """MLlib parameters that bound a tree's depth, and its leaves by their original rows."""
-        leaf_share = (min_leaf_rows - 0.5) / self.size("train").n_rows
+        leaf_share = (min_leaf_rows - 0.5) / (self.size("train").n_rows * row_share)
         can_split = leaf_share < 0.5
         return {
             "weightCol": "weight",

@@ -9,7 +9,7 @@ from pytest import approx
 from shelfcast import BoostedSettings, ForestSettings
 from shelfcast.columns import MODEL_ROW
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate
+from shelfcast.frames import aggregate, derive
 from shelfcast.functions.metrics import Errors
 from shelfcast.models import suite
 from shelfcast.models.boosted import early_stopping, fit_boosted
@@ -50,7 +50,24 @@ def errors_on_all_rows(model, labelled):
     ],
 )
 def test_early_stopping_with_a_patience_of_two(errors, best, last):
-    assert early_stopping(errors, patience=2) == (best, last)
+    settings = BoostedSettings(max_rounds=len(errors), patience=2)
+    assert early_stopping(errors[:last], settings) == (best, last)
+    assert all(early_stopping(errors[:grown], settings)[1] > grown for grown in range(1, last))
+
+
+def test_every_round_closes_the_same_share_of_the_gap(spark):
+    rows = spark.range(400).selectExpr("'train' AS split", "id % 2 AS x", "id % 2 * 10 AS label")
+    model = fit_boosted(TreeData(Examples.of(rows, ["x"])), BoostedSettings(max_rounds=3))
+    assert model.train_rmse == approx([5 * 0.7, 5 * 0.7**2, 5 * 0.7**3])
+
+
+def test_each_boosted_tree_sees_only_its_share_of_the_features(spark):
+    digits = {f"digit{place}": f"id DIV {4**place} % 4" for place in range(5)}
+    rows = derive(spark.range(4**5), split="'train'", label=" + ".join(digits.values()), **digits)
+    settings = BoostedSettings(max_rounds=4, max_depth=6, min_leaf_rows=1)
+    _, *trees = fit_boosted(TreeData(Examples.of(rows, list(digits))), settings).ensemble.trees
+    used = {tuple(tree.featureImportances.indices) for tree in trees}
+    assert len(used) > 1 and {len(indices) for indices in used} == {3}
 
 
 def test_every_model_explains_the_planted_demand(models, labelled):
@@ -62,7 +79,7 @@ def test_every_model_explains_the_planted_demand(models, labelled):
 def test_error_curve_on_grouped_rows_equals_the_errors_on_all_rows(models, labelled):
     train, validation = errors_on_all_rows(models["boosted"], labelled)
     assert models["boosted"].best_errors() == approx((train.rmse, validation.rmse))
-    assert models["boosted"].ensemble.getNumTrees == models["boosted"].best_round
+    assert models["boosted"].ensemble.getNumTrees == 1 + models["boosted"].best_round
 
 
 @pytest.mark.parametrize("name", FORECASTS)
