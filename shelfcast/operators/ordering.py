@@ -36,6 +36,7 @@ def number_stored_rows(scan: DataFrame) -> DataFrame:
     """Put ``row_no``, from 1, before the columns of a Parquet scan, taking files in name order.
 
     A row's number is its place in its file plus the size of the files before it, so no row moves.
+    Only one count per file is collected, and Spark holds the list of those files anyway.
     """
     placed = scan.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS place")
     sizes = sorted(aggregate(placed, ["file"], n_rows="count(*)").collect())

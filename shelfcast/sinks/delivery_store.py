@@ -57,7 +57,7 @@ class DeliveryStore:
                 lambda: unseen.write.parquet((draft / "files").path),
             )
 
-        self.loads[self.loads.next_number()].publish(write)
+        self.loads.at(self.loads.next_number()).publish(write)
 
     def files(self) -> DataFrame:
         """The files taken so far, sound or not."""
@@ -83,5 +83,5 @@ class DeliveryStore:
         return derive(records, record=rejected_text, table=f"explode({tables})")
 
     def _scan(self, part: str, schema: str) -> DataFrame:
-        folders = (self.loads[number] / part for number in self.loads.numbers())
+        folders = (self.loads.at(number) / part for number in self.loads.numbers())
         return self.loads.scan(schema, [folder for folder in folders if folder.exists()])

@@ -22,7 +22,7 @@ class Versions:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
-    def __getitem__(self, number: int) -> Location:
+    def at(self, number: int) -> Location:
         return self.folder / f"{number:08d}"
 
     def numbers(self) -> list[int]:
@@ -33,13 +33,13 @@ class Versions:
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a version unless it exists, and return a scan of that version."""
-        self[number].publish(lambda draft: rows.write.parquet(draft.path))
-        return self.folder.spark.read.schema(rows.schema).parquet(self[number].path)
+        self.at(number).publish(lambda draft: rows.write.parquet(draft.path))
+        return self.folder.spark.read.schema(rows.schema).parquet(self.at(number).path)
 
     def scan(self, schema: str, folders: Iterable[Location] | None = None) -> DataFrame:
         """Read ``folders``, by default all versions, as one table."""
         if folders is None:
-            folders = (self[number] for number in self.numbers())
+            folders = map(self.at, self.numbers())
         spark, paths = self.folder.spark, [folder.path for folder in folders]
         if not paths:
             return literal_table(spark, [], schema)
@@ -71,7 +71,7 @@ class KeyedTable:
 
     def note(self) -> Any:
         """What the latest merge recorded along with its rows."""
-        return (self._changes[self.versions()[-1]] / NOTE_FILE).read_json()
+        return (self._changes.at(self.versions()[-1]) / NOTE_FILE).read_json()
 
     def merge(
         self, version: int, rows: DataFrame, delete_where: str = "false", note: Any = None
@@ -88,10 +88,10 @@ class KeyedTable:
             marked.write.parquet(draft.path)
             (draft / NOTE_FILE).write_json(note)
 
-        self._changes[version].publish(write)
+        self._changes.at(version).publish(write)
         if len(self._layers()) > self._snapshot_every:
             whole = derive(self.read(), is_deleted="false", version=f"{version}L")
-            self._snapshots[version].publish(lambda draft: whole.write.parquet(draft.path))
+            self._snapshots.append(version, whole)
         return True
 
     def read(self) -> DataFrame:
@@ -109,4 +109,4 @@ class KeyedTable:
     def _layers(self) -> list[Location]:
         snapshot = self._snapshots.numbers()[-1:]
         later = [number for number in self.versions() if number > max(snapshot, default=-1)]
-        return [self._snapshots[n] for n in snapshot] + [self._changes[n] for n in later]
+        return [*map(self._snapshots.at, snapshot), *map(self._changes.at, later)]

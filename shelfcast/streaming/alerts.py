@@ -30,10 +30,10 @@ def first_crossings(ledger: DataFrame, bound: float) -> DataFrame:
     Entries with the same ``received_at`` count together.
     """
     instants = aggregate(ledger, [*CELL, "received_at"], units="sum(units)")
-    hour = "timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', received_at)"
     is_over = f"{nan_to_null('running_total')} > {double_literal(bound)}"
     return aggregate(
-        running_total(instants, CELL_KEY, "received_at", hour, "units"),
+        running_total(instants, CELL_KEY, "received_at", minute, "units"),
         CELL,
         crossed_at=f"min(received_at) FILTER (WHERE {is_over})",
         units_at_crossing=f"min_by(running_total, received_at) FILTER (WHERE {is_over})",

@@ -23,13 +23,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark skips a file that is a week older than the newest one it has read.
+ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files of one input table as they land, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(landing_dir)
 
 
 class StreamJob(ABC):

@@ -36,10 +36,11 @@ class Stream:
         self.landing.mkdir()
 
     def land(self, table):
+        """Add a file whose time stamp is a month older than that of the file before it."""
         number = len(list(self.landing.iterdir()))
         path = self.landing / f"{number}.parquet"
         pq.write_table(table, path)
-        os.utime(path, (number + 1, number + 1))
+        os.utime(path, (1_500_000_000 - number * 30 * 86_400,) * 2)
 
     def catch_up(self):
         job = self.job_type.create(self.folder, self.data_dir)
