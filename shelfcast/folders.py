@@ -46,6 +46,7 @@ class Location:
         }
 
     def read_json(self) -> Any:
+        """Read a small document that ``write_json`` wrote."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

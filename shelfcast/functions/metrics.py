@@ -16,6 +16,7 @@ class Errors:
 
     @property
     def n_rows(self) -> str:
+        """Number of rows that have a prediction."""
         return f"coalesce(sum({self._counted(self.weight or '1')}), 0)"
 
     @property

@@ -29,6 +29,7 @@ class Examples:
 
     @classmethod
     def of(cls, labelled: DataFrame, features: Sequence[str]) -> Examples:
+        """Count the rows of ``labelled`` that agree in split, ``features`` and label."""
         counted = aggregate(labelled, ["split", *features, "label"], **{WEIGHT: "count(*)"})
         return cls(features, materialize(counted, "examples"))
 

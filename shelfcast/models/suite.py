@@ -61,10 +61,12 @@ class Training:
 
     @stage
     def examples(self) -> Examples:
+        """The labelled rows, reduced to this model's features."""
         return Examples.of(self._labelled(), getattr(self._config, self.name).features)
 
     @stage
     def model(self) -> Model:
+        """The fitted model; loading it needs no examples."""
         output = f"{MODELS_FOLDER}/{self.name}"
         if self._outputs and self._outputs.has(output):
             return MODEL_TYPES[self.name].load(self._outputs.folder / output)
@@ -74,6 +76,7 @@ class Training:
         return model
 
     def errors(self) -> DataFrame:
+        """The model's one row of errors."""
         return self.examples.errors(self.name, self.model)
 
 
@@ -92,6 +95,7 @@ class Suite:
         self._trainings = {name: Training(name, labelled, config, outputs) for name in names}
 
     def models(self) -> dict[str, Model]:
+        """The fitted models by name."""
         return for_each(self._spark, self._trainings, lambda name: self._trainings[name].model)
 
     def errors(self) -> DataFrame:

@@ -65,10 +65,12 @@ class TreeData:
         self._sizes = {split: SplitSize(*figures) for split, *figures in totals.collect()}
 
     def size(self, split: str) -> SplitSize:
+        """The figures of one split; all zero if it has no complete rows."""
         return self._sizes.get(split, SplitSize())
 
     @property
     def can_sample(self) -> bool:
+        """Whether there are enough train rows to give each tree a sample of them."""
         return self.size("train").n_rows >= MIN_ROWS_TO_SAMPLE
 
     @stage
@@ -92,6 +94,7 @@ class TreeData:
 
     @stage
     def validation(self) -> DataFrame:
+        """The validation instances, which are never sampled and so are not cut up."""
         return self._instances(self._vectors(self._rows.where("split = 'validation'")), "n_rows")
 
     def tree_limits(

@@ -75,6 +75,8 @@ class TargetEncoder:
 
     @classmethod
     def fit(cls, series: DataFrame, calendar: Calendar, names: Iterable[str]) -> TargetEncoder:
+        """Fit the named means, side by side, to series that carry train totals."""
+
         def fit_one(name: str) -> Lookup | dict[int, float]:
             (key,) = TARGET_MEANS[name]
             means = target_mean(series, name, calendar).selectExpr(key, f"target_mean AS {name}")

@@ -1,7 +1,8 @@
 """Outlier removal, and the label and features that a pair's own series yields.
 
 Outliers go first, and shifts count the rows that remain, so a label or a lag can skip a month.
-Each shift is an index into the pair's series: no window, sort or shuffle is involved.
+Each shift is an index into the pair's series: no window, sort or shuffle is involved. The label
+and the lags therefore take rows straight from ``unroll``, which still carry their series.
 """
 
 from collections.abc import Sequence

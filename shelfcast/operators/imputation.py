@@ -88,18 +88,22 @@ class Fills:
         return cls(medians, overall_means(impute_group_median(rows, medians), columns))
 
     def apply_medians(self, rows: DataFrame) -> DataFrame:
+        """Only the first fill, from the shop medians."""
         return impute_group_median(rows, self.medians) if self.medians else rows
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Both fills in turn. Values that are not null never change."""
         return impute_global_mean(self.apply_medians(rows), self.means)
 
     def save(self, folder: Location) -> None:
+        """Store the values, so that rows arriving later are filled in the same way."""
         if self.medians:
             self.medians.table.write.parquet((folder / "shop_medians").path)
         (folder / "means.json").write_json(self.means)
 
     @classmethod
     def load(cls, folder: Location) -> Fills:
+        """Read the values that ``save`` wrote."""
         means, medians = (folder / "means.json").read_json(), folder / "shop_medians"
         if not medians.exists():
             return cls(None, means)

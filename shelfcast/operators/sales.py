@@ -47,6 +47,7 @@ class Scope:
 
     @classmethod
     def of(cls, requests: DataFrame, catalog: DataFrame) -> Scope:
+        """The scope of a set of requests, with each item's category from ``catalog``."""
         n_requests = requests.count()
         categories = catalog.select("item_id", "item_category_id")
         items = shuffle_join(distinct_keys(requests, "item_id"), categories, ["item_id"], "left")
@@ -56,6 +57,15 @@ class Scope:
             n_requests,
         )
 
+    def stored(self) -> Scope:
+        """The same scope computed once and for all, for a job that applies it batch after batch."""
+        shops, items = concurrently(
+            self.shops.table.sparkSession,
+            lambda: Lookup.computed(self.shops.table, "shop_id"),
+            lambda: Lookup.computed(self.items.table, "item_id"),
+        )
+        return Scope(shops, items, self.n_requests)
+
 
 def scope_to_requests(sales: DataFrame, scope: Scope) -> DataFrame:
     """Keep the sales in scope and add each item's category, which may be null."""

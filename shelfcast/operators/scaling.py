@@ -31,6 +31,7 @@ class MinMaxScaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> MinMaxScaler:
+        """Take the bounds from the train rows, in one pass."""
         return cls.of(features, *aggregate(train, [], **extremes(features)).first())
 
     @classmethod
@@ -39,12 +40,15 @@ class MinMaxScaler:
         return cls(dict(zip(features, zip(lows, highs, strict=True), strict=True)))
 
     def divisor(self, feature: str) -> float:
+        """The width of a feature's train range, or 1 if it has none."""
         low, high = self.bounds[feature]
         return 1.0 if low == high else high - low
 
     def scaled(self, feature: str) -> str:
+        """The scaled feature as a SQL expression over the raw one."""
         low, _ = self.bounds[feature]
         return f"(({feature} - {double_literal(low)}) / {double_literal(self.divisor(feature))})"
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its scaled value."""
         return derive(rows, **{feature: self.scaled(feature) for feature in self.bounds})

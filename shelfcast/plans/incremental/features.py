@@ -77,6 +77,7 @@ class StoredFeatures:
         return bool(self._table.versions())
 
     def read(self) -> DataFrame:
+        """The feature rows as of the last build or refresh."""
         return self._table.read()
 
     def build(self, sales: DataFrame, scope: Scope) -> None:

@@ -45,6 +45,7 @@ class StoredRollup:
         self._totals = KeyedTable(folder, CELL_KEY, schema)
 
     def applied_loads(self) -> list[int]:
+        """The numbers of the loads that are in the table, ascending."""
         return self._totals.versions()
 
     def apply_loads(self, sales: DataFrame, scope: Scope) -> None:
@@ -64,6 +65,7 @@ class StoredRollup:
             self._totals.merge(load_no, cells)
 
     def read(self) -> DataFrame:
+        """The rollup as of the last load applied."""
         return monthly_measures(self._totals.read(), "first_load", "last_load")
 
     def _added_to_stored(self, cells: DataFrame, n_cells: int) -> DataFrame:

@@ -75,10 +75,12 @@ class Preparation:
         config: ForecastConfig = DEFAULT_CONFIG,
         features: Iterable[str] | None = None,
     ) -> Preparation:
+        """Prepare the Parquet tables in ``data_dir``."""
         return cls(ForecastInputs.read(spark, data_dir), config, features)
 
     @stage
     def scope(self) -> Scope:
+        """The requested shops and items."""
         return Scope.of(self.inputs.requests, self.inputs.catalog)
 
     @stage
@@ -113,10 +115,12 @@ class Preparation:
 
     @stage
     def encoder(self) -> TargetEncoder:
+        """The target means, fitted on the train months."""
         return TargetEncoder.fit(self.series, self.config.calendar, self.mean_names)
 
     @stage
     def encoded_series(self) -> DataFrame:
+        """The series with their shop, item and pair means."""
         return self.encoder.attach_to_series(self.series)
 
     @stage
@@ -150,6 +154,7 @@ class Preparation:
 
     @stage
     def scoring_fills(self) -> Fills:
+        """Shop medians and overall means over the requests; a repeated pair counts each time."""
         n_rows = self.scope.n_requests
         return Fills.fit(self.unfilled_scoring, self.fillable, n_rows, mean_fallback=True)
 
@@ -181,6 +186,7 @@ class Preparation:
 
     @stage
     def validation(self) -> DataFrame:
+        """The validation set, with gaps filled from its own shop medians."""
         return self.labelled.where("split = 'validation'")
 
     @stage

@@ -23,9 +23,11 @@ class Versions:
         self.folder = folder
 
     def at(self, number: int) -> Location:
+        """The folder of a version, whether or not it exists yet."""
         return self.folder / f"{number:08d}"
 
     def numbers(self) -> list[int]:
+        """The finished versions, ascending."""
         return sorted(int(name) for name in self.folder.names())
 
     def next_number(self) -> int:

@@ -19,26 +19,24 @@ READ_OPTIONS = {
 }
 
 
-def csv_scan(
-    spark: SparkSession, path: str, layout: Layout | None = None, multiline: bool | None = None
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """Read a UTF-8 CSV file with a header, or a folder of such files with equal headers.
 
     With a ``layout``, its columns may come in any order, others are ignored, and a malformed number
     fails the read. Without one, types are inferred. Empty, NA and NaN fields are missing values.
 
-    Files whose quoted fields hold line breaks cannot be split among tasks. ``multiline`` says
-    whether there are any; leaving it out costs a scan of the lines to find out.
+    Quoted fields may hold line breaks. Files that are too large for one task each are split by
+    lines, once a scan has shown that they hold none.
     """
     if not Location(spark, path).exists():
         raise InputError(f"missing input file {path}")
-    if multiline is None:
-        multiline = _has_quoted_line_breaks(spark, path)
+    by_lines = _needs_splitting(spark, path) and not _has_quoted_line_breaks(spark, path)
 
     def read(**options: object) -> DataFrame:
-        return spark.read.options(multiLine=multiline, **READ_OPTIONS, **options).csv(path)
+        return spark.read.options(multiLine=not by_lines, **READ_OPTIONS, **options).csv(path)
 
     if layout is None:
+        # Dates stay text, as they do with a layout: no field matches this time format.
         return read(inferSchema=True, nullValue="NA", preferDate=False, timestampFormat="'never'")
     text = read()
     headers = [name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in text.columns]
@@ -57,6 +55,13 @@ def as_delivered(table: DataFrame, layout: Layout) -> DataFrame:
     return table.selectExpr(*(f"{column_name(name)} AS `{name}`" for name in layout.headers))
 
 
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is more than one core's share. Only the files' sizes are read."""
+    files = spark.read.format("binaryFile").load(path)
+    cores = spark.sparkContext.defaultParallelism
+    return bool(files.selectExpr(f"max(length) > sum(length) / {cores}").first()[0])
+
+
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
     return not spark.read.text(path).where(open_quote).isEmpty()

@@ -39,10 +39,12 @@ class Layout:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The table's names for the headers."""
         return tuple(map(column_name, self.headers))
 
     @property
     def schema(self) -> str:
+        """Those columns with their declared types, as DDL."""
         return ", ".join(f"{column_name(name)} {HEADER_TYPES[name]}" for name in self.headers)
 
 

@@ -61,7 +61,8 @@ class OutlierAlerts(StreamJob):
         return self._alerts.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return for_each_batch(without_nan(arrivals), partial(self._take_batch, self.prepared.scope))
+        scope = self.prepared.scope.stored()
+        return for_each_batch(without_nan(arrivals), partial(self._take_batch, scope))
 
     def _take_batch(self, scope: Scope, sales: DataFrame, batch_id: int) -> None:
         units = "coalesce(sum(item_cnt_day), 0D)"

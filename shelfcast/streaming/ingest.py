@@ -19,6 +19,7 @@ class CsvIngest(StreamJob):
 
     @property
     def store(self) -> DeliveryStore:
+        """The sales table, the quarantine and the list of files taken."""
         return DeliveryStore(self.folder, [SALES], BY_CONTENT)
 
     def result(self) -> DataFrame:

@@ -28,5 +28,5 @@ class RollupStream(StreamJob):
         return monthly_measures(self._cells.read())
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        totals = aggregate_cells(without_nan(arrivals), self.prepared.scope, **CELL_TOTALS)
+        totals = aggregate_cells(without_nan(arrivals), self.prepared.scope.stored(), **CELL_TOTALS)
         return for_each_batch(totals, partial(store_updates, self._cells))

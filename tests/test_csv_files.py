@@ -58,6 +58,15 @@ def test_a_file_without_quoted_line_breaks_is_split_among_tasks(spark, file_with
     assert requests.count() == 1000
 
 
+def test_many_small_files_are_read_whole_without_a_first_scan(spark, tmp_path, monkeypatch):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        (tmp_path / f"{number}.csv").write_text(f'shop_id,shop_name\n{number},"two\nlines"\n')
+    monkeypatch.delattr("shelfcast.sources.csv_files._has_quoted_line_breaks")
+    shops = csv_scan(spark, str(tmp_path), SHOPS)
+    assert rows_of(shops) == [(number, "two\nlines") for number in range(n_files)]
+
+
 def test_types_are_inferred_without_a_layout(spark, file_with):
     table = csv_scan(spark, file_with("day,shop,price\n2013-01-02,1,NA\n2013-01-03,2,2.5\n"))
     assert table.dtypes == [("day", "string"), ("shop", "int"), ("price", "double")]
