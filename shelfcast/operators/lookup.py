@@ -27,6 +27,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the most frequent thousand holds under 0.1% of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 
+# With fewer salts than this, too many of them would land in the same task.
+MIN_SALTS = 64
+
 MAX_SHORT_ROWS = 20_000
 
 FIELD_BYTES = 8
@@ -107,13 +110,19 @@ def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_facts: float = math.inf
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str = "spark_partition_id()",
+    n_facts: float = math.inf,
 ) -> DataFrame:
     """Shuffle join in which the rows of each hot key of ``facts`` spread over many tasks.
 
-    Only the hot keys' rows of ``table`` are repeated. A fact's salt is the number of its input
-    partition, which also splits identical rows and is the same when a task is retried. Finding
-    the hot keys takes a pass over the facts, unless ``n_facts`` shows that there can be none.
+    Only the hot keys' rows of ``table`` are repeated. A fact's salt comes from ``spread_by``: its
+    id if it has one, or else the number of its input partition, which also splits identical rows
+    and is the same when a task is retried. Finding the hot keys takes a pass over the facts,
+    unless ``n_facts`` shows that there can be none.
     """
     spark, key_hash = facts.sparkSession, f"xxhash64({', '.join(keys)})"
     min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -122,10 +131,10 @@ def salted_join(
         return shuffle_join(facts, table, keys, how)
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    n_salts = f"IF({is_hot}, {shuffle_partitions(spark)}, 1)"
+    n_salts = f"IF({is_hot}, {max(shuffle_partitions(spark), MIN_SALTS)}, 1)"
     # Equal keys hash alike only if their types are equal too.
     alike = derive(table, **{key: f"CAST({key} AS {dict(facts.dtypes)[key]})" for key in keys})
-    salted = derive(facts, salt=f"spark_partition_id() % {n_salts}")
+    salted = derive(facts, salt=f"pmod(hash({spread_by}), {n_salts})")
     repeated = derive(alike, salt=f"explode(sequence(0, {n_salts} - 1))")
     return shuffle_join(salted, repeated, [*keys, "salt"], how).drop("salt")
 

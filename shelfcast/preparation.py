@@ -197,7 +197,8 @@ class Preparation:
 
     def attach_to_requests(self, requests: DataFrame, per_pair: DataFrame) -> DataFrame:
         """Left-join one row per request to a table of pairs; a pair may be requested very often."""
-        return salted_join(requests, per_pair, PAIR_KEY, "left", n_facts=self.scope.n_requests)
+        n_requests = self.scope.n_requests
+        return salted_join(requests, per_pair, PAIR_KEY, "left", "request_id", n_requests)
 
     @property
     def _encoded_columns(self) -> tuple[str, ...]:

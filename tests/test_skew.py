@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from shelfcast.frames import aggregate, derive, literal_table
-from shelfcast.operators.lookup import BROADCAST_SETTING, MAX_SHORT_ROWS, Lookup
+from shelfcast.operators.lookup import BROADCAST_SETTING, MAX_SHORT_ROWS, Lookup, salted_join
 from shelfcast.operators.ordering import number_stored_rows, sort_rows
 from shelfcast.operators.panel import panel_grid
 from shelfcast.operators.quantiles import exact_quantiles, running_total, value_counts
@@ -51,6 +51,14 @@ def test_salted_lookup_splits_the_hot_key(facts, names):
     assert largest_share(Lookup.stored(names, "key").attach(facts)) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_huge", "uncoalesced")
+def test_an_id_splits_a_hot_key_that_arrives_in_one_partition(spark, names):
+    facts = spark.range(8000, numPartitions=1).selectExpr("id", "7 AS key")
+    joined = salted_join(facts, names, ["key"], "inner", spread_by="id")
+    assert joined.count() == 8000
+    assert largest_share(joined) < 0.3
+
+
 def test_long_text_counts_against_the_broadcast_limit(names, set_conf):
     set_conf(BROADCAST_SETTING, 50_000)
     assert Lookup.stored(names, "key").is_small
