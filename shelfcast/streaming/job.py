@@ -12,7 +12,6 @@ from shelfcast.folders import Location
 from shelfcast.preparation import Preparation
 from shelfcast.session import defaults_applied
 from shelfcast.sinks.scratch import temporary_scratch
-from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import SCHEMAS
 
 # State is never evicted, so it lives off the heap, and a batch saves only what it changed.
@@ -86,10 +85,3 @@ def for_each_batch(stream: DataFrame, take: Callable[[DataFrame, int], None]) ->
             take(batch, batch_id)
 
     return stream.writeStream.outputMode("update").foreachBatch(take_and_tidy)
-
-
-def store_updates(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
-    """Upsert the rows that a streaming aggregation changed in one batch."""
-    if not table.merge(batch_id, updates):
-        # The table has this batch already, but the aggregation's state advances only if it runs.
-        updates.write.format("noop").mode("append").save()

@@ -1,21 +1,23 @@
 """Forecast errors per shop, tracked while the real sales of the forecast month arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import PAIR, PAIR_KEY
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate, derive
-from shelfcast.functions.metrics import Errors
-from shelfcast.operators.lookup import shuffle_join
+from shelfcast.frames import aggregate, union_all
+from shelfcast.operators.lookup import Lookup
 from shelfcast.plans.forecast.linear import fit_while_scoring, pair_forecasts
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.outputs import Outputs
+from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
-from shelfcast.streaming.job import StreamJob, for_each_batch, store_updates
+from shelfcast.streaming.job import StreamJob, for_each_batch
 
-ACTUAL_SCHEMA = "shop_id BIGINT, item_id BIGINT, actual DOUBLE"
+SOLD_PAIR_SCHEMA = "shop_id BIGINT, item_id BIGINT, prediction DOUBLE, actual DOUBLE"
 ERROR_SCHEMA = (
     "shop_id BIGINT, n_pairs BIGINT, forecast_units DOUBLE, actual_units DOUBLE, "
     "rmse DOUBLE, mae DOUBLE"
@@ -25,42 +27,63 @@ ERROR_SCHEMA = (
 class ForecastErrors(StreamJob):
     """Compares each requested pair's linear forecast with its units so far in the holdout month.
 
-    The forecasts are stored before the first start and never change. An unsold pair counts with 0.
+    The forecasts are stored before the first start and never change, along with each shop's errors
+    if nothing sold. Most pairs do sell nothing, so a batch only has to correct for the others.
     """
 
     source_table = "daily_sales"
 
     def __init__(self, folder: Location, prepared: Preparation) -> None:
         super().__init__(folder, prepared)
-        self._month = prepared.config.calendar.holdout_month
-        self._forecasts = Outputs(folder).table("forecasts", self._forecast_pairs)
-        self._actuals = KeyedTable(folder / "actuals", PAIR_KEY, ACTUAL_SCHEMA)
+        fixed = Outputs(folder)
+        self._forecasts = fixed.table("forecasts", self._forecast_pairs)
+        self._if_unsold = fixed.table("errors-if-unsold", self._totals_if_unsold)
+        self._sold_pairs = KeyedTable(folder / "sold-pairs", PAIR_KEY, SOLD_PAIR_SCHEMA)
         self._errors = KeyedTable(folder / "errors", ["shop_id"], ERROR_SCHEMA)
 
     def result(self) -> DataFrame:
         return self._errors.read() if self._errors.versions() else self._current_errors()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        sales = without_nan(arrivals).where(f"date_block_num = {self._month}").dropna(subset=PAIR)
-        actuals = aggregate(sales, PAIR, actual="sum(item_cnt_day)")
-        return for_each_batch(actuals, self._take_batch)
+        month = self.prepared.config.calendar.holdout_month
+        sales = without_nan(arrivals).where(f"date_block_num = {month}")
+        actuals = aggregate(sales, PAIR, actual="coalesce(sum(item_cnt_day), 0D)")
+        forecasts = Lookup.stored(self._forecasts, *PAIR_KEY)
+        return for_each_batch(actuals, partial(self._take_batch, forecasts))
 
-    def _take_batch(self, actuals: DataFrame, batch_id: int) -> None:
-        store_updates(self._actuals, actuals, batch_id)
+    def _take_batch(self, forecasts: Lookup, actuals: DataFrame, batch_id: int) -> None:
+        changed = materialize(actuals, "actuals")
+        self._sold_pairs.merge(batch_id, forecasts.narrowed_to(changed).attach(changed, "inner"))
         self._errors.merge(batch_id, self._current_errors())
 
     def _current_errors(self) -> DataFrame:
-        pairs = shuffle_join(self._forecasts, self._actuals.read(), PAIR_KEY, "left")
+        corrections = self._sold_pairs.read().selectExpr(
+            "shop_id",
+            "actual",
+            "pow(prediction - actual, 2) - pow(prediction, 2) AS squared_errors",
+            "abs(prediction - actual) - abs(prediction) AS absolute_errors",
+        )
         return aggregate(
-            derive(pairs, actual="coalesce(actual, 0D)"),
+            union_all([self._if_unsold, corrections]),
             ["shop_id"],
-            n_pairs="count(*)",
-            forecast_units="sum(prediction)",
-            actual_units="sum(actual)",
-            rmse=Errors(label="actual").rmse,
-            mae=Errors(label="actual").mae,
+            n_pairs="sum(n_pairs)",
+            forecast_units="sum(forecast_units)",
+            actual_units="coalesce(sum(actual), 0D)",
+            rmse="sqrt(greatest(sum(squared_errors), 0D) / sum(n_pairs))",
+            mae="greatest(sum(absolute_errors), 0D) / sum(n_pairs)",
         )
 
     def _forecast_pairs(self) -> DataFrame:
         model = fit_while_scoring(self.prepared)
-        return pair_forecasts(self.prepared.scoring, model).where("prediction IS NOT NULL")
+        forecasts = pair_forecasts(self.prepared.scoring, model)
+        return forecasts.where("prediction IS NOT NULL").select(*PAIR, "prediction")
+
+    def _totals_if_unsold(self) -> DataFrame:
+        return aggregate(
+            self._forecasts,
+            ["shop_id"],
+            n_pairs="count(*)",
+            forecast_units="sum(prediction)",
+            squared_errors="sum(pow(prediction, 2))",
+            absolute_errors="sum(abs(prediction))",
+        )

@@ -1,7 +1,5 @@
 """The monthly rollup, kept current from a stream of daily sales."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +10,7 @@ from shelfcast.operators.sales import aggregate_cells
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
-from shelfcast.streaming.job import StreamJob, for_each_batch, store_updates
+from shelfcast.streaming.job import StreamJob, for_each_batch
 
 
 class RollupStream(StreamJob):
@@ -29,4 +27,9 @@ class RollupStream(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         totals = aggregate_cells(without_nan(arrivals), self.prepared.scope.stored(), **CELL_TOTALS)
-        return for_each_batch(totals, partial(store_updates, self._cells))
+        return for_each_batch(totals, self._take_batch)
+
+    def _take_batch(self, changed_cells: DataFrame, batch_id: int) -> None:
+        if not self._cells.merge(batch_id, changed_cells):
+            # The table has this batch already, but the running totals advance only if it is run.
+            changed_cells.write.format("noop").mode("append").save()

@@ -99,7 +99,7 @@ def test_a_stop_in_the_middle_of_a_batch_loses_nothing(
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("job_type", [RollupStream, OutlierAlerts, RequestScoring])
+@pytest.mark.parametrize("job_type", [RollupStream, OutlierAlerts, RequestScoring, ForecastErrors])
 def test_static_tables_need_not_fit_in_a_broadcast(spark, awkward_dir, tmp_path, job_type):
     stream = Stream(spark, job_type, awkward_dir, tmp_path)
     for part in shuffled_parts(awkward_dir, job_type.source_table, 2):
