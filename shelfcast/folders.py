@@ -55,9 +55,13 @@ class Location:
 
     def write_json(self, value: Any) -> None:
         """Write a small document; fails if the file exists."""
+        self.write_bytes(json.dumps(value, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file; fails if it exists."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
