@@ -7,7 +7,11 @@ audit a run or to compare two.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.corpus import read_table
+from shelfcast.llm.decontamination import contamination
+from shelfcast.llm.line_dedup import drop_repeated_lines
+from shelfcast.llm.near_dedup import near_duplicate_groups
 from shelfcast.llm.packing import cut_pieces, pack_pieces
+from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.token_blocks import read_token_blocks, write_token_blocks
 from shelfcast.llm.tokenizing import Vocabulary
 from shelfcast.sinks.scratch import scratch_folder
@@ -24,6 +28,43 @@ def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over 4-word shingles, and its group at 4 differing bits or fewer."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
+        "component_id",
+        "group_size",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word windows of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS BIGINT) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, exactly or nearly, an earlier one."""
+    edited = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return edited.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps if all repeated windows of 35 words are removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
