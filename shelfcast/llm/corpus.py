@@ -60,3 +60,9 @@ def store_narrow(frame: DataFrame, purpose: str, max_rows: int) -> DataFrame:
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once, even if ``body`` uses it inside a lambda function."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def quoted(text: str) -> str:
+    """``text`` as a SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.frames import aggregate, derive
 from shelfcast.llm.components import connected_components, merge_components, relabel
-from shelfcast.llm.corpus import ROW, keyed, let, restored, store_narrow
+from shelfcast.llm.corpus import ROW, WORD, keyed, let, restored, store_narrow
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
@@ -55,18 +55,20 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     last; rows that share one go by a hash of their text, and count as one document if that is equal
     too. Lines without a letter or digit always stay. A null text stays null and has no lines.
     """
-    rows = keyed(docs)
-    removed = aggregate(repeated_lines(docs, matching), ROW, removed="collect_list(line_no)")
-    edited = derive(Lookup.computed(removed, *ROW).attach(rows, skewed=False), lines=LINES)
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), no -> lines[no])"
     return restored(
-        edited,
-        text=rf"IF(removed IS NULL, row.text, array_join({kept}, '\n'))",
-        n_lines="IF(text = '', 0L, size(lines))",
+        _edited(docs, matching),
+        text="kept_text",
+        n_lines=f"IF(text = '', 0L, size({LINES}))",
         n_removed="coalesce(array_size(removed), 0L)",
     )
 
 
+def strip_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """``drop_repeated_lines`` without the counts, and without the rows that it leaves blank."""
+    remaining = _edited(docs, matching).where(f"removed IS NULL OR kept_text RLIKE r'{WORD}'")
+    return restored(remaining, text="kept_text")
+
+
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``ROW`` and ``line_no``, from 0, of every occurrence of a line but its group's first."""
     rows = keyed(docs).select(*ROW, "text")
@@ -92,6 +94,14 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     return spare.select(*ROW, "line_no")
 
 
+def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    removed = aggregate(repeated_lines(docs, matching), ROW, removed="collect_list(line_no)")
+    rows = Lookup.computed(removed, *ROW).attach(keyed(docs), skewed=False)
+    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), no -> lines[no])"
+    joined = let("lines", LINES, rf"array_join({kept}, '\n')")
+    return derive(rows, kept_text=f"IF(removed IS NULL, row.text, {joined})")
+
+
 def _fingerprinted_lines(rows: DataFrame) -> DataFrame:
     """The place, ``line_key`` (a hash of the words) and ``fingerprint`` of each line with words."""
     lines = rows.selectExpr(*ROW, f"posexplode({LINES}) AS (line_no, line)")

@@ -11,13 +11,23 @@ from shelfcast.llm.decontamination import contamination
 from shelfcast.llm.line_dedup import drop_repeated_lines
 from shelfcast.llm.near_dedup import near_duplicate_groups
 from shelfcast.llm.packing import cut_pieces, pack_pieces
+from shelfcast.llm.quality_classifier import fit_quality_model, quality_features
+from shelfcast.llm.quality_rules import assess_quality
+from shelfcast.llm.secret_scan import BASE_RULES, scan_secrets
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.token_blocks import read_token_blocks, write_token_blocks
 from shelfcast.llm.tokenizing import Vocabulary
+from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity_model
 from shelfcast.sinks.scratch import scratch_folder
 
 END_ID = 2
 
+MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.3
+
+# A quarter of the labels is never learnt from, so that the classifiers can be measured on it.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
+
 
 def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token blocks, read them back, and locate and checksum each document."""
@@ -28,6 +38,48 @@ def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a checksum of the base kinds."""
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    kinds = tuple(rule.kind for rule in BASE_RULES)
+    scanned = scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed(f'filter(secrets, s -> s.kind IN {kinds})')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assess_quality(docs).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from those labelled good and the rest as unlabelled."""
+    features = quality_features(read_table(spark, data_dir, "documents"))
+    trusted = read_table(spark, data_dir, "labels").where(f"quality = 1 AND NOT {HELD_OUT}")
+    return _predictions(fit_quality_model(features, trusted).score(features), MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and the sentences to which it is due."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(docs, data_dir).score(docs, MIN_TOXICITY)
+    return _predictions(scored, MIN_TOXICITY, "offending_sentences")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model of ``toxicity_scores``, for any documents that the folder's labels refer to."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity_model(docs, labels.where(f"NOT {HELD_OUT}"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 4-word shingles, and its group at 4 differing bits or fewer."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
@@ -76,3 +128,8 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(
         pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     )
+
+
+def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
+    predicted = f"CAST(score >= {threshold}D AS INT) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, *more)

@@ -143,3 +143,32 @@ def deduplicated_lines(docs, max_bits=3, min_similarity=Fraction(4, 5)):
         kept = [x for no, x in enumerate(lines) if (doc_id, no) in keepers or not normalised(x)]
         results.append((doc_id, len(lines), len(lines) - len(kept), text and "\n".join(kept)))
     return results
+
+
+def secret_spans(docs):
+    """The base kinds only."""
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    results = []
+    for doc_id, text in docs:
+        spans = sorted(
+            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            for rank, (kind, pattern, group, min_length) in enumerate(rules)
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= min_length
+        )
+        counts = [sum(span[1] == rank for span in spans) for rank in range(len(rules))]
+        results.append((doc_id, *counts, sha256(",".join(span[2] for span in spans))))
+    return results
+
+
+def rule_verdicts(docs):
+    """The measures and ``base_failed``."""
+    results = []
+    for doc_id, text in docs:
+        found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+        n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
+        n_repeat = len(repeated_positions([found], 5)[0])
+        measures = (len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), n_repeat)
+        results.append((doc_id, *measures, len(found) < 10 or 100 * n_repeat > 20 * len(found)))
+    return results
