@@ -1,13 +1,15 @@
 """Connected components of a graph of any size, by repeated contraction in DataFrame joins."""
 
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import DataFrame
 
 from shelfcast.frames import aggregate, derive
-from shelfcast.llm.corpus import store_narrow
+from shelfcast.llm.corpus import store_counted, store_narrow
 from shelfcast.operators.lookup import Lookup, fits_broadcast
-from shelfcast.sinks.scratch import materialize
+
+# A node follows the choice of the node it chose, which roughly halves the rounds.
+HOPS = 2
 
 
 def connected_components(links: DataFrame) -> Lookup:
@@ -18,17 +20,16 @@ def connected_components(links: DataFrame) -> Lookup:
     stars at once, and the other shrinks any graph by a constant share, so the rounds are
     logarithmic in the largest component. Each round is stored, and its joins salt hot nodes.
     """
-    edges = materialize(_distinct_edges(links), "edges")
-    n_edges = n_links = edges.count()
+    edges, n_edges = store_counted(_distinct_edges(links), "edges")
+    n_links = n_edges
     renamings: list[Lookup] = []
     for turn in count():
-        renamings.append(_first_neighbours(edges, n_edges, turn))
-        renamed = relabel(relabel(edges, "a", renamings[-1]), "b", renamings[-1])
-        edges = store_narrow(_distinct_edges(renamed), "edges", n_edges)
-        if not (n_edges := edges.count()):
+        renamings += [_first_neighbours(edges, n_edges, turn)] * HOPS
+        for renaming, end in product(renamings[-HOPS:], "ab"):
+            edges = relabel(edges, end, renaming)
+        edges, n_edges = store_counted(_distinct_edges(edges), "edges", n_edges)
+        if not n_edges:
             break
-    if len(renamings) == 1:
-        return renamings[0]
     names = renamings[0].table
     for renaming in renamings[1:]:
         names = relabel(names, "component", renaming)

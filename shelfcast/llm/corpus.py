@@ -1,6 +1,6 @@
 """The corpus tables, and how their rows are told apart in joins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import task_count
@@ -57,6 +57,17 @@ def store_narrow(frame: DataFrame, purpose: str, max_rows: int) -> DataFrame:
     return materialize(frame.coalesce(n_files), purpose)
 
 
+def store_counted(
+    frame: DataFrame, purpose: str, max_rows: int | None = None
+) -> tuple[DataFrame, int]:
+    """Store a table, as ``store_narrow`` if it has a known bound, and count it in the same job."""
+    size = Observation()
+    counted = frame.observe(size, F.count("*").alias("n_rows"))
+    if max_rows is None:
+        return materialize(counted, purpose), size.get["n_rows"]
+    return store_narrow(counted, purpose, max_rows), size.get["n_rows"]
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once, even if ``body`` uses it inside a lambda function."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.frames import aggregate, derive
 from shelfcast.llm.components import connected_components, merge_components, relabel
-from shelfcast.llm.corpus import ROW, WORD, keyed, let, restored, store_narrow
+from shelfcast.llm.corpus import ROW, WORD, keyed, let, restored, store_counted, store_narrow
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
 LINES = r"split(text, '\n')"
 
-# Lower case, every number as 0, and nothing but runs of letters, marks and digits.
-WORDS = r"regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0'), r'[\p{L}\p{M}\p{N}]+', 0)"
+# Case, punctuation, spacing and numbers do not tell lines apart.
+WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}]+', 0)"
 
 PLACE = f"struct({', '.join(ROW)}, line_no)"
 
@@ -53,7 +53,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
     The occurrence that stays is the first by ``doc_id`` and line number. Rows without an id come
     last; rows that share one go by a hash of their text, and count as one document if that is equal
-    too. Lines without a letter or digit always stay. A null text stays null and has no lines.
+    too. Lines without a letter always stay. A null text stays null and has no lines.
     """
     return restored(
         _edited(docs, matching),
@@ -72,14 +72,13 @@ def strip_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching(
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``ROW`` and ``line_no``, from 0, of every occurrence of a line but its group's first."""
     rows = keyed(docs).select(*ROW, "text")
-    occurrences = materialize(_fingerprinted_lines(rows), "lines")
-    n_lines = occurrences.count()
+    occurrences, n_lines = store_counted(_fingerprinted_lines(rows), "lines")
     lines = aggregate(
         occurrences, ["line_key", "fingerprint"], first=f"min({PLACE})", recurs="count(*) > 1"
     )
     lines = materialize(lines, "distinct-lines")
 
-    buckets = _buckets(_block_masks(n_lines, matching.max_bits))
+    buckets = _buckets(block_masks(n_lines, matching.max_bits))
     suspects = _with_words(_near_another(lines, buckets, matching), rows)
     groups = _groups(materialize(suspects, "suspect-lines"), buckets, matching)
 
@@ -123,7 +122,7 @@ def _fingerprinted_lines(rows: DataFrame) -> DataFrame:
     return counted.selectExpr(*by, f"{' | '.join(bits)} AS fingerprint")
 
 
-def _block_masks(n_lines: int, max_bits: int) -> list[int]:
+def block_masks(n_lines: int, max_bits: int) -> list[int]:
     """Bit masks such that fingerprints within ``max_bits`` are equal under at least one of them.
 
     Any number of blocks above ``max_bits`` finds the same pairs. More give emptier buckets.
@@ -143,13 +142,13 @@ def _buckets(masks: list[int]) -> str:
 def _with_slice_count(members: DataFrame, matching: LineMatching) -> DataFrame:
     sizes = aggregate(members, ["bucket"], n_slices=f"ceil(count(*) / {matching.lines_per_slice})")
     crowded = Lookup.short(sizes.where("n_slices > 1"), "bucket")
-    return derive(crowded.attach(members), n_slices="coalesce(n_slices, 1L)")
+    return crowded.attach(members).selectExpr(*members.columns, "coalesce(n_slices, 1L) AS n_slices")
 
 
 def _near_another(lines: DataFrame, buckets: str, matching: LineMatching) -> DataFrame:
     """The few lines that may have a link: those with a close fingerprint or in a crowded bucket."""
     members = _with_slice_count(lines.selectExpr("line_key", "fingerprint", buckets), matching)
-    sparse = members.where("n_slices = 1").select("bucket", "line_key", "fingerprint")
+    sparse = members.where("n_slices = 1").drop("n_slices")
     near = sparse.alias("a").join(
         sparse.alias("b").hint("merge"),
         F.expr(f"a.bucket = b.bucket AND a.line_key != b.line_key AND {_close(matching)}"),
@@ -209,18 +208,17 @@ def _neighbours(members: DataFrame, matching: LineMatching) -> DataFrame:
 def _pairs_across_chains(members: DataFrame, matching: LineMatching) -> DataFrame:
     """All close pairs that share a bucket but not a chain.
 
-    One of the two is outside the bucket's largest chain, so only those lines need to search.
+    One of the two is outside the bucket's largest chain, so in a crowded bucket only those search.
     """
-    sizes = aggregate(members, ["bucket", "chain"], n_lines="count(*)")
-    largest = aggregate(sizes, ["bucket"], largest="max_by(chain, n_lines)", n_chains="count(*)")
-    mixed = Lookup.computed(largest.where("n_chains > 1").drop("n_chains"), "bucket")
-    members = mixed.attach(members, "inner")
-    searching = derive(members.where("chain != largest"), slice="explode(sequence(0, n_slices - 1))")
+    sizes = aggregate(members.where("n_slices > 1"), ["bucket", "chain"], n_lines="count(*)")
+    largest = Lookup.short(aggregate(sizes, ["bucket"], largest="max_by(chain, n_lines)"), "bucket")
+    members = derive(largest.attach(members), searches="chain IS DISTINCT FROM largest")
+    searching = derive(members.where("searches"), slice="explode(sequence(0, n_slices - 1))")
     pairs = searching.alias("a").join(
         members.alias("b").hint("merge"),
         F.expr(
             f"""a.bucket = b.bucket AND a.slice = b.slice AND {_close(matching)}
-            AND (a.chain < b.chain OR b.chain = b.largest)"""
+            AND (a.chain < b.chain OR NOT b.searches)"""
         ),
     )
     return pairs.selectExpr("a.line_key AS a", "b.line_key AS b")
@@ -228,7 +226,7 @@ def _pairs_across_chains(members: DataFrame, matching: LineMatching) -> DataFram
 
 def _verified(pairs: DataFrame, symbols: Lookup, matching: LineMatching) -> DataFrame:
     """The pairs of line keys ``a`` and ``b`` whose words are similar enough."""
-    pairs = pairs.distinct()
+    pairs = materialize(pairs.distinct(), "line-pairs")
     for end in ("a", "b"):
         table = symbols.table.toDF(end, f"{end}_symbols")
         pairs = Lookup(table, (end,), symbols.is_small).attach(pairs, "inner")

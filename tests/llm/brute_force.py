@@ -123,7 +123,7 @@ def deduplicated_lines(docs, max_bits=3, min_similarity=Fraction(4, 5)):
     """For documents with distinct ids."""
 
     def normalised(line):
-        return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", re.sub("[0-9]+", "0", line.lower())))
+        return tuple(regex.findall(r"[\p{L}\p{M}]+", line.lower()))
 
     first_places = {}
     for doc_id, text in sorted(docs):
