@@ -47,20 +47,29 @@ class Bags:
 
 
 def fit_noisy_or(bags: Bags, labels: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
-    """The non-negative weights and the bias under which the bags' ``labels`` are likeliest."""
+    """The non-negative weights and the bias under which the bags' ``labels`` are likeliest.
+
+    Dropout leaves some positive bags unexplained, which raises the bias. So that is fitted once
+    more at the end, with all instances in view.
+    """
     random = np.random.default_rng(0)
+    n_unlisted = bags.sizes - np.bincount(bags.bags, minlength=len(labels))
+
+    def slopes(evidence: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+        """Of the negative log likelihood, by each listed instance's logit and by the bias."""
+        hazards = np.clip(bags.hazards(evidence + bias, bias), 1e-12, 50)
+        by_hazard = np.where(labels, -1 / np.expm1(hazards), 1)
+        by_logit = by_hazard[bags.bags] * sigmoid(evidence + bias)
+        return by_logit, by_logit.sum() + by_hazard @ n_unlisted * sigmoid(bias)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
-        is_hidden = labels[bags.bags] & (random.random(len(bags.bags)) < DROPOUT)
-        logits = np.where(is_hidden, bias, bags.logits(weights, bias))
-        hazards = np.clip(bags.hazards(logits, bias), 1e-12, 50)
-        by_hazard = np.where(labels, -1 / np.expm1(hazards), 1)
-        by_logit = by_hazard[bags.bags] * sigmoid(logits)
-        by_weight = np.bincount(bags.features, (by_logit * ~is_hidden)[bags.instances], len(weights))
-        n_unlisted = bags.sizes - np.bincount(bags.bags, minlength=len(labels))
-        return np.append(by_weight + PENALTY, by_logit.sum() + by_hazard @ n_unlisted * sigmoid(bias))
+        in_view = ~labels[bags.bags] | (random.random(len(bags.bags)) >= DROPOUT)
+        by_logit, by_bias = slopes(bags.logits(weights, 0) * in_view, bias)
+        by_weight = np.bincount(bags.features, (by_logit * in_view)[bags.instances], len(weights))
+        return np.append(by_weight + PENALTY, by_bias)
 
     lower_bounds = np.append(np.zeros(len(start)), -np.inf)
     fitted = descend(gradient, np.append(start, START_BIAS), STEPS, RATE, lower_bounds)
-    return fitted[:-1], float(fitted[-1])
+    evidence = bags.logits(fitted[:-1], 0)
+    return fitted[:-1], float(descend(lambda bias: slopes(evidence, bias)[1], fitted[-1], STEPS, RATE))

@@ -8,7 +8,9 @@ from shelfcast.llm.fitting import descend, sigmoid
 
 STEPS = 400
 RATE = 0.05
-PENALTY = 1e-4
+
+# Precision of a normal prior on the weights, which counts for less the more positives there are.
+PENALTY = 3.0
 
 # Chance that the bound used in estimating the prior fails.
 RISK_OF_BOUND = 0.1
@@ -20,7 +22,7 @@ def fit_selection_odds(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarr
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = sigmoid(-(positive @ weights)) @ positive / len(positive)
         push = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        return push - pull + PENALTY * weights
+        return push - pull + PENALTY * weights / len(positive)
 
     return descend(gradient, np.zeros(positive.shape[1]), STEPS, RATE)
 
@@ -56,7 +58,7 @@ def minimise_risk(
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_positive, positive_slope = mean_score(positive, weights)
         on_unlabelled, unlabelled_slope = mean_score(unlabelled, weights)
-        slope = PENALTY * weights - prior * positive_slope
+        slope = PENALTY * weights / len(positive) - prior * positive_slope
         if on_unlabelled - prior * on_positive > 0:
             slope += unlabelled_slope - prior * positive_slope
         return slope
