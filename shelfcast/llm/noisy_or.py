@@ -5,6 +5,7 @@ with one minus the product of its instances' chances of being negative.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -14,8 +15,9 @@ STEPS = 200
 RATE = 0.3
 START_BIAS = -8.0
 
-# What a unit of weight costs, in units of log likelihood. It keeps chance features at zero.
-PENALTY = 0.5
+# What a unit of weight costs in log likelihood, in the first pass and in the second. The first
+# selects the features; a high cost in the second would drop those that others make redundant.
+PENALTIES = (0.5, 0.05)
 
 # In each step, this share of the instances of positive bags is hidden. Otherwise a bag's most
 # obvious instance would explain its label, and nothing would be learnt from the others.
@@ -49,27 +51,31 @@ class Bags:
 def fit_noisy_or(bags: Bags, labels: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
     """The non-negative weights and the bias under which the bags' ``labels`` are likeliest.
 
-    Dropout leaves some positive bags unexplained, which raises the bias. So that is fitted once
-    more at the end, with all instances in view.
+    When dropout hides all that makes a bag positive, the bias and chance features take the blame,
+    and would add up over a long negative bag. So a second pass credits each positive bag with the
+    chance that this happened, which the first pass's weights can tell.
     """
     random = np.random.default_rng(0)
     n_unlisted = bags.sizes - np.bincount(bags.bags, minlength=len(labels))
 
-    def slopes(evidence: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-        """Of the negative log likelihood, by each listed instance's logit and by the bias."""
-        hazards = np.clip(bags.hazards(evidence + bias, bias), 1e-12, 50)
-        by_hazard = np.where(labels, -1 / np.expm1(hazards), 1)
-        by_logit = by_hazard[bags.bags] * sigmoid(evidence + bias)
-        return by_logit, by_logit.sum() + by_hazard @ n_unlisted * sigmoid(bias)
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
+    def gradient(parameters: np.ndarray, is_second_pass: bool) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
         in_view = ~labels[bags.bags] | (random.random(len(bags.bags)) >= DROPOUT)
-        by_logit, by_bias = slopes(bags.logits(weights, 0) * in_view, bias)
+        all_logits = bags.logits(weights, bias)
+        logits = np.where(in_view, all_logits, bias)
+        hazards = bags.hazards(logits, bias)
+        if is_second_pass:
+            n_positive = np.bincount(bags.bags, sigmoid(all_logits), len(labels))
+            hazards += np.minimum(n_positive, 1) * DROPOUT**n_positive
+
+        by_hazard = np.where(labels, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1)
+        by_logit = by_hazard[bags.bags] * sigmoid(logits)
         by_weight = np.bincount(bags.features, (by_logit * in_view)[bags.instances], len(weights))
-        return np.append(by_weight + PENALTY, by_bias)
-
-    lower_bounds = np.append(np.zeros(len(start)), -np.inf)
-    fitted = descend(gradient, np.append(start, START_BIAS), STEPS, RATE, lower_bounds)
-    evidence = bags.logits(fitted[:-1], 0)
-    return fitted[:-1], float(descend(lambda bias: slopes(evidence, bias)[1], fitted[-1], STEPS, RATE))
+        by_bias = by_logit.sum() + by_hazard @ n_unlisted * sigmoid(bias)
+        return np.append(by_weight + PENALTIES[is_second_pass], by_bias)
+
+    fitted, lower_bounds = np.append(start, START_BIAS), np.append(np.zeros(len(start)), -np.inf)
+    for is_second_pass in (False, True):
+        slope = partial(gradient, is_second_pass=is_second_pass)
+        fitted = descend(slope, fitted, STEPS, RATE, lower_bounds)
+    return fitted[:-1], float(fitted[-1])
