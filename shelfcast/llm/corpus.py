@@ -68,6 +68,16 @@ def store_counted(
     return store_narrow(counted, purpose, max_rows), size.get["n_rows"]
 
 
+def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Add columns that are computed once per row, however they are used later.
+
+    Spark copies the expression of an ordinary column into a later filter, even into the body of a
+    lambda function, where it would run once per element.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once, even if ``body`` uses it inside a lambda function."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.frames import derive
-from shelfcast.llm.corpus import WORD, keyed, let, restored, texts
+from shelfcast.llm.corpus import WORD, derive_once, keyed, let, restored, texts
 from shelfcast.llm.rule_cascade import Cascade, Rule
 from shelfcast.sinks.scratch import materialize
 
@@ -89,7 +89,7 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     rejection = fit_cascade(docs, rules).first_rejection()
     measures = {name: f"CAST({sql} AS BIGINT)" for name, sql in MEASURES.items()}
     rows = derive(
-        derive(derive(keyed(docs), words=WORDS), **measures),
+        derive_once(derive_once(keyed(docs), words=WORDS), **measures),
         base_failed=f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
     )
     kept = f"NOT base_failed AND ({rejection}) IS NULL"
