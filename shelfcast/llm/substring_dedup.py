@@ -10,6 +10,7 @@ walk along such edges. A repeated passage is a path of edges that are all walked
    read and compared, and a span stands only if another one has the same words.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from shelfcast.frames import aggregate, derive
 from shelfcast.llm import spans
-from shelfcast.llm.corpus import ROW, WORD, keyed, restored
+from shelfcast.llm.corpus import ROW, WORD, derive_once, keyed, restored
 from shelfcast.llm.word_hashes import WordHashes
 from shelfcast.llm.workers import list_column, map_texts, offsets_of, places_in_runs, utf8_list
 from shelfcast.operators.lookup import Lookup, shuffle_join
@@ -29,6 +30,9 @@ WINDOW = 35
 
 ROW_COLUMNS = "id_key BIGINT, text_key BIGINT"
 
+# A stretch of candidate windows, by its document and its first word.
+WALK = (*ROW, "first")
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every row with ``n_words``, ``n_removed`` and ``kept_text``: its other words, space-joined.
@@ -39,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     covered = Lookup.computed(repeated_spans(docs, window), *ROW)
     rows = covered.attach(keyed(docs), skewed=False)
-    rows = derive(rows, words=f"regexp_extract_all(text, r'{WORD}', 0)")
+    rows = derive_once(rows, words=f"regexp_extract_all(text, r'{WORD}', 0)")
     gaps = """zip_with(array_prepend(ends, 0), array_append(starts, size(words)),
         (first, stop) -> slice(words, first + 1, stop - first))"""
     return restored(
@@ -53,17 +57,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per ``ROW`` with repeated passages: disjoint spans of words, as ``starts`` and ``ends``."""
     rows = keyed(docs).select(*ROW, "text")
+    candidates = Lookup.computed(_candidate_windows(rows, window), *ROW)
     walks = map_texts(
-        _with_texts(_candidate_windows(rows, window), rows),
+        candidates.attach(rows, "inner", skewed=False),
         partial(_walks, window),
-        f"{ROW_COLUMNS}, first INT, kmers ARRAY<BIGINT>",
+        f"{ROW_COLUMNS}, first INT, kmers ARRAY<BIGINT>, text BINARY",
     )
-    steps = materialize(walks, "walks").selectExpr("*", "posexplode(kmers) AS (step, kmer)")
-    steps = steps.selectExpr(*ROW, "first + step AS start", "kmer", "get(kmers, step + 1) AS next")
+    walks = materialize(walks, "walks")
+    steps = walks.selectExpr("*", "posexplode(kmers) AS (step, kmer)")
+    steps = steps.selectExpr(*WALK, "step", "kmer", "get(kmers, step + 1) AS next")
 
     paths = Lookup.computed(compact_paths(_repeated_edges(steps)), "kmer")
-    traversals = derive(paths.attach(steps, "inner"), end=f"start + n_edges + {window - 1}")
-    found = aggregate(_verified(traversals, rows), ROW, found="collect_set(struct(start, end))")
+    traversals = derive(paths.attach(steps, "inner"), stop=f"step + n_edges + {window - 1}")
+    found = aggregate(_verified(traversals, walks), ROW, found="collect_set(struct(start, end))")
     return derive(found, found=spans.merged("found")).select(*ROW, "found.*")
 
 
@@ -122,17 +128,17 @@ def _repeated_edges(steps: DataFrame) -> DataFrame:
         n_walks="count(*)",
         next="IF(min(next) = max(next), min(next), NULL)",
         origin="min(origin)",
-        address="min(origin + start)",
+        address="min(origin + first + step)",
     )
     return materialize(edges.where("n_walks > 1"), "repeated-edges")
 
 
-def _verified(traversals: DataFrame, rows: DataFrame) -> DataFrame:
+def _verified(traversals: DataFrame, walks: DataFrame) -> DataFrame:
     """The spans whose words, read from the source, have the 128-bit digest of another span's."""
-    wanted = aggregate(traversals, ROW, found="collect_set(struct(start, end))")
-    wanted = wanted.selectExpr(*ROW, "found.start AS starts", "found.end AS ends")
+    wanted = aggregate(traversals, WALK, found="collect_set(struct(step, stop))")
+    wanted = wanted.selectExpr(*WALK, "found.step AS starts", "found.stop AS ends")
     digests = map_texts(
-        _with_texts(wanted, rows),
+        shuffle_join(walks.drop("kmers"), wanted, WALK, "inner"),
         _digests,
         f"{ROW_COLUMNS}, start INT, end INT, high BIGINT, low BIGINT",
     )
@@ -145,10 +151,6 @@ def _recurring(stored: DataFrame, *keys: str) -> DataFrame:
     return Lookup.computed(counts.where("n_rows > 1").drop("n_rows"), *keys).attach(stored, "semi")
 
 
-def _with_texts(wanted: DataFrame, rows: DataFrame) -> DataFrame:
-    return Lookup.computed(wanted, *ROW).attach(rows, "inner", skewed=False)
-
-
 def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
     words = WordHashes.of(map(bytes.split, utf8_list(batch["text"])))
     # Shorter grams give fewer runs to count, and longer ones fewer false candidates.
@@ -158,22 +160,31 @@ def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
 
 
 def _walks(window: int, batch: pa.RecordBatch) -> dict:
-    words = WordHashes.of(map(bytes.split, utf8_list(batch["text"])))
-    rows, starts, ends = _flat_spans(batch)
+    """The k-mers of each stretch, and its words, so that verifying need not move the corpus."""
+    texts = [text.split() for text in utf8_list(batch["text"])]
+    words, (rows, starts, ends) = WordHashes.of(texts), _flat_spans(batch)
     walks, steps = places_in_runs(ends - starts)
     kmers = words.grams(window)[(words.offsets[rows] + starts)[walks] + steps].view(np.int64)
-    return _keys(batch, rows) | {"first": starts, "kmers": list_column(kmers, offsets_of(ends - starts))}
+    return _keys(batch, rows) | {
+        "first": starts,
+        "kmers": list_column(kmers, offsets_of(ends - starts)),
+        "text": list(_passages(texts, rows, starts, ends + window - 1)),
+    }
+
+
+def _passages(texts: list[list[bytes]], *columns: np.ndarray) -> Iterator[bytes]:
+    for row, start, end in zip(*map(np.ndarray.tolist, columns), strict=True):
+        yield b" ".join(texts[row][start:end])
 
 
 def _digests(batch: pa.RecordBatch) -> dict:
     texts = [text.split() for text in utf8_list(batch["text"])]
     rows, starts, ends = _flat_spans(batch)
-    passages = (
-        b" ".join(texts[row][start:end])
-        for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)
-    )
+    passages = _passages(texts, rows, starts, ends)
     high, low = np.frombuffer(b"".join(map(xxh3_128_digest, passages)), np.int64).reshape(-1, 2).T
-    return _keys(batch, rows) | {"start": starts, "end": ends, "high": high, "low": low}
+    firsts = batch["first"].to_numpy()[rows]
+    placed = {"start": firsts + starts, "end": firsts + ends}
+    return _keys(batch, rows) | placed | {"high": high, "low": low}
 
 
 def _flat_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
