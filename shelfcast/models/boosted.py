@@ -14,28 +14,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from py4j.java_gateway import JavaObject
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-)
-from pyspark.ml.wrapper import JavaTransformer
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfcast.config import BoostedSettings
-from shelfcast.models.trees import SplitSize, TreeData, TreeModel
+from shelfcast.frames import derive
+from shelfcast.functions.numeric import double_literal
+from shelfcast.models.examples import WEIGHT
+from shelfcast.models.trees import HISTOGRAM_MEGABYTES_PER_TASK, TreeData, TreeModel, model_features
+from shelfcast.sinks.scratch import WorkingTable
 
 logger = logging.getLogger(__name__)
 
+SPLITS = ("train", "validation")
+
 
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
     """The mean label plus the trees up to ``best_round``, and the errors of each round grown."""
 
-    ensemble_type = GBTRegressionModel
+    regressor_type = DecisionTreeRegressionModel
 
     best_round: int | None = None
     train_rmse: Sequence[float] = ()
@@ -59,100 +58,99 @@ def early_stopping(errors: Sequence[float], settings: BoostedSettings) -> tuple[
 def fit_boosted(data: TreeData, settings: BoostedSettings) -> BoostedModel:
     """Boost on the train split until ``patience`` rounds bring no gain on the validation split.
 
-    No stop can come sooner than that after the best round, so the rounds up to there are grown
-    first and then measured in one pass. Without validation rows every round is grown and kept.
+    Without validation rows every round is grown and kept.
     """
     if not data.size("train").n_rows:
-        return BoostedModel(data.features, None, [0.0] * len(data.features))
-    booster = _Booster(data, settings)
-    best, stop = 1, min(1 + settings.patience, settings.max_rounds)
-    while len(booster.trees) < stop:
-        booster.grow_to(stop)
-        validation = booster.error_curve(data.validation, data.size("validation"))
-        if validation:
-            best, stop = early_stopping(validation, settings)
-        else:
-            best = stop = settings.max_rounds
-        logger.info("boosted %d rounds; round %d is best", len(booster.trees), best)
-
-    train = booster.error_curve(data.train, data.size("train"))
-    squared_errors = [data.size("train").variance, *np.square(train[:best])]
+        return BoostedModel.unfitted(data.features)
+    best = stop = settings.max_rounds
+    with WorkingTable("residuals") as residuals:
+        booster = _Booster(data, settings, residuals)
+        while len(booster.trees) < stop:
+            booster.add_tree()
+            if booster.rmse["validation"]:
+                best, stop = early_stopping(booster.rmse["validation"], settings)
+    logger.info("boosted %d rounds; round %d is best", len(booster.trees), best)
+
+    squared_errors = [data.size("train").variance, *np.square(booster.rmse["train"][:best])]
     return BoostedModel(
         features=data.features,
-        ensemble=booster.ensemble(best),
-        importances=_importances(booster.trees[:best], squared_errors),
+        start=data.size("train").mean,
+        rate=settings.learning_rate,
+        regressors=[tree for tree in booster.trees[:best] if tree],
+        importances=_importances(booster.trees[:best], squared_errors, len(data.features)),
         best_round=best,
-        train_rmse=train,
-        validation_rmse=validation,
+        train_rmse=booster.rmse["train"],
+        validation_rmse=booster.rmse["validation"],
     )
 
 
 class _Booster:
-    """The trees grown so far, on top of a start that predicts the mean train label."""
+    """The trees grown so far, and a stored table of the residuals that they leave in both splits.
+
+    A round applies only its own tree to that table. The same pass measures the errors and draws
+    the rows for the next round: each row on its own, with ``drawn`` counting those of a bundle.
+    """
 
-    def __init__(self, data: TreeData, settings: BoostedSettings) -> None:
-        self.trees: list[DecisionTreeRegressionModel] = []
-        self._data = data
-        self._settings = settings
+    def __init__(self, data: TreeData, settings: BoostedSettings, table: WorkingTable) -> None:
+        self.trees: list[DecisionTreeRegressionModel | None] = []
+        self.rmse: dict[str, list[float]] = {split: [] for split in SPLITS}
+        self._data, self._settings, self._table = data, settings, table
         self._chance = random.Random(settings.seed)
-        self._row_share = float(settings.row_share) if data.can_sample else 1.0
-        self._start = DecisionTreeRegressor(maxDepth=0, weightCol="weight").fit(data.train)
-        self._learner = DecisionTreeRegressor(
-            featuresCol="offered",
+        mean = double_literal(data.size("train").mean)
+        self._store(derive(data.bundles(*SPLITS), residual=f"label - {mean}").drop("label"))
+
+    def add_tree(self) -> None:
+        """Fit a tree to the drawn rows and a sample of the features; None if no row was drawn."""
+        rows, tree = self._rows, self._fit_tree() if self._totals["drawn"] else None
+        if tree:
+            scored = tree.transform(model_features(rows, self._data.features))
+            step = f"{double_literal(self._settings.learning_rate)} * prediction"
+            rows = derive(scored, residual=f"residual - {step}").drop("features", "prediction")
+        self.trees.append(tree)
+        self._store(rows)
+        for split in SPLITS:
+            if n_rows := self._data.size(split).n_rows:
+                self.rmse[split].append(math.sqrt(self._totals[split] / n_rows))
+
+    def _store(self, rows: DataFrame) -> None:
+        lot = f"xxhash64(bundle_id, copy, {self._chance.getrandbits(31)}) & {2**32 - 1}"
+        is_drawn = f"{lot} < {round(self._settings.row_share * 2**32)}"
+        n_drawn = f"size(filter(sequence(1, {WEIGHT}), copy -> {is_drawn}))"
+        errors = (f"sum(IF(split = '{s}', {WEIGHT} * pow(residual, 2), 0)) AS {s}" for s in SPLITS)
+        totals = Observation()
+        observed = derive(rows, drawn=f"IF(split = 'train', {n_drawn}, 0)").observe(
+            totals, *map(F.expr, ("sum(drawn) AS drawn", *errors))
+        )
+        self._rows = self._table.replace(observed)
+        self._totals = totals.get
+
+    def _fit_tree(self) -> DecisionTreeRegressionModel:
+        features, settings = list(self._data.features), self._settings
+        offered = self._chance.sample(features, max(int(len(features) * settings.feature_share), 1))
+        # A constant offers no split, but keeps the feature's place in the vector of all trees.
+        hidden = {name: "0D" for name in features if name not in offered}
+        leaf_share = (settings.min_leaf_rows - 0.5) / self._totals["drawn"]
+        can_split = leaf_share < 0.5
+        learner = DecisionTreeRegressor(
             labelCol="residual",
+            weightCol="drawn",
+            maxDepth=settings.max_depth if can_split else 0,
+            minWeightFractionPerNode=leaf_share if can_split else 0.0,
             maxBins=settings.max_bins,
+            maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
             seed=settings.seed,
-            **data.tree_limits(settings.max_depth, settings.min_leaf_rows, self._row_share),
         )
-
-    def grow_to(self, n_rounds: int) -> None:
-        """Fit each further tree to a fresh sample of the rows and of the features."""
-        while len(self.trees) < n_rounds:
-            rows = self._data.train.sample(self._row_share, self._chance.getrandbits(31))
-            # A bare transformer, because the model class would wrap every tree anew each round.
-            scored = JavaTransformer(self._java_ensemble(len(self.trees))).transform(rows)
-            residuals = scored.selectExpr("features", "weight", "label - prediction AS residual")
-            self.trees.append(self._learner.fit(self._with_offered_features(residuals)))
-
-    def error_curve(self, instances: DataFrame, size: SplitSize) -> list[float]:
-        """RMSE over a split's original rows after each round, from one pass over its instances."""
-        if not size.n_rows:
-            return []
-        model = self.ensemble(len(self.trees))
-        weighted = model.copy({model.weightCol: "weight"})
-        _, *against_means = weighted.evaluateEachIteration(instances, "squared")
-        return [math.sqrt(max(error + size.variance_within, 0.0)) for error in against_means]
-
-    def ensemble(self, n_rounds: int) -> GBTRegressionModel:
-        """The start and the first rounds as one MLlib model, which can be applied and saved."""
-        return GBTRegressionModel(self._java_ensemble(n_rounds))
-
-    def _java_ensemble(self, n_rounds: int) -> JavaObject:
-        """MLlib puts a model together from given trees only in its JVM constructor."""
-        jvm, java_array = self._data.train.sparkSession._jvm, JavaTransformer._new_java_array
-        regression = jvm.org.apache.spark.ml.regression
-        trees = [tree._java_obj for tree in (self._start, *self.trees[:n_rounds])]
-        weights = [1.0] + [float(self._settings.learning_rate)] * n_rounds
-        return regression.GBTRegressionModel(
-            "boosted",
-            java_array(trees, regression.DecisionTreeRegressionModel),
-            java_array(weights, jvm.double),
-        )
-
-    def _with_offered_features(self, rows: DataFrame) -> DataFrame:
-        """Zero some features. They offer no split but keep their place in the trees' vector."""
-        places = range(len(self._data.features))
-        n_offered = max(int(len(places) * self._settings.feature_share), 1)
-        offered = self._chance.sample(places, n_offered)
-        mask = Vectors.dense([float(place in offered) for place in places])
-        masking = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="offered")
-        return masking.transform(rows)
+        return learner.fit(model_features(derive(self._rows.where("drawn > 0"), **hidden), features))
 
 
 def _importances(
-    trees: Sequence[DecisionTreeRegressionModel], squared_errors: Sequence[float]
+    trees: Sequence[DecisionTreeRegressionModel | None],
+    squared_errors: Sequence[float],
+    n_features: int,
 ) -> list[float]:
     """Share each round's drop in squared error among the features that its tree split on."""
-    drops = np.maximum(-np.diff(squared_errors), 0.0)
-    credit = drops @ [tree.featureImportances.toArray() for tree in trees]
+    credit = np.zeros(n_features)
+    for tree, drop in zip(trees, -np.diff(squared_errors), strict=True):
+        if tree and drop > 0:
+            credit += drop * tree.featureImportances.toArray()
     return (credit / (credit.sum() or 1.0)).tolist()

@@ -1,30 +1,53 @@
 """A random forest of squared-error trees."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from shelfcast.config import ForestSettings
-from shelfcast.models.trees import TreeData, TreeModel
+from shelfcast.functions.numeric import double_literal
+from shelfcast.models.examples import WEIGHT
+from shelfcast.models.trees import HISTOGRAM_MEGABYTES_PER_TASK, TreeData, TreeModel, model_features
 
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
-    """Predicts the mean over its trees, which lies within the range of the train labels."""
+    """Predicts the mean over its trees, which lies within ``label_range``, that of the train set."""
 
-    ensemble_type = RandomForestRegressionModel
+    regressor_type = RandomForestRegressionModel
+
+    label_range: Sequence[float | None] = (None, None)
+
+    def _bounded(self, value: str) -> str:
+        """Only the rounding in taking the mean label off and adding it again can leave the range."""
+        least, greatest = map(double_literal, self.label_range)
+        return f"least(greatest({value}, {least}), {greatest})"
 
 
 def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
-    """Grow all trees together, level by level, each on its own bootstrap of the train split."""
-    if not data.size("train").n_rows:
-        return ForestModel(data.features, None, [0.0] * len(data.features))
+    """Grow all trees together, level by level, each on its own bootstrap of the train rows."""
+    train = data.size("train")
+    if not train.n_rows:
+        return ForestModel.unfitted(data.features)
+    rows = model_features(data.bundles("train"), data.features).selectExpr(
+        "features",
+        f"explode(array_repeat(label - {double_literal(train.mean)}, {WEIGHT})) AS label",
+    )
     forest = RandomForestRegressor(
         numTrees=settings.trees,
-        bootstrap=data.can_sample,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
         maxBins=settings.max_bins,
+        maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
         seed=settings.seed,
-        **data.tree_limits(settings.max_depth, settings.min_leaf_rows),
-    ).fit(data.train)
-    return ForestModel(data.features, forest, forest.featureImportances.toArray().tolist())
+    ).fit(rows)
+    return ForestModel(
+        features=data.features,
+        start=train.mean,
+        rate=1.0,
+        regressors=[forest],
+        importances=forest.featureImportances.toArray().tolist(),
+        label_range=(train.least, train.greatest),
+    )

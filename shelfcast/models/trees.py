@@ -1,14 +1,13 @@
-"""What the forest and the boosted model share: their training data and their MLlib ensemble."""
+"""What the forest and the boosted model share: their training data and their MLlib trees."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 from shelfcast.folders import Location
@@ -16,113 +15,71 @@ from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, has_all
 from shelfcast.models.base import MODEL_FILE, Model
 from shelfcast.models.examples import WEIGHT, Examples
-from shelfcast.session import task_count
-from shelfcast.stages import stage
+from shelfcast.session import for_each, task_count
 
-Ensemble = GBTRegressionModel | RandomForestRegressionModel
+Regressor = DecisionTreeRegressionModel | RandomForestRegressionModel
 
-# Row sampling draws instances, so none may stand for more than this share of the train rows.
-MAX_INSTANCE_SHARE = 1 / 20_000
-
-# A sample of fewer rows than this could come out empty, and its tree would predict 0.
-MIN_ROWS_TO_SAMPLE = 32
+# Equal rows are held together in bundles of at most this many, so that frequent ones spread out.
+ROWS_PER_BUNDLE = 256
 
 # Least and most. A task ships a histogram of all open nodes per tree level, however few its rows.
-INSTANCES_PER_TASK = (10_000, 1_000_000)
+ROWS_PER_TASK = (40_000, 1_000_000)
 
 HISTOGRAM_MEGABYTES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class SplitSize:
-    """A split's rows and distinct feature vectors, and its label variance in all and in those."""
+    """The number of a split's rows, and figures of their labels."""
 
     n_rows: int = 0
-    n_vectors: int = 0
+    mean: float | None = None
     variance: float = 0.0
-    variance_within: float = 0.0
+    least: float | None = None
+    greatest: float | None = None
 
 
 class TreeData:
-    """Complete examples as MLlib reads them: one weighted instance per distinct feature vector.
-
-    Under squared error, rows that a tree cannot tell apart matter only through their number and
-    their mean label, so the best splits of these instances are those of the original rows.
-    """
+    """The examples that have all their features."""
 
     def __init__(self, examples: Examples) -> None:
         self.features = examples.features
         self._rows = examples.rows.where(has_all(self.features))
-        mean = "sum(n_rows * mean_label) / sum(n_rows)"
+        mean = f"sum({WEIGHT} * double(label)) / sum({WEIGHT})"
         totals = aggregate(
-            self._vectors(self._rows),
+            self._rows,
             ["split"],
-            n_rows="sum(n_rows)",
-            n_vectors="count(*)",
-            variance=f"sum(label_squares) / sum(n_rows) - pow({mean}, 2)",
-            variance_within="sum(label_squares - n_rows * pow(mean_label, 2)) / sum(n_rows)",
+            n_rows=f"sum({WEIGHT})",
+            mean=mean,
+            variance=f"sum({WEIGHT} * pow(label, 2)) / sum({WEIGHT}) - pow({mean}, 2)",
+            least="double(min(label))",
+            greatest="double(max(label))",
         )
         self._sizes = {split: SplitSize(*figures) for split, *figures in totals.collect()}
 
     def size(self, split: str) -> SplitSize:
-        """The figures of one split; all zero if it has no complete rows."""
+        """The figures of one split."""
         return self._sizes.get(split, SplitSize())
 
-    @property
-    def can_sample(self) -> bool:
-        """Whether there are enough train rows to give each tree a sample of them."""
-        return self.size("train").n_rows >= MIN_ROWS_TO_SAMPLE
-
-    @stage
-    def train(self) -> DataFrame:
-        """The train instances, with frequent vectors cut into pieces that are sampled separately.
+    def bundles(self, *splits: str) -> DataFrame:
+        """Every row of the splits, as bundles of ``copies`` equal ones with a ``bundle_id``.
 
-        Partitions and their order do not depend on how the input was laid out, so a seed gives the
-        same trees every time. The checkpoint keeps them the same when an executor is lost.
+        Partitions, order and ids follow from the values alone. So a seed gives the same draws
+        however the input was laid out, and again when an executor is lost.
         """
-        size = self.size("train")
-        rows_per_piece = math.ceil(size.n_rows * MAX_INSTANCE_SHARE)
-        most_pieces = size.n_vectors + (size.n_rows - size.n_vectors) // rows_per_piece
-        n_tasks = task_count(self._rows.sparkSession, most_pieces, *INSTANCES_PER_TASK)
-        pieces = (
-            self._vectors(self._rows.where("split = 'train'").repartition(n_tasks, *self.features))
-            .sortWithinPartitions(*self.features)
-            .selectExpr("*", f"ceil(n_rows / {rows_per_piece}) AS n_pieces")
-            .selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece")
+        n_rows = sum(self.size(split).n_rows for split in splits)
+        n_tasks = task_count(self._rows.sparkSession, n_rows, *ROWS_PER_TASK)
+        values = ["split", *self.features, "label"]
+        cut = derive(
+            self._rows.where(self._rows["split"].isin(*splits)),
+            first_copy=f"explode(sequence(0, {WEIGHT} - 1, {ROWS_PER_BUNDLE}))",
         )
-        return self._instances(pieces, "(n_rows + piece) DIV n_pieces").checkpoint()
-
-    @stage
-    def validation(self) -> DataFrame:
-        """The validation instances, which are never sampled and so are not cut up."""
-        return self._instances(self._vectors(self._rows.where("split = 'validation'")), "n_rows")
-
-    def tree_limits(
-        self, max_depth: int, min_leaf_rows: int, row_share: float = 1.0
-    ) -> dict[str, object]:
-        """MLlib parameters that bound a tree's depth, and its leaves by their original rows."""
-        leaf_share = (min_leaf_rows - 0.5) / (self.size("train").n_rows * row_share)
-        can_split = leaf_share < 0.5
-        return {
-            "weightCol": "weight",
-            "maxDepth": max_depth if can_split else 0,
-            "minWeightFractionPerNode": leaf_share if can_split else 0.0,
-            "maxMemoryInMB": HISTOGRAM_MEGABYTES_PER_TASK,
-        }
-
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        return aggregate(
-            rows,
-            ["split", *self.features],
-            n_rows=f"sum({WEIGHT})",
-            mean_label=f"sum({WEIGHT} * label) / sum({WEIGHT})",
-            label_squares=f"sum({WEIGHT} * pow(label, 2))",
-        )
-
-    def _instances(self, vectors: DataFrame, weight: str) -> DataFrame:
-        return model_features(vectors, self.features).selectExpr(
-            "features", "mean_label AS label", f"double({weight}) AS weight"
+        bundles = cut.selectExpr(
+            *values,
+            f"CAST(least({WEIGHT} - first_copy, {ROWS_PER_BUNDLE}) AS INT) AS {WEIGHT}",
+            f"xxhash64({', '.join(values)}, first_copy) AS bundle_id",
         )
+        return bundles.repartition(n_tasks, "bundle_id").sortWithinPartitions("bundle_id", *values)
 
 
 def model_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -133,32 +90,46 @@ def model_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """An MLlib ensemble, or None if there were no train rows.
+    """``start`` plus ``rate`` times the sum of some MLlib regressors.
 
-    ``importances`` holds each feature's share of the reduction in train error.
+    ``start`` is the mean train label, or None if there were no train rows. The trees learn what is
+    left of the label, so one that happens to draw no rows adds nothing. ``importances`` holds each
+    feature's share of the reduction in train error.
     """
 
-    ensemble_type: ClassVar[type[Ensemble]]
+    regressor_type: ClassVar[type[Regressor]]
 
-    ensemble: Ensemble | None
+    start: float | None
+    rate: float
+    regressors: Sequence[Regressor]
     importances: Sequence[float]
 
+    @classmethod
+    def unfitted(cls, features: Sequence[str]) -> Self:
+        """The model that no train rows give, which predicts null."""
+        return cls(features, None, 1.0, (), [0.0] * len(features))
+
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        if self.ensemble is None:
-            return derive(rows, **{output: double_literal(None)})
-        named = {self.ensemble.predictionCol: output}
-        scored = self.ensemble.transform(model_features(rows, self.features), named)
-        prediction = f"IF({has_all(self.features)}, {output}, NULL)"
-        return derive(scored.drop("features"), **{output: prediction})
+        scored = model_features(rows, self.features)
+        terms = [f"{output}_term{number}" for number in range(len(self.regressors))]
+        for regressor, term in zip(self.regressors, terms, strict=True):
+            scored = regressor.transform(scored, {regressor.predictionCol: term})
+        total = f"{double_literal(self.rate)} * ({' + '.join(terms) or '0D'})"
+        value = self._bounded(f"{double_literal(self.start)} + {total}")
+        prediction = f"IF({has_all(self.features)}, {value}, NULL)"
+        return derive(scored, **{output: prediction}).drop("features", *terms)
+
+    def _bounded(self, value: str) -> str:
+        return value
 
     def save(self, folder: Location) -> None:
         values = {field.name: getattr(self, field.name) for field in fields(self)}
-        if (ensemble := values.pop("ensemble")) is not None:
-            ensemble.save((folder / "trees").path)
+        named = {f"{number:04d}": tree for number, tree in enumerate(values.pop("regressors"))}
+        for_each(folder.spark, named, lambda name: named[name].save(f"{folder}/trees/{name}"))
         (folder / MODEL_FILE).write_json(values)
 
     @classmethod
     def load(cls, folder: Location) -> Self:
-        trees = folder / "trees"
-        ensemble = cls.ensemble_type.load(trees.path) if trees.exists() else None
-        return cls(ensemble=ensemble, **(folder / MODEL_FILE).read_json())
+        paths = [f"{folder}/trees/{name}" for name in (folder / "trees").names()]
+        regressors = list(for_each(folder.spark, paths, cls.regressor_type.load).values())
+        return cls(regressors=regressors, **(folder / MODEL_FILE).read_json())

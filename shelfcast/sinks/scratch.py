@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,27 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
+class WorkingTable(AbstractContextManager):
+    """A stored table that a loop replaces again and again; only its latest state is kept."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._written: list[Location] = []
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, which may be derived from the state before, and return a scan of it."""
+        folder = scratch_folder(frame.sparkSession, self._purpose)
+        self._written.append(folder)
+        frame.write.parquet(folder.path)
+        while len(self._written) > 1:
+            self._written.pop(0).discard()
+        return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+    def __exit__(self, *_: object) -> None:
+        while self._written:
+            self._written.pop().discard()
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pytest import approx
 
 from shelfcast import BoostedSettings, ForestSettings
@@ -65,11 +67,42 @@ def test_each_boosted_tree_sees_only_its_share_of_the_features(spark):
     digits = {f"digit{place}": f"id DIV {4**place} % 4" for place in range(5)}
     rows = derive(spark.range(4**5), split="'train'", label=" + ".join(digits.values()), **digits)
     settings = BoostedSettings(max_rounds=4, max_depth=6, min_leaf_rows=1)
-    _, *trees = fit_boosted(TreeData(Examples.of(rows, list(digits))), settings).ensemble.trees
+    trees = fit_boosted(TreeData(Examples.of(rows, list(digits))), settings).regressors
     used = {tuple(tree.featureImportances.indices) for tree in trees}
     assert len(used) > 1 and {len(indices) for indices in used} == {3}
 
 
+def alike_rows(spark, n_rows):
+    """Rows that no tree can tell apart, with labels 0 and 10 in turns."""
+    rows = spark.range(n_rows).selectExpr("'train' AS split", "1D AS x", "id % 2 * 10 AS label")
+    return TreeData(Examples.of(rows, ["x"]))
+
+
+@pytest.mark.parametrize("n_rows", [31, 32, 50_000])
+def test_the_forest_bootstraps_single_rows_at_every_size(spark, n_rows):
+    (forest,) = fit_forest(alike_rows(spark, n_rows), ForestSettings()).regressors
+    leaves = [tree.predict(Vectors.dense(1)) for tree in forest.trees]
+    assert np.std(leaves) == approx(5 / np.sqrt(n_rows), rel=0.3)
+
+
+@pytest.mark.parametrize("n_rows", [31, 50_000])
+def test_boosting_samples_single_rows_at_every_size(spark, n_rows):
+    model = fit_boosted(alike_rows(spark, n_rows), BoostedSettings(max_rounds=12, learning_rate=0))
+    leaves = [tree.predict(Vectors.dense(1)) for tree in model.regressors]
+    assert np.std(leaves) == approx(5 * np.sqrt(0.3 / 0.7 / n_rows), rel=0.5)
+
+
+def test_a_boosting_round_applies_only_its_own_tree(spark, monkeypatch):
+    applied, transform = [], DecisionTreeRegressionModel.transform
+
+    def counted(tree, rows):
+        applied.append(tree)
+        return transform(tree, rows)
+
+    monkeypatch.setattr(DecisionTreeRegressionModel, "transform", counted)
+    assert applied == fit_boosted(alike_rows(spark, 100), BoostedSettings(max_rounds=4)).regressors
+
+
 def test_every_model_explains_the_planted_demand(models, labelled):
     for name, model in models.items():
         _, validation = errors_on_all_rows(model, labelled)
@@ -79,7 +112,7 @@ def test_every_model_explains_the_planted_demand(models, labelled):
 def test_error_curve_on_grouped_rows_equals_the_errors_on_all_rows(models, labelled):
     train, validation = errors_on_all_rows(models["boosted"], labelled)
     assert models["boosted"].best_errors() == approx((train.rmse, validation.rmse))
-    assert models["boosted"].ensemble.getNumTrees == 1 + models["boosted"].best_round
+    assert len(models["boosted"].regressors) == models["boosted"].best_round
 
 
 @pytest.mark.parametrize("name", FORECASTS)
@@ -199,3 +232,9 @@ def test_default_models_beat_the_train_mean_on_held_out_months(spark, larger_sam
     assert (report.validation_rmse < 0.95 * baselines.rmse["train_mean"]).all()
     assert (report.n_train == linear.n_rows["train"]).all()
     assert report.validation_rmse["linear"] == approx(linear.rmse["validation"])
+
+
+def test_every_model_of_the_default_grid_beats_the_train_mean(spark, larger_sample_dir):
+    baselines = stated(larger_sample_dir, "baseline_errors").to_pandas().set_index("baseline")
+    grid = model_jobs.boosted_grid_search(spark, larger_sample_dir).toPandas()
+    assert len(grid) == 4 and (grid.validation_rmse < 0.95 * baselines.rmse["train_mean"]).all()
