@@ -128,4 +128,5 @@ class Outputs:
 
         target = self.publish(name, write)
         schema = StructType.fromJson((target / SCHEMA_FILE).read_json())
-        return target.spark.read.schema(schema).parquet(target.path).selectExpr(*schema.names)
+        names = (f"`{name.replace('`', '``')}`" for name in schema.names)
+        return target.spark.read.schema(schema).parquet(target.path).select(*names)

@@ -1,9 +1,10 @@
-"""CSV files on a file system, read by header name into declared types."""
+"""CSV files on a file system, read by header name into declared or inferred types."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
+from shelfcast.frames import aggregate
 from shelfcast.functions.csv_text import BYTE_ORDER_MARK, null_if_missing
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.sources.layouts import HEADER_TYPES, REQUESTS, Layout, column_name
@@ -18,31 +19,26 @@ READ_OPTIONS = {
     "enforceSchema": False,
 }
 
+# From narrowest to widest. A column gets the narrowest that holds all its values.
+INFERRED_TYPES = ("BIGINT", "DOUBLE", "STRING")
+
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
+
 
 def csv_scan(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """Read a UTF-8 CSV file with a header, or a folder of such files with equal headers.
 
     With a ``layout``, its columns may come in any order, others are ignored, and a malformed number
     fails the read. Without one, types are inferred. Empty, NA and NaN fields are missing values.
-
-    Quoted fields may hold line breaks. Files that are too large for one task each are split by
-    lines, once a scan has shown that they hold none.
+    The layout alone says whether fields may hold line breaks; without one, they may.
     """
-    if not Location(spark, path).exists():
-        raise InputError(f"missing input file {path}")
-    by_lines = _needs_splitting(spark, path) and not _has_quoted_line_breaks(spark, path)
-
-    def read(**options: object) -> DataFrame:
-        return spark.read.options(multiLine=not by_lines, **READ_OPTIONS, **options).csv(path)
-
     if layout is None:
-        # Dates stay text, as they do with a layout: no field matches this time format.
-        return read(inferSchema=True, nullValue="NA", preferDate=False, timestampFormat="'never'")
-    text = read()
-    headers = [name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in text.columns]
-    if missing := [name for name in layout.headers if name not in headers]:
+        return with_inferred_types(csv_fields(spark, path, multi_line=True))
+    fields = csv_fields(spark, path, layout.multi_line)
+    if missing := [name for name in layout.headers if name not in fields.columns]:
         raise InputError(f"{path} lacks the column(s) {', '.join(missing)}")
-    return text.toDF(*headers).selectExpr(*(_typed(name, layout) for name in layout.headers))
+    return fields.selectExpr(*(_typed(name, layout) for name in layout.headers))
 
 
 def request_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -50,21 +46,39 @@ def request_scan(spark: SparkSession, path: str) -> DataFrame:
     return csv_scan(spark, path, REQUESTS)
 
 
-def as_delivered(table: DataFrame, layout: Layout) -> DataFrame:
-    """A table under its header names, ready to be written as a file that ``csv_scan`` reads."""
-    return table.selectExpr(*(f"{column_name(name)} AS `{name}`" for name in layout.headers))
-
+def csv_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """The fields as text, under their header names.
 
-def _needs_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is more than one core's share. Only the files' sizes are read."""
-    files = spark.read.format("binaryFile").load(path)
-    cores = spark.sparkContext.defaultParallelism
-    return bool(files.selectExpr(f"max(length) > sum(length) / {cores}").first()[0])
+    If ``multi_line``, quoted fields may hold line breaks, and each file is streamed by one task.
+    Otherwise every line is a record, and files are split among tasks whatever they hold.
+    """
+    if not Location(spark, path).exists():
+        raise InputError(f"missing input file {path}")
+    fields = spark.read.options(multiLine=multi_line, **READ_OPTIONS).csv(path)
+    return fields.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in fields.columns))
+
+
+def with_inferred_types(fields: DataFrame) -> DataFrame:
+    """Give each text column the type that all its values have; double if it has none."""
+    numbered = fields.toDF(*(f"field{place}" for place in range(len(fields.columns))))
+    values = {name: null_if_missing(name) for name in numbered.columns}
+    widths = {
+        name: f"""max(CASE
+            WHEN {value} IS NULL THEN NULL
+            WHEN {name} RLIKE r'{WHOLE_NUMBER}' AND try_cast({name} AS BIGINT) IS NOT NULL THEN 0
+            WHEN {name} RLIKE r'{NUMBER}' THEN 1
+            ELSE 2
+        END)"""
+        for name, value in values.items()
+    }
+    types = (INFERRED_TYPES[1 if w is None else w] for w in aggregate(numbered, [], **widths).first())
+    typed = (f"CAST({value} AS {kind})" for value, kind in zip(values.values(), types, strict=True))
+    return numbered.selectExpr(*typed).toDF(*fields.columns)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    return not spark.read.text(path).where(open_quote).isEmpty()
+def as_delivered(table: DataFrame, layout: Layout) -> DataFrame:
+    """A table under its header names, ready to be written as a file that ``csv_scan`` reads."""
+    return table.selectExpr(*(f"{column_name(name)} AS `{name}`" for name in layout.headers))
 
 
 def _typed(header: str, layout: Layout) -> str:

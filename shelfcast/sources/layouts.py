@@ -29,13 +29,18 @@ def column_name(header: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of file: its usual name, the table it fills, its headers and its unique column."""
+    """One kind of file: its usual name, the table it fills, its headers and its unique column.
+
+    ``multi_line`` says that it has free text, whose quoted fields may hold line breaks. Such a file
+    cannot be split among tasks, so a large one should be delivered as a folder of parts.
+    """
 
     kind: str
     file_name: str
     table: str
     headers: tuple[str, ...]
     key: str | None = None
+    multi_line: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -60,6 +65,7 @@ ITEMS = Layout(
     table="item_catalog",
     headers=("item_id", "item_name", "item_category_id"),
     key="item_id",
+    multi_line=True,
 )
 SHOPS = Layout(
     kind="shops",
@@ -67,6 +73,7 @@ SHOPS = Layout(
     table="shops",
     headers=("shop_id", "shop_name"),
     key="shop_id",
+    multi_line=True,
 )
 CATEGORIES = Layout(
     kind="categories",
@@ -74,6 +81,7 @@ CATEGORIES = Layout(
     table="item_categories",
     headers=("item_category_id", "item_category_name"),
     key="item_category_id",
+    multi_line=True,
 )
 REQUESTS = Layout(
     kind="requests",

@@ -1,14 +1,17 @@
 """CSV files are read by header name, with their text and numbers intact."""
 
+from dataclasses import replace
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shelfcast.folders import Location
 from shelfcast.frames import literal_table
+from shelfcast.plans.ingest.inferred import load_inferred
 from shelfcast.sinks.outputs import Outputs
 from shelfcast.sources.csv_files import as_delivered, csv_scan, request_scan
-from shelfcast.sources.layouts import ITEMS, SALES, SHOPS
+from shelfcast.sources.layouts import ITEMS, LAYOUTS, REQUESTS, SALES, SHOPS
 from tests.tables import INF, rows_of
 
 
@@ -22,10 +25,11 @@ def file_with(tmp_path):
     return write
 
 
-@pytest.mark.parametrize("note", ["plain", '"two\r\nlines"'])
-def test_headers_may_be_marked_quoted_reordered_and_extended(spark, file_with, note):
+@pytest.mark.parametrize(("note", "multi_line"), [("plain", False), ('"two\r\nlines"', True)])
+def test_headers_may_be_marked_quoted_reordered_and_extended(spark, file_with, note, multi_line):
     text = f'\N{BYTE ORDER MARK}"item_id",note,ID,shop_id\r\n5,{note},1,NA\r\n\r\n"",x,2,NaN'
-    assert rows_of(request_scan(spark, file_with(text))) == [(1, None, 5), (2, None, None)]
+    requests = csv_scan(spark, file_with(text), replace(REQUESTS, multi_line=multi_line))
+    assert rows_of(requests) == [(1, None, 5), (2, None, None)]
 
 
 @pytest.mark.parametrize(
@@ -51,25 +55,58 @@ def test_every_short_name_survives_a_round_trip(spark, tmp_path, alphabet):
     assert rows_of(csv_scan(spark, folder.path, SHOPS)) == list(enumerate(names))
 
 
-def test_a_file_without_quoted_line_breaks_is_split_among_tasks(spark, file_with, set_conf):
+def test_a_sales_file_is_split_among_tasks_even_with_a_stray_quote(spark, file_with, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
-    requests = request_scan(spark, file_with("ID,shop_id,item_id\n" + '1,"2",3\n' * 1000))
-    assert requests.selectExpr("spark_partition_id()").distinct().count() > 4
-    assert requests.count() == 1000
+    records = '"x",0,1,2,3.5,1\n' * 500 + '5" disc,0,1,2,3.5,1\n' + "x,0,1,2,3.5,1\n" * 500
+    sales = csv_scan(spark, file_with(f"{','.join(SALES.headers)}\n{records}"), SALES)
+    assert sales.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert rows_of(sales.groupBy("sale_date").count()) == [('5" disc', 1), ("x", 1000)]
 
 
-def test_many_small_files_are_read_whole_without_a_first_scan(spark, tmp_path, monkeypatch):
-    n_files = 2 * spark.sparkContext.defaultParallelism
-    for number in range(n_files):
-        (tmp_path / f"{number}.csv").write_text(f'shop_id,shop_name\n{number},"two\nlines"\n')
-    monkeypatch.delattr("shelfcast.sources.csv_files._has_quoted_line_breaks")
-    shops = csv_scan(spark, str(tmp_path), SHOPS)
-    assert rows_of(shops) == [(number, "two\nlines") for number in range(n_files)]
+# These irregular files are made up for the test.
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "shop_id,shop_name\n1,a\r\n2,b\r\n",
+        "shop_id,shop_name\r\n1,a\n2,b\n",
+        "shop_id,shop_name\n1,a\n   \n2,b\n",
+        "shop_id,shop_name\n1,a\rb\n",
+    ],
+)
+def test_the_same_bytes_read_the_same_as_one_file_or_as_many(spark, tmp_path, text, multi_line):
+    def outcome(n_files):
+        (folder := tmp_path / str(n_files)).mkdir()
+        for number in range(n_files):
+            (folder / f"{number}.csv").write_bytes(text.encode())
+        try:
+            return set(rows_of(csv_scan(spark, str(folder), replace(SHOPS, multi_line=multi_line))))
+        except Py4JJavaError:
+            return "malformed"
+
+    assert outcome(1) == outcome(2 * spark.sparkContext.defaultParallelism)
 
 
 def test_types_are_inferred_without_a_layout(spark, file_with):
-    table = csv_scan(spark, file_with("day,shop,price\n2013-01-02,1,NA\n2013-01-03,2,2.5\n"))
-    assert table.dtypes == [("day", "string"), ("shop", "int"), ("price", "double")]
+    text = f'day,id,a.b,huge,none,text\n2013-01-02,+1,NaN,{2**63},NA,1d\n"NA",-2,-Infinity,1e3,"",2\n'
+    table = csv_scan(spark, file_with(text))
+    assert [kind for _, kind in table.dtypes] == "string bigint double double double string".split()
+    assert rows_of(table) == [
+        (None, -2, -INF, 1000, None, "2"),
+        ("2013-01-02", 1, None, 2.0**63, None, "1d"),
+    ]
+
+
+def test_inferred_tables_are_written_and_described(spark, tmp_path):
+    for layout in LAYOUTS:
+        (folder := tmp_path / "in" / layout.file_name).mkdir(parents=True)
+        (folder / "1.csv").write_text("n,it's\n1,x\nNaN,\n")
+        (folder / "2.csv").write_text("n,it's\n2.5,7\n")
+    described = load_inferred(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    columns = [("it's", "string", 3, 2, None, None), ("n", "double", 3, 2, 1, 2.5)]
+    assert rows_of(described) == sorted((one.table, *rest) for one in LAYOUTS for rest in columns)
+    written = spark.read.parquet(f"{tmp_path}/out/tables/shops.parquet")
+    assert rows_of(written) == [(None, None), (1, "x"), (2.5, "7")]
 
 
 # These damaged records are made up for the test.
