@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
+from shelfcast.columns import TIME_SPLITS
 from shelfcast.errors import InputError
 
 
@@ -30,6 +31,12 @@ class Calendar:
         """Number of months in the panel."""
         return self.holdout_month + 1
 
+    def months_of(self, *splits: str) -> range:
+        """The months from the earliest to the latest of the named time splits."""
+        bounds = (self.train_start, self.validation_start, self.holdout_month, self.periods)
+        places = [TIME_SPLITS.index(split) for split in splits]
+        return range(bounds[min(places)], bounds[max(places) + 1])
+
 
 @dataclass(frozen=True)
 class OutlierBounds:

@@ -21,6 +21,11 @@ def first_day_of(month_number: str, base_year: int) -> str:
     return f"add_months(make_date({base_year}, 1, 1), CAST({month_number} AS INT))"
 
 
+def closing_time(month_number: str, base_year: int) -> str:
+    """The instant at which a month closes: when the first day of the next one is over."""
+    return f"CAST({first_day_of(f'{month_number} + 1', base_year)} + 1 AS TIMESTAMP_NTZ)"
+
+
 def iso_date(text: str) -> str:
     """The date that ``text`` spells exactly as yyyy-MM-dd, or null."""
     pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

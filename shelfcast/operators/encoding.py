@@ -7,7 +7,7 @@ once per month.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from shelfcast.functions.numeric import choose, double_literal
 from shelfcast.operators.features import next_period_label
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.panel import kept_months, unroll
-from shelfcast.operators.splits import labelled_rows_before, time_split
+from shelfcast.operators.splits import drop_incomplete, labelled_rows_before
 from shelfcast.session import for_each
 from shelfcast.sinks.scratch import materialize
 
@@ -44,19 +44,21 @@ def with_train_totals(series: DataFrame, calendar: Calendar) -> DataFrame:
     return means.drop("months", "first", "after")
 
 
-def target_mean(series: DataFrame, name: str, calendar: Calendar) -> DataFrame:
-    """Fit one target mean: its key columns, ``n_rows`` and ``target_mean``.
+def target_means(series: DataFrame, names: Sequence[str], calendar: Calendar) -> dict[str, DataFrame]:
+    """Fit the named means to series that carry train totals.
 
-    ``series`` carries train totals. A key without train rows is absent.
+    The year and month means share one pass over the train months, which leaves a row per month.
     """
+    months = _totals_by_month(series, calendar) if any(map(_is_seasonal, names)) else None
+    return {name: target_mean(months if _is_seasonal(name) else series, name) for name in names}
+
+
+def target_mean(totals: DataFrame, name: str) -> DataFrame:
+    """One mean's key columns, ``n_rows`` and ``target_mean``. A key without train rows is absent."""
     keys = TARGET_MEANS[name]
-    trained = series.where("n_train > 0")
+    trained = totals.where("n_train > 0")
     if keys == PAIR:
         return trained.selectExpr(*PAIR, "n_train AS n_rows", "shop_item_mean AS target_mean")
-    if _is_seasonal(name):
-        rows = time_split(next_period_label(unroll(trained, calendar)), calendar)
-        train = rows.where("split = 'train'")
-        return aggregate(train, keys, n_rows="count(*)", target_mean="avg(item_cnt_month)")
     return aggregate(
         trained, keys, n_rows="sum(n_train)", target_mean="sum(train_sum) / sum(n_train)"
     )
@@ -79,12 +81,13 @@ class TargetEncoder:
 
         def fit_one(name: str) -> Lookup | dict[int, float]:
             (key,) = TARGET_MEANS[name]
-            means = target_mean(series, name, calendar).selectExpr(key, f"target_mean AS {name}")
+            means = planned[name].selectExpr(key, f"target_mean AS {name}")
             if _is_seasonal(name):
                 return dict(means.collect())
             return Lookup.short(means, key) if key == "shop_id" else Lookup.computed(means, key)
 
         shared = [name for name in names if TARGET_MEANS[name] != PAIR]
+        planned = target_means(series, shared, calendar)
         fitted = for_each(series.sparkSession, shared, fit_one)
         return cls(
             tables={name: means for name, means in fitted.items() if not _is_seasonal(name)},
@@ -107,5 +110,11 @@ class TargetEncoder:
         return derive(rows, **columns)
 
 
+def _totals_by_month(series: DataFrame, calendar: Calendar) -> DataFrame:
+    rows = drop_incomplete(next_period_label(unroll(series, calendar, calendar.months_of("train"))))
+    totals = aggregate(rows, CALENDAR, n_train="count(*)", train_sum="sum(item_cnt_month)")
+    return Lookup.short(totals, *CALENDAR).table
+
+
 def _is_seasonal(name: str) -> bool:
     return TARGET_MEANS[name][0] in CALENDAR

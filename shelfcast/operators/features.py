@@ -78,10 +78,10 @@ def feature_rows(
     series: DataFrame,
     config: ForecastConfig,
     by_category: bool = True,
-    only_position: str | None = None,
+    only: range | str | None = None,
 ) -> DataFrame:
     """Unroll series into rows with label, unit price, lags and trend."""
-    rows = next_period_label(unroll(series, config.calendar, only_position))
+    rows = next_period_label(unroll(series, config.calendar, only))
     return item_trend(lag_features(unit_price(rows), config.lags, by_category), config.lags)
 
 

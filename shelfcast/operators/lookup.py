@@ -90,12 +90,11 @@ class Lookup:
     def attach(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is left, inner, semi or anti.
 
-        ``skewed=False`` says that no key can be hot, as in a panel, and saves looking for one. A
-        stream is not searched either: its trigger bounds the rows of a batch, hot or not.
+        ``skewed=False`` says that no key can be hot, as in a panel, and saves looking for one.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.table), list(self.keys), how)
-        join = salted_join if skewed and not facts.isStreaming else shuffle_join
+        join = salted_join if skewed else shuffle_join
         return join(facts, self.table, self.keys, how)
 
 

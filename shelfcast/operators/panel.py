@@ -13,7 +13,7 @@ or sorted.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import MEASURES, PAIR, PAIR_KEY, PANEL
 from shelfcast.config import Calendar
@@ -26,6 +26,9 @@ CELL_VALUES = ("item_category_id", *MEASURES)
 
 SHOPS_PER_BLOCK = 4096
 
+TASK_SETTING = "spark.shelfcast.panelRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 5_000_000
+
 
 def panel_grid(monthly: DataFrame, shops_per_block: int = SHOPS_PER_BLOCK) -> DataFrame:
     """The pairs of the panel: each item of the rollup in each of its shops.
@@ -67,12 +70,29 @@ def sold_cells(monthly: DataFrame, calendar: Calendar) -> DataFrame:
     return zero_fill(within_calendar(monthly, calendar))
 
 
-def densify_panel(grid: DataFrame, monthly: DataFrame, calendar: Calendar) -> DataFrame:
+def unrolling_tasks(spark: SparkSession, n_pairs: int, calendar: Calendar) -> int | None:
+    """How many tasks the series need, or None if those that Spark would start are enough.
+
+    Spark sizes tasks by stored bytes, and a byte of series unrolls into about one row.
+    """
+    rows_per_task = int(spark.conf.get(TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    n_tasks = math.ceil(n_pairs * calendar.periods / rows_per_task)
+    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
+def spread_pairs(rows: DataFrame, n_tasks: int | None) -> DataFrame:
+    """Partition by pair, over ``n_tasks`` or as Spark sees fit."""
+    return rows.repartition(n_tasks, *PAIR_KEY) if n_tasks else rows.repartition(*PAIR_KEY)
+
+
+def densify_panel(
+    grid: DataFrame, monthly: DataFrame, calendar: Calendar, n_tasks: int | None = None
+) -> DataFrame:
     """One series over the whole calendar for each pair of ``grid`` or ``monthly``."""
     cell = f"struct(date_block_num, {', '.join(CELL_VALUES)}) AS cell"
     sold = sold_cells(monthly, calendar).selectExpr(*PAIR, cell)
     # A pair has one row per month at most, so partial lists would only make the shuffle larger.
-    by_pair = union_all([sold, grid]).repartition(*PAIR_KEY)
+    by_pair = spread_pairs(union_all([sold, grid]), n_tasks)
     series = aggregate(by_pair, PAIR_KEY, cells="sort_array(collect_list(cell))")
     return derive(series, dropped="CAST(array() AS ARRAY<BIGINT>)")
 
@@ -92,12 +112,17 @@ def kept_months(calendar: Calendar) -> str:
     return f"IF(size(dropped) = 0, {every_month}, array_except({every_month}, dropped))"
 
 
-def unroll(series: DataFrame, calendar: Calendar, only_position: str | None = None) -> DataFrame:
+def rows_before(month: int) -> str:
+    """How many rows of a series lie before ``month``."""
+    return f"({month} - size(filter(dropped, gone -> gone < {month})))"
+
+
+def unroll(series: DataFrame, calendar: Calendar, only: range | str | None = None) -> DataFrame:
     """One row per month of each series, with the panel columns beside the series' own.
 
     ``position`` is the row's index in ``months``, the series' kept months. ``cell_position`` is its
     index in ``cells``, or null for an empty cell; ``cell_positions`` holds those of all months.
-    Given ``only_position``, a series yields just that row, if it has it.
+    ``only`` limits the rows that are made to a range of months, or to the position that it computes.
     """
     listed = derive(
         series,
@@ -109,10 +134,15 @@ def unroll(series: DataFrame, calendar: Calendar, only_position: str | None = No
             f"slice(sequence(0, {calendar.holdout_month}), 1, size(cells)))"
         ),
     )
-    if only_position is None:
+    if only is None:
         rows = listed.selectExpr("*", "posexplode(months) AS (position, date_block_num)")
+    elif isinstance(only, range):
+        wanted = f"slice(months, n_skipped + 1, {rows_before(only.stop)} - n_skipped)"
+        rows = derive(listed, n_skipped=rows_before(only.start))
+        rows = rows.selectExpr("*", f"posexplode({wanted}) AS (position, date_block_num)")
+        rows = derive(rows, position="n_skipped + position")
     else:
-        rows = derive(listed, position=only_position).where("position >= 0")
+        rows = derive(listed, position=only).where("position >= 0")
         rows = derive(rows, date_block_num="get(months, position)")
     rows = derive(rows, cell_position="try_element_at(cell_positions, date_block_num)")
     rows = derive(rows, **{name: f"get(cells, cell_position).{name}" for name in CELL_VALUES})

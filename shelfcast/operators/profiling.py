@@ -74,16 +74,19 @@ def require_unique(table: DataFrame, key: str, source: str) -> None:
 
 
 def stage_totals(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, distinct shops, distinct items and summed ``item_cnt`` of each stage, even if empty."""
+    """Rows, distinct shops, distinct items and summed ``item_cnt`` of each stage, even if empty.
+
+    A stage is given by pair: each row stands for ``n_rows`` of the stage's own.
+    """
     tagged = union_all(
-        rows.selectExpr(f"'{name}' AS stage", "shop_id", "item_id", "item_cnt", "true AS is_row")
-        for name, rows in stages.items()
+        pairs.selectExpr(f"'{name}' AS stage", "shop_id", "item_id", "item_cnt", "n_rows")
+        for name, pairs in stages.items()
     )
     names = literal_table(tagged.sparkSession, [(name,) for name in stages], "stage STRING")
     return aggregate(
-        union_all([tagged, names]),
+        union_all([tagged.where("n_rows > 0"), names]),
         ["stage"],
-        n_rows="count(is_row)",
+        n_rows="coalesce(sum(n_rows), 0)",
         n_shops="count(DISTINCT shop_id)",
         n_items="count(DISTINCT item_id)",
         total_units="coalesce(sum(item_cnt), 0D)",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,10 @@ from shelfcast.session import concurrently
 def enrich_sales(
     sales: DataFrame, catalog: DataFrame, shops: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Attach item, shop and category attributes by id. Unknown ids get nulls; no sale is lost."""
+    """Attach item, shop and category attributes by id. Unknown ids get nulls; no sale is lost.
+
+    An attribute whose name is taken already gets a trailing underscore.
+    """
     lookups = concurrently(
         sales.sparkSession,
         lambda: Lookup.stored(catalog, "item_id"),
@@ -24,14 +27,25 @@ def enrich_sales(
         lambda: Lookup.stored(categories, "item_category_id"),
     )
     for lookup in lookups:
-        added = [name for name in lookup.table.columns if name not in lookup.keys]
-        sales = lookup.attach(sales).select(*sales.columns, *added)
+        attributes = [name for name in lookup.table.columns if name not in lookup.keys]
+        names = _free_names(attributes, sales.columns)
+        table = lookup.table.select(*lookup.keys, *attributes).toDF(*lookup.keys, *names)
+        sales = replace(lookup, table=table).attach(sales).select(*sales.columns, *names)
     return sales
 
 
+def _free_names(wanted: Sequence[str], taken: Sequence[str]) -> list[str]:
+    names = list(taken)
+    for name in wanted:
+        while name.lower() in map(str.lower, names):
+            name += "_"
+        names.append(name)
+    return names[len(taken) :]
+
+
 def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The values of one id column, each once."""
-    return frame.select(key).distinct()
+    """The values of one id column, each once and without null."""
+    return frame.select(key).dropna().distinct()
 
 
 @dataclass(frozen=True)
@@ -83,11 +97,24 @@ def aggregate_cells(
 ) -> DataFrame:
     """Aggregate the ``counted_sales`` per month, shop and item, and a few values of ``by``.
 
-    A small item list filters the sales before the shuffle. A large one is joined after it, when a
-    best seller has already shrunk to one row per shop and month.
+    A small list of shops or items filters the sales before the shuffle. A large one is joined after
+    it, when a best seller has already shrunk to one row per shop and month.
     """
-    if scope.items.is_small or sales.isStreaming:
+    if scope.items.is_small and scope.shops.is_small:
         return aggregate(counted_sales(sales, scope), [*CELL, "item_category_id", *by], **figures)
-    in_shops = scope.shops.attach(sales.where("date_block_num IS NOT NULL"), "semi")
-    cells = aggregate(in_shops, [*CELL, *by], **figures)
-    return scope.items.attach(cells, "inner", skewed=False).where("item_category_id IS NOT NULL")
+    return counted_cells(aggregate(possibly_counted(sales, scope), [*CELL, *by], **figures), scope)
+
+
+def possibly_counted(sales: DataFrame, scope: Scope) -> DataFrame:
+    """The sales that remain when everything is filtered that takes no shuffle."""
+    sales = sales.dropna(subset=list(CELL))
+    for keys in (scope.shops, scope.items):
+        if keys.is_small:
+            sales = keys.attach(sales, "semi")
+    return sales
+
+
+def counted_cells(cells: DataFrame, scope: Scope) -> DataFrame:
+    """The cells of ``possibly_counted`` sales that do count, with their item's category."""
+    cells = scope.items.attach(cells, "inner", skewed=False).where("item_category_id IS NOT NULL")
+    return cells if scope.shops.is_small else scope.shops.attach(cells, "semi")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfcast.config import Calendar, ForecastConfig
 from shelfcast.frames import derive
 from shelfcast.operators.features import feature_rows
-from shelfcast.operators.panel import calendar_features
+from shelfcast.operators.panel import calendar_features, kept_months, rows_before
 
 
 def time_split(rows: DataFrame, calendar: Calendar) -> DataFrame:
@@ -35,15 +35,27 @@ def integer_label(rows: DataFrame) -> DataFrame:
 
 def labelled_rows_before(month: int, calendar: Calendar) -> str:
     """How many rows of a series lie before ``month`` and have a successor to label them."""
-    earlier_rows = f"{month} - size(filter(dropped, gone -> gone < {month}))"
-    return f"least({earlier_rows}, greatest({calendar.periods} - size(dropped) - 1, 0))"
+    return f"least({rows_before(month)}, greatest({calendar.periods} - size(dropped) - 1, 0))"
+
+
+def split_totals(series: DataFrame, calendar: Calendar, split: str) -> DataFrame:
+    """Per series, the ``n_rows`` and summed ``item_cnt`` that it gives a split, without unrolling."""
+    months = calendar.months_of(split)
+    first, after = (
+        rows_before(month) if split == "holdout" else labelled_rows_before(month, calendar)
+        for month in (months.start, months.stop)
+    )
+    spans = derive(series, months=kept_months(calendar), first=first, after=after)
+    inside = "cell.date_block_num BETWEEN get(months, first) AND get(months, after - 1)"
+    units = f"aggregate(cells, 0D, (sum, cell) -> sum + IF({inside}, cell.item_cnt, 0D))"
+    return derive(spans, n_rows="after - first", item_cnt=units)
 
 
 def latest_record(series: DataFrame, config: ForecastConfig) -> DataFrame:
     """The last train or validation row of each series that has one."""
     calendar = config.calendar
     last_labelled = f"{labelled_rows_before(calendar.holdout_month, calendar)} - 1"
-    rows = feature_rows(series, config, only_position=last_labelled)
+    rows = feature_rows(series, config, only=last_labelled)
     return rows.where(f"date_block_num >= {calendar.train_start}")
 
 

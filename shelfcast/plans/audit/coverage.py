@@ -6,9 +6,10 @@ from shelfcast.columns import CELL, PAIR, REQUEST, TIME_SPLITS
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.panel import panel_rows, within_calendar
+from shelfcast.operators.panel import within_calendar
 from shelfcast.operators.profiling import stage_totals
 from shelfcast.operators.sales import counted_sales, distinct_keys, scope_to_requests
+from shelfcast.operators.splits import split_totals
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.scratch import materialize
 
@@ -19,19 +20,31 @@ SKETCH_BITS = 14
 def stage_reconciliation(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Rows, shops, items and units at every preparation stage, to see where data comes and goes."""
+    """Rows, shops, items and units at every preparation stage, to see where data comes and goes.
+
+    Each stage is first reduced to a row per pair; the dense ones are counted from their series.
+    """
     prepared = Preparation.read(spark, data_dir, config, features=["item_cnt"])
-    sales = prepared.inputs.sales.withColumnRenamed("item_cnt_day", "item_cnt")
+    calendar = config.calendar
+
+    def per_pair(rows: DataFrame, units: str = "item_cnt") -> DataFrame:
+        return aggregate(rows, PAIR, n_rows="count(*)", item_cnt=f"sum({units})")
+
+    def per_series(series: DataFrame) -> DataFrame:
+        units = "aggregate(cells.item_cnt, 0D, (sum, units) -> sum + units)"
+        return derive(series, n_rows=f"{calendar.periods} - size(dropped)", item_cnt=units)
+
+    sales = materialize(per_pair(prepared.inputs.sales, "item_cnt_day"), "pair-sales")
     return stage_totals(
         {
             "daily_sales": sales,
             "scope_sales": scope_to_requests(sales, prepared.scope),
-            "monthly_rollup": prepared.monthly,
-            "dense_panel": panel_rows(prepared.panel_series, config.calendar),
-            "panel_features": panel_rows(prepared.series, config.calendar),
-            **{split: prepared.split_rows.where(f"split = '{split}'") for split in TIME_SPLITS},
-            "latest_records": prepared.latest,
-            "scoring_rows": prepared.scoring,
+            "monthly_rollup": per_pair(prepared.monthly),
+            "dense_panel": per_series(prepared.panel_series),
+            "panel_features": per_series(prepared.series),
+            **{split: split_totals(prepared.series, calendar, split) for split in TIME_SPLITS},
+            "latest_records": derive(prepared.latest, n_rows="1"),
+            "scoring_rows": per_pair(prepared.scoring),
         }
     )
 

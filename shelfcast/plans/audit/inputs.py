@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive, union_all
-from shelfcast.functions.months import first_day_of
+from shelfcast.functions.months import closing_time
 from shelfcast.operators import profiling
 from shelfcast.operators.panel import within_calendar
 from shelfcast.operators.sales import Scope, scope_to_requests
@@ -85,9 +85,9 @@ def late_sales_restatement(
     A month closes when the first day of the next one is over.
     """
     sales = within_calendar(read_sales(spark, data_dir), config.calendar)
-    closing_day = first_day_of("date_block_num + 1", config.calendar.base_year)
+    closes_at = closing_time("date_block_num", config.calendar.base_year)
     return aggregate(
-        derive(sales.where("shop_id IS NOT NULL"), is_late=f"date(received_at) > {closing_day}"),
+        derive(sales.where("shop_id IS NOT NULL"), is_late=f"received_at >= {closes_at}"),
         ["date_block_num", "shop_id"],
         n_rows="count(*)",
         n_late="count_if(is_late)",

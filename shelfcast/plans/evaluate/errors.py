@@ -8,8 +8,9 @@ from shelfcast.functions.metrics import Errors
 from shelfcast.functions.numeric import double_literal
 from shelfcast.models.examples import WEIGHT, WEIGHTED_ERRORS, Examples
 from shelfcast.models.linear import fit_linear
-from shelfcast.operators.lookup import shuffle_join
+from shelfcast.operators.lookup import Lookup
 from shelfcast.preparation import Preparation
+from shelfcast.sinks.scratch import materialize
 
 SEGMENTS = {"shop": "shop_id", "category": "item_category_id", "month": "date_block_num"}
 
@@ -71,16 +72,24 @@ def errors_by_segment(
 def largest_forecast_misses(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG, per_shop: int = 10
 ) -> DataFrame:
-    """Each shop's worst validation forecasts with item names, for someone to look into.
-
-    Spark applies the rank limit in every task before the shuffle, so a big shop costs no more.
-    """
+    """Each shop's worst validation forecasts with item names, for someone to look into."""
     prepared = Preparation.read(spark, data_dir, config, config.linear.features)
-    misses = derive(_validation_forecasts(prepared), abs_error="abs(prediction - label)")
+    worst = worst_misses(_validation_forecasts(prepared), per_shop)
+    return _named(materialize(worst, "misses"), prepared.inputs.catalog)
+
+
+def worst_misses(forecasts: DataFrame, per_shop: int) -> DataFrame:
+    """Spark applies the rank limit in every task before the shuffle, so a big shop costs no more."""
+    misses = derive(forecasts, abs_error="abs(prediction - label)")
     worst_first = "PARTITION BY shop_id ORDER BY abs_error DESC, item_id, date_block_num"
     ranked = derive(misses, miss_rank=f"row_number() OVER ({worst_first})")
-    worst = ranked.where(f"miss_rank <= {per_shop}")
-    return shuffle_join(worst, prepared.inputs.catalog, ["item_id"], "left").select(
+    return ranked.where(f"miss_rank <= {per_shop}")
+
+
+def _named(misses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pick the few names out of the catalog, which is scanned once and never moved."""
+    names = Lookup(catalog.select("item_id", "item_name"), ("item_id",), is_small=False)
+    return names.narrowed_to(misses).attach(misses, skewed=False).select(
         "shop_id",
         "miss_rank",
         "item_id",

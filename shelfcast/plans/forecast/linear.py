@@ -49,9 +49,13 @@ def holdout_month_forecast(
 
     A request whose pair has no usable holdout row keeps its standard forecast.
     """
-    prepared = Preparation.read(spark, data_dir, config, config.linear.features)
+    return forecast_from_holdout(Preparation.read(spark, data_dir, config, config.linear.features))
+
+
+def forecast_from_holdout(prepared: Preparation) -> DataFrame:
+    """``holdout_month_forecast`` for inputs from any source."""
     model = fit_while_scoring(prepared)
-    newest = model.predict(prepared.split_rows.where("split = 'holdout'"), "from_newest")
+    newest = model.predict(prepared.split_rows("holdout"), "from_newest")
     standard = model.predict(prepared.scoring).select(*REQUEST, "prediction")
     return prepared.attach_to_requests(standard, newest.select(*PAIR, "from_newest")).selectExpr(
         *REQUEST,

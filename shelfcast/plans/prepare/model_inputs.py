@@ -6,7 +6,7 @@ from shelfcast.columns import CALENDAR, MODEL_ROW, MODEL_SPLITS, PAIR, REQUEST,
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import derive, union_all
 from shelfcast.functions.numeric import has_all
-from shelfcast.operators.encoding import target_mean
+from shelfcast.operators import encoding
 from shelfcast.operators.imputation import approximate_shop_medians, impute_group_median
 from shelfcast.operators.scaling import MinMaxScaler
 from shelfcast.preparation import Preparation
@@ -23,10 +23,9 @@ def target_means(
 
     def means() -> DataFrame:
         series = Preparation.read(spark, data_dir, config).series
-        return union_all(
-            derive(target_mean(series, name, config.calendar), mean_name=f"'{name}'")
-            for name in TARGET_MEANS
-        ).select("mean_name", *PAIR, *CALENDAR, "n_rows", "target_mean")
+        fitted = encoding.target_means(series, list(TARGET_MEANS), config.calendar)
+        named = (derive(rows, mean_name=f"'{name}'") for name, rows in fitted.items())
+        return union_all(named).select("mean_name", *PAIR, *CALENDAR, "n_rows", "target_mean")
 
     outputs = Outputs.open(spark, data_dir, output_dir, config)
     return outputs.partitioned_table("target_means", means, "mean_name", TARGET_MEANS)
@@ -82,7 +81,7 @@ def prepare_model_inputs(
 def write_model_inputs(prepared: Preparation, outputs: Outputs) -> DataFrame:
     """The three sets as a stored table; nothing is prepared if it is already there."""
     return outputs.partitioned_table(
-        "model_inputs", lambda: prepared.model_inputs, "split", MODEL_SPLITS
+        "model_inputs", lambda: prepared.separate_sets, "split", MODEL_SPLITS
     )
 
 

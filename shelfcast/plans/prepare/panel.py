@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import CELL, PAIR, TIME_SPLITS, feature_row_columns, lag_columns
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.frames import aggregate
+from shelfcast.frames import aggregate, union_all
 from shelfcast.operators.features import feature_rows
 from shelfcast.operators.panel import panel_rows
 from shelfcast.preparation import Preparation
@@ -72,5 +72,5 @@ def time_split(
     prepared = Preparation.read(spark, data_dir, config, features=())
     outputs = Outputs.open(spark, data_dir, output_dir, config)
     return outputs.partitioned_table(
-        "time_split", lambda: prepared.split_rows, "split", TIME_SPLITS
+        "time_split", lambda: union_all(map(prepared.split_rows, TIME_SPLITS)), "split", TIME_SPLITS
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.columns import (
     CALENDAR,
@@ -23,12 +25,11 @@ from shelfcast.operators.encoding import TargetEncoder, with_train_totals
 from shelfcast.operators.features import feature_rows, outlier_filter
 from shelfcast.operators.imputation import Fills, count_gaps
 from shelfcast.operators.lookup import salted_join
-from shelfcast.operators.panel import densify_panel, panel_grid
+from shelfcast.operators.panel import densify_panel, panel_grid, spread_pairs, unrolling_tasks
 from shelfcast.operators.reports import weighted_panel
 from shelfcast.operators.rollup import monthly_rollup
 from shelfcast.operators.sales import Scope
 from shelfcast.operators.splits import (
-    drop_incomplete,
     integer_label,
     latest_record,
     stamp_period,
@@ -88,10 +89,10 @@ class Preparation:
         """The monthly rollup as a plan, for a caller that reads it once."""
         return monthly_rollup(self.inputs.sales, self.scope)
 
-    @stage
+    @property
     def monthly(self) -> DataFrame:
         """The monthly rollup as a stored table."""
-        return materialize(self.rollup, "monthly")
+        return self._stored_rollup[0]
 
     @stage
     def weighted_panel(self) -> DataFrame:
@@ -101,7 +102,8 @@ class Preparation:
     @stage
     def panel_series(self) -> DataFrame:
         """One series per panel pair, outliers included."""
-        return densify_panel(panel_grid(self.monthly), self.monthly, self.config.calendar)
+        monthly, n_tasks = self._stored_rollup
+        return densify_panel(panel_grid(monthly), monthly, self.config.calendar, n_tasks)
 
     @stage
     def kept_series(self) -> DataFrame:
@@ -123,16 +125,24 @@ class Preparation:
         """The series with their shop, item and pair means."""
         return self.encoder.attach_to_series(self.series)
 
-    @stage
-    def split_rows(self) -> DataFrame:
-        """Train, validation and holdout rows with their target means, before any fill."""
-        rows = time_split(feature_rows(self.encoded_series, self.config), self.config.calendar)
+    def split_rows(self, *splits: str) -> DataFrame:
+        """The rows of adjacent time splits with their target means, before any fill.
+
+        Only their months are unrolled. A single split is named by a constant, so that a filter on
+        a union of them leaves the others out of the plan.
+        """
+        calendar, n_tasks = self.config.calendar, self._stored_rollup[1]
+        series = spread_pairs(self.encoded_series, n_tasks) if n_tasks else self.encoded_series
+        rows = feature_rows(series, self.config, only=calendar.months_of(*splits))
+        rows = time_split(rows, calendar)
+        if len(splits) == 1:
+            rows = derive(rows, split=f"'{splits[0]}'")
         return self.encoder.attach_to_rows(rows).select("split", *self._encoded_columns)
 
     @stage
     def encoded(self) -> DataFrame:
         """Train and validation rows with their target means, before any fill."""
-        return drop_incomplete(self.split_rows)
+        return self.split_rows("train", "validation")
 
     @stage
     def latest(self) -> DataFrame:
@@ -164,7 +174,7 @@ class Preparation:
         candidates = [name for name in self.mean_names if name != "shop_mean"]
         if not candidates:
             return Fills()
-        validation = self.encoded.where("split = 'validation'")
+        validation = self.split_rows("validation")
         n_rows, with_gaps = count_gaps(validation, candidates)
         return Fills.fit(validation, with_gaps, n_rows, mean_fallback=False)
 
@@ -177,7 +187,7 @@ class Preparation:
     @stage
     def train(self) -> DataFrame:
         """The train set. Its target means come from its own rows, so it has no gaps."""
-        return self._model_rows(self.encoded.where("split = 'train'"))
+        return self._model_rows(self.split_rows("train"))
 
     @stage
     def labelled(self) -> DataFrame:
@@ -187,7 +197,7 @@ class Preparation:
     @stage
     def validation(self) -> DataFrame:
         """The validation set, with gaps filled from its own shop medians."""
-        return self.labelled.where("split = 'validation'")
+        return self._model_rows(self.validation_fills.apply(self.split_rows("validation")))
 
     @stage
     def model_inputs(self) -> DataFrame:
@@ -195,11 +205,26 @@ class Preparation:
         labelled, scoring = concurrently(self.spark, lambda: self.labelled, lambda: self.scoring)
         return union_all([labelled, scoring.select(*labelled.columns)])
 
+    @stage
+    def separate_sets(self) -> DataFrame:
+        """``model_inputs`` as a plan for a caller that takes one set at a time."""
+        validation, scoring = concurrently(self.spark, lambda: self.validation, lambda: self.scoring)
+        return union_all([self.train, validation, scoring.select(*validation.columns)])
+
     def attach_to_requests(self, requests: DataFrame, per_pair: DataFrame) -> DataFrame:
         """Left-join one row per request to a table of pairs; a pair may be requested very often."""
         n_requests = self.scope.n_requests
         return salted_join(requests, per_pair, PAIR_KEY, "left", "request_id", n_requests)
 
+    @stage
+    def _stored_rollup(self) -> tuple[DataFrame, int | None]:
+        """The stored rollup, and the tasks that its panel needs, as measured while writing it."""
+        sizes = Observation()
+        counts = (F.approx_count_distinct(key).alias(key) for key in PAIR)
+        monthly = materialize(self.rollup.observe(sizes, *counts), "monthly")
+        n_pairs = math.prod(sizes.get.values())
+        return monthly, unrolling_tasks(self.spark, n_pairs, self.config.calendar)
+
     @property
     def _encoded_columns(self) -> tuple[str, ...]:
         return (*feature_row_columns(self.config.lags), *self.mean_names)

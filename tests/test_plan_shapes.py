@@ -4,9 +4,15 @@ import re
 
 import pytest
 
+from shelfcast.columns import TIME_SPLITS
+from shelfcast.frames import derive
 from shelfcast.jobs import BATCH_JOBS
+from shelfcast.operators import lookup
 from shelfcast.operators.lookup import BROADCAST_SETTING
+from shelfcast.operators.panel import TASK_SETTING, unroll
+from shelfcast.plans.evaluate.errors import worst_misses
 from shelfcast.preparation import Preparation
+from tests.tables import rows_of
 
 # The JVM never compiles a longer method, and interprets it some thirty times slower.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -52,11 +58,45 @@ def test_a_large_item_list_is_joined_after_the_rollup(spark, sample_dir, plan_of
     assert plan.index("SortMergeJoin [item_id") < plan.index("partial_sum(item_price")
 
 
-def test_worst_misses_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(BATCH_JOBS["largest_forecast_misses"](spark, sample_dir))
+def test_worst_misses_are_limited_before_the_shuffle(labelled, plan_of):
+    plan = plan_of(worst_misses(derive(labelled, prediction="item_cnt"), per_shop=10))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_naming_the_worst_misses_moves_no_catalog(spark, sample_dir, plan_of, monkeypatch):
+    plans, materialize = [], lookup.materialize
+    monkeypatch.setattr(
+        lookup, "materialize", lambda rows, name: plans.append(rows) or materialize(rows, name)
+    )
+    plans.append(BATCH_JOBS["largest_forecast_misses"](spark, sample_dir))
+    (plan,) = (plan for plan in map(plan_of, plans) if "item_catalog" in plan)
+    assert not re.search(r"\b(Exchange|Sort)\b", plan)
+
+
+def test_a_split_unrolls_only_its_own_months(spark, sample_dir, plan_of):
+    prepared = Preparation.read(spark, sample_dir, features=["item_cnt"])
+    calendar = prepared.config.calendar
+    for split in TIME_SPLITS:
+        months = calendar.months_of(split)
+        made = unroll(prepared.series, calendar, months).select("date_block_num").distinct()
+        assert rows_of(made) == [(month,) for month in months]
+    plan = plan_of(prepared.separate_sets.where("split = 'validation'"))
+    assert plan.count("Generate") == plan.count("Generate posexplode(slice(") == 1
+
+
+def test_reconciliation_unrolls_nothing(spark, sample_dir, plan_of):
+    plan = plan_of(BATCH_JOBS["stage_reconciliation"](spark, sample_dir))
+    assert "posexplode" not in plan and "daily_sales.parquet" not in plan
+
+
+def test_tasks_are_sized_by_the_rows_that_they_unroll(spark, sample_dir, set_conf):
+    set_conf(TASK_SETTING, 1000)
+    prepared = Preparation.read(spark, sample_dir, features=["item_cnt"])
+    for rows in (prepared.train, BATCH_JOBS["dense_panel"](spark, sample_dir)):
+        sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(rows_of(sizes, "count")) < (2000,)
+
+
 @pytest.mark.parametrize("name", ["enrich_sales", "validate_inputs", "request_coverage"])
 def test_nothing_is_broadcast_on_sparks_estimate_alone(spark, sample_dir, plan_of, set_conf, name):
     set_conf(BROADCAST_SETTING, -1)
