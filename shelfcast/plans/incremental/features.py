@@ -15,13 +15,15 @@ from shelfcast.columns import (
 )
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate, derive, union_all
+from shelfcast.frames import derive, union_all
 from shelfcast.operators.features import feature_rows, outlier_filter
 from shelfcast.operators.lookup import Lookup, shuffle_join
 from shelfcast.operators.panel import densify_panel, panel_grid
-from shelfcast.operators.rollup import CELL_TOTALS, monthly_measures
-from shelfcast.operators.sales import Scope, aggregate_cells
+from shelfcast.operators.rollup import monthly_rollup
+from shelfcast.operators.sales import Scope, aggregate_cells, distinct_keys
+from shelfcast.plans.incremental.arrivals import daily_arrivals, grown_days, received_on
 from shelfcast.preparation import Preparation
+from shelfcast.sinks.item_parts import by_part, item_part
 from shelfcast.sinks.outputs import output_folder
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import KeyedTable
@@ -62,53 +64,64 @@ def feature_table_refresh(
 
 
 class StoredFeatures:
-    """Feature rows by cell, with the newest ``received_at`` that they reflect.
+    """Feature rows by cell, the shops and items that span them, and the arrivals they reflect.
 
-    Sales are only ever added, with later stamps; the catalog and the requests stay the same.
+    Sales may be added with any stamp, but not removed; the catalog and the requests stay the same.
     """
 
     def __init__(self, folder: Location, config: ForecastConfig = DEFAULT_CONFIG) -> None:
+        self._folder = folder
         self._config = config
         self._columns = feature_row_columns(config.lags)
-        types = (f"{c} {'BIGINT' if c in WHOLE_NUMBERS else 'DOUBLE'}" for c in self._columns)
-        self._table = KeyedTable(folder, CELL_KEY, ", ".join(types))
+        # Written after the features. If a stop comes between, the same sales are taken once more.
+        self._axes = KeyedTable(folder / "axes", (), "shop_id BIGINT, item_id BIGINT")
 
     def exists(self) -> bool:
-        return bool(self._table.versions())
+        return bool(self._axes.next_version())
 
     def read(self) -> DataFrame:
         """The feature rows as of the last build or refresh."""
-        return self._table.read()
+        return self._table().read()
 
     def build(self, sales: DataFrame, scope: Scope) -> None:
         """Store the features of every pair."""
-        monthly = _stamped_rollup(sales, scope)
-        self._table.merge(0, self._features(panel_grid(monthly), monthly), note=_newest(monthly))
+        arrivals, monthly = daily_arrivals(sales), materialize(monthly_rollup(sales, scope), "monthly")
+        pairs = panel_grid(monthly)
+        part = item_part(pairs, pairs.count() * self._config.calendar.periods)
+        self._table(part).merge(0, self._features(pairs, monthly, part), note=part)
+        self._axes.merge(0, _axes_of(monthly), note=arrivals)
 
     def refresh(self, sales: DataFrame, scope: Scope) -> DataFrame:
-        """Merge what the newer sales change; return each such cell's ``old`` and ``new`` values.
+        """Merge what the added sales change; return each such cell's ``old`` and ``new`` values.
 
-        A sale can shift the labels and lags of its whole series but of no other, so only the pairs
-        with newer sales are derived again, along with those that a new shop or item adds.
+        A sale can shift the labels and lags of its whole series but of no other. So only the pairs
+        with a sale on a day whose arrivals have grown are aggregated and derived again, along with
+        those that a new shop or item adds.
         """
-        monthly = _stamped_rollup(sales, scope)
-        reflected = self._table.note()
-        is_known = f"last_received <= TIMESTAMP_NTZ '{reflected}'" if reflected else "false"
-        known_pairs = panel_grid(monthly.where(is_known))
-        added = shuffle_join(panel_grid(monthly), known_pairs, PAIR_KEY, "anti")
-        touched = monthly.where(f"NOT ({is_known})").select(*PAIR)
-        affected = Lookup.computed(union_all([added, touched]).distinct(), *PAIR_KEY)
-
-        old = affected.attach(self.read(), "semi", skewed=False)
-        new = self._features(affected.table, affected.attach(monthly, "semi", skewed=False))
+        arrivals, part = daily_arrivals(sales), self._table().note()
+        days, table = grown_days(arrivals, self._axes.note()), self._table(part)
+        recent = aggregate_cells(sales.where(received_on(days)), scope, n_sales="count(*)")
+        touched = Lookup.computed(recent.select(*PAIR).distinct(), *PAIR_KEY)
+        monthly = materialize(monthly_rollup(touched.attach(sales, "semi"), scope), "monthly")
+
+        known = self._axes.read()
+        new_axes = materialize(_axes_of(touched.table).subtract(known.hint("merge")), "axes")
+        affected = touched if new_axes.isEmpty() else _with_added_pairs(touched, known, new_axes)
+        old = affected.attach(table.read(table.parts_of(affected.table)), "semi", skewed=False)
+        new = self._features(affected.table, monthly, part)
         changes = materialize(self._differences(old, new), "feature-changes")
-        if (newest := _newest(monthly)) != reflected:
+        if days:
             rows = derive(changes, kept="coalesce(new, old)").select(*CELL, "kept.*", "change_type")
-            self._table.merge(self._table.next_version(), rows, "change_type = 'delete'", newest)
+            table.merge(table.next_version(), by_part(rows, part), "change_type = 'delete'", part)
+            self._axes.merge(self._axes.next_version(), new_axes, note=arrivals)
         return changes
 
-    def _features(self, pairs: DataFrame, monthly: DataFrame) -> DataFrame:
-        series = densify_panel(pairs, monthly, self._config.calendar)
+    def _table(self, part: str = "0") -> KeyedTable:
+        types = (f"{c} {'BIGINT' if c in WHOLE_NUMBERS else 'DOUBLE'}" for c in self._columns)
+        return KeyedTable(self._folder, CELL_KEY, ", ".join(types), part)
+
+    def _features(self, pairs: DataFrame, monthly: DataFrame, part: str) -> DataFrame:
+        series = by_part(densify_panel(pairs, monthly, self._config.calendar), part)
         rows = feature_rows(outlier_filter(series, self._config.bounds), self._config)
         return rows.select(*self._columns)
 
@@ -120,10 +133,16 @@ class StoredFeatures:
         return derive(both.where("old IS DISTINCT FROM new"), change_type=kind)
 
 
-def _stamped_rollup(sales: DataFrame, scope: Scope) -> DataFrame:
-    totals = aggregate_cells(sales, scope, **CELL_TOTALS, last_received="max(received_at)")
-    return materialize(monthly_measures(totals, "last_received"), "monthly")
+def _axes_of(pairs: DataFrame) -> DataFrame:
+    """One row per shop and one per item, each with a null for the other id."""
+    return union_all(distinct_keys(pairs, key) for key in PAIR)
 
 
-def _newest(monthly: DataFrame) -> str | None:
-    return aggregate(monthly, [], stamp="string(max(last_received))").first().stamp
+def _with_added_pairs(touched: Lookup, known_axes: DataFrame, new_axes: DataFrame) -> Lookup:
+    """Each new shop gets a series for every item, and each new item one in every shop."""
+    axes = union_all([known_axes, new_axes])
+    added = (
+        panel_grid(union_all([new_axes.select(new), axes.select(every)]))
+        for new, every in (PAIR, PAIR[::-1])
+    )
+    return Lookup.computed(union_all([touched.table, *added]).distinct(), *PAIR_KEY)

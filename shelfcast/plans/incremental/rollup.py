@@ -1,21 +1,27 @@
 """A stored monthly rollup that takes the sales load by load."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import CELL, CELL_KEY
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate, derive, union_all
+from shelfcast.frames import aggregate, derive
 from shelfcast.functions.months import month_number_of
-from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.rollup import CELL_TOTALS, CELL_TOTALS_SCHEMA, monthly_measures
+from shelfcast.operators.lookup import Lookup, shuffle_join
+from shelfcast.operators.rollup import CELL_TOTALS, monthly_measures
 from shelfcast.operators.sales import Scope, aggregate_cells
+from shelfcast.plans.incremental.arrivals import daily_arrivals, grown_days, received_on
 from shelfcast.preparation import Preparation
 from shelfcast.sinks.outputs import output_folder
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import KeyedTable
 
+SCHEMA = """date_block_num BIGINT, shop_id BIGINT, item_id BIGINT, item_category_id BIGINT,
+    loads ARRAY<STRUCT<
+        load_no INT, price_sum DOUBLE, n_prices BIGINT, units_sum DOUBLE, n_units BIGINT>>"""
+
 
 def monthly_rollup_upsert(
     spark: SparkSession,
@@ -23,57 +29,95 @@ def monthly_rollup_upsert(
     output_dir: str | None = None,
     first_monthly_load: date = date(2015, 9, 1),
 ) -> DataFrame:
-    """Apply the loads that the stored rollup lacks, and return it with each cell's load range.
+    """Apply the loads that are new or have grown, and return the rollup with each cell's loads.
 
     Load 0 is everything received before the month of ``first_monthly_load``; from then on each
     calendar month of ``received_at`` is one load. A late row changes the month that it was sold in.
-    A load is applied only once, so run the job when its month is over.
+    The job may run at any time, also while a load's month is still open.
     """
     prepared = Preparation.read(spark, data_dir)
-    months = month_number_of("received_at", first_monthly_load.year)
-    load_no = f"greatest({months} - {first_monthly_load.month - 1} + 1, 0)"
-    stored = StoredRollup(output_folder(spark, output_dir, "rollup"))
-    stored.apply_loads(derive(prepared.inputs.sales, load_no=load_no), prepared.scope)
+    stored = StoredRollup(output_folder(spark, output_dir, "rollup"), Loads(first_monthly_load))
+    stored.apply_loads(prepared.inputs.sales, prepared.scope)
     return stored.read()
 
 
+@dataclass(frozen=True)
+class Loads:
+    """The numbering of loads: 1 for the month of ``first_monthly``, and 0 for all before it."""
+
+    first_monthly: date = date(2015, 9, 1)
+
+    def of_day(self, day: date) -> int:
+        first = self.first_monthly
+        return max((day.year - first.year) * 12 + day.month - first.month + 1, 0)
+
+    def of_rows(self) -> str:
+        months = month_number_of("received_at", self.first_monthly.year)
+        return f"greatest({months} - {self.first_monthly.month - 1} + 1, 0)"
+
+
 class StoredRollup:
-    """Cell totals whose table versions are the loads applied, so no load can count twice."""
+    """Each cell's totals by load. Applying a load replaces its share, so none can count twice."""
 
-    def __init__(self, folder: Location) -> None:
-        schema = f"{CELL_TOTALS_SCHEMA}, first_load INT, last_load INT"
-        self._totals = KeyedTable(folder, CELL_KEY, schema)
+    def __init__(self, folder: Location, loads: Loads = Loads()) -> None:
+        self._cells = KeyedTable(folder, CELL_KEY, SCHEMA, part="date_block_num")
+        self._loads = loads
 
     def applied_loads(self) -> list[int]:
         """The numbers of the loads that are in the table, ascending."""
-        return self._totals.versions()
+        return sorted({self._load_of(day) for day in self._cells.note() or {}})
 
     def apply_loads(self, sales: DataFrame, scope: Scope) -> None:
-        """Merge, in order, each whole load of ``sales`` that is newer than the last one applied.
+        """Merge, in order, each load of ``sales`` that has rows which the table does not reflect.
 
-        The sales are scanned once for all loads, and a load writes only the cells that it touches.
+        Only those loads' sales are aggregated. A load reads only the months, and writes only the
+        cells, that it touches.
         """
-        unapplied = sales.where(f"load_no >= {self._totals.next_version()}")
-        totals = aggregate_cells(unapplied, scope, ["load_no"], **CELL_TOTALS)
-        pending = materialize(totals, "loads")
-        sizes = aggregate(pending, ["load_no"], n_cells="count(*)")
-        for load_no, n_cells in sorted(sizes.collect()):
-            load = pending.where(f"load_no = {load_no}")
-            cells = derive(load, first_load="load_no", last_load="load_no").drop("load_no")
-            if self.applied_loads():
-                cells = self._added_to_stored(cells, n_cells)
-            self._totals.merge(load_no, cells)
+        arrivals, reflected = daily_arrivals(sales), self._cells.note() or {}
+        due = sorted({self._loads.of_day(day) for day in grown_days(arrivals, reflected)})
+        if not due:
+            return
+        days = [date.fromisoformat(day) for day in arrivals if self._load_of(day) in due]
+        pending = materialize(self.load_totals(sales, scope, days), "loads")
+        for load_no in due:
+            load = pending.where(f"load_no = {load_no}").selectExpr(
+                *CELL,
+                "item_category_id",
+                f"array(struct(load_no, {', '.join(CELL_TOTALS)})) AS loads",
+            )
+            cells = self._with_other_loads(load, load_no) if reflected else load
+            reflected |= {day: n for day, n in arrivals.items() if self._load_of(day) == load_no}
+            by_month = cells.hint("rebalance", "date_block_num")
+            self._cells.merge(self._cells.next_version(), by_month, note=reflected)
+
+    def load_totals(self, sales: DataFrame, scope: Scope, days: list[date]) -> DataFrame:
+        """Totals per cell and load of the sales received on ``days``."""
+        received = derive(sales.where(received_on(days)), load_no=self._loads.of_rows())
+        return aggregate_cells(received, scope, ["load_no"], **CELL_TOTALS)
 
     def read(self) -> DataFrame:
         """The rollup as of the last load applied."""
-        return monthly_measures(self._totals.read(), "first_load", "last_load")
-
-    def _added_to_stored(self, cells: DataFrame, n_cells: int) -> DataFrame:
-        touched = Lookup.computed(cells.select(*CELL), *CELL_KEY, max_rows=n_cells)
-        return aggregate(
-            union_all([cells, touched.attach(self._totals.read(), "semi", skewed=False)]),
-            [*CELL, "item_category_id"],
-            **{name: f"sum({name})" for name in CELL_TOTALS},
-            first_load="min(first_load)",
-            last_load="max(last_load)",
+        sums = {
+            name: f"""aggregate(slice(loads.{name}, 2, size(loads)), loads[0].{name},
+                (total, value) -> coalesce(total + value, total, value))"""
+            for name in CELL_TOTALS
+        }
+        totals = derive(
+            self._cells.read(),
+            **sums,
+            first_load="array_min(loads.load_no)",
+            last_load="array_max(loads.load_no)",
+        )
+        return monthly_measures(totals, "first_load", "last_load")
+
+    def _load_of(self, day: str) -> int:
+        return self._loads.of_day(date.fromisoformat(day))
+
+    def _with_other_loads(self, load: DataFrame, load_no: int) -> DataFrame:
+        n_cells, months = aggregate(load, [], n="count(*)", m="collect_set(date_block_num)").first()
+        touched = Lookup.computed(load.select(*CELL), *CELL_KEY, max_rows=n_cells)
+        stored = touched.attach(self._cells.read(months), "semi", skewed=False).selectExpr(
+            *CELL, f"filter(loads, load -> load.load_no <> {load_no}) AS others"
         )
+        both = shuffle_join(load, stored, CELL_KEY, "left")
+        return derive(both, loads="sort_array(loads || coalesce(others, array()))").drop("others")

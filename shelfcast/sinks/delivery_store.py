@@ -9,7 +9,7 @@ from shelfcast.frames import aggregate, derive
 from shelfcast.operators.lookup import Lookup, shuffle_join
 from shelfcast.session import concurrently
 from shelfcast.sinks.scratch import materialize
-from shelfcast.sinks.versions import Versions
+from shelfcast.sinks.versions import KeyedTable, Versions
 from shelfcast.sources.deliveries import of_kinds, split_records, typed_records
 from shelfcast.sources.layouts import Layout
 
@@ -33,6 +33,8 @@ class DeliveryStore:
         self, folder: Location, layouts: Sequence[Layout], identity: str = BY_FILE_ID
     ) -> None:
         self.loads = Versions(folder / "loads")
+        # The loads' lists of files in a few layers. After a stop, it catches up from the loads.
+        self._taken = KeyedTable(folder / "taken", (), FILES_SCHEMA)
         self._layouts = layouts
         self._identity = identity
 
@@ -43,7 +45,7 @@ class DeliveryStore:
         distinct = aggregate(
             derive(offered, identity=self._identity), ["identity"], file_id="min(file_id)"
         )
-        unseen = materialize(shuffle_join(distinct, self.files(), ["identity"], "anti"), "files")
+        unseen = self._unseen(Lookup.computed(distinct, "identity"))
         n_unseen = unseen.count()
         if not n_unseen:
             return
@@ -57,11 +59,16 @@ class DeliveryStore:
                 lambda: unseen.write.parquet((draft / "files").path),
             )
 
-        self.loads.at(self.loads.next_number()).publish(write)
+        number = self.loads.next_number()
+        self.loads.at(number).publish(write)
+        self._taken.merge(number, unseen)
 
     def files(self) -> DataFrame:
         """The files taken so far, sound or not."""
-        return self._scan("files", FILES_SCHEMA)
+        for number in range(self._taken.next_version(), self.loads.next_number()):
+            files = self.loads.scan(FILES_SCHEMA, [self.loads.at(number) / "files"])
+            self._taken.merge(number, files)
+        return self._taken.read()
 
     def table(self, layout: Layout) -> DataFrame:
         """The accepted records of one kind, each with the file and position it came from."""
@@ -72,6 +79,13 @@ class DeliveryStore:
         schema = f"{ORIGIN_SCHEMA}, record STRING, reason STRING"
         return self._scan(f"records/table={QUARANTINE}", schema)
 
+    def _unseen(self, offered: Lookup) -> DataFrame:
+        """The offered identities probe the list of those taken, which is scanned but not moved."""
+        if not self.loads.next_number():
+            return offered.table
+        seen = offered.attach(self.files(), "semi", skewed=False)
+        return materialize(shuffle_join(offered.table, seen, ["identity"], "anti"), "files")
+
     def _routed(self, files: DataFrame) -> DataFrame:
         """The records with the ``table`` that each goes to; a bare header goes to none."""
         tables = f"""CASE
@@ -83,5 +97,5 @@ class DeliveryStore:
         return derive(records, record=rejected_text, table=f"explode({tables})")
 
     def _scan(self, part: str, schema: str) -> DataFrame:
-        folders = (self.loads.at(number) / part for number in self.loads.numbers())
+        folders = (self.loads.at(number) / part for number in range(self.loads.next_number()))
         return self.loads.scan(schema, [folder for folder in folders if folder.exists()])

@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered, atomic steps.
 
-The number of a step is that of the load or micro-batch that caused it. Writing a number a second
-time does nothing, which is what makes a replay after a stop harmless. One job writes at a time.
+A step carries the number of the load or micro-batch that caused it. Writing a number a second time
+does nothing, which is what makes a replay after a stop harmless. One job writes at a time.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,35 +13,36 @@ from shelfcast.folders import Location
 from shelfcast.frames import derive, literal_table, union_all
 from shelfcast.operators.lookup import Lookup
 
-NOTE_FILE = "_note.json"
+STATE_FILE = "_state.json"
 
 
 class Versions:
-    """Numbered folders, each of which appears whole or not at all."""
+    """Folders numbered from 0 without gaps, each of which appears whole or not at all."""
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        self._n_known: int | None = None
 
     def at(self, number: int) -> Location:
         """The folder of a version, whether or not it exists yet."""
         return self.folder / f"{number:08d}"
 
-    def numbers(self) -> list[int]:
-        """The finished versions, ascending."""
-        return sorted(int(name) for name in self.folder.names())
-
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
-
-    def append(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a version unless it exists, and return a scan of that version."""
+        """The folder is listed only once; from then on it is enough to look for the next name."""
+        if self._n_known is None:
+            self._n_known = max(map(int, self.folder.names()), default=-1) + 1
+        while self.at(self._n_known).exists():
+            self._n_known += 1
+        return self._n_known
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Store ``rows`` as a version, unless it exists."""
         self.at(number).publish(lambda draft: rows.write.parquet(draft.path))
-        return self.folder.spark.read.schema(rows.schema).parquet(self.at(number).path)
 
     def scan(self, schema: str, folders: Iterable[Location] | None = None) -> DataFrame:
         """Read ``folders``, by default all versions, as one table."""
         if folders is None:
-            folders = map(self.at, self.numbers())
+            folders = map(self.at, range(self.next_number()))
         spark, paths = self.folder.spark, [folder.path for folder in folders]
         if not paths:
             return literal_table(spark, [], schema)
@@ -49,31 +50,39 @@ class Versions:
 
 
 class KeyedTable:
-    """A table that takes inserts, updates and deletes by a non-null key.
+    """A table that takes inserts, updates and deletes by a non-null key; without keys, it appends.
 
-    A merge writes only the rows that changed. Reading lays them over the latest snapshot, and a new
-    snapshot after every ``snapshot_every`` merges keeps that overlay short.
+    It is divided by ``part``, SQL for a whole number with few values that follows from a row's key,
+    so a reader opens only the parts it needs. A merge writes just the rows that changed, as a new
+    layer of their parts. A part that has ``max_layers`` gets its newer layers folded into one, so
+    the files to read stay bounded however many merges there were.
     """
 
     def __init__(
-        self, folder: Location, keys: Sequence[str], schema: str, snapshot_every: int = 16
+        self,
+        folder: Location,
+        keys: Sequence[str],
+        schema: str,
+        part: str = "0",
+        max_layers: int = 8,
     ) -> None:
         self.keys = list(keys)
         self._stored_schema = f"{schema}, is_deleted BOOLEAN, version BIGINT"
-        self._changes = Versions(folder / "changes")
-        self._snapshots = Versions(folder / "snapshots")
-        self._snapshot_every = snapshot_every
-
-    def versions(self) -> list[int]:
-        """The merges applied so far."""
-        return self._changes.numbers()
+        self._steps = Versions(folder / "changes")
+        self._part = part
+        self._max_layers = max_layers
 
     def next_version(self) -> int:
-        return self._changes.next_number()
+        """The least version that a merge may have; 0 if there was none."""
+        return self._state()["version"] + 1
 
     def note(self) -> Any:
         """What the latest merge recorded along with its rows."""
-        return (self._changes.at(self.versions()[-1]) / NOTE_FILE).read_json()
+        return self._state()["note"]
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that ``rows`` belong to."""
+        return [row.part for row in rows.selectExpr(f"{self._part} AS part").distinct().collect()]
 
     def merge(
         self, version: int, rows: DataFrame, delete_where: str = "false", note: Any = None
@@ -82,33 +91,63 @@ class KeyedTable:
 
         Returns False, having changed nothing, if the table has already reached ``version``.
         """
-        if version < self.next_version():
+        state, step = self._state(), self._steps.next_number()
+        if version <= state["version"]:
             return False
+        layers = state["layers"]
+
+        def add_layer(draft: Location, name: str, marked: DataFrame) -> None:
+            derive(marked, part=self._part).write.parquet((draft / name).path, partitionBy="part")
+            for folder in (draft / name).names():
+                layers.setdefault(folder.removeprefix("part="), []).append([step, name])
 
         def write(draft: Location) -> None:
+            crowded = [part for part in layers if len(layers[part]) >= self._max_layers]
+            if folded := [folder for part in crowded for folder in self._pop_newer(layers, part)]:
+                add_layer(draft, "folded", self._newest(self._scan(folded)))
             marked = derive(rows, is_deleted=f"({delete_where}) IS TRUE", version=f"{version}L")
-            marked.write.parquet(draft.path)
-            (draft / NOTE_FILE).write_json(note)
-
-        self._changes.at(version).publish(write)
-        if len(self._layers()) > self._snapshot_every:
-            whole = derive(self.read(), is_deleted="false", version=f"{version}L")
-            self._snapshots.append(version, whole)
-        return True
-
-    def read(self) -> DataFrame:
-        """The table as it is now. The result stays valid through later merges."""
-        layers = self._layers()
-        rows = self._changes.scan(self._stored_schema, layers[:1])
-        if layers[1:]:
-            changes = self._changes.scan(self._stored_schema, layers[1:])
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
-            newest = derive(changes, age=age).where("age = 1").drop("age")
-            changed = Lookup.stored(changes.select(*self.keys), *self.keys)
-            rows = union_all([newest, changed.attach(rows, "anti", skewed=False)])
+            add_layer(draft, "rows", marked)
+            (draft / STATE_FILE).write_json({"version": version, "note": note, "layers": layers})
+
+        return self._steps.at(step).publish(write)
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some of its parts, as it is now. The result outlasts later merges."""
+        layers = self._state()["layers"]
+        wanted = layers.keys() if parts is None else layers.keys() & set(map(str, parts))
+        stacks = [self._folders(part, layers[part]) for part in wanted]
+        if not self.keys:
+            rows = self._scan([folder for stack in stacks for folder in stack])
+        else:
+            rows = self._scan([stack[0] for stack in stacks])
+            if later := [folder for stack in stacks for folder in stack[1:]]:
+                changes = self._scan(later)
+                changed = Lookup.stored(changes.select(*self.keys), *self.keys)
+                rows = union_all([self._newest(changes), changed.attach(rows, "anti", skewed=False)])
         return rows.where("NOT is_deleted").drop("is_deleted", "version")
 
-    def _layers(self) -> list[Location]:
-        snapshot = self._snapshots.numbers()[-1:]
-        later = [number for number in self.versions() if number > max(snapshot, default=-1)]
-        return [*map(self._snapshots.at, snapshot), *map(self._changes.at, later)]
+    def _state(self) -> dict[str, Any]:
+        if n_steps := self._steps.next_number():
+            return (self._steps.at(n_steps - 1) / STATE_FILE).read_json()
+        return {"version": -1, "note": None, "layers": {}}
+
+    def _pop_newer(self, layers: dict[str, list], part: str) -> list[Location]:
+        """Take two layers off a part, and each older one that is no larger than those taken."""
+        folders = self._folders(part, layers[part])
+        sizes, first = [folder.fingerprint()["bytes"] for folder in folders], len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        del layers[part][first:]
+        return folders[first:]
+
+    def _folders(self, part: str, layers: list) -> list[Location]:
+        return [self._steps.at(step) / f"{name}/part={part}" for step, name in layers]
+
+    def _scan(self, folders: list[Location]) -> DataFrame:
+        return self._steps.scan(self._stored_schema, folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
+        return derive(rows, age=age).where("age = 1").drop("age")

@@ -13,7 +13,8 @@ from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.quantiles import running_total
 from shelfcast.operators.sales import Scope, counted_sales
 from shelfcast.preparation import Preparation
-from shelfcast.sinks.versions import KeyedTable, Versions
+from shelfcast.sinks.scratch import materialize
+from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
 from shelfcast.streaming.job import StreamJob, for_each_batch
 
@@ -46,7 +47,7 @@ class OutlierAlerts(StreamJob):
 
     Returns do not clear an alert. Batches may arrive in any order, so a running total in state
     would not do: arrivals go into a ledger, and the cells that they touch are traced through it
-    again if their sales alone, without returns, reach the bound.
+    again if their sales alone, without returns, reach the bound. A batch reads only its own months.
     """
 
     source_table = "daily_sales"
@@ -54,7 +55,7 @@ class OutlierAlerts(StreamJob):
     def __init__(self, folder: Location, prepared: Preparation) -> None:
         super().__init__(folder, prepared)
         self._bound = prepared.config.bounds.max_units
-        self._ledger = Versions(folder / "ledger")
+        self._ledger = KeyedTable(folder / "ledger", (), LEDGER_SCHEMA, part="date_block_num")
         self._alerts = KeyedTable(folder / "alerts", CELL_KEY, ALERT_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -67,18 +68,17 @@ class OutlierAlerts(StreamJob):
     def _take_batch(self, scope: Scope, sales: DataFrame, batch_id: int) -> None:
         units = "coalesce(sum(item_cnt_day), 0D)"
         entries = aggregate(counted_sales(sales, scope), [*CELL, "received_at"], units=units)
-        arrived = self._ledger.append(batch_id, entries)
-        n_entries, first_month, last_month = aggregate(
-            arrived, [], n="count(*)", first="min(date_block_num)", last="max(date_block_num)"
+        arrived = materialize(entries, "entries")
+        n_entries, months = aggregate(
+            arrived, [], n_entries="count(*)", months="collect_set(date_block_num)"
         ).first()
         if not n_entries:
             return
-        # Parquet statistics skip the ledger files that hold none of the batch's months.
-        in_reach = f"date_block_num BETWEEN {first_month}L AND {last_month}L"
-        ledger = self._ledger.scan(LEDGER_SCHEMA).where(in_reach)
+        self._ledger.merge(batch_id, arrived)
         touched = Lookup.computed(arrived.select(*CELL).distinct(), *CELL_KEY, max_rows=n_entries)
-        gross = aggregate(touched.attach(ledger, "semi"), CELL, sold="sum(greatest(units, 0D))")
+        history = materialize(touched.attach(self._ledger.read(months), "semi"), "history")
+        gross = aggregate(history, CELL, sold="sum(greatest(units, 0D))")
         suspects = gross.where(f"sold > {double_literal(self._bound)}").select(*CELL)
-        traced = Lookup.computed(suspects, *CELL_KEY).attach(ledger, "semi")
+        traced = Lookup.computed(suspects, *CELL_KEY, max_rows=n_entries).attach(history, "semi")
         crossings = first_crossings(traced, self._bound)
         self._alerts.merge(batch_id, crossings, delete_where="crossed_at IS NULL")

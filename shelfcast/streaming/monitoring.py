@@ -1,77 +1,82 @@
 """Forecast errors per shop, tracked while the real sales of the forecast month arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import PAIR, PAIR_KEY
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate, union_all
-from shelfcast.operators.lookup import Lookup
+from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.plans.forecast.linear import fit_while_scoring, pair_forecasts
 from shelfcast.preparation import Preparation
-from shelfcast.sinks.outputs import Outputs
+from shelfcast.sinks.item_parts import PairTable, pair_rows
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
 from shelfcast.streaming.job import StreamJob, for_each_batch
 
-SOLD_PAIR_SCHEMA = "shop_id BIGINT, item_id BIGINT, prediction DOUBLE, actual DOUBLE"
-ERROR_SCHEMA = (
+SOLD_PAIR_SCHEMA = "shop_id BIGINT, item_id BIGINT, actual DOUBLE"
+TOTALS_SCHEMA = (
     "shop_id BIGINT, n_pairs BIGINT, forecast_units DOUBLE, actual_units DOUBLE, "
-    "rmse DOUBLE, mae DOUBLE"
+    "squared_errors DOUBLE, absolute_errors DOUBLE"
 )
 
+# What a pair adds to its shop's totals when it has sold ``{}`` units.
+PAIR_SHARES = {
+    "actual_units": "{}",
+    "squared_errors": "pow(prediction - {}, 2)",
+    "absolute_errors": "abs(prediction - {})",
+}
+
 
 class ForecastErrors(StreamJob):
     """Compares each requested pair's linear forecast with its units so far in the holdout month.
 
-    The forecasts are stored before the first start and never change, along with each shop's errors
-    if nothing sold. Most pairs do sell nothing, so a batch only has to correct for the others.
+    The forecasts are stored before the first start and never change. Each shop's totals start as if
+    nothing sold, and a batch moves them by the difference that it makes to the pairs in it.
     """
 
     source_table = "daily_sales"
 
     def __init__(self, folder: Location, prepared: Preparation) -> None:
         super().__init__(folder, prepared)
-        fixed = Outputs(folder)
-        self._forecasts = fixed.table("forecasts", self._forecast_pairs)
-        self._if_unsold = fixed.table("errors-if-unsold", self._totals_if_unsold)
-        self._sold_pairs = KeyedTable(folder / "sold-pairs", PAIR_KEY, SOLD_PAIR_SCHEMA)
-        self._errors = KeyedTable(folder / "errors", ["shop_id"], ERROR_SCHEMA)
+        (folder / "forecasts").publish(lambda draft: PairTable.write(self._forecast_pairs(), draft))
+        self._forecasts = PairTable(folder / "forecasts")
+        self._sold = KeyedTable(folder / "sold", PAIR_KEY, SOLD_PAIR_SCHEMA, self._forecasts.part)
+        # Version 0 is the start, so each batch has the version after its id.
+        self._totals = KeyedTable(folder / "errors", ["shop_id"], TOTALS_SCHEMA)
+        self._totals.merge(0, self._totals_if_unsold())
 
     def result(self) -> DataFrame:
-        return self._errors.read() if self._errors.versions() else self._current_errors()
+        return self._totals.read().selectExpr(
+            "shop_id",
+            "n_pairs",
+            "forecast_units",
+            "actual_units",
+            "sqrt(greatest(squared_errors, 0D) / n_pairs) AS rmse",
+            "greatest(absolute_errors, 0D) / n_pairs AS mae",
+        )
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         month = self.prepared.config.calendar.holdout_month
         sales = without_nan(arrivals).where(f"date_block_num = {month}")
-        actuals = aggregate(sales, PAIR, actual="coalesce(sum(item_cnt_day), 0D)")
-        forecasts = Lookup.stored(self._forecasts, *PAIR_KEY)
-        return for_each_batch(actuals, partial(self._take_batch, forecasts))
+        return for_each_batch(sales, self._take_batch)
 
-    def _take_batch(self, forecasts: Lookup, actuals: DataFrame, batch_id: int) -> None:
-        changed = materialize(actuals, "actuals")
-        self._sold_pairs.merge(batch_id, forecasts.narrowed_to(changed).attach(changed, "inner"))
-        self._errors.merge(batch_id, self._current_errors())
+    def _take_batch(self, sales: DataFrame, batch_id: int) -> None:
+        sold = materialize(aggregate(sales, PAIR, units="coalesce(sum(item_cnt_day), 0D)"), "sold")
+        forecast = self._forecasts.rows_for(sold).attach(sold, "inner", skewed=False)
+        known = pair_rows(self._sold, sold).attach(forecast, skewed=False)
+        moved = derive(known, before="coalesce(actual, 0D)", actual="coalesce(actual, 0D) + units")
 
-    def _current_errors(self) -> DataFrame:
-        corrections = self._sold_pairs.read().selectExpr(
-            "shop_id",
-            "actual",
-            "pow(prediction - actual, 2) - pow(prediction, 2) AS squared_errors",
-            "abs(prediction - actual) - abs(prediction) AS absolute_errors",
-        )
-        return aggregate(
-            union_all([self._if_unsold, corrections]),
-            ["shop_id"],
-            n_pairs="sum(n_pairs)",
-            forecast_units="sum(forecast_units)",
-            actual_units="coalesce(sum(actual), 0D)",
-            rmse="sqrt(greatest(sum(squared_errors), 0D) / sum(n_pairs))",
-            mae="greatest(sum(absolute_errors), 0D) / sum(n_pairs)",
-        )
+        def difference(share: str) -> str:
+            old, new = share.format("before"), share.format("actual")
+            return f"IF({new} = {old}, 0D, {new} - {old})"
+
+        differences = derive(moved, **{name: difference(sql) for name, sql in PAIR_SHARES.items()})
+        totals = self._totals.read()
+        sums = {name: f"sum({name})" for name in totals.columns if name != "shop_id"}
+        # The totals go first: a replay needs the pairs' old units for as long as those are not in.
+        self._totals.merge(batch_id + 1, aggregate(union_all([totals, differences]), ["shop_id"], **sums))
+        self._sold.merge(batch_id, moved.select(*PAIR, "actual"))
 
     def _forecast_pairs(self) -> DataFrame:
         model = fit_while_scoring(self.prepared)
@@ -80,10 +85,9 @@ class ForecastErrors(StreamJob):
 
     def _totals_if_unsold(self) -> DataFrame:
         return aggregate(
-            self._forecasts,
+            self._forecasts.table.read(),
             ["shop_id"],
             n_pairs="count(*)",
             forecast_units="sum(prediction)",
-            squared_errors="sum(pow(prediction, 2))",
-            absolute_errors="sum(abs(prediction))",
+            **{name: f"sum({share.format('0D')})" for name, share in PAIR_SHARES.items()},
         )

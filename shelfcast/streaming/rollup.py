@@ -1,20 +1,27 @@
 """The monthly rollup, kept current from a stream of daily sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import CELL_KEY
+from shelfcast.columns import CELL, CELL_KEY
 from shelfcast.folders import Location
+from shelfcast.frames import aggregate
 from shelfcast.operators.rollup import CELL_TOTALS, CELL_TOTALS_SCHEMA, monthly_measures
-from shelfcast.operators.sales import aggregate_cells
+from shelfcast.operators.sales import Scope, counted_cells, possibly_counted
 from shelfcast.preparation import Preparation
+from shelfcast.sinks.scratch import materialize
 from shelfcast.sinks.versions import KeyedTable
 from shelfcast.sources.tables import without_nan
 from shelfcast.streaming.job import StreamJob, for_each_batch
 
 
 class RollupStream(StreamJob):
-    """Adds each arriving sale in scope to its cell's totals, and stores the cells that changed."""
+    """Adds each arriving sale in scope to its cell's totals, and stores the cells that changed.
+
+    Sales are only ever shuffled by cell, and summed before that, so no shop or item can be hot.
+    """
 
     source_table = "daily_sales"
 
@@ -26,10 +33,10 @@ class RollupStream(StreamJob):
         return monthly_measures(self._cells.read())
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        totals = aggregate_cells(without_nan(arrivals), self.prepared.scope.stored(), **CELL_TOTALS)
-        return for_each_batch(totals, self._take_batch)
+        scope = self.prepared.scope.stored()
+        totals = aggregate(possibly_counted(without_nan(arrivals), scope), CELL, **CELL_TOTALS)
+        return for_each_batch(totals, partial(self._take_batch, scope))
 
-    def _take_batch(self, changed_cells: DataFrame, batch_id: int) -> None:
-        if not self._cells.merge(batch_id, changed_cells):
-            # The table has this batch already, but the running totals advance only if it is run.
-            changed_cells.write.format("noop").mode("append").save()
+    def _take_batch(self, scope: Scope, changed_cells: DataFrame, batch_id: int) -> None:
+        # Run once and whole even if the table has this batch, or the running totals would not move.
+        self._cells.merge(batch_id, counted_cells(materialize(changed_cells, "cells"), scope))

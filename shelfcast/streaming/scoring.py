@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import PAIR_KEY, REQUEST
+from shelfcast.columns import REQUEST
 from shelfcast.folders import Location
 from shelfcast.models.linear import LinearModel, fit_linear
 from shelfcast.operators.imputation import Fills
-from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.splits import stamp_period
 from shelfcast.preparation import Preparation
 from shelfcast.session import concurrently
+from shelfcast.sinks.item_parts import PairTable
 from shelfcast.sinks.versions import Versions
 from shelfcast.streaming.job import StreamJob, for_each_batch
 
@@ -40,10 +40,10 @@ class RequestScoring(StreamJob):
         kit, calendar = self._kit, self.prepared.config.calendar
         kit.publish(self._write_kit)
         model, fills = LinearModel.load(kit / "model"), Fills.load(kit / "fills")
-        latest = Lookup.stored(kit.spark.read.parquet((kit / "latest").path), *PAIR_KEY)
+        latest = PairTable(kit / "latest")
 
         def answer(requests: DataFrame, batch_id: int) -> None:
-            rows = fills.apply(latest.narrowed_to(requests).attach(requests))
+            rows = fills.apply(latest.rows_for(requests).attach(requests))
             forecasts = model.predict(stamp_period(rows, calendar)).selectExpr(
                 *REQUEST, "has_history IS NOT NULL AS has_history", "prediction"
             )
@@ -56,6 +56,6 @@ class RequestScoring(StreamJob):
         concurrently(
             kit.spark,
             lambda: fit_linear(prepared.train, features).save(kit / "model"),
-            lambda: prepared.latest_features.write.parquet((kit / "latest").path),
+            lambda: PairTable.write(prepared.latest_features, kit / "latest"),
             lambda: prepared.scoring_fills.save(kit / "fills"),
         )

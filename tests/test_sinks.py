@@ -13,6 +13,7 @@ from shelfcast.session import concurrently
 from shelfcast.sinks.outputs import Outputs
 from shelfcast.sinks.scratch import (
     CHECKPOINT_SETTING,
+    WorkingTable,
     checkpoint_root,
     materialize,
     temporary_scratch,
@@ -83,8 +84,8 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(Location(spark, tmp_path), ["id"], SCHEMA, snapshot_every=3)
+def test_keyed_table_behaves_like_a_dictionary_while_its_layers_are_folded(spark, tmp_path):
+    table = KeyedTable(Location(spark, tmp_path), ["id"], SCHEMA, part="id % 2", max_layers=3)
     chance, expected = random.Random(5), {}
     assert rows_of(table.read()) == []
     for version in range(0, 16, 2):
@@ -92,7 +93,19 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path)
         assert table.merge(version, literal_table(spark, changes.items(), SCHEMA), "value = -1")
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(Location(spark, tmp_path / "snapshots").names()) == 2
+    odd = table.read(parts=[1, 7])
+    assert rows_of(odd) == sorted(item for item in expected.items() if item[0] % 2)
+    layers = {path.rpartition("/")[0] for path in odd.inputFiles()}
+    assert len(layers) <= 3 and all(layer.endswith("part=1") for layer in layers)
+
+
+def test_a_working_table_keeps_only_its_latest_state(spark):
+    with WorkingTable("numbers") as table:
+        first = table.replace(spark.range(3))
+        second = table.replace(first.selectExpr("id + 1 AS id"))
+        assert rows_of(second) == [(1,), (2,), (3,)]
+        assert not Location(spark, first.inputFiles()[0]).exists()
+    assert not Location(spark, second.inputFiles()[0]).exists()
 
 
 def test_keyed_table_ignores_replayed_and_failed_merges(spark, tmp_path, failing_rows):
@@ -101,4 +114,4 @@ def test_keyed_table_ignores_replayed_and_failed_merges(spark, tmp_path, failing
     assert not table.merge(3, literal_table(spark, [(1, 20)], SCHEMA))
     with pytest.raises(Exception, match="stopped"):
         table.merge(4, failing_rows)
-    assert (table.versions(), table.note(), rows_of(table.read())) == ([3], "first", [(1, 10)])
+    assert (table.next_version(), table.note(), rows_of(table.read())) == (4, "first", [(1, 10)])

@@ -1,6 +1,7 @@
 """Streams end at the batch result, whatever the arrival order, the batches and the stops."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.folders import Location
+from shelfcast.sinks.item_parts import PART_SETTING, PairTable
+from shelfcast.sinks.versions import Versions
 from shelfcast.sources.tables import table_path
 from shelfcast.streaming.alerts import OutlierAlerts
 from shelfcast.streaming.ingest import CsvIngest
@@ -15,7 +18,7 @@ from shelfcast.streaming.job import read_arrivals
 from shelfcast.streaming.monitoring import ForecastErrors
 from shelfcast.streaming.rollup import RollupStream
 from shelfcast.streaming.scoring import RequestScoring
-from tests.awkward import sale
+from tests.awkward import SALES_HEADER, sale
 from tests.tables import arrow_table, assert_same_table, rows_of, stated
 
 STATEMENTS = {
@@ -77,7 +80,9 @@ def test_a_restart_with_a_replayed_batch_ends_at_the_batch_result(
         (CsvIngest, "loads/00000001"),
         (RollupStream, "cells/changes/00000001"),
         (OutlierAlerts, "alerts/changes/00000001"),
-        (ForecastErrors, "errors/changes/00000001"),
+        (CsvIngest, "taken/changes/00000001"),
+        (ForecastErrors, "errors/changes/00000002"),
+        (ForecastErrors, "sold/changes/00000000"),
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch_loses_nothing(
@@ -123,3 +128,56 @@ def test_an_alert_follows_the_order_of_stamps_not_of_arrival(spark, awkward_dir,
     assert alerts_after(25.0, days_late=5) == [(25, 25)]
     assert alerts_after(-10.0, days_late=9) == [(25, 15)]
     assert alerts_after(-10.0, days_late=1) == []
+
+
+def test_a_batch_reads_a_bounded_number_of_folders_however_many_came_before(
+    spark, planted_dir, tmp_path, monkeypatch
+):
+    n_batches, n_folders, scan = 30, [], Versions.scan
+    sales = [sale(33, n % 4, n % 12, 5.0, 9.0, days_late=n_batches - n) for n in range(n_batches)]
+    files = [(n, "sales", sales[0][-1], f"{SALES_HEADER}\nx,0,{n % 25},1,1,1") for n in range(n_batches)]
+    arrivals = {"daily_sales": sales, "csv_files": files}
+
+    def counted(versions, schema, folders):
+        n_folders.append(len(folders))
+        return scan(versions, schema, folders)
+
+    def run(job_type):
+        (folder := tmp_path / job_type.__name__).mkdir()
+        stream = Stream(spark, job_type, planted_dir, folder)
+        for row in arrivals[job_type.source_table]:
+            stream.land(arrow_table(job_type.source_table, [row]))
+        job = job_type.create(stream.folder, planted_dir)
+        job.start(read_arrivals(spark, str(stream.landing), job.source_table, 1)).awaitTermination()
+        return job
+
+    with monkeypatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(Versions, "scan", counted)
+        alerts, errors, ingest = pool.map(run, [OutlierAlerts, ForecastErrors, CsvIngest])
+    assert max(n_folders) <= 8
+    assert rows_of(alerts.result(), "item_id", "final_units") == [(item, 27) for item in range(6)]
+    assert rows_of(errors.result(), "actual_units") == [(0,), (63,), (63,), (72,), (72,)]
+    assert rows_of(ingest.result(), "shop_id") == [(shop,) for shop in range(25)]
+
+
+def test_a_few_pairs_open_only_their_parts_of_a_stored_table(spark, tmp_path, set_conf):
+    set_conf(PART_SETTING, 100)
+    pairs = spark.range(2000).selectExpr("id % 4 AS shop_id", "id DIV 4 AS item_id", "id AS value")
+    PairTable.write(pairs, Location(spark, tmp_path))
+    stored, asked = PairTable(Location(spark, tmp_path)), pairs.where("value = 77").drop("value")
+    assert rows_of(stored.rows_for(asked).attach(asked), "value") == [(77,)]
+    assert len(stored.table.read().inputFiles()) == 20
+    assert len(stored.table.read(stored.table.parts_of(asked)).inputFiles()) == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_streamed_sales_are_only_ever_shuffled_by_cell(spark, awkward_dir, tmp_path, capsys):
+    stream = Stream(spark, RollupStream, awkward_dir, tmp_path)
+    stream.land(arrow_table("daily_sales", [sale(4, 0, 1, 5.0, 1.0)] * 50 + [sale(4, 1, 2, 5.0, 1.0)]))
+    job = RollupStream.create(stream.folder, awkward_dir)
+    query = job.start(read_arrivals(spark, str(stream.landing), "daily_sales"))
+    query.awaitTermination()
+    query.explain()
+    (shuffle,) = (line for line in capsys.readouterr().out.splitlines() if "Exchange" in line)
+    assert all(key in shuffle for key in ("date_block_num", "shop_id", "item_id"))
+    assert rows_of(job.result(), "item_cnt") == [(1,), (50,)]
