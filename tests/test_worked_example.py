@@ -1,13 +1,18 @@
 """Twenty sales over eight months, followed through every stage with figures worked out by hand."""
 
+from math import sqrt
+
+import numpy as np
 import pytest
 from pytest import approx
 
 from shelfcast import Calendar, ForecastConfig
-from shelfcast.plans.audit.coverage import stage_reconciliation
+from shelfcast.plans.audit.coverage import request_coverage, stage_reconciliation
+from shelfcast.plans.evaluate import errors
+from shelfcast.plans.forecast import linear
 from shelfcast.plans.prepare.model_inputs import scoring_rows, target_means
-from shelfcast.plans.prepare.panel import pair_lag_features, panel_features
-from shelfcast.plans.reports import demand, outliers
+from shelfcast.plans.prepare.panel import distinct_keys, pair_lag_features, panel_features
+from shelfcast.plans.reports import demand, features, outliers
 from tests.awkward import sale
 from tests.tables import INF, rows_of, write_tables
 
@@ -37,6 +42,40 @@ SALES = [
     (3, 0, 3, 70, 1),
 ]
 
+# By shop, item and month: units, first lag, trend, mean daily units, shop mean, and the label.
+TRAIN = {
+    (0, 0, 3): (4, 3, 0, 4, 2 / 3, 2),
+    (0, 1, 3): (2, 1, 0.25, 2, 2 / 3, 0),
+    (0, 1, 4): (0, 2, -0.75, 0, 2 / 3, 0),
+    (1, 0, 4): (20, 0, 5, 20, 8 / 3, 6),
+    (1, 1, 3): (0, 0, 0, 0, 8 / 3, 2),
+    (1, 1, 4): (2, 0, 0.5, 2, 8 / 3, 0),
+}
+VALIDATION = {
+    (0, 0, 5): (2, 4, -1.5, 2, 2 / 3, 5),
+    (0, 0, 6): (5, 2, -1, 5, 2 / 3, 1),
+    (0, 1, 5): (0, 0, -0.75, 0, 2 / 3, 3),
+    (0, 1, 6): (3, 0, 0.25, 3, 2 / 3, 0),
+    (1, 0, 6): (6, 20, -3.5, 6, 8 / 3, 0),
+    (1, 1, 5): (0, 2, -0.5, 0, 8 / 3, 0),
+    (1, 1, 6): (0, 0, -0.5, 0, 8 / 3, 0),
+}
+
+# The same features for the five requests; the last two are filled in.
+SCORING = [
+    (5, 2, -1, 5, 2 / 3),
+    (3, 0, 0.25, 3, 2 / 3),
+    (6, 20, -3.5, 6, 8 / 3),
+    (4, 1, -0.375, 4, 2 / 3),
+    (4.5, 5.75, -1.15625, 4.5, 7 / 6),
+]
+
+
+def predicted(row):
+    """Least squares on the six train rows."""
+    train = np.array([(1, *values) for values in TRAIN.values()])
+    return np.linalg.lstsq(train[:, :-1], train[:, -1])[0] @ (1, *row[:5])
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
@@ -69,7 +108,7 @@ def test_labels_skip_outliers_and_lags_stay_within_a_category(spark, data_dir):
     rows = rows_of(
         panel_features(spark, data_dir, CONFIG), "shop_id", "item_id", "date_block_num", *columns
     )
-    features = {row[:3]: row[3:] for row in rows}
+    found = {row[:3]: row[3:] for row in rows}
     expected = {
         (0, 0, 0): (3, 0, 0, 0, 0.25, 100),
         (0, 0, 1): (0, 1, 0, 0, 0.5, 70),
@@ -85,7 +124,7 @@ def test_labels_skip_outliers_and_lags_stay_within_a_category(spark, data_dir):
         (1, 0, 4): (6, 0, 0, 0, 5, 4),
         (1, 0, 6): (0, 20, 0, 0, -3.5, 15),
     }
-    assert {cell: features[cell] for cell in expected} == expected
+    assert {cell: found[cell] for cell in expected} == expected
 
 
 def test_pair_lags_count_empty_months_and_follow_the_settings(spark, data_dir):
@@ -147,3 +186,102 @@ def test_outlier_reports(spark, data_dir):
         (4, 0, 0, 25, 100, "too_many_units"),
         (5, 1, 0, -1, 90, "negative_units"),
     ]
+    assert rows_of(outliers.units_box_outliers(spark, data_dir, CONFIG)) == [
+        (units, "above", 1) for units in (6, 20, 25)
+    ]
+    assert rows_of(outliers.category_box_stats(spark, data_dir, CONFIG)) == [
+        (0, 5, 1, 2, 2, 0, 3, 0, 0, 0, 3),
+        (1, 11, 1, 3, 5.5, -1, 6, 0, 2, -1, 25),
+    ]
+    sweep = rows_of(outliers.outlier_bound_sweep(spark, data_dir, CONFIG))
+    some = {(5, 100_000, 27, 5, 24, 51), (20, 400_000, 29, 3, 50, 25), (40, 1_600_000, 31, 1, 76, -1)}
+    assert len(sweep) == 15 and some < set(sweep)
+
+
+def test_keys_and_the_history_behind_each_request(spark, data_dir):
+    assert rows_of(distinct_keys(spark, data_dir)) == [
+        ("item_id", 0, 11, 0, 7),
+        ("item_id", 1, 5, 2, 6),
+        ("shop_id", 0, 11, 0, 7),
+        ("shop_id", 1, 5, 3, 6),
+    ]
+    assert rows_of(request_coverage(spark, data_dir, CONFIG)) == [
+        (0, 0, 0, "sold_here", 7, 7),
+        (1, 0, 1, "sold_here", 4, 6),
+        (2, 1, 0, "sold_here", 4, 6),
+        (3, 0, 2, "new_item", 0, None),
+        (4, 2, 0, "new_shop", 0, None),
+    ]
+
+
+def test_gaps_and_ranges_of_the_features(spark, data_dir):
+    gaps = rows_of(features.imputation_report(spark, data_dir, CONFIG))
+    assert len(gaps) == 45 and set(gaps) > {
+        ("train", "item_cnt", 6, 0, 0, 0, 0),
+        ("validation", "month_mean", 7, 7, 0, 0, 7),
+        ("scoring", "item_cnt", 5, 2, 1, 1, 0),
+        ("scoring", "month_mean", 5, 5, 0, 0, 5),
+    }
+    ranges = rows_of(features.feature_ranges_by_split(spark, data_dir, CONFIG))
+    assert len(ranges) == 45 and set(ranges) > {
+        ("train", "item_cnt", 6, 0, 0, 0, 20, 28 / 6, 0),
+        ("validation", "item_cnt_shifted1", 7, 0, 0, 0, 20, 4, 2),
+        ("validation", "item_price_unit", 6, 1, 0, 0, 50, 101 / 6, 1),
+        ("validation", "month_mean", 0, 0, 7, None, None, None, 0),
+    }
+
+
+def test_naive_forecasts(spark, data_dir):
+    sums = {"last_month": (79, 19), "pair_mean": (57, 15), "train_mean": (220 / 9, 12), "zero": (35, 9)}
+    assert rows_of(errors.baseline_errors(spark, data_dir, CONFIG)) == [
+        approx((name, 7, sqrt(squares / 7), absolute / 7, 1 - squares / (164 / 7)))
+        for name, (squares, absolute) in sums.items()
+    ]
+
+
+def test_where_the_linear_model_is_wrong(spark, data_dir):
+    def figures(place, value):
+        rows = [row for key, row in VALIDATION.items() if key[place] == value]
+        labels, guesses = np.array([(row[-1], predicted(row)) for row in rows]).T
+        misses = abs(guesses - labels)
+        return len(rows), labels.sum(), guesses.sum(), sqrt(np.mean(misses**2)), misses.mean()
+
+    assert rows_of(errors.errors_by_segment(spark, data_dir, CONFIG)) == [
+        approx(("category", 0, *figures(1, 1))),
+        approx(("category", 1, *figures(1, 0))),
+        *(approx(("month", month, *figures(2, month))) for month in (5, 6)),
+        *(approx(("shop", shop, *figures(0, shop))) for shop in (0, 1)),
+    ]
+    misses = {key: abs(predicted(row) - row[-1]) for key, row in VALIDATION.items()}
+    worst_first = sorted(misses, key=lambda key: (key[0], -misses[key]))
+    listed = errors.largest_forecast_misses(spark, data_dir, CONFIG).drop("label", "prediction")
+    assert rows_of(listed) == [
+        approx((shop, rank, item, "ab"[item], month, misses[shop, item, month]))
+        for rank, (shop, item, month) in zip([1, 2, 3, 4, 1, 2, 3], worst_first, strict=True)
+    ]
+
+
+def test_forecasts_from_the_newest_month_and_their_totals(spark, data_dir):
+    standard = [predicted(row) for row in SCORING]
+    newest = [(1, 5, -2.5, 1, 2 / 3), (0, 3, -0.75, 0, 2 / 3), (0, 0, 0, 0, 8 / 3)]
+    forecast = linear.holdout_month_forecast(spark, data_dir, CONFIG)
+    assert rows_of(forecast, "request_id", "from_holdout", "prediction") == [
+        (number, number < 3, approx(predicted(row)))
+        for number, row in enumerate(newest + SCORING[3:])
+    ]
+    assert rows_of(linear.forecast_totals(spark, data_dir, CONFIG)) == [
+        approx((0, 0, 1, 0, standard[1])),
+        approx((0, 1, 1, 0, standard[0])),
+        approx((0, 2, 1, 1, standard[3])),
+        approx((1, 1, 1, 0, standard[2])),
+        approx((2, 1, 1, 1, standard[4])),
+    ]
+
+
+def test_each_prediction_becomes_the_next_months_units(spark, data_dir):
+    first = predicted(SCORING[0])
+    second = predicted((first, 5, (first - 5 - 2 - 4) / 4, 5, 2 / 3))
+    third = predicted((second, first, (second - first - 5 - 2) / 4, 5, 2 / 3))
+    rolled = linear.recursive_forecast(spark, data_dir, CONFIG).where("request_id = 0")
+    steps = rows_of(rolled, "horizon", "prediction")
+    assert len(steps) == 6 and [value for _, value in steps[:3]] == approx([first, second, third])
