@@ -2,7 +2,7 @@
 
 from shelfcast.plans.audit import coverage, inputs
 from shelfcast.plans.evaluate import errors, models, refits
-from shelfcast.plans.forecast import advertising, linear, serving, single_model
+from shelfcast.plans.forecast import advertising, cycle, linear, serving, single_model, stacking
 from shelfcast.plans.incremental.features import feature_table_refresh
 from shelfcast.plans.incremental.rollup import monthly_rollup_upsert
 from shelfcast.plans.ingest import catalog, deliveries
@@ -63,6 +63,8 @@ BATCH_JOBS = {
         single_model.boosted_forecast,
         single_model.forest_forecast,
         single_model.linear_forecast,
+        stacking.stacked_forecast,
+        cycle.monthly_forecast_cycle,
         linear.linear_coefficients,
         linear.recursive_forecast,
         linear.holdout_month_forecast,
