@@ -13,7 +13,7 @@ HOPS = 2
 
 
 def connected_components(links: DataFrame) -> Lookup:
-    """A lookup from each ``node`` of the links ``a`` - ``b`` to a node that names its ``component``.
+    """A lookup from each ``node`` of the links ``a`` - ``b`` to one that names its ``component``.
 
     In each round, every node takes the name of the first node in its neighbourhood, and links
     between equal names vanish. "First" is by value and by a fresh hash in turns: the one collapses

@@ -38,7 +38,8 @@ FILTER_BITS_PER_FINGERPRINT = 1024
 MAX_FILTER_BITS = 1 << 27
 
 # ``before`` holds the words before the gram, nearest first; ``onward`` starts with the gram.
-ANCHOR = "STRUCT<window INT, fingerprint BIGINT, position INT, before STRING, onward STRING>"
+ANCHORS = """anchors ARRAY<STRUCT<
+    window INT, fingerprint BIGINT, position INT, before STRING, onward STRING>>"""
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     letters, digits and anything beyond ASCII, with A to Z lower-cased.
     """
     items = benchmark.selectExpr("CAST(item_id AS STRING)", "coalesce(text, '') AS text")
-    items = map_texts(items, partial(_item_anchors, window), f"item_id STRING, anchors ARRAY<{ANCHOR}>")
+    items = map_texts(items, partial(_item_anchors, window), f"item_id STRING, {ANCHORS}")
     items = items.selectExpr("item_id", "inline(anchors)").selectExpr(
         "window", "fingerprint", "item_id", "before AS item_before", "onward AS item_onward"
     )
@@ -69,7 +70,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     scanned = map_texts(
         keyed(docs).drop("row"),
         partial(_document_anchors, windows, _bit_filter(known.table)),
-        f"id_key BIGINT, text_key BIGINT, doc_id BIGINT, n_words BIGINT, anchors ARRAY<{ANCHOR}>",
+        f"id_key BIGINT, text_key BIGINT, doc_id BIGINT, n_words BIGINT, {ANCHORS}",
     )
     scanned = materialize(scanned, "anchors")
 
@@ -92,10 +93,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """
     overlap = find_overlap(docs, benchmark, window)
     found = aggregate(
-        overlap.passages, ROW, item_ids="collect_set(item_id)", hit="collect_set(struct(start, end))"
+        overlap.passages,
+        ROW,
+        item_ids="collect_set(item_id)",
+        hit="collect_set(struct(start, end))",
     )
     found = derive(found, hit=spans.merged("hit")).select(*ROW, "item_ids", "hit.*")
-    return Lookup.computed(found, *ROW).attach(overlap.documents, skewed=False).selectExpr(
+    rows = Lookup.computed(found, *ROW).attach(overlap.documents, skewed=False)
+    return rows.selectExpr(
         "doc_id",
         "n_words",
         f"{spans.total_length('starts', 'ends')} AS n_hit",

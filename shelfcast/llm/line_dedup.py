@@ -142,7 +142,8 @@ def _buckets(masks: list[int]) -> str:
 def _with_slice_count(members: DataFrame, matching: LineMatching) -> DataFrame:
     sizes = aggregate(members, ["bucket"], n_slices=f"ceil(count(*) / {matching.lines_per_slice})")
     crowded = Lookup.short(sizes.where("n_slices > 1"), "bucket")
-    return crowded.attach(members).selectExpr(*members.columns, "coalesce(n_slices, 1L) AS n_slices")
+    counted = crowded.attach(members)
+    return counted.selectExpr(*members.columns, "coalesce(n_slices, 1L) AS n_slices")
 
 
 def _near_another(lines: DataFrame, buckets: str, matching: LineMatching) -> DataFrame:

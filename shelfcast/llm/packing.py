@@ -29,6 +29,8 @@ WINDOW = 4096
 # Pieces are packed in independent lots, each of which leaves about half a window unfilled.
 WINDOWS_PER_LOT = 4096
 
+LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
 
@@ -63,7 +65,7 @@ def pack_pieces(
     n_lots = max(1, math.ceil(n_tokens / (window * windows_per_lot)))
 
     def pack(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        lot = lot.sort_by(LONGEST_FIRST)
         windows, offsets = best_fit(lot["length"].to_pylist(), window)
         ids = lot["sequence_id"].to_numpy() + n_lots * np.array(windows)
         placed = lot.drop_columns("sequence_id").append_column("sequence_id", pa.array(ids))

@@ -6,8 +6,9 @@ its own radii, and picks those that should bring up the fewest candidates.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -46,7 +47,7 @@ class SearchPlan:
         parts = group_bits(_correlations(together, n_values), _part_count(n_values, max_bits))
 
         slices = [bits for part in parts for bits in _slices(part)]
-        counts = _summed(values, lambda some: _histograms(some, slices), len(slices) << HISTOGRAM_BITS)
+        counts = _summed(values, partial(_histograms, slices), len(slices) << HISTOGRAM_BITS)
         histograms = iter(counts.reshape(len(slices), -1) / max(n_values, 1))
         shares = [[_by_distance(next(histograms)) for _ in _slices(part)] for part in parts]
         return cls(max_bits, n_values, parts, shares)
@@ -123,7 +124,7 @@ def _part_count(n_values: int, max_bits: int) -> int:
     return max(math.ceil((max_bits + 1) / 3), min(by_width, math.ceil((max_bits + 1) / 2)))
 
 
-def _summed(values: DataFrame, count, n_cells: int) -> np.ndarray:
+def _summed(values: DataFrame, count: Callable, n_cells: int) -> np.ndarray:
     """The sum over all fingerprints of ``count``, which maps some of them to ``n_cells`` counts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -150,7 +151,7 @@ def _correlations(together: np.ndarray, n_values: int) -> np.ndarray:
     return covariances / np.outer(deviations, deviations)
 
 
-def _histograms(values: np.ndarray, slices: list[np.ndarray]) -> np.ndarray:
+def _histograms(slices: list[np.ndarray], values: np.ndarray) -> np.ndarray:
     counts = (np.bincount(_extract(values, bits), minlength=1 << HISTOGRAM_BITS) for bits in slices)
     return np.concatenate(list(counts))
 
@@ -163,8 +164,8 @@ def _by_distance(histogram: np.ndarray) -> np.ndarray:
 
 def _convolve(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Row by row, the distribution of the sum of two independent distances."""
-    sums = ((first[:, : total + 1] * second[:, total::-1]).sum(1) for total in range(MAX_RADIUS + 1))
-    return np.column_stack(list(sums))
+    ways = (first[:, : total + 1] * second[:, total::-1] for total in range(MAX_RADIUS + 1))
+    return np.column_stack([chances.sum(axis=1) for chances in ways])
 
 
 def _slices(part: np.ndarray) -> list[np.ndarray]:
@@ -175,7 +176,7 @@ def _extract(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return ((values[:, None] >> bits) & 1) @ (1 << np.arange(len(bits)))
 
 
-def _mask(bits) -> int:
+def _mask(bits: Iterable[int]) -> int:
     """The signed 64-bit integer that has these bits set."""
     unsigned = sum(1 << int(bit) for bit in bits)
     return unsigned - (unsigned >> 63 << 64)

@@ -28,7 +28,7 @@ def fit_selection_odds(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarr
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
-    """The share of positives among the unlabelled, from two histograms of a score, lowest bin first.
+    """The share of positives among the unlabelled, from two ascending histograms of a score.
 
     Above a threshold that no negative reaches, the unlabelled are as much rarer than the positives
     as that share. The threshold with the least upper confidence bound is used (Garg et al., 2021).
@@ -37,7 +37,7 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     positive = np.cumsum(positive_counts[::-1]) / n_positive
     unlabelled = np.cumsum(unlabelled_counts[::-1]) / n_unlabelled
     positive, unlabelled = positive[positive > 0], unlabelled[positive > 0]
-    slack = sum(math.sqrt(math.log(4 / RISK_OF_BOUND) / (2 * n)) for n in (n_positive, n_unlabelled))
+    slack = math.sqrt(math.log(4 / RISK_OF_BOUND) / 2) * (n_positive**-0.5 + n_unlabelled**-0.5)
     best = np.argmin((unlabelled + slack) / positive)
     return float(min(unlabelled[best] / positive[best], 1.0))
 

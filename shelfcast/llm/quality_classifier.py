@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.frames import aggregate, derive
+from shelfcast.functions.numeric import double_literal
 from shelfcast.llm.corpus import texts
 from shelfcast.llm.positive_unlabelled import estimate_prior, fit_selection_odds, minimise_risk
 from shelfcast.llm.text_statistics import NAMES, text_statistics
@@ -72,13 +73,14 @@ def fit_quality_model(
     positive, unlabelled = positive @ scaling, unlabelled @ scaling
 
     ranking = fit_selection_odds(positive, unlabelled)
-    prior = estimate_prior(*(_histogram(rows, scaling @ ranking) for rows in (trusted_features, features)))
+    histograms = (_histogram(rows, scaling @ ranking) for rows in (trusted_features, features))
+    prior = estimate_prior(*histograms)
     weights = scaling @ minimise_risk(positive, unlabelled, prior, start=ranking)
     return QualityModel(tuple(weights.tolist()), prior)
 
 
 def _features(batch: pa.RecordBatch) -> dict:
-    figures = np.sqrt([text_statistics(text) for text in utf8_list(batch["text"])], dtype=np.float32)
+    figures = np.sqrt(list(map(text_statistics, utf8_list(batch["text"]))), dtype=np.float32)
     return {"doc_id": batch["doc_id"], **dict(zip(NAMES, figures.T, strict=True))}
 
 
@@ -94,5 +96,6 @@ def _histogram(features: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def _score(weights: tuple[float, ...] | np.ndarray) -> str:
-    terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(weights, (*NAMES, "1"), strict=True))
+    factors = zip(map(double_literal, weights), (*NAMES, "1"), strict=True)
+    terms = (f"{weight} * {name}" for weight, name in factors)
     return f"(1 / (1 + exp(-({' + '.join(terms)}))))"

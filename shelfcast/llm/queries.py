@@ -91,7 +91,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 10-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in 10-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark).selectExpr(
         "doc_id",

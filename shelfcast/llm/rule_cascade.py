@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfcast.frames import aggregate
 from shelfcast.llm.corpus import quoted
 
 # A rule that seems to cost less than this share of scanning the sample is lost in the noise.
@@ -41,11 +40,12 @@ class Cascade:
     def fit(cls, sample: DataFrame, rules: Sequence[Rule]) -> "Cascade":
         """Time each rule on a stored sample, and count how the rules' rejections overlap."""
         verdicts = ", ".join(f"coalesce({rule.rejects}, false)" for rule in rules)
-        outcomes = aggregate(sample.selectExpr(f"array({verdicts}) AS rejected"), ["rejected"], n="count(*)")
-        counts = {tuple(row.rejected): row.n for row in outcomes.collect()}
+        outcomes = sample.selectExpr(f"array({verdicts}) AS verdicts").groupBy("verdicts").count()
+        counts = {tuple(outcome): n_rows for outcome, n_rows in outcomes.collect()}
         scan = _seconds(sample, "true")
         least = LEAST_MEASURABLE_COST * scan
-        return cls.ordered(rules, [max(_seconds(sample, r.rejects) - scan, least) for r in rules], counts)
+        costs = [max(_seconds(sample, rule.rejects) - scan, least) for rule in rules]
+        return cls.ordered(rules, costs, counts)
 
     @classmethod
     def ordered(
@@ -60,7 +60,8 @@ class Cascade:
         while waiting:
             rejected = {i: sum(n for verdicts, n in counts.items() if verdicts[i]) for i in waiting}
             best = max(waiting, key=lambda i: (rejected[i] / costs[i], -costs[i]))
-            steps.append(Step(rules[best], costs[best], rejected[best] / max(sum(counts.values()), 1)))
+            selectivity = rejected[best] / max(sum(counts.values()), 1)
+            steps.append(Step(rules[best], costs[best], selectivity))
             counts = {verdicts: n for verdicts, n in counts.items() if not verdicts[best]}
             waiting.remove(best)
         return cls(tuple(steps))

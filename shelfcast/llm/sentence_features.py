@@ -1,7 +1,6 @@
 """Sentences and the hashed words in them, for a whole batch of texts at once."""
 
 import re
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ SENTENCE_ENDS = ".!?\n"
 # A word also counts by its first bytes, so that what is learnt of it carries over to its forms.
 STEM_BYTES = (4, 6)
 
-_IN_WORD = np.array([code > 127 or chr(code) in string.ascii_letters + string.digits for code in range(256)])
+_IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 _ENDS_SENTENCE = np.array([chr(code) in SENTENCE_ENDS for code in range(256)])
 _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 

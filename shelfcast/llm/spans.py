@@ -11,8 +11,8 @@ def running(values: str, combine: str) -> str:
     """
     reaches = "transform(sequence(0, CAST(log2(size(items) + 1) AS INT)), p -> shiftleft(1, p))"
     step = f"IF(i < reach, total, {combine.format('totals[i - reach]', 'total')})"
-    passes = f"aggregate({reaches}, items, (totals, reach) -> transform(totals, (total, i) -> {step}))"
-    return let("items", values, passes)
+    one_pass = f"(totals, reach) -> transform(totals, (total, i) -> {step})"
+    return let("items", values, f"aggregate({reaches}, items, {one_pass})")
 
 
 def merged(spans: str) -> str:

@@ -33,6 +33,9 @@ ROW_COLUMNS = "id_key BIGINT, text_key BIGINT"
 # A stretch of candidate windows, by its document and its first word.
 WALK = (*ROW, "first")
 
+# The successor of an edge that has none. It matches no edge, and unlike null it is no hot key.
+NOWHERE = "~kmer"
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every row with ``n_words``, ``n_removed`` and ``kept_text``: its other words, space-joined.
@@ -81,7 +84,10 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     the addresses of the path's two ends is its length: no iteration is needed, however long it is.
     """
     exits = edges.selectExpr(
-        "coalesce(next, ~kmer) AS kmer", "n_walks", "origin AS exit_origin", "address AS exit_address"
+        f"coalesce(next, {NOWHERE}) AS kmer",
+        "n_walks",
+        "origin AS exit_origin",
+        "address AS exit_address",
     )
     joined = shuffle_join(edges.drop("next"), exits, ["kmer", "n_walks"], "full")
     ends = joined.where("address IS NULL OR exit_address IS NULL").selectExpr(
@@ -123,7 +129,7 @@ def _repeated_edges(steps: DataFrame) -> DataFrame:
     """
     placed = derive(steps, origin=f"shiftright(xxhash64({', '.join(ROW)}), 1)")
     edges = aggregate(
-        derive(placed, next="coalesce(next, ~kmer)"),
+        derive(placed, next=f"coalesce(next, {NOWHERE})"),
         ["kmer"],
         n_walks="count(*)",
         next="IF(min(next) = max(next), min(next), NULL)",
@@ -156,7 +162,8 @@ def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
     # Shorter grams give fewer runs to count, and longer ones fewer false candidates.
     runs = words.minimizers(window, gram=(window + 1) // 2)
     rows, starts = words.locate(runs.first_windows)
-    return _keys(batch, rows) | {"minimizer": runs.hashes, "start": starts, "n_windows": runs.n_windows}
+    found = {"minimizer": runs.hashes, "start": starts, "n_windows": runs.n_windows}
+    return _keys(batch, rows) | found
 
 
 def _walks(window: int, batch: pa.RecordBatch) -> dict:

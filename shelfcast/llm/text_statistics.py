@@ -20,11 +20,19 @@ BYTE_CLASSES = {
     "brackets": b"<>{}[]()",
 }
 
-WORD_FIGURES = ("repeated_words", "repeated_pairs", "stutter", "top_word", "repeated_lines", "brevity")
-
-NAMES = (*BYTE_CLASSES, *WORD_FIGURES)
-
-_MEMBERSHIP = np.array([[code in members for members in BYTE_CLASSES.values()] for code in range(256)], float)
+NAMES = (
+    *BYTE_CLASSES,
+    "repeated_words",
+    "repeated_pairs",
+    "stutter",
+    "top_word",
+    "repeated_lines",
+    "brevity",
+)
+
+_MEMBERSHIP = np.array(
+    [[code in members for members in BYTE_CLASSES.values()] for code in range(256)], float
+)
 
 
 def text_statistics(text: bytes) -> np.ndarray:

@@ -17,7 +17,13 @@ from shelfcast.llm.corpus import keyed, restored, texts
 from shelfcast.llm.fitting import sigmoid
 from shelfcast.llm.noisy_or import Bags, fit_noisy_or
 from shelfcast.llm.sentence_features import SentenceFeatures, sentence_spans
-from shelfcast.llm.workers import list_column, map_texts, places_in_runs, prepare_workers, text_batches
+from shelfcast.llm.workers import (
+    list_column,
+    map_texts,
+    places_in_runs,
+    prepare_workers,
+    text_batches,
+)
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
@@ -110,7 +116,7 @@ class ToxicityModel:
             own = slice(*np.searchsorted(bags.bags, [row, row + 1]))
             spans, bar = sentence_spans(column[row].as_py()), min(threshold, chances[own].max())
             numbered = zip(sentences[own] - text.first_sentences[row], chances[own], strict=True)
-            offending[row] = [(*spans[number], chance) for number, chance in numbered if chance >= bar]
+            offending[row] = [(*spans[no], chance) for no, chance in numbered if chance >= bar]
         columns = [pa.array(scores), pa.array(offending, pa.list_(SENTENCE))]
         return pa.StructArray.from_arrays(columns, ["score", "sentences"])
 
@@ -163,12 +169,17 @@ def _feature_counts(batch: pa.RecordBatch) -> dict:
     rows = np.tile(text.texts_of(text.sentences), len(text.hashes))
     pairs = np.sort(features.indices.to_numpy().astype(np.int64) << 32 | rows)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    numbers, is_toxic = pairs >> 32, batch["toxic"].to_numpy(zero_copy_only=False)[pairs & 0xFFFFFFFF]
-    count = partial(np.bincount, minlength=len(features.dictionary))
-    return {"feature": features.dictionary, "toxic": count(numbers[is_toxic]), "clean": count(numbers[~is_toxic])}
+    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs & 0xFFFFFFFF]
+    toxic, clean = (
+        np.bincount(pairs[of_class] >> 32, minlength=len(features.dictionary))
+        for of_class in (is_toxic, ~is_toxic)
+    )
+    return {"feature": features.dictionary, "toxic": toxic, "clean": clean}
 
 
-def _collect_bags(sample: DataFrame, lexicon: Lexicon, max_occurrences: int) -> tuple[Bags, np.ndarray]:
+def _collect_bags(
+    sample: DataFrame, lexicon: Lexicon, max_occurrences: int
+) -> tuple[Bags, np.ndarray]:
     schema = "doc_id BIGINT, toxic BOOLEAN, size INT, sentences ARRAY<INT>, features ARRAY<INT>"
     stored = materialize(map_texts(sample, partial(_bag_rows, lexicon), schema), "toxicity-bags")
     n_occurrences = aggregate(stored, [], n="coalesce(sum(size(features) + 1), 1)").first().n

@@ -37,7 +37,7 @@ class WordHashes:
         return cls(np.concatenate(hashes), offsets_of([len(some) for some in hashes]))
 
     def grams(self, size: int) -> np.ndarray:
-        """The hash of the ``size`` words from each position, whether or not they are of one text."""
+        """The hash of the ``size`` words from each position, also across the end of a text."""
         grams, covered = self.hashes, 1
         while covered < size:
             step = min(covered, size - covered)

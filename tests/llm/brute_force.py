@@ -147,8 +147,12 @@ def deduplicated_lines(docs, max_bits=3, min_similarity=Fraction(4, 5)):
 
 def secret_spans(docs):
     """The base kinds only."""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assign = (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    )
+    rules = [
+        ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     results = []
     for doc_id, text in docs:
         spans = sorted(
@@ -169,6 +173,8 @@ def rule_verdicts(docs):
         found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
         n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
         n_repeat = len(repeated_positions([found], 5)[0])
-        measures = (len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), n_repeat)
+        measures = (
+            len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), n_repeat
+        )
         results.append((doc_id, *measures, len(found) < 10 or 100 * n_repeat > 20 * len(found)))
     return results

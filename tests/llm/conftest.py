@@ -11,7 +11,9 @@ def odd_corpus(tmp_path_factory):
         tmp_path_factory.mktemp("odd-corpus"),
         ODD_ROWS,
         labels=[(7, 1, 1), (3, 0, 0), (16, 1, 0), (20, 1, 0), (21, None, None), (None, 1, 1)],
-        benchmark=[(10, PASSAGE), (9, PASSAGE[:120]), (9, "one"), (None, "end"), (4, None), (5, "!")],
+        benchmark=[
+            (10, PASSAGE), (9, PASSAGE[:120]), (9, "one"), (None, "end"), (4, None), (5, "!")
+        ],
     )
 
 
