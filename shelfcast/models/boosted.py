@@ -140,7 +140,8 @@ class _Booster:
             maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
             seed=settings.seed,
         )
-        return learner.fit(model_features(derive(self._rows.where("drawn > 0"), **hidden), features))
+        drawn = derive(self._rows.where("drawn > 0"), **hidden)
+        return learner.fit(model_features(drawn, features))
 
 
 def _importances(

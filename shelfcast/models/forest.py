@@ -13,14 +13,14 @@ from shelfcast.models.trees import HISTOGRAM_MEGABYTES_PER_TASK, TreeData, TreeM
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
-    """Predicts the mean over its trees, which lies within ``label_range``, that of the train set."""
+    """Predicts the mean over its trees, which lies within the train set's ``label_range``."""
 
     regressor_type = RandomForestRegressionModel
 
     label_range: Sequence[float | None] = (None, None)
 
     def _bounded(self, value: str) -> str:
-        """Only the rounding in taking the mean label off and adding it again can leave the range."""
+        """Only rounding, in taking the mean label off and adding it again, can leave the range."""
         least, greatest = map(double_literal, self.label_range)
         return f"least(greatest({value}, {least}), {greatest})"
 

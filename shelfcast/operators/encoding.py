@@ -44,7 +44,9 @@ def with_train_totals(series: DataFrame, calendar: Calendar) -> DataFrame:
     return means.drop("months", "first", "after")
 
 
-def target_means(series: DataFrame, names: Sequence[str], calendar: Calendar) -> dict[str, DataFrame]:
+def target_means(
+    series: DataFrame, names: Sequence[str], calendar: Calendar
+) -> dict[str, DataFrame]:
     """Fit the named means to series that carry train totals.
 
     The year and month means share one pass over the train months, which leaves a row per month.
@@ -54,7 +56,7 @@ def target_means(series: DataFrame, names: Sequence[str], calendar: Calendar) ->
 
 
 def target_mean(totals: DataFrame, name: str) -> DataFrame:
-    """One mean's key columns, ``n_rows`` and ``target_mean``. A key without train rows is absent."""
+    """One mean's keys, ``n_rows`` and ``target_mean``. A key without train rows is absent."""
     keys = TARGET_MEANS[name]
     trained = totals.where("n_train > 0")
     if keys == PAIR:

@@ -122,7 +122,7 @@ def unroll(series: DataFrame, calendar: Calendar, only: range | str | None = Non
 
     ``position`` is the row's index in ``months``, the series' kept months. ``cell_position`` is its
     index in ``cells``, or null for an empty cell; ``cell_positions`` holds those of all months.
-    ``only`` limits the rows that are made to a range of months, or to the position that it computes.
+    ``only`` limits the rows that are made to a range of months, or to the position it computes.
     """
     listed = derive(
         series,

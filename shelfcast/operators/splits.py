@@ -39,7 +39,7 @@ def labelled_rows_before(month: int, calendar: Calendar) -> str:
 
 
 def split_totals(series: DataFrame, calendar: Calendar, split: str) -> DataFrame:
-    """Per series, the ``n_rows`` and summed ``item_cnt`` that it gives a split, without unrolling."""
+    """Per series, the ``n_rows`` and summed ``item_cnt`` it gives a split, without unrolling."""
     months = calendar.months_of(split)
     first, after = (
         rows_before(month) if split == "holdout" else labelled_rows_before(month, calendar)

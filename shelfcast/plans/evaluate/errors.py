@@ -79,7 +79,7 @@ def largest_forecast_misses(
 
 
 def worst_misses(forecasts: DataFrame, per_shop: int) -> DataFrame:
-    """Spark applies the rank limit in every task before the shuffle, so a big shop costs no more."""
+    """The rank limit applies in every task before the shuffle, so a big shop costs no more."""
     misses = derive(forecasts, abs_error="abs(prediction - label)")
     worst_first = "PARTITION BY shop_id ORDER BY abs_error DESC, item_id, date_block_num"
     ranked = derive(misses, miss_rank=f"row_number() OVER ({worst_first})")

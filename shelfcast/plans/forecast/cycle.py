@@ -58,7 +58,8 @@ def close_month(
     calendar = replace(config.calendar, validation_start=validation_start, holdout_month=month)
 
     def write(draft: Location) -> None:
-        inputs, closes_at = ForecastInputs.read(spark, data_dir), closing_time(str(month), calendar.base_year)
+        inputs = ForecastInputs.read(spark, data_dir)
+        closes_at = closing_time(str(month), calendar.base_year)
         known = inputs.sales.where(f"date_block_num <= {month} AND received_at < {closes_at}")
         prepared = Preparation(
             replace(inputs, sales=known), replace(config, calendar=calendar), config.linear.features

@@ -39,6 +39,7 @@ def stacked_forecast(
     forecasts = outputs.table("model_forecasts", predict)
     blend = fit_linear(forecasts.where("split = 'validation'"), PREDICTIONS, scaled=False)
     terms = blend.raw_terms()
-    outputs.table("blend_weights", lambda: literal_table(spark, terms, "term STRING, weight DOUBLE"))
+    weights = literal_table(spark, terms, "term STRING, weight DOUBLE")
+    outputs.table("blend_weights", lambda: weights)
     logger.info("blend: %s", dict(terms))
     return blend.predict(forecasts)

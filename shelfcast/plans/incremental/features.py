@@ -85,7 +85,8 @@ class StoredFeatures:
 
     def build(self, sales: DataFrame, scope: Scope) -> None:
         """Store the features of every pair."""
-        arrivals, monthly = daily_arrivals(sales), materialize(monthly_rollup(sales, scope), "monthly")
+        arrivals = daily_arrivals(sales)
+        monthly = materialize(monthly_rollup(sales, scope), "monthly")
         pairs = panel_grid(monthly)
         part = item_part(pairs, pairs.count() * self._config.calendar.periods)
         self._table(part).merge(0, self._features(pairs, monthly, part), note=part)

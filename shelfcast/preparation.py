@@ -208,7 +208,9 @@ class Preparation:
     @stage
     def separate_sets(self) -> DataFrame:
         """``model_inputs`` as a plan for a caller that takes one set at a time."""
-        validation, scoring = concurrently(self.spark, lambda: self.validation, lambda: self.scoring)
+        validation, scoring = concurrently(
+            self.spark, lambda: self.validation, lambda: self.scoring
+        )
         return union_all([self.train, validation, scoring.select(*validation.columns)])
 
     def attach_to_requests(self, requests: DataFrame, per_pair: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ class KeyedTable:
             if later := [folder for stack in stacks for folder in stack[1:]]:
                 changes = self._scan(later)
                 changed = Lookup.stored(changes.select(*self.keys), *self.keys)
-                rows = union_all([self._newest(changes), changed.attach(rows, "anti", skewed=False)])
+                unchanged = changed.attach(rows, "anti", skewed=False)
+                rows = union_all([self._newest(changes), unchanged])
         return rows.where("NOT is_deleted").drop("is_deleted", "version")
 
     def _state(self) -> dict[str, Any]:

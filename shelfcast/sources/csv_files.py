@@ -71,7 +71,8 @@ def with_inferred_types(fields: DataFrame) -> DataFrame:
         END)"""
         for name, value in values.items()
     }
-    types = (INFERRED_TYPES[1 if w is None else w] for w in aggregate(numbered, [], **widths).first())
+    widest = aggregate(numbered, [], **widths).first()
+    types = ("DOUBLE" if width is None else INFERRED_TYPES[width] for width in widest)
     typed = (f"CAST({value} AS {kind})" for value, kind in zip(values.values(), types, strict=True))
     return numbered.selectExpr(*typed).toDF(*fields.columns)
 

@@ -74,8 +74,9 @@ class ForecastErrors(StreamJob):
         differences = derive(moved, **{name: difference(sql) for name, sql in PAIR_SHARES.items()})
         totals = self._totals.read()
         sums = {name: f"sum({name})" for name in totals.columns if name != "shop_id"}
+        totals = aggregate(union_all([totals, differences]), ["shop_id"], **sums)
         # The totals go first: a replay needs the pairs' old units for as long as those are not in.
-        self._totals.merge(batch_id + 1, aggregate(union_all([totals, differences]), ["shop_id"], **sums))
+        self._totals.merge(batch_id + 1, totals)
         self._sold.merge(batch_id, moved.select(*PAIR, "actual"))
 
     def _forecast_pairs(self) -> DataFrame:
