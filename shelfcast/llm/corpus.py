@@ -68,6 +68,16 @@ def store_counted(
     return store_narrow(counted, purpose, max_rows), size.get["n_rows"]
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, chosen by a hash of ``doc_id`` and so the same in every run.
+
+    Most rows are thinned out before the limit, or every partition would send that many.
+    """
+    rank = F.xxhash64("doc_id").bitwiseAND(2**62 - 1)
+    share = min(1.1 * max_rows / max(rows.count(), 1), 1)
+    return rows.where(rank < int(share * 2**62)).orderBy(rank, *rows.columns).limit(max_rows)
+
+
 def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add columns that are computed once per row, however they are used later.
 

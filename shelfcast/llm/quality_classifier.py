@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.frames import aggregate, derive
+from shelfcast.frames import aggregate
 from shelfcast.functions.numeric import double_literal
-from shelfcast.llm.corpus import texts
+from shelfcast.llm.corpus import bounded_sample, texts
 from shelfcast.llm.positive_unlabelled import estimate_prior, fit_selection_odds, minimise_risk
 from shelfcast.llm.text_statistics import NAMES, text_statistics
 from shelfcast.llm.workers import map_texts, utf8_list
@@ -85,8 +85,8 @@ def _features(batch: pa.RecordBatch) -> dict:
 
 
 def _sample(features: DataFrame, max_rows: int) -> np.ndarray:
-    rows = derive(features, rank="xxhash64(doc_id)").orderBy("rank", *NAMES).limit(max_rows)
-    return np.column_stack(rows.selectExpr(*NAMES, "1D").toArrow().columns)
+    rows = bounded_sample(features, max_rows).selectExpr(*NAMES, "1D")
+    return np.column_stack(rows.toArrow().columns)
 
 
 def _histogram(features: DataFrame, weights: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.frames import aggregate, derive
-from shelfcast.llm.corpus import keyed, restored, texts
+from shelfcast.llm.corpus import bounded_sample, keyed, restored, texts
 from shelfcast.llm.fitting import sigmoid
 from shelfcast.llm.noisy_or import Bags, fit_noisy_or
 from shelfcast.llm.sentence_features import SentenceFeatures, sentence_spans
@@ -126,14 +126,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Labels with a null in them are ignored, and a document with both labels counts as toxic. Unless
-    both classes occur, the model knows no words.
+    Labels with a null in them are ignored, and a document with both labels counts as toxic. Of rows
+    that share an id, the greatest text is used. Unless both classes occur, no word is learnt.
     """
     usable = labels.selectExpr("CAST(doc_id AS BIGINT)", "CAST(toxic AS INT) = 1 AS toxic").dropna()
-    chosen = aggregate(usable, ["doc_id"], toxic="max(toxic)")
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(limits.max_documents)
+    chosen = bounded_sample(aggregate(usable, ["doc_id"], toxic="max(toxic)"), limits.max_documents)
     sample = Lookup.computed(chosen, "doc_id").attach(texts(docs), "inner", skewed=False)
-    sample = materialize(sample, "toxicity-sample")
+    sample = materialize(aggregate(sample, ["doc_id", "toxic"], text="max(text)"), "labelled-texts")
 
     lexicon, log_ratios = _screen_features(sample, limits.max_features)
     bags, is_toxic = _collect_bags(sample, lexicon, limits.max_occurrences)
