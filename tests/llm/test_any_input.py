@@ -20,7 +20,8 @@ from tests.llm.corpora import frame, prose
 
 COLUMNS = {
     queries.token_blocks: "start:bigint,n_tokens:bigint,ids_crc32:bigint",
-    queries.secret_spans: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.secret_spans: "n_assign:bigint,n_access:bigint,n_hex:bigint,"
+    "base_sha256:string,spans:string",
     queries.rule_verdicts: "n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
     "n_repeat_words:bigint,base_failed:boolean,kept:boolean",
     queries.near_duplicates: "fingerprint:string,component_id:bigint",
@@ -45,7 +46,9 @@ def round_trip(docs):
 
 
 def decontaminated(docs):
-    items = literal_table(docs.sparkSession, [(1, "absent", 0)], "item_id INT, text STRING, window INT")
+    items = literal_table(
+        docs.sparkSession, [(1, "absent", 0)], "item_id INT, text STRING, window INT"
+    )
     return drop_contaminated(docs, items)
 
 
@@ -92,7 +95,9 @@ def test_other_columns_are_ignored(wide_docs, operator):
     assert sorted(operator(wide_docs).collect()) == sorted(operator(narrow).collect())
 
 
-@pytest.mark.parametrize("query", [queries.secret_spans, queries.rule_verdicts, queries.deduplicated_lines])
+@pytest.mark.parametrize(
+    "query", [queries.secret_spans, queries.rule_verdicts, queries.deduplicated_lines]
+)
 def test_sql_operators_need_no_python_on_the_executors(spark, odd_corpus, monkeypatch, query):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
     assert query(spark, odd_corpus).collect()

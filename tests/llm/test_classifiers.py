@@ -30,7 +30,9 @@ def is_held_out(doc_id):
 def test_held_out_rows_are_classified_well(spark, larger_sample_dir, label):
     scores = CLASSIFIERS[label](spark, larger_sample_dir).toPandas()
     assert scores.held_out.equals(scores.doc_id.map(is_held_out))
-    rows = scores[scores.held_out].merge(pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pandas())
+    rows = scores[scores.held_out].merge(
+        pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pandas()
+    )
     recalls = (rows.predicted == rows[label]).groupby(rows[label]).mean()
     assert len(recalls) == 2 and recalls.min() > 0.85
 
@@ -42,7 +44,9 @@ def test_held_out_labels_do_not_move_a_score(spark, sample_dir, tmp_path, label)
         for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     ]
     flipped = write_corpus(tmp_path, read_pairs(sample_dir, "documents"), labels)
-    assert_same_table(*(CLASSIFIERS[label](spark, d).select("doc_id", "score") for d in (flipped, sample_dir)))
+    assert_same_table(
+        *(CLASSIFIERS[label](spark, d).select("doc_id", "score") for d in (flipped, sample_dir))
+    )
 
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
@@ -66,7 +70,9 @@ def test_prior_and_boundary_are_found_without_negative_labels(prior):
     truth = chance.random(8000) < prior
     positive, unlabelled = rows(np.ones(3000)), rows(truth)
     ranking = fit_selection_odds(positive, unlabelled)
-    histograms = (np.histogram(sigmoid(x @ ranking), 200, (0, 1))[0] for x in (positive, unlabelled))
+    histograms = (
+        np.histogram(sigmoid(x @ ranking), 200, (0, 1))[0] for x in (positive, unlabelled)
+    )
     estimate = estimate_prior(*histograms)
     assert estimate == approx(prior, abs=0.03)
     weights = minimise_risk(positive, unlabelled, estimate, ranking)
@@ -84,7 +90,9 @@ def test_one_offending_sentence_is_found_in_a_long_text(spark, limits):
         return ". ".join(sentences)
 
     docs = [(n, text(10, chance.sample(INSULTS, n % 3 == 0))) for n in range(400)]
-    labels = literal_table(spark, [(n, n % 3 == 0) for n in range(400)], "doc_id BIGINT, toxic BOOLEAN")
+    labels = literal_table(
+        spark, [(n, n % 3 == 0) for n in range(400)], "doc_id BIGINT, toxic BOOLEAN"
+    )
     model = fit_toxicity_model(frame(spark, docs), labels, limits)
 
     long_text = f"{text(150)}!\nİ say, Snagwit 🎁? {text(150)}"

@@ -13,7 +13,9 @@ from tests.tables import rows_of
 
 def test_overlap_equals_brute_force(spark, corpus):
     docs, items = read_pairs(corpus, "documents"), read_pairs(corpus, "benchmark")
-    assert_rows(queries.benchmark_overlap(spark, corpus), brute_force.benchmark_overlap(docs, items))
+    assert_rows(
+        queries.benchmark_overlap(spark, corpus), brute_force.benchmark_overlap(docs, items)
+    )
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -22,7 +24,9 @@ def test_repetitive_texts_with_a_full_filter_and_no_broadcast(spark, tmp_path, m
     chance = random.Random(0)
 
     def text(n_words):
-        return "".join(chance.choice("aAé") + chance.choice([" ", "-", ".\n"]) for _ in range(n_words))
+        return "".join(
+            chance.choice("aAé") + chance.choice([" ", "-", ".\n"]) for _ in range(n_words)
+        )
 
     docs = [(n, text(n)) for n in range(120)]
     items = [(n, text(n)) for n in range(6, 25)]

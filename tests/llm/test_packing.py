@@ -20,8 +20,8 @@ from tests.llm.corpora import read_pairs
 
 def sequence_lengths(packed):
     """Checks on the way that each sequence is filled from 0 without gaps."""
-    lengths = []
-    for _, pieces in groupby(packed.orderBy("sequence_id", "offset").collect(), lambda p: p.sequence_id):
+    ordered, lengths = packed.orderBy("sequence_id", "offset").collect(), []
+    for _, pieces in groupby(ordered, lambda piece: piece.sequence_id):
         lengths.append(0)
         for piece in pieces:
             assert piece.offset == lengths[-1]
@@ -55,7 +55,9 @@ def test_pieces_hold_all_tokens_with_little_padding(spark, corpus):
 
 
 def test_copies_of_one_row_spread_over_lots(spark):
-    pieces = spark.range(3000).selectExpr("7L AS doc_id", "0L AS start", "4L AS length", "1 AS offset")
+    pieces = spark.range(3000).selectExpr(
+        "7L AS doc_id", "0L AS start", "4L AS length", "1 AS offset"
+    )
     packed = pack_pieces(pieces, window=16, windows_per_lot=75)
     assert sum(sequence_lengths(packed)) == 12_000
     lots = packed.groupBy(packed.sequence_id % 10).count().collect()
@@ -70,7 +72,9 @@ def test_a_piece_longer_than_the_window_is_refused(spark):
 @pytest.mark.parametrize(("last", "padding"), [([8, 9], []), ([7, 8, 9], [99] * 5)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, last, padding):
     docs = [[1] * 7, [2], last]
-    rows = [(i, 0, len(ids), len(ids), np.array(ids, "<u4").tobytes()) for i, ids in enumerate(docs)]
+    rows = [
+        (i, 0, len(ids), len(ids), np.array(ids, "<u4").tobytes()) for i, ids in enumerate(docs)
+    ]
     packed = pack_pieces(literal_table(spark, rows, PIECES), window=8)
     sequences = sorted(assemble_sequences(packed, window=8, pad_id=99).collect())
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [

@@ -31,7 +31,9 @@ def test_measures_equal_brute_force(spark, corpus):
 
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):
-    docs = frame(spark, enumerate([*JUNK.values(), prose(0, 40)])).selectExpr("*", f"{WORDS} AS words")
+    docs = frame(
+        spark, enumerate([*JUNK.values(), prose(0, 40)])
+    ).selectExpr("*", f"{WORDS} AS words")
     names = ", ".join(f"IF({rule.rejects}, '{rule.name}', NULL)" for rule in RULES)
     rejections = rows_of(docs.selectExpr("doc_id", f"array_compact(array({names})) AS names"))
     assert [names for _, names in rejections] == [*([name] for name in JUNK), []]
@@ -61,7 +63,11 @@ def test_order_is_by_remaining_rejections_per_cost():
 
 
 def test_the_sample_puts_a_rule_that_rejects_first(spark):
-    rules = [Rule("never", "text = 'absent'"), Rule("unknown", "NULL > 0"), Rule("short", "size(words) < 2")]
+    rules = [
+        Rule("never", "text = 'absent'"),
+        Rule("unknown", "NULL > 0"),
+        Rule("short", "size(words) < 2"),
+    ]
     assert fit_cascade(frame(spark, [(1, "a"), (2, "b c")]), rules).steps[0].rule.name == "short"
 
 

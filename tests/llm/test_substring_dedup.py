@@ -42,7 +42,13 @@ def test_a_large_group_of_near_copies_and_passages_at_the_limit(spark):
 def test_a_path_ends_where_a_walk_joins_or_leaves(spark):
     edges = literal_table(
         spark,
-        [(1, 2, 2, 0, 10), (2, 2, 3, 0, 11), (3, 3, 4, 0, 12), (4, 3, None, 0, 13), (5, 2, 9, 0, 14)],
+        [
+            (1, 2, 2, 0, 10),
+            (2, 2, 3, 0, 11),
+            (3, 3, 4, 0, 12),
+            (4, 3, None, 0, 13),
+            (5, 2, 9, 0, 14),
+        ],
         "kmer BIGINT, n_walks BIGINT, next BIGINT, origin BIGINT, address BIGINT",
     )
     assert rows_of(compact_paths(edges)) == [(1, 2), (3, 2), (5, 1)]
