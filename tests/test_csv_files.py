@@ -88,7 +88,9 @@ def test_the_same_bytes_read_the_same_as_one_file_or_as_many(spark, tmp_path, te
 
 
 def test_types_are_inferred_without_a_layout(spark, file_with):
-    text = f'day,id,a.b,huge,none,text\n2013-01-02,+1,NaN,{2**63},NA,1d\n"NA",-2,-Infinity,1e3,"",2\n'
+    text = (
+        f'day,id,a.b,huge,none,text\n2013-01-02,+1,NaN,{2**63},NA,1d\n"NA",-2,-Infinity,1e3,"",2\n'
+    )
     table = csv_scan(spark, file_with(text))
     assert [kind for _, kind in table.dtypes] == "string bigint double double double string".split()
     assert rows_of(table) == [

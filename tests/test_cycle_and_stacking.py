@@ -24,14 +24,17 @@ def test_each_run_sees_only_the_sales_known_at_its_close(spark, tmp_path):
 
     history = monthly_forecast_cycle(spark, data_with("all", known + later), str(history_dir))
     config = ForecastConfig(calendar=Calendar(validation_start=26, holdout_month=31))
+    at_the_close = holdout_month_forecast(spark, data_with("known", known), config)
     assert_same_table(
         history.where("forecast_month = 32").select("request_id", "prediction"),
-        holdout_month_forecast(spark, data_with("known", known), config).select("request_id", "prediction"),
+        at_the_close.select("request_id", "prediction"),
     )
     assert history.count() == 3 * len(tables["forecast_requests"])
     assert set(rows_of(history.where("forecast_month = 34"), "actual_units")) == {(None,)}
     sold = history.where("forecast_month < 34 AND actual_units IS DISTINCT FROM 0")
-    assert rows_of(sold.drop("request_id", "prediction")) == [*[(32, 0, 0, 4)] * 2, (33, 1, 1, None)]
+    assert rows_of(sold.drop("request_id", "prediction")) == [
+        *[(32, 0, 0, 4)] * 2, (33, 1, 1, None)
+    ]
 
     before = files_in(history_dir)
     monthly_forecast_cycle(spark, data_with("other", later), str(history_dir))

@@ -135,7 +135,9 @@ def test_a_batch_reads_a_bounded_number_of_folders_however_many_came_before(
 ):
     n_batches, n_folders, scan = 30, [], Versions.scan
     sales = [sale(33, n % 4, n % 12, 5.0, 9.0, days_late=n_batches - n) for n in range(n_batches)]
-    files = [(n, "sales", sales[0][-1], f"{SALES_HEADER}\nx,0,{n % 25},1,1,1") for n in range(n_batches)]
+    files = [
+        (n, "sales", sales[0][-1], f"{SALES_HEADER}\nx,0,{n % 25},1,1,1") for n in range(n_batches)
+    ]
     arrivals = {"daily_sales": sales, "csv_files": files}
 
     def counted(versions, schema, folders):
@@ -173,7 +175,9 @@ def test_a_few_pairs_open_only_their_parts_of_a_stored_table(spark, tmp_path, se
 @pytest.mark.usefixtures("as_if_huge")
 def test_streamed_sales_are_only_ever_shuffled_by_cell(spark, awkward_dir, tmp_path, capsys):
     stream = Stream(spark, RollupStream, awkward_dir, tmp_path)
-    stream.land(arrow_table("daily_sales", [sale(4, 0, 1, 5.0, 1.0)] * 50 + [sale(4, 1, 2, 5.0, 1.0)]))
+    stream.land(
+        arrow_table("daily_sales", [sale(4, 0, 1, 5.0, 1.0)] * 50 + [sale(4, 1, 2, 5.0, 1.0)])
+    )
     job = RollupStream.create(stream.folder, awkward_dir)
     query = job.start(read_arrivals(spark, str(stream.landing), "daily_sales"))
     query.awaitTermination()

@@ -194,7 +194,9 @@ def test_outlier_reports(spark, data_dir):
         (1, 11, 1, 3, 5.5, -1, 6, 0, 2, -1, 25),
     ]
     sweep = rows_of(outliers.outlier_bound_sweep(spark, data_dir, CONFIG))
-    some = {(5, 100_000, 27, 5, 24, 51), (20, 400_000, 29, 3, 50, 25), (40, 1_600_000, 31, 1, 76, -1)}
+    some = {
+        (5, 100_000, 27, 5, 24, 51), (20, 400_000, 29, 3, 50, 25), (40, 1_600_000, 31, 1, 76, -1)
+    }
     assert len(sweep) == 15 and some < set(sweep)
 
 
@@ -232,7 +234,9 @@ def test_gaps_and_ranges_of_the_features(spark, data_dir):
 
 
 def test_naive_forecasts(spark, data_dir):
-    sums = {"last_month": (79, 19), "pair_mean": (57, 15), "train_mean": (220 / 9, 12), "zero": (35, 9)}
+    sums = {
+        "last_month": (79, 19), "pair_mean": (57, 15), "train_mean": (220 / 9, 12), "zero": (35, 9)
+    }
     assert rows_of(errors.baseline_errors(spark, data_dir, CONFIG)) == [
         approx((name, 7, sqrt(squares / 7), absolute / 7, 1 - squares / (164 / 7)))
         for name, (squares, absolute) in sums.items()
