@@ -15,9 +15,11 @@ STEPS = 200
 RATE = 0.3
 START_BIAS = -8.0
 
-# What a unit of weight costs in log likelihood, in the first pass and in the second. The first
-# selects the features; a high cost in the second would drop those that others make redundant.
-PENALTIES = (0.5, 0.05)
+# What a unit of weight costs in log likelihood. In the second pass it falls with the square of the
+# feature's evidence, so that chance features go and redundant but well-attested ones stay.
+FIRST_PENALTY = 0.5
+SECOND_PENALTY_RANGE = (0.03, 0.3)
+CHANCE_EVIDENCE = 4.0
 
 # In each step, this share of the instances of positive bags is hidden. Otherwise a bag's most
 # obvious instance would explain its label, and nothing would be learnt from the others.
@@ -48,14 +50,20 @@ class Bags:
         return excess + self.sizes * softplus(bias)
 
 
-def fit_noisy_or(bags: Bags, labels: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_noisy_or(
+    bags: Bags, labels: np.ndarray, start: np.ndarray, evidence: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The non-negative weights and the bias under which the bags' ``labels`` are likeliest.
 
+    Each feature has a ``start`` weight, and ``evidence``: its own log likelihood ratio.
+
     When dropout hides all that makes a bag positive, the bias and chance features take the blame,
     and would add up over a long negative bag. So a second pass credits each positive bag with the
     chance that this happened, which the first pass's weights can tell.
     """
     random = np.random.default_rng(0)
+    doubts = (CHANCE_EVIDENCE / np.maximum(evidence, 1)) ** 2
+    penalties = (FIRST_PENALTY, np.clip(doubts, *SECOND_PENALTY_RANGE))
     n_unlisted = bags.sizes - np.bincount(bags.bags, minlength=len(labels))
 
     def gradient(parameters: np.ndarray, is_second_pass: bool) -> np.ndarray:
@@ -72,7 +80,7 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, start: np.ndarray) -> tuple[np.
         by_logit = by_hazard[bags.bags] * sigmoid(logits)
         by_weight = np.bincount(bags.features, (by_logit * in_view)[bags.instances], len(weights))
         by_bias = by_logit.sum() + by_hazard @ n_unlisted * sigmoid(bias)
-        return np.append(by_weight + PENALTIES[is_second_pass], by_bias)
+        return np.append(by_weight + penalties[is_second_pass], by_bias)
 
     fitted, lower_bounds = np.append(start, START_BIAS), np.append(np.zeros(len(start)), -np.inf)
     for is_second_pass in (False, True):

@@ -134,20 +134,20 @@ def fit_toxicity_model(
     sample = Lookup.computed(chosen, "doc_id").attach(texts(docs), "inner", skewed=False)
     sample = materialize(aggregate(sample, ["doc_id", "toxic"], text="max(text)"), "labelled-texts")
 
-    lexicon, log_ratios = _screen_features(sample, limits.max_features)
-    bags, is_toxic = _collect_bags(sample, lexicon, limits.max_occurrences)
-    weights, bias = fit_noisy_or(bags, is_toxic, start=log_ratios)
-    return ToxicityModel(Lexicon(lexicon.hashes[weights > 0]), weights[weights > 0], bias)
+    hashes, log_ratios, evidence = _screen_features(sample, limits.max_features)
+    bags, is_toxic = _collect_bags(sample, Lexicon(hashes), limits.max_occurrences)
+    weights, bias = fit_noisy_or(bags, is_toxic, log_ratios, evidence)
+    return ToxicityModel(Lexicon(hashes[weights > 0]), weights[weights > 0], bias)
 
 
-def _screen_features(sample: DataFrame, max_features: int) -> tuple[Lexicon, np.ndarray]:
-    """The features with the highest likelihood ratio, and how much likelier they are if toxic."""
+def _screen_features(sample: DataFrame, max_features: int) -> list[np.ndarray]:
+    """The best features' hashes, how much likelier each is if toxic, and the evidence for that."""
     counts = map_texts(sample, _feature_counts, "feature BIGINT, toxic INT, clean INT")
     counts = aggregate(counts, ["feature"], toxic="sum(toxic)", clean="sum(clean)")
     counts = materialize(counts.where("toxic + clean > 1"), "feature-counts")
     toxic, clean = aggregate(counts, [], toxic="sum(toxic)", clean="sum(clean)").first()
     if not toxic or not clean:
-        return Lexicon(np.zeros(0, np.int64)), np.zeros(0)
+        return [np.zeros(0, np.int64)] * 3
 
     share = f"{toxic / (toxic + clean)!r}D"
     rated = derive(
@@ -157,8 +157,8 @@ def _screen_features(sample: DataFrame, max_features: int) -> tuple[Lexicon, np.
         log_ratio=f"ln((toxic / {share} + 1) / (clean / (1 - {share}) + 1))",
     )
     best = rated.orderBy(F.desc("evidence"), "feature").limit(max_features)
-    best = best.select("feature", "log_ratio").toArrow().sort_by("feature")
-    return Lexicon(best["feature"].to_numpy()), best["log_ratio"].to_numpy()
+    best = best.select("feature", "log_ratio", "evidence").toArrow().sort_by("feature")
+    return [column.to_numpy() for column in best.columns]
 
 
 def _feature_counts(batch: pa.RecordBatch) -> dict:
