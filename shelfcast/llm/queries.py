@@ -119,15 +119,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """``packed_pieces`` for any documents."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces that ``packed_pieces`` places, with their token ids, for any documents."""
     pieces = cut_pieces(docs, Vocabulary.load(docs.sparkSession, "word_bpe_49k.json", END_ID))
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:

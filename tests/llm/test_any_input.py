@@ -8,6 +8,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.line_dedup import drop_repeated_lines
 from shelfcast.llm.near_dedup import drop_near_duplicates
+from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.quality_classifier import quality_features
 from shelfcast.llm.quality_rules import assess_quality
 from shelfcast.llm.secret_scan import scan_secrets
@@ -45,6 +46,10 @@ def round_trip(docs):
     return read_token_blocks(docs.sparkSession, store)
 
 
+def packed(docs):
+    return pack_pieces(queries.checksummed_pieces(docs))
+
+
 def decontaminated(docs):
     items = literal_table(
         docs.sparkSession, [(1, "absent", 0)], "item_id INT, text STRING, window INT"
@@ -89,7 +94,7 @@ def test_other_columns_are_carried_along_unless_they_are_replaced(wide_docs, ope
     assert {first.text, second.text} == {prose(1, 40), prose(2, 40)}
 
 
-@pytest.mark.parametrize("operator", [round_trip, queries.packing_plan, quality_features])
+@pytest.mark.parametrize("operator", [round_trip, packed, quality_features])
 def test_other_columns_are_ignored(wide_docs, operator):
     narrow = wide_docs.select("doc_id", "text")
     assert sorted(operator(wide_docs).collect()) == sorted(operator(narrow).collect())
