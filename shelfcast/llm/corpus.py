@@ -10,7 +10,7 @@ from shelfcast.sinks.scratch import materialize
 ROW = ("id_key", "text_key")
 
 # A word as most operators see it: a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 
 NO_ID = 2**63 - 1
 

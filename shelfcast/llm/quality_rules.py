@@ -1,10 +1,10 @@
 """Heuristic rules that tell running text from junk, tried as a cascade. All of it runs as SQL."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfcast.frames import derive
 from shelfcast.llm.corpus import WORD, derive_once, keyed, let, restored, texts
 from shelfcast.llm.rule_cascade import Cascade, Rule
 from shelfcast.sinks.scratch import materialize
@@ -14,17 +14,20 @@ SAMPLE_ROWS = 2000
 
 REPEAT_WINDOW = 5
 
-WORDS = f"regexp_extract_all(text, r'{WORD}', 0)"
-LINES = rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')"
+# What every rule may read besides ``text``. A line counts only if it has a word.
+PARTS = {
+    "words": f"regexp_extract_all(text, r'{WORD}', 0)",
+    "lines": rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')",
+}
 
 
 def _characters(members: str) -> str:
     """SQL for the number of characters of ``text`` that are in a class."""
-    return f"(length(text) - length(regexp_replace(text, r'[{members}]+', '')))"
+    return f"length(concat_ws('', regexp_extract_all(text, r'[{members}]+', 0)))"
 
 
 def _lines_like(pattern: str) -> str:
-    return f"size(filter({LINES}, line -> line RLIKE r'{pattern}'))"
+    return f"size(filter(lines, line -> line RLIKE r'{pattern}'))"
 
 
 def _repeat_words() -> str:
@@ -42,41 +45,38 @@ def _repeat_words() -> str:
         WHEN {n_distinct} > size(words) - {REPEAT_WINDOW} THEN 0 ELSE {covered} END"""
 
 
-# SQL over ``text`` and its ``words``.
+# A rule may use these by name as well.
 MEASURES = {
     "n_words": "size(words)",
     "word_chars": "length(concat_ws('', words))",
     "n_symbols": _characters("#*$%&|<>"),
-    "n_dup_lines": let("lines", LINES, "size(lines) - size(array_distinct(lines))"),
+    "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": _repeat_words(),
 }
 
-MIN_WORDS = 10
-MAX_REPEAT_PERCENT = 20
-
 BASE_RULES = (
-    Rule("too_short", f"size(words) < {MIN_WORDS}"),
-    Rule("repeated_windows", f"100L * {_repeat_words()} > {MAX_REPEAT_PERCENT}L * size(words)"),
+    Rule("too_short", "n_words < 10"),
+    Rule("repeated_windows", "100L * n_repeat_words > 20L * n_words"),
 )
 
 # Mostly after Rae et al. (2021), without the rules that only suit English.
 RULES = (
-    Rule("symbols", f"{MEASURES['n_symbols']} > 0.1D * size(words)"),
-    Rule("word_length", f"try_divide({MEASURES['word_chars']}, size(words)) NOT BETWEEN 2 AND 15"),
-    Rule("duplicate_lines", f"{MEASURES['n_dup_lines']} > 0.5D * size({LINES})"),
-    Rule("letterless_words", r"size(filter(words, w -> w NOT RLIKE r'\p{L}')) > 0.3D * size(words)"),
+    Rule("symbols", "n_symbols > 0.1D * n_words"),
+    Rule("word_length", "try_divide(word_chars, n_words) NOT BETWEEN 2 AND 15"),
+    Rule("duplicate_lines", "n_dup_lines > 0.5D * size(lines)"),
+    Rule("letterless_words", r"size(filter(words, w -> w NOT RLIKE r'\p{L}')) > 0.3D * n_words"),
     Rule("capitals", _characters(r"\p{Lu}") + " > 0.3D * length(text)"),
-    Rule("stutter", "size(filter(words, (w, i) -> w = get(words, i - 1))) > 0.3D * size(words)"),
-    Rule("bullet_lines", _lines_like(r"^\s*[-*•]\s") + f" > 0.9D * size({LINES})"),
-    Rule("trailing_off", _lines_like(r"(\.\.\.|…)\s*$") + f" > 0.3D * size({LINES})"),
+    Rule("stutter", "size(filter(words, (w, i) -> w = get(words, i - 1))) > 0.3D * n_words"),
+    Rule("bullet_lines", _lines_like(r"^\s*[-*•]\s") + " > 0.9D * size(lines)"),
+    Rule("trailing_off", _lines_like(r"(?s)^.*+(?<=\.\.\.\s?|…\s?)") + " > 0.3D * size(lines)"),
     Rule("placeholder", "text RLIKE '(?i)lorem ipsum'"),
 )
 
 
 def fit_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> Cascade:
-    """Order rules over ``text`` and ``words`` by what they do on about ``sample_rows`` rows."""
+    """Order rules by what they do on about ``sample_rows`` rows whose measures are known."""
     sample = texts(docs).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    return Cascade.fit(materialize(derive(sample, words=WORDS), "rule-sample"), rules)
+    return Cascade.fit(materialize(_measured(sample), "rule-sample"), rules)
 
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -86,17 +86,28 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``rules``, and are kept if they pass it. A null or empty text measures 0 and fails. Each row is
     judged by its own text, whether or not its id is null or repeated.
     """
-    rejection = fit_cascade(docs, rules).first_rejection()
-    measures = {name: f"CAST({sql} AS BIGINT)" for name, sql in MEASURES.items()}
-    rows = derive(
-        derive_once(derive_once(keyed(docs), words=WORDS), **measures),
-        base_failed=f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
+    base_failed = " OR ".join(rule.rejects for rule in BASE_RULES)
+    return restored(
+        _measured(keyed(docs)),
+        **{name: f"CAST({name} AS BIGINT)" for name in MEASURES},
+        base_failed=base_failed,
+        kept=f"IF({base_failed}, false, ({fit_cascade(docs, rules).first_rejection()}) IS NULL)",
     )
-    kept = f"NOT base_failed AND ({rejection}) IS NULL"
-    return restored(rows, **{name: name for name in (*MEASURES, "base_failed")}, kept=kept)
 
 
 def drop_junk(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + RULES) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, measuring no more of a row than it takes to decide."""
-    passes = f"({fit_cascade(docs, rules).first_rejection()}) IS NULL"
-    return restored(keyed(docs).where(let("words", WORDS, passes)))
+    """The rows that ``assess_quality`` keeps, measuring no more of each than it takes to decide."""
+    rejection = fit_cascade(docs, [_measuring_itself(rule) for rule in rules]).first_rejection()
+    return restored(derive_once(keyed(docs), **PARTS).where(f"({rejection}) IS NULL"))
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    return derive_once(derive_once(rows, **PARTS), **MEASURES)
+
+
+def _measuring_itself(rule: Rule) -> Rule:
+    """The same rule, with the cost of the measures that it uses as part of its own."""
+    rejects = rule.rejects
+    for name in sorted(MEASURES.keys() & set(re.findall(r"\w+", rule.rejects))):
+        rejects = let(name, MEASURES[name], rejects)
+    return Rule(rule.name, rejects)

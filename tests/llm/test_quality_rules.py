@@ -1,8 +1,16 @@
 """Measures are exact, junk goes, prose stays, and the cascade stops at the first rejection."""
 
+from shelfcast.frames import derive
 from shelfcast.llm import queries
 from shelfcast.llm.corpus import read_table
-from shelfcast.llm.quality_rules import RULES, WORDS, assess_quality, drop_junk, fit_cascade
+from shelfcast.llm.quality_rules import (
+    MEASURES,
+    PARTS,
+    RULES,
+    assess_quality,
+    drop_junk,
+    fit_cascade,
+)
 from shelfcast.llm.rule_cascade import Cascade, Rule
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows, frame, prose, read_pairs
@@ -31,9 +39,8 @@ def test_measures_equal_brute_force(spark, corpus):
 
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):
-    docs = frame(
-        spark, enumerate([*JUNK.values(), prose(0, 40)])
-    ).selectExpr("*", f"{WORDS} AS words")
+    docs = derive(frame(spark, enumerate([*JUNK.values(), prose(0, 40)])), **PARTS)
+    docs = derive(docs, **MEASURES)
     names = ", ".join(f"IF({rule.rejects}, '{rule.name}', NULL)" for rule in RULES)
     rejections = rows_of(docs.selectExpr("doc_id", f"array_compact(array({names})) AS names"))
     assert [names for _, names in rejections] == [*([name] for name in JUNK), []]
