@@ -14,6 +14,7 @@ NUMBER_FORMS = {
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_UNCLOSED = r'"(?:[^"]++|"")*+\z'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -24,6 +25,12 @@ def records_of(text: str) -> str:
     return f"regexp_extract_all(coalesce({body}, ''), r'{_RECORD}', 0)"
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that begins a record stops before its last field's closing quote."""
+    unclosed = rf"\A{BYTE_ORDER_MARK}?+(?:(?!{_UNCLOSED}){_FIELD},)*+{_UNCLOSED}"
+    return f"""contains({line}, '"') AND {line} RLIKE r'{unclosed}'"""
+
+
 def fields_of(record: str) -> str:
     """The fields of a record, still quoted."""
     with_quotes = f"regexp_extract_all({record} || ',', r'({_QUOTED}[^,]*+),', 1)"

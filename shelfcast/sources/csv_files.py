@@ -1,11 +1,15 @@
 """CSV files on a file system, read by header name into declared or inferred types."""
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate
-from shelfcast.functions.csv_text import BYTE_ORDER_MARK, null_if_missing
+from shelfcast.functions.csv_text import BYTE_ORDER_MARK, ends_inside_quotes, null_if_missing
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.sources.layouts import HEADER_TYPES, REQUESTS, Layout, column_name
 
@@ -31,7 +35,7 @@ def csv_scan(spark: SparkSession, path: str, layout: Layout | None = None) -> Da
 
     With a ``layout``, its columns may come in any order, others are ignored, and a malformed number
     fails the read. Without one, types are inferred. Empty, NA and NaN fields are missing values.
-    The layout alone says whether fields may hold line breaks; without one, they may.
+    Quoted fields may hold line breaks.
     """
     if layout is None:
         return with_inferred_types(csv_fields(spark, path, multi_line=True))
@@ -49,13 +53,27 @@ def request_scan(spark: SparkSession, path: str) -> DataFrame:
 def csv_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """The fields as text, under their header names.
 
-    If ``multi_line``, quoted fields may hold line breaks, and each file is streamed by one task.
-    Otherwise every line is a record, and files are split among tasks whatever they hold.
+    If ``multi_line``, each file is streamed by one task. Otherwise files are split among tasks by
+    lines, except one with a line that ends inside a quoted field, whose record that would break.
+    So how a file is read depends on its own bytes, never on its size or on the files beside it.
     """
     if not Location(spark, path).exists():
         raise InputError(f"missing input file {path}")
-    fields = spark.read.options(multiLine=multi_line, **READ_OPTIONS).csv(path)
-    return fields.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in fields.columns))
+
+    def read(paths: list[str], whole_files: bool) -> DataFrame:
+        fields = spark.read.options(multiLine=whole_files, **READ_OPTIONS).csv(paths)
+        names = (name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in fields.columns)
+        return fields.toDF(*names)
+
+    if multi_line:
+        return read([path], whole_files=True)
+    lines = spark.read.text(path)
+    broken = lines.where(ends_inside_quotes("value")).selectExpr("input_file_name() AS uri")
+    if not (whole := {row.uri for row in broken.distinct().collect()}):
+        return read([path], whole_files=False)
+    groups = {True: whole, False: set(lines.inputFiles()) - whole}
+    tables = (read(list(map(_literal_path, uris)), mode) for mode, uris in groups.items() if uris)
+    return reduce(lambda top, bottom: top.unionByName(bottom), tables)
 
 
 def with_inferred_types(fields: DataFrame) -> DataFrame:
@@ -82,6 +100,10 @@ def as_delivered(table: DataFrame, layout: Layout) -> DataFrame:
     return table.selectExpr(*(f"{column_name(name)} AS `{name}`" for name in layout.headers))
 
 
+def _literal_path(uri: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def _typed(header: str, layout: Layout) -> str:
     value, sql_type = null_if_missing(f"`{header}`"), HEADER_TYPES[header]
     if sql_type != "STRING":

@@ -31,8 +31,8 @@ def column_name(header: str) -> str:
 class Layout:
     """One kind of file: its usual name, the table it fills, its headers and its unique column.
 
-    ``multi_line`` says that it has free text, whose quoted fields may hold line breaks. Such a file
-    cannot be split among tasks, so a large one should be delivered as a folder of parts.
+    ``multi_line`` says that it has free text, in which quoted line breaks are to be expected. Such
+    a file is not split among tasks, so a large one should be delivered as a folder of parts.
     """
 
     kind: str

@@ -11,7 +11,7 @@ from shelfcast.frames import literal_table
 from shelfcast.plans.ingest.inferred import load_inferred
 from shelfcast.sinks.outputs import Outputs
 from shelfcast.sources.csv_files import as_delivered, csv_scan, request_scan
-from shelfcast.sources.layouts import ITEMS, LAYOUTS, REQUESTS, SALES, SHOPS
+from shelfcast.sources.layouts import ITEMS, LAYOUTS, SALES, SHOPS
 from tests.tables import INF, rows_of
 
 
@@ -25,11 +25,10 @@ def file_with(tmp_path):
     return write
 
 
-@pytest.mark.parametrize(("note", "multi_line"), [("plain", False), ('"two\r\nlines"', True)])
-def test_headers_may_be_marked_quoted_reordered_and_extended(spark, file_with, note, multi_line):
+@pytest.mark.parametrize("note", ["plain", '"two\r\nlines"'])
+def test_headers_may_be_marked_quoted_reordered_and_extended(spark, file_with, note):
     text = f'\N{BYTE ORDER MARK}"item_id",note,ID,shop_id\r\n5,{note},1,NA\r\n\r\n"",x,2,NaN'
-    requests = csv_scan(spark, file_with(text), replace(REQUESTS, multi_line=multi_line))
-    assert rows_of(requests) == [(1, None, 5), (2, None, None)]
+    assert rows_of(request_scan(spark, file_with(text))) == [(1, None, 5), (2, None, None)]
 
 
 @pytest.mark.parametrize(
@@ -63,6 +62,16 @@ def test_a_sales_file_is_split_among_tasks_even_with_a_stray_quote(spark, file_w
     assert rows_of(sales.groupBy("sale_date").count()) == [('5" disc', 1), ("x", 1000)]
 
 
+def test_a_quoted_line_break_keeps_only_its_own_file_whole(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    header = f"{','.join(SALES.headers)}\n"
+    (tmp_path / "large [1].csv").write_text(header + '"a,""b",0,1,2,3.5,1\n' * 1000)
+    (tmp_path / "odd 2%.csv").write_text(header + '"c,""\nd",0,1,2,3.5,1\n')
+    sales = csv_scan(spark, str(tmp_path), SALES)
+    assert sales.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert rows_of(sales.groupBy("sale_date").count()) == [('a,"b', 1000), ('c,"\nd', 1)]
+
+
 # These irregular files are made up for the test.
 @pytest.mark.parametrize("multi_line", [False, True])
 @pytest.mark.parametrize(
