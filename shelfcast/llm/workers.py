@@ -60,6 +60,8 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for rows in runs_within(sizes, 2 * BATCH_BYTES):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow's allocator would hold on to its high-water mark.
+        pa.default_memory_pool().release_unused()
 
 
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
