@@ -188,7 +188,7 @@ def _with_words(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _groups(suspects: DataFrame, buckets: str, matching: LineMatching) -> Lookup:
     """The connected components of all links among the suspects."""
-    symbols = Lookup.stored(suspects.select("line_key", "symbols"), "line_key")
+    symbols = suspects.select("line_key", "symbols")
     members = _with_slice_count(suspects.selectExpr("line_key", "fingerprint", buckets), matching)
     members = derive(members, slice="pmod(line_key, n_slices)")
 
@@ -225,12 +225,12 @@ def _pairs_across_chains(members: DataFrame, matching: LineMatching) -> DataFram
     return pairs.selectExpr("a.line_key AS a", "b.line_key AS b")
 
 
-def _verified(pairs: DataFrame, symbols: Lookup, matching: LineMatching) -> DataFrame:
-    """The pairs of line keys ``a`` and ``b`` whose words are similar enough."""
+def _verified(pairs: DataFrame, symbols: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs of line keys ``a`` and ``b`` whose words are similar. No text is broadcast."""
     pairs = materialize(pairs.distinct(), "line-pairs")
     for end in ("a", "b"):
-        table = symbols.table.toDF(end, f"{end}_symbols")
-        pairs = Lookup(table, (end,), symbols.is_small).attach(pairs, "inner")
+        table = symbols.toDF(end, f"{end}_symbols")
+        pairs = Lookup(table, (end,), is_small=False).attach(pairs, "inner")
     longer = "greatest(length(a_symbols), length(b_symbols))"
     max_edits = f"CAST({longer} - ceil({longer} * {matching.min_similarity}BD) AS INT)"
     return pairs.where(f"levenshtein(a_symbols, b_symbols, {max_edits}) >= 0").select("a", "b")
