@@ -105,18 +105,26 @@ def _fingerprinted_lines(rows: DataFrame) -> DataFrame:
     """The place, ``line_key`` (a hash of the words) and ``fingerprint`` of each line with words."""
     lines = rows.selectExpr(*ROW, f"posexplode({LINES}) AS (line_no, line)")
     by = [*ROW, "line_no", "line_key"]
-    hashed = derive(derive(lines, words=WORDS), line_key="xxhash64(words)")
-    words = hashed.selectExpr(*by, "explode(array_distinct(words)) AS word")
+    hashed = derive(
+        derive(lines, words=WORDS), line_key="xxhash64(words)", words="array_distinct(words)"
+    )
+    # A row carries three words, whose votes on each bit are added up into a low and a high bit.
+    triples = derive(
+        derive(hashed, at="explode(IF(size(words) > 0, sequence(0, size(words) - 1, 3), NULL))"),
+        n_words="least(size(words) - at, 3)",
+        **{f"h{i}": f"IF(at + {i} < size(words), xxhash64(words[at + {i}]), 0L)" for i in range(3)},
+    )
+    added = derive(triples, low="h0 ^ h1 ^ h2", high="(h0 & h1) | (h2 & (h0 | h1))")
 
     # Each sum counts two bits at once, in its two halves. The bias then carries a half into its
     # bit 30 just if that bit is set in most of the words.
     halves = f"{1 << 32 | 1}L"
-    votes = {f"votes{bit}": f"sum(shiftright(hash, {bit}) & {halves})" for bit in range(32)}
+    vote = "(shiftright(low, {0}) & {1}) | shiftleft(shiftright(high, {0}) & {1}, 1)"
     counted = aggregate(
-        derive(words, hash="xxhash64(word)"),
+        added,
         by,
-        bias=f"({2**30 - 1} - count(*) DIV 2) * {halves}",
-        **votes,
+        bias=f"({2**30 - 1} - sum(n_words) DIV 2) * {halves}",
+        **{f"votes{bit}": f"sum({vote.format(bit, halves)})" for bit in range(32)},
     )
     bits = (f"shiftleft(shiftright(votes{bit} + bias, 30) & {halves}, {bit})" for bit in range(32))
     return counted.selectExpr(*by, f"{' | '.join(bits)} AS fingerprint")
