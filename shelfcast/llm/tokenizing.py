@@ -18,13 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfcast.llm.workers import binary_column, flat_bytes, list_column, offsets_of
+from shelfcast.llm.word_hashes import mix
+from shelfcast.llm.workers import binary_column, flat_bytes, list_column, offsets_of, places_in_runs
 
 # About 40 bytes each. Beyond this many, the half that was used longest ago is forgotten.
 MAX_REMEMBERED_PIECES = 1_500_000
 
 PIECES_PER_CALL = 256
 
+SIEVE_BITS = 22
+
 SPACES, PUNCTUATION = b" \n", b".,!?;:"
 
 # Tokenizer steps that are known to treat the text on the two sides of a cut independently.
@@ -78,15 +81,14 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._may_cut = _allows_cuts(json.loads(definition))
         self._capacity = capacity
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._pieces, self._ids = _Runs(np.uint8), _Runs(np.uint32)
+        self._hashes = np.zeros(0, np.uint32)
         self._idle_batches = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special ones added, and each text's offset."""
         if not self._may_cut:
-            whole = self._tokenize(texts)
-            return whole.values.to_numpy(), whole.offsets.to_numpy().astype(np.int64)
+            return self._tokenize(texts)
         data, text_offsets = flat_bytes(texts)
         is_cut = _token_boundaries(data)
         is_cut[text_offsets] = True
@@ -98,36 +100,77 @@ class PieceEncoder:
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, tokenizing and remembering the new ones."""
-        # This way round, the hash table is built on the batch and not on all that is remembered.
-        wanted_as = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
-        slots = np.full(len(pieces), -1)
-        slots[wanted_as[wanted]] = wanted
+        # A sieve of the batch's hashes leaves few remembered pieces whose bytes must be compared.
+        hashes, sieve = _sieve_hashes(pieces), np.zeros(1 << SIEVE_BITS, bool)
+        sieve[hashes] = True
+        likely = np.flatnonzero(sieve.take(self._hashes))
+        known = binary_column(*self._pieces.filled()).take(likely)
+        found = pc.index_in(pieces, value_set=known).fill_null(-1)
+        slots = np.append(likely, -1)[found.to_numpy()]
         new = pieces.filter(slots < 0)
-        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        new_ids = self._tokenize(new.cast(pa.string()))
 
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new.cast(pa.string()))])
+        self._hashes = np.append(self._hashes, hashes[slots < 0])
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces.extend(*flat_bytes(new))
+        self._ids.extend(*new_ids)
         self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
-        self._idle_batches[wanted] = 0
-        ids = self._ids.take(slots)
+        self._idle_batches[slots] = 0
+        ids = list_column(*self._ids.filled()).take(slots)
         self._forget_oldest()
         return ids
 
     def _forget_oldest(self) -> None:
-        while len(self._pieces) > self._capacity or self._pieces.nbytes > 20 * self._capacity:
+        while len(self._pieces) > self._capacity or self._pieces.n_values > 20 * self._capacity:
             recent = np.argsort(self._idle_batches)[: len(self._pieces) // 2]
-            self._pieces, self._ids = self._pieces.take(recent), self._ids.take(recent)
-            self._idle_batches = self._idle_batches[recent]
+            self._pieces.keep(recent)
+            self._ids.keep(recent)
+            self._hashes, self._idle_batches = self._hashes[recent], self._idle_batches[recent]
 
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+    def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [], []
         for first in range(0, len(pieces), PIECES_PER_CALL):
             some = pieces[first : first + PIECES_PER_CALL].to_pylist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             sizes += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-        return list_column(np.array(ids, np.uint32), offsets_of(sizes))
+        return np.array(ids, np.uint32), offsets_of(sizes)
+
+
+class _Runs:
+    """Runs of numbers in buffers with room to spare, so that adding a few does not copy all."""
+
+    def __init__(self, dtype: type) -> None:
+        self._values, self._offsets, self._n_runs = np.zeros(0, dtype), np.zeros(1, np.int32), 0
+
+    def __len__(self) -> int:
+        return self._n_runs
+
+    @property
+    def n_values(self) -> int:
+        return int(self._offsets[self._n_runs])
+
+    def filled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The values and the offsets, valid until the next change."""
+        return self._values[: self.n_values], self._offsets[: self._n_runs + 1]
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._values = _written(self._values, self.n_values, values)
+        self._offsets = _written(self._offsets, self._n_runs, offsets + self.n_values)
+        self._n_runs += len(offsets) - 1
+
+    def keep(self, runs: np.ndarray) -> None:
+        kept, self._n_runs = list_column(*self.filled()).take(runs), 0
+        self.extend(kept.values.to_numpy(), kept.offsets.to_numpy())
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    stop = start + len(values)
+    if stop > len(buffer):
+        buffer, old = np.empty(2 * stop, buffer.dtype), buffer
+        buffer[:start] = old[:start]
+    buffer[start:stop] = values
+    return buffer
 
 
 @lru_cache(maxsize=1)
@@ -135,6 +178,14 @@ def _encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
+def _sieve_hashes(pieces: pa.Array) -> np.ndarray:
+    """A cheap hash of each non-empty piece: the sum of its scrambled bytes and their places."""
+    data, offsets = flat_bytes(pieces)
+    places = places_in_runs(np.diff(offsets))[1].astype(np.uint64)
+    sums = np.add.reduceat(mix(places << np.uint64(8) | data, places), offsets[:-1])
+    return (sums >> np.uint64(64 - SIEVE_BITS)).astype(np.uint32)
+
+
 def _allows_cuts(definition: dict) -> bool:
     def steps(name: str, parts: str) -> list[dict]:
         return definition[name].get(parts, [definition[name]]) if definition.get(name) else []
