@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import aggregate, derive
+from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.session import shuffle_partitions
 from shelfcast.sinks.scratch import materialize
 
@@ -34,6 +34,10 @@ MAX_SHORT_ROWS = 20_000
 
 FIELD_BYTES = 8
 
+# A key sets two bits in one 64-bit word of a Bloom filter. At this load, 40% of other keys pass.
+MAX_KEYS_PER_FILTER_WORD = 32
+FILTER_WORD_BYTES = 3 * FIELD_BYTES
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -97,6 +101,20 @@ class Lookup:
         join = salted_join if skewed else shuffle_join
         return join(facts, self.table, self.keys, how)
 
+    def attach_sparse(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
+        """``attach`` a stored table to facts of which most have no match.
+
+        In place of a table that is too large, a Bloom filter of its keys is broadcast, within the
+        same limit, and only the facts that pass it are shuffled. A left or anti join reads
+        ``facts`` a second time for the others. With too many keys for that, all facts are shuffled.
+        """
+        max_words = _broadcast_limit(facts) // FILTER_WORD_BYTES
+        if self.is_small or (n_keys := self.table.count()) > max_words * MAX_KEYS_PER_FILTER_WORD:
+            return self.attach(facts, how, skewed)
+        passing, others = _sift(facts, self.table, self.keys, max(min(n_keys, max_words), 1))
+        joined = self.attach(passing, how, skewed)
+        return union_all([joined, others]) if how in ("left", "anti") else joined
+
 
 def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
     """Whether ``n_rows`` rows of a table of numbers stay within the broadcast limit."""
@@ -131,13 +149,32 @@ def salted_join(
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
     n_salts = f"IF({is_hot}, {max(shuffle_partitions(spark), MIN_SALTS)}, 1)"
-    # Equal keys hash alike only if their types are equal too.
-    alike = derive(table, **{key: f"CAST({key} AS {dict(facts.dtypes)[key]})" for key in keys})
+    alike = _with_key_types(table, facts, keys)
     salted = derive(facts, salt=f"pmod(hash({spread_by}), {n_salts})")
     repeated = derive(alike, salt=f"explode(sequence(0, {n_salts} - 1))")
     return shuffle_join(salted, repeated, [*keys, "salt"], how).drop("salt")
 
 
+def _sift(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], n_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The facts whose keys may be in ``table``, and those whose keys are not."""
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({hashed}, 12), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6))
+    members = derive(_with_key_types(table, facts, keys), filter_word=word)
+    words = aggregate(members, ["filter_word"], filter_bits=f"bit_or({bits})")
+    probed = derive(facts, filter_word=word, key_bits=bits)
+    probed = probed.join(F.broadcast(words), "filter_word", "left")
+    passes = F.expr("coalesce(filter_bits, 0L) & key_bits = key_bits")
+    return probed.where(passes).select(*facts.columns), probed.where(~passes).select(*facts.columns)
+
+
+def _with_key_types(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if their types are equal too."""
+    return derive(table, **{key: f"CAST({key} AS {dict(facts.dtypes)[key]})" for key in keys})
+
+
 def _frequent_values(frame: DataFrame, value: str, min_rows: int) -> list[int]:
     counts = aggregate(frame.selectExpr(f"{value} AS value"), ["value"], n_rows="count(*)")
     hottest = counts.where(f"n_rows >= {min_rows}").orderBy(F.desc("n_rows"))

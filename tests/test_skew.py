@@ -8,7 +8,14 @@ import pytest
 from pytest import approx
 
 from shelfcast.frames import aggregate, derive, literal_table
-from shelfcast.operators.lookup import BROADCAST_SETTING, MAX_SHORT_ROWS, Lookup, salted_join
+from shelfcast.operators.lookup import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    MAX_SHORT_ROWS,
+    Lookup,
+    salted_join,
+    shuffle_join,
+)
 from shelfcast.operators.ordering import number_stored_rows, sort_rows
 from shelfcast.operators.panel import panel_grid
 from shelfcast.operators.quantiles import exact_quantiles, running_total, value_counts
@@ -59,6 +66,35 @@ def test_an_id_splits_a_hot_key_that_arrives_in_one_partition(spark, names):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("limit", [-1, 240, 10**6])
+def test_sparse_lookup_equals_a_plain_join_at_any_limit(facts, names, set_conf, how, limit):
+    set_conf(BROADCAST_SETTING, limit)
+    set_conf(HOT_KEY_SETTING, 1000)
+    joined = Lookup.stored(names, "key").attach_sparse(facts, how)
+    assert_same_table(joined, facts.join(names, "key", how))
+
+
+def test_sparse_lookup_shuffles_few_facts_without_a_match(spark, names, set_conf, monkeypatch):
+    set_conf(BROADCAST_SETTING, 2400)
+    shuffled = []
+
+    def counting_join(left, *arguments):
+        shuffled.append(left.count())
+        return shuffle_join(left, *arguments)
+
+    monkeypatch.setattr("shelfcast.operators.lookup.shuffle_join", counting_join)
+    joined = Lookup.stored(names, "key").attach_sparse(spark.range(20_000).toDF("key"))
+    assert joined.count() == 20_000
+    assert 300 <= sum(shuffled) < 1000
+
+
+@pytest.mark.usefixtures("as_if_huge", "uncoalesced")
+def test_sparse_lookup_splits_the_hot_key(facts, names, set_conf):
+    set_conf(BROADCAST_SETTING, 2400)
+    assert largest_share(Lookup.stored(names, "key").attach_sparse(facts, "inner")) < 0.3
+
+
 def test_long_text_counts_against_the_broadcast_limit(names, set_conf):
     set_conf(BROADCAST_SETTING, 50_000)
     assert Lookup.stored(names, "key").is_small
