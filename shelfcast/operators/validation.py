@@ -12,37 +12,42 @@ from shelfcast.frames import aggregate, aggregate_to_rows, derive, union_all
 from shelfcast.functions.months import iso_date, month_number_of
 from shelfcast.operators.lookup import Lookup, shuffle_join
 from shelfcast.operators.panel import in_calendar
+from shelfcast.sinks.scratch import materialize
 
 
 def check_sales(
     sales: DataFrame, catalog: DataFrame, shops: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """Missing and unknown keys, unusable measures and dates, and repeated rows."""
+    """Missing and unknown keys, unusable measures and dates, and repeated rows.
+
+    The sales are scanned once, for their faults per shop and item.
+    """
     distinct = derive(aggregate(sales, SALE, copies="count(*)"), day=iso_date("sale_date"))
     dated_month = month_number_of("day", calendar.base_year)
-    own_checks = _tally(
-        distinct,
-        null_key=_rows_where("date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL"),
-        month_out_of_range=_rows_where(f"NOT {in_calendar(calendar)}"),
-        bad_price=_rows_where("item_price IS NULL OR item_price <= 0"),
-        missing_units=_rows_where("item_cnt_day IS NULL"),
-        bad_date=_rows_where("day IS NULL"),
-        month_mismatch=_rows_where(f"{dated_month} <> date_block_num"),
-        repeated_sale="copies - 1",
-    )
+    faults = {
+        "null_key": _rows_where("date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL"),
+        "month_out_of_range": _rows_where(f"NOT {in_calendar(calendar)}"),
+        "bad_price": _rows_where("item_price IS NULL OR item_price <= 0"),
+        "missing_units": _rows_where("item_cnt_day IS NULL"),
+        "bad_date": _rows_where("day IS NULL"),
+        "month_mismatch": _rows_where(f"{dated_month} <> date_block_num"),
+        "repeated_sale": "copies - 1",
+    }
+    totals = {name: f"sum({n_bad})" for name, n_bad in faults.items()}
+    pairs = materialize(aggregate(distinct, PAIR, **totals, copies="sum(copies)"), "pair-faults")
     unknown = _rows_where("id IS NOT NULL AND is_known IS NULL")
     return union_all(
         [
-            own_checks,
-            _tally(_ids_in_use(sales, shops, "shop_id"), unknown_shop=unknown),
-            _tally(_ids_in_use(sales, catalog, "item_id"), unknown_item=unknown),
+            _tally(pairs, **{name: name for name in faults}),
+            _tally(_ids_in_use(pairs, shops, "shop_id"), unknown_shop=unknown),
+            _tally(_ids_in_use(pairs, catalog, "item_id"), unknown_item=unknown),
         ]
     )
 
 
 def check_catalog(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """Items whose category is missing or unknown."""
-    used = _ids_in_use(catalog, categories, "item_category_id")
+    used = _ids_in_use(derive(catalog, copies="1L"), categories, "item_category_id")
     return _tally(used, bad_category=_rows_where("is_known IS NULL"))
 
 
@@ -58,8 +63,8 @@ def check_requests(requests: DataFrame, catalog: DataFrame, shops: DataFrame) ->
     )
 
 
-def _ids_in_use(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    used = aggregate(rows.selectExpr(f"{key} AS id"), ["id"], copies="count(*)")
+def _ids_in_use(counted: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    used = aggregate(counted.withColumnRenamed(key, "id"), ["id"], copies="sum(copies)")
     known = dimension.selectExpr(f"{key} AS id", "true AS is_known")
     return shuffle_join(used, known, ["id"], "left")
 

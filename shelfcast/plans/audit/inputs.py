@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.frames import aggregate, derive, union_all
 from shelfcast.functions.months import closing_time
@@ -9,6 +10,7 @@ from shelfcast.operators import profiling
 from shelfcast.operators.panel import within_calendar
 from shelfcast.operators.sales import Scope, scope_to_requests
 from shelfcast.operators.validation import check_catalog, check_requests, check_sales
+from shelfcast.sinks.scratch import materialize
 from shelfcast.sources.layouts import LAYOUTS
 from shelfcast.sources.tables import ForecastInputs, read_as_stored, read_sales, read_table
 
@@ -40,14 +42,16 @@ def input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize(inputs: ForecastInputs, categories: DataFrame, scope: Scope) -> DataFrame:
-    """The row of ``input_summary`` for tables from any source."""
-    sales = inputs.sales
+    """The row of ``input_summary`` for tables from any source. The sales are scanned once."""
+    pairs = aggregate(inputs.sales, PAIR, n_rows="count(*)", date_block_num="max(date_block_num)")
+    pairs = materialize(pairs, "pair-counts")
+    n_sales, n_columns = "coalesce(sum(n_rows), 0)", len(inputs.sales.columns)
     return profiling.side_by_side(
-        sales.selectExpr("count(*) AS n_sales", f"{len(sales.columns)}L AS n_sales_columns"),
-        scope_to_requests(sales, scope).selectExpr("count(*) AS n_scoped_sales"),
+        aggregate(pairs, [], n_sales=n_sales, n_sales_columns=f"{n_columns}L"),
+        aggregate(scope_to_requests(pairs, scope), [], n_scoped_sales=n_sales),
         categories.selectExpr("count(*) AS n_categories"),
         inputs.requests.selectExpr("count(*) AS n_requests"),
-        profiling.key_maxima(sales, ["shop_id", "date_block_num", "item_id"]),
+        profiling.key_maxima(pairs, ["shop_id", "date_block_num", "item_id"]),
         profiling.key_maxima(inputs.catalog, ["item_category_id"]),
     )
 

@@ -45,6 +45,11 @@ def test_dense_rows_come_from_code_that_gets_compiled(labelled, plan_of, set_con
     assert 0 < max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
 
 
+@pytest.mark.parametrize("name", ["validate_inputs", "input_summary"])
+def test_audits_report_from_stored_counts_and_not_from_the_sales(spark, sample_dir, plan_of, name):
+    assert "daily_sales" not in plan_of(BATCH_JOBS[name](spark, sample_dir))
+
+
 def test_rollup_scans_the_sales_once_and_only_the_columns_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(BATCH_JOBS["monthly_rollup"](spark, sample_dir))
     (scan,) = (line for line in plan.splitlines() if "daily_sales" in line)
