@@ -83,19 +83,20 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     groups = _groups(materialize(suspects, "suspect-lines"), buckets, matching)
 
     is_linked = Lookup(groups.table.toDF("line_key", "group"), ("line_key",), groups.is_small)
-    repeated = is_linked.attach(lines, skewed=False).where("recurs OR group IS NOT NULL")
+    repeated = is_linked.attach_sparse(lines, skewed=False).where("recurs OR group IS NOT NULL")
     repeated = repeated.selectExpr("line_key", "coalesce(group, line_key) AS group", "first")
     repeated = store_narrow(repeated, "repeated-lines", n_lines)
     keepers = aggregate(repeated, ["group"], first="min(first)").select("first.*")
 
-    recurring = Lookup.stored(repeated.select("line_key"), "line_key").attach(occurrences, "semi")
+    is_repeated = Lookup.stored(repeated.select("line_key"), "line_key")
+    recurring = is_repeated.attach_sparse(occurrences, "semi")
     spare = Lookup.computed(keepers, *ROW, "line_no").attach(recurring, "anti", skewed=False)
     return spare.select(*ROW, "line_no")
 
 
 def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
     removed = aggregate(repeated_lines(docs, matching), ROW, removed="collect_list(line_no)")
-    rows = Lookup.computed(removed, *ROW).attach(keyed(docs), skewed=False)
+    rows = Lookup.computed(removed, *ROW).attach_sparse(keyed(docs), skewed=False)
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), no -> lines[no])"
     joined = let("lines", LINES, rf"array_join({kept}, '\n')")
     return derive(rows, kept_text=f"IF(removed IS NULL, row.text, {joined})")
@@ -164,7 +165,7 @@ def _near_another(lines: DataFrame, buckets: str, matching: LineMatching) -> Dat
         "semi",
     )
     keys = near.select("line_key").union(members.where("n_slices > 1").select("line_key"))
-    return Lookup.computed(keys.distinct(), "line_key").attach(lines, "semi", skewed=False)
+    return Lookup.computed(keys.distinct(), "line_key").attach_sparse(lines, "semi", skewed=False)
 
 
 def _close(matching: LineMatching) -> str:
@@ -182,7 +183,7 @@ def _with_words(lines: DataFrame, rows: DataFrame) -> DataFrame:
         ROW,
         lines="collect_list(struct(line_no, fingerprint))",
     ).selectExpr(*ROW, "lines.line_no AS line_nos", "lines.fingerprint AS fingerprints")
-    fetched = Lookup.computed(wanted, *ROW).attach(rows, "inner", skewed=False)
+    fetched = Lookup.computed(wanted, *ROW).attach_sparse(rows, "inner", skewed=False)
     picked = let(
         "lines",
         LINES,
