@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     has no words, and a null or repeated ``doc_id`` makes no difference.
     """
     covered = Lookup.computed(repeated_spans(docs, window), *ROW)
-    rows = covered.attach(keyed(docs), skewed=False)
+    rows = covered.attach_sparse(keyed(docs), skewed=False)
     rows = derive_once(rows, words=f"regexp_extract_all(text, r'{WORD}', 0)")
     gaps = """zip_with(array_prepend(ends, 0), array_append(starts, size(words)),
         (first, stop) -> slice(words, first + 1, stop - first))"""
@@ -62,7 +62,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = keyed(docs).select(*ROW, "text")
     candidates = Lookup.computed(_candidate_windows(rows, window), *ROW)
     walks = map_texts(
-        candidates.attach(rows, "inner", skewed=False),
+        candidates.attach_sparse(rows, "inner", skewed=False),
         partial(_walks, window),
         f"{ROW_COLUMNS}, first INT, kmers ARRAY<BIGINT>, text BINARY",
     )
@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     steps = steps.selectExpr(*WALK, "step", "kmer", "get(kmers, step + 1) AS next")
 
     paths = Lookup.computed(compact_paths(_repeated_edges(steps)), "kmer")
-    traversals = derive(paths.attach(steps, "inner"), stop=f"step + n_edges + {window - 1}")
+    traversals = derive(paths.attach_sparse(steps, "inner"), stop=f"step + n_edges + {window - 1}")
     found = aggregate(_verified(traversals, walks), ROW, found="collect_set(struct(start, end))")
     return derive(found, found=spans.merged("found")).select(*ROW, "found.*")
 
@@ -154,7 +154,8 @@ def _verified(traversals: DataFrame, walks: DataFrame) -> DataFrame:
 def _recurring(stored: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys another row has too."""
     counts = aggregate(stored, keys, n_rows="count(*)")
-    return Lookup.computed(counts.where("n_rows > 1").drop("n_rows"), *keys).attach(stored, "semi")
+    recurring = Lookup.computed(counts.where("n_rows > 1").drop("n_rows"), *keys)
+    return recurring.attach_sparse(stored, "semi")
 
 
 def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
