@@ -113,7 +113,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows in which ``find_overlap`` finds nothing."""
     hit = find_overlap(docs, benchmark, window).passages.select(*ROW).distinct()
-    return restored(Lookup.computed(hit, *ROW).attach(keyed(docs), "anti", skewed=False))
+    return restored(Lookup.computed(hit, *ROW).attach_sparse(keyed(docs), "anti", skewed=False))
 
 
 def _common_words(first: str, second: str) -> str:

@@ -58,7 +58,7 @@ def drop_near_duplicates(
         n_rows="count(*)",
     )
     surplus = Lookup.computed(verdicts.where("NOT is_keeper OR n_rows > 1").drop("n_rows"), *ROW)
-    rows = surplus.attach(keyed(docs), skewed=False)
+    rows = surplus.attach_sparse(keyed(docs), skewed=False)
     kept = rows.where("is_keeper IS NULL")
     if not surplus.table.where("is_keeper").isEmpty():
         kept = kept.union(rows.where("is_keeper").dropDuplicates(list(ROW)))
