@@ -1,5 +1,7 @@
 """What holds for all operators: empty tables, other columns, and where Python may run."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.token_blocks import read_token_blocks, write_token_blocks
 from shelfcast.llm.tokenizing import Vocabulary
 from shelfcast.llm.toxicity import fit_toxicity_model
+from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import scratch_folder
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import ODD_ROWS, PASSAGE, frame, prose
 
 COLUMNS = {
     queries.token_blocks: "start:bigint,n_tokens:bigint,ids_crc32:bigint",
@@ -50,13 +53,15 @@ def packed(docs):
     return pack_pieces(queries.checksummed_pieces(docs))
 
 
-def decontaminated(docs):
-    items = literal_table(
-        docs.sparkSession, [(1, "absent", 0)], "item_id INT, text STRING, window INT"
-    )
+def decontaminated(docs, item="absent"):
+    items = literal_table(docs.sparkSession, [(1, item, 0)], "item_id INT, text STRING, window INT")
     return drop_contaminated(docs, items)
 
 
+def without_passage(docs):
+    return decontaminated(docs, PASSAGE)
+
+
 def toxicity(docs):
     return fit_toxicity_model(docs, docs.selectExpr("*", "0 AS toxic")).score(docs)
 
@@ -100,6 +105,28 @@ def test_other_columns_are_ignored(wide_docs, operator):
     assert sorted(operator(wide_docs).collect()) == sorted(operator(narrow).collect())
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        scan_secrets,
+        drop_near_duplicates,
+        without_passage,
+        drop_repeated_lines,
+        remove_repeated_passages,
+    ],
+)
+def test_bloom_filters_in_place_of_broadcasts_change_no_result(spark, monkeypatch, operator):
+    docs = frame(spark, ODD_ROWS).withColumn("filter_word", F.lit("mine"))
+    expected = sorted(map(repr, operator(docs).collect()))
+    attach = Lookup.attach_sparse
+
+    def as_if_large(lookup, *arguments, **options):
+        return attach(replace(lookup, is_small=False), *arguments, **options)
+
+    monkeypatch.setattr(Lookup, "attach_sparse", as_if_large)
+    assert sorted(map(repr, operator(docs).collect())) == expected
+
+
 @pytest.mark.parametrize(
     "query", [queries.secret_spans, queries.rule_verdicts, queries.deduplicated_lines]
 )
