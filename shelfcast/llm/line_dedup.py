@@ -1,24 +1,33 @@
 """Removing lines that recur, exactly or nearly, anywhere in a corpus. All of it runs as SQL.
 
-1. Each line is normalised to its words and gets a 64-bit SimHash of the distinct ones.
-2. Lines that differ in few bits agree on whole blocks of bits, and meet in those blocks' buckets.
+1. Each line is normalised to its words, and the distinct ones are ranked from rare to common.
+2. A line goes into the buckets of more of its rarest words than edits may take from it, so similar
+   lines always meet in a bucket (prefix filtering).
 3. Two such lines are linked if few word edits turn one into the other.
 4. Of each connected group of lines, the first occurrence stays.
 
-A group of near copies is never expanded into all its pairs. Neighbours in a bucket's sort order are
+A large group of near copies is not expanded into all its pairs. Neighbours in a crowded bucket are
 linked first, which connects most of it, and only pairs that are still apart are looked at after.
 """
 
-import math
 from dataclasses import dataclass
-from itertools import combinations
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.frames import aggregate, derive
 from shelfcast.llm.components import connected_components, merge_components, relabel
-from shelfcast.llm.corpus import ROW, WORD, keyed, let, restored, store_counted, store_narrow
+from shelfcast.llm.corpus import (
+    ROW,
+    WORD,
+    derive_once,
+    keyed,
+    let,
+    restored,
+    store_counted,
+    store_narrow,
+)
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
@@ -29,17 +38,20 @@ WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}]+', 0)"
 
 PLACE = f"struct({', '.join(ROW)}, line_no)"
 
-# Comparing two fingerprints costs about this many times less than shuffling one, so the blocks are
-# chosen to put no more unrelated lines than this into a bucket.
-CHANCE_LINES_PER_BUCKET = 64
+SKETCH = ("n_words", "low_bits", "high_bits", "n_meetings")
+
+# Words are ranked by their counts in about this many documents, kept in a table of this many hash
+# slots. Any ranking finds the same links; a good one makes the buckets emptier.
+RANKING_DOCS = 20_000
+RANKING_SLOTS = 2**19
+
+# Bitmaps say little about long lines, so those must meet in one more bucket per this many words.
+WORDS_PER_MEETING = 50
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Two lines are linked if they meet both bounds."""
-
-    max_bits: int = 3
-    """Most bits in which the fingerprints differ."""
+    """Two lines are linked if, and only if, they reach ``min_similarity``."""
 
     min_similarity: float = 0.8
     """Least value of 1 - word edits / words of the longer line."""
@@ -72,15 +84,16 @@ def strip_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching(
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``ROW`` and ``line_no``, from 0, of every occurrence of a line but its group's first."""
     rows = keyed(docs).select(*ROW, "text")
-    occurrences, n_lines = store_counted(_fingerprinted_lines(rows), "lines")
+    occurrences, n_lines = store_counted(_sketched_lines(rows, matching), "lines")
     lines = aggregate(
-        occurrences, ["line_key", "fingerprint"], first=f"min({PLACE})", recurs="count(*) > 1"
+        occurrences,
+        ["line_key"],
+        first=f"min({PLACE})",
+        recurs="count(*) > 1",
+        **{name: f"any_value({name})" for name in (*SKETCH, "buckets")},
     )
     lines = materialize(lines, "distinct-lines")
-
-    buckets = _buckets(block_masks(n_lines, matching.max_bits))
-    suspects = _with_words(_near_another(lines, buckets, matching), rows)
-    groups = _groups(materialize(suspects, "suspect-lines"), buckets, matching)
+    groups = _groups(lines, rows, matching)
 
     is_linked = Lookup(groups.table.toDF("line_key", "group"), ("line_key",), groups.is_small)
     repeated = is_linked.attach_sparse(lines, skewed=False).where("recurs OR group IS NOT NULL")
@@ -91,7 +104,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     is_repeated = Lookup.stored(repeated.select("line_key"), "line_key")
     recurring = is_repeated.attach_sparse(occurrences, "semi")
     spare = Lookup.computed(keepers, *ROW, "line_no").attach(recurring, "anti", skewed=False)
-    return spare.select(*ROW, "line_no")
+    return spare.select(*ROW, "line_no").distinct()
 
 
 def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -102,50 +115,63 @@ def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return derive(rows, kept_text=f"IF(removed IS NULL, row.text, {joined})")
 
 
-def _fingerprinted_lines(rows: DataFrame) -> DataFrame:
-    """The place, ``line_key`` (a hash of the words) and ``fingerprint`` of each line with words."""
-    lines = rows.selectExpr(*ROW, f"posexplode({LINES}) AS (line_no, line)")
-    by = [*ROW, "line_no", "line_key"]
-    hashed = derive(
-        derive(lines, words=WORDS), line_key="xxhash64(words)", words="array_distinct(words)"
-    )
-    # A row carries three words, whose votes on each bit are added up into a low and a high bit.
-    triples = derive(
-        derive(hashed, at="explode(IF(size(words) > 0, sequence(0, size(words) - 1, 3), NULL))"),
-        n_words="least(size(words) - at, 3)",
-        **{f"h{i}": f"IF(at + {i} < size(words), xxhash64(words[at + {i}]), 0L)" for i in range(3)},
-    )
-    added = derive(triples, low="h0 ^ h1 ^ h2", high="(h0 & h1) | (h2 & (h0 | h1))")
-
-    # Each sum counts two bits at once, in its two halves. The bias then carries a half into its
-    # bit 30 just if that bit is set in most of the words.
-    halves = f"{1 << 32 | 1}L"
-    vote = "(shiftright(low, {0}) & {1}) | shiftleft(shiftright(high, {0}) & {1}, 1)"
-    counted = aggregate(
-        added,
-        by,
-        bias=f"({2**30 - 1} - sum(n_words) DIV 2) * {halves}",
-        **{f"votes{bit}": f"sum({vote.format(bit, halves)})" for bit in range(32)},
-    )
-    bits = (f"shiftleft(shiftright(votes{bit} + bias, 30) & {halves}, {bit})" for bit in range(32))
-    return counted.selectExpr(*by, f"{' | '.join(bits)} AS fingerprint")
+def _commonness(rows: DataFrame) -> bytes:
+    """For each hash slot, a number below 128 that grows with the count of its words."""
+    one_in = max(rows.count() // RANKING_DOCS, 1)
+    chosen = rows.where(f"pmod(xxhash64({', '.join(ROW)}), {one_in}) = 0")
+    words = chosen.selectExpr(f"explode({LINES}) AS line").selectExpr(f"explode({WORDS}) AS word")
+    slots = words.selectExpr(f"hash(word) & {RANKING_SLOTS - 1} AS slot")
+    levels = aggregate(slots, ["slot"], level="tinyint(least(4 * log2(2 * count(*)), 127))")
+    table = bytearray(RANKING_SLOTS)
+    for slot, level in zip(*levels.toArrow().to_pydict().values(), strict=True):
+        table[slot] = level
+    return bytes(table)
 
 
-def block_masks(n_lines: int, max_bits: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_bits`` are equal under at least one of them.
+def _sketched_lines(rows: DataFrame, matching: LineMatching) -> DataFrame:
+    """The place, ``line_key`` (a hash of the words), ``SKETCH`` and ``buckets`` of each line.
 
-    Any number of blocks above ``max_bits`` finds the same pairs. More give emptier buckets.
+    Each distinct word flips one of the 128 bits. Similar lines share at least the lesser of their
+    ``n_meetings`` buckets: before their first common words come only words that edits take away.
     """
-    needed_bits = math.log2(max(n_lines / CHANCE_LINES_PER_BUCKET, 2))
-    n_blocks = max(max_bits + 1, math.ceil(max_bits / (1 - needed_bits / 64)))
-    blocks = [sum(1 << bit for bit in range(block, 64, n_blocks)) for block in range(n_blocks)]
-    return [sum(chosen) for chosen in combinations(blocks, n_blocks - max_bits)]
+    lines = rows.selectExpr(*ROW, f"posexplode({LINES}) AS (line_no, line)")
+    lines = derive_once(lines, words=WORDS).where("size(words) > 0")
+    lines = derive_once(lines, hashes="array_distinct(transform(words, word -> hash(word)))")
+
+    table = F.lit(_commonness(rows))
+
+    def rank(word: Column) -> Column:
+        level = F.ascii(F.substring(table, word.bitwiseAND(RANKING_SLOTS - 1) + 1, 1))
+        return F.shiftleft(level.cast("long"), 32) + word
+
+    def bitmap(half: int) -> str:
+        flipped = f"IF(word & 64 = {64 * half}, bits ^ shiftleft(1L, word & 63), bits)"
+        return f"aggregate(hashes, 0L, (bits, word) -> {flipped})"
+
+    n_lost = f"(size(words) - {_n_unedited('size(words)', matching)})"
+    n_meetings = f"least(1 + size(words) DIV {WORDS_PER_MEETING}, size(hashes) - {n_lost})"
+    lines = derive(lines, n_meetings=f"int(greatest({n_meetings}, 1))")
+    rarest = f"slice(ranks, 1, {n_lost} + n_meetings)"
+    return lines.withColumn("ranks", F.sort_array(F.transform("hashes", rank))).selectExpr(
+        *ROW,
+        "line_no",
+        "xxhash64(words) AS line_key",
+        "size(words) AS n_words",
+        f"{bitmap(0)} AS low_bits",
+        f"{bitmap(1)} AS high_bits",
+        "n_meetings",
+        f"transform({rarest}, rank -> int(shiftright(shiftleft(rank, 32), 32))) AS buckets",
+    )
 
 
-def _buckets(masks: list[int]) -> str:
-    signed = (mask - (mask >> 63 << 64) for mask in masks)
-    keys = (f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(signed))
-    return f"explode(array({', '.join(keys)})) AS bucket"
+def _n_unedited(n_longer: str, matching: LineMatching) -> str:
+    """SQL for the fewest words that two similar lines have in common."""
+    share = Fraction(str(matching.min_similarity))
+    if share.denominator > 2**31:
+        return f"int(ceil({n_longer} * {matching.min_similarity}BD))"
+    # Whole numbers are much quicker than decimals, and this runs for every pair in a bucket.
+    scaled = f"{n_longer} * {share.numerator}L + {share.denominator - 1}"
+    return f"int(({scaled}) DIV {share.denominator})"
 
 
 def _with_slice_count(members: DataFrame, matching: LineMatching) -> DataFrame:
@@ -155,21 +181,14 @@ def _with_slice_count(members: DataFrame, matching: LineMatching) -> DataFrame:
     return counted.selectExpr(*members.columns, "coalesce(n_slices, 1L) AS n_slices")
 
 
-def _near_another(lines: DataFrame, buckets: str, matching: LineMatching) -> DataFrame:
-    """The few lines that may have a link: those with a close fingerprint or in a crowded bucket."""
-    members = _with_slice_count(lines.selectExpr("line_key", "fingerprint", buckets), matching)
-    sparse = members.where("n_slices = 1").drop("n_slices")
-    near = sparse.alias("a").join(
-        sparse.alias("b").hint("merge"),
-        F.expr(f"a.bucket = b.bucket AND a.line_key != b.line_key AND {_close(matching)}"),
-        "semi",
-    )
-    keys = near.select("line_key").union(members.where("n_slices > 1").select("line_key"))
-    return Lookup.computed(keys.distinct(), "line_key").attach_sparse(lines, "semi", skewed=False)
-
-
 def _close(matching: LineMatching) -> str:
-    return f"bit_count(a.fingerprint ^ b.fingerprint) <= {matching.max_bits}"
+    """SQL that similar lines ``a`` and ``b`` meet in each of the first buckets that they share."""
+    n_unedited = _n_unedited("greatest(a.n_words, b.n_words)", matching)
+    n_after = "least(a.n_words - a.rank, b.n_words - b.rank)"
+    n_flipped = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+    return f"""{n_flipped} <= a.n_words + b.n_words - 2 * {n_unedited}
+        AND least(a.n_words, b.n_words) >= {n_unedited}
+        AND {n_after} + least(a.n_meetings, b.n_meetings) > {n_unedited}"""
 
 
 def _with_words(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -178,43 +197,53 @@ def _with_words(lines: DataFrame, rows: DataFrame) -> DataFrame:
     The character is one of a million, chosen by the word's hash, so that Spark's edit distance on
     characters counts word edits.
     """
-    wanted = aggregate(
-        lines.select("first.*", "fingerprint"),
-        ROW,
-        lines="collect_list(struct(line_no, fingerprint))",
-    ).selectExpr(*ROW, "lines.line_no AS line_nos", "lines.fingerprint AS fingerprints")
+    wanted = aggregate(lines.select("first.*"), ROW, line_nos="collect_list(line_no)")
     fetched = Lookup.computed(wanted, *ROW).attach_sparse(rows, "inner", skewed=False)
-    picked = let(
-        "lines",
-        LINES,
-        "zip_with(line_nos, fingerprints, (no, bits) -> struct(lines[no], bits))",
-    )
-    words = derive(fetched.selectExpr(f"inline({picked}) AS (line, fingerprint)"), words=WORDS)
+    picked = let("lines", LINES, "transform(line_nos, no -> lines[no])")
+    words = derive(fetched.selectExpr(f"explode({picked}) AS line"), words=WORDS)
     code_points = "transform(words, word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0'))"
     symbols = f"decode(unhex(array_join({code_points}, '')), 'UTF-32') AS symbols"
-    return words.selectExpr("xxhash64(words) AS line_key", "fingerprint", symbols).distinct()
+    return words.selectExpr("xxhash64(words) AS line_key", symbols).distinct()
 
 
-def _groups(suspects: DataFrame, buckets: str, matching: LineMatching) -> Lookup:
-    """The connected components of all links among the suspects."""
-    symbols = suspects.select("line_key", "symbols")
-    members = _with_slice_count(suspects.selectExpr("line_key", "fingerprint", buckets), matching)
-    members = derive(members, slice="pmod(line_key, n_slices)")
+def _groups(lines: DataFrame, rows: DataFrame, matching: LineMatching) -> Lookup:
+    """The connected components of all links among the lines."""
+    members = lines.selectExpr("line_key", *SKETCH, "posexplode(buckets) AS (rank, bucket)")
+    members = _with_slice_count(members, matching)
+    sparse = members.where("n_slices = 1").drop("n_slices")
+    crowded = derive(members.where("n_slices > 1"), slice="pmod(line_key, n_slices)")
 
-    chains = connected_components(_verified(_neighbours(members, matching), symbols, matching))
-    chained = relabel(derive(members, chain="line_key"), "chain", chains)
-    bridges = _verified(_pairs_across_chains(chained, matching), symbols, matching)
+    chains = connected_components(_verified(_neighbours(crowded, matching), lines, rows, matching))
+    chained = relabel(derive(crowded, chain="line_key"), "chain", chains)
+    meetings = _meetings(sparse, sparse, "a.line_key < b.line_key", matching).union(
+        _pairs_across_chains(chained, matching)
+    )
+    pairs = aggregate(meetings, ["a", "b"], met_enough="count(*) >= min(n_meetings)")
+    bridges = _verified(pairs.where("met_enough").select("a", "b"), lines, rows, matching)
     return merge_components(chains, bridges)
 
 
 def _neighbours(members: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line with the one before it in its slice of a bucket, where the two are close."""
-    order = "PARTITION BY bucket, slice ORDER BY fingerprint, line_key"
-    line = "struct(line_key, fingerprint)"
+    order = "PARTITION BY bucket, slice ORDER BY low_bits, high_bits, line_key"
+    line = f"struct(line_key, rank, {', '.join(SKETCH)})"
     pairs = members.selectExpr(f"{line} AS a", f"lag({line}) OVER ({order}) AS b")
     return pairs.where(_close(matching)).selectExpr("a.line_key AS a", "b.line_key AS b")
 
 
+def _meetings(left: DataFrame, right: DataFrame, where: str, matching: LineMatching) -> DataFrame:
+    """A row per close pair and shared bucket, with the ``n_meetings`` that the pair needs."""
+    pairs = left.alias("a").join(
+        right.alias("b").hint("merge"),
+        F.expr(f"a.bucket = b.bucket AND {_close(matching)} AND {where}"),
+    )
+    return pairs.selectExpr(
+        "least(a.line_key, b.line_key) AS a",
+        "greatest(a.line_key, b.line_key) AS b",
+        "least(a.n_meetings, b.n_meetings) AS n_meetings",
+    )
+
+
 def _pairs_across_chains(members: DataFrame, matching: LineMatching) -> DataFrame:
     """All close pairs that share a bucket but not a chain.
 
@@ -224,22 +253,21 @@ def _pairs_across_chains(members: DataFrame, matching: LineMatching) -> DataFram
     largest = Lookup.short(aggregate(sizes, ["bucket"], largest="max_by(chain, n_lines)"), "bucket")
     members = derive(largest.attach(members), searches="chain IS DISTINCT FROM largest")
     searching = derive(members.where("searches"), slice="explode(sequence(0, n_slices - 1))")
-    pairs = searching.alias("a").join(
-        members.alias("b").hint("merge"),
-        F.expr(
-            f"""a.bucket = b.bucket AND a.slice = b.slice AND {_close(matching)}
-            AND (a.chain < b.chain OR NOT b.searches)"""
-        ),
-    )
-    return pairs.selectExpr("a.line_key AS a", "b.line_key AS b")
+    apart = "a.slice = b.slice AND (a.chain < b.chain OR NOT b.searches)"
+    return _meetings(searching, members, apart, matching)
 
 
-def _verified(pairs: DataFrame, symbols: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(
+    pairs: DataFrame, lines: DataFrame, rows: DataFrame, matching: LineMatching
+) -> DataFrame:
     """The pairs of line keys ``a`` and ``b`` whose words are similar. No text is broadcast."""
     pairs = materialize(pairs.distinct(), "line-pairs")
+    ends = pairs.selectExpr("explode(array(a, b)) AS line_key").distinct()
+    suspects = Lookup.computed(ends, "line_key").attach_sparse(lines, "semi", skewed=False)
+    symbols = materialize(_with_words(suspects, rows), "suspect-lines")
     for end in ("a", "b"):
         table = symbols.toDF(end, f"{end}_symbols")
         pairs = Lookup(table, (end,), is_small=False).attach(pairs, "inner")
     longer = "greatest(length(a_symbols), length(b_symbols))"
-    max_edits = f"CAST({longer} - ceil({longer} * {matching.min_similarity}BD) AS INT)"
+    max_edits = f"{longer} - {_n_unedited(longer, matching)}"
     return pairs.where(f"levenshtein(a_symbols, b_symbols, {max_edits}) >= 0").select("a", "b")

@@ -4,6 +4,7 @@ Each function takes ``(doc_id, text)`` pairs and returns one tuple for each, in
 """
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -31,11 +32,11 @@ def majority_bits(features):
     return int("0" + "".join(str(int(2 * bits.count("1") > len(hashes))) for bits in columns), 2)
 
 
-def components(nodes, links):
+def components(nodes, links, holds=lambda a, b: True):
     """Each node's component, as a set that its members share."""
     groups = {node: {node} for node in nodes}
     for a, b in links:
-        if groups[a] is not groups[b]:
+        if groups[a] is not groups[b] and holds(a, b):
             groups[a] |= groups[b]
             groups.update(dict.fromkeys(groups[b], groups[a]))
     return groups
@@ -119,7 +120,7 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def deduplicated_lines(docs, max_bits=3, min_similarity=Fraction(4, 5)):
+def deduplicated_lines(docs, min_similarity=Fraction(4, 5)):
     """For documents with distinct ids."""
 
     def normalised(line):
@@ -129,14 +130,18 @@ def deduplicated_lines(docs, max_bits=3, min_similarity=Fraction(4, 5)):
     for doc_id, text in sorted(docs):
         for line_no, line in enumerate((text or "").split("\n")):
             first_places.setdefault(normalised(line), (doc_id, line_no))
-    prints = {line: majority_bits(set(line)) for line in first_places if line}
-    links = [
-        (a, b)
-        for (a, a_bits), (b, b_bits) in combinations(prints.items(), 2)
-        if (a_bits ^ b_bits).bit_count() <= max_bits
-        and 1 - Fraction(edit_distance(a, b), max(len(a), len(b))) >= min_similarity
-    ]
-    keepers = {min(map(first_places.get, group)) for group in components(prints, links).values()}
+    counts = {line: Counter(line) for line in first_places if line}
+
+    def similar(shorter, longer):
+        least = math.ceil(min_similarity * len(longer))
+        return (
+            len(shorter) >= least
+            and (counts[shorter] & counts[longer]).total() >= least
+            and len(longer) - edit_distance(shorter, longer) >= least
+        )
+
+    groups = components(counts, combinations(sorted(counts, key=len), 2), similar)
+    keepers = {min(map(first_places.get, group)) for group in groups.values()}
     results = []
     for doc_id, text in docs:
         lines = text.split("\n") if text else []

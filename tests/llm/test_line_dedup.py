@@ -1,11 +1,12 @@
 """One occurrence stays of each connected group of similar lines."""
 
 import random
+from itertools import product
 
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.line_dedup import LineMatching, block_masks, drop_repeated_lines
+from shelfcast.llm.line_dedup import LineMatching, drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_rows, edited, frame, prose, read_pairs
 
@@ -20,8 +21,10 @@ def test_result_equals_brute_force(spark, sample_dir):
 def test_no_link_is_lost_in_crowded_buckets(spark):
     line = prose(0, 90)
     docs = [*ODD_TEXTS, *((100 + n, edited(line, n, 1 + n % 3)) for n in range(120))]
+    docs += [(300 + n, edited(line, -n, 14 + n)) for n in range(12)]
     expected = brute_force.deduplicated_lines(docs)
-    assert 30 < sum(n_removed for doc_id, _, n_removed, _ in expected if doc_id >= 100) < 119
+    removed = {doc_id for doc_id, _, n_removed, _ in expected if n_removed}
+    assert removed >= set(range(101, 220)) and 300 in removed and 311 not in removed
     result = drop_repeated_lines(frame(spark, docs), LineMatching(lines_per_slice=8))
     assert_rows(result.select(*COLUMNS), expected)
 
@@ -50,10 +53,25 @@ def test_what_counts_as_the_same_line_and_which_one_stays(spark):
     )
 
 
-@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-def test_close_fingerprints_share_a_block_at_every_size(n_lines):
-    masks, chance = block_masks(n_lines, max_bits=3), random.Random(0)
-    assert all(n_lines / 2 ** mask.bit_count() < 200 for mask in masks)
-    for _ in range(2000):
-        differing = sum(1 << bit for bit in chance.sample(range(64), 3))
-        assert any(not differing & mask for mask in masks)
+@pytest.mark.parametrize("lines_per_slice", [2, 512])
+def test_edit_similarity_alone_decides_at_every_length(spark, lines_per_slice):
+    chance, lines = random.Random(0), []
+    for n_words, kind, beyond in product([4, 5, 9, 10, 31, 49, 50, 57, 160], range(3), range(2)):
+        line = prose(chance.random(), n_words)
+        words = line.split()
+        if kind == 0:
+            words = edited(line, chance.random(), n_words // 5 + beyond).split()
+        elif kind == 1:
+            for _ in range(n_words // 5 + beyond):
+                del words[chance.randrange(len(words))]
+        else:
+            for _ in range(n_words // 4 + beyond):
+                words.insert(chance.randrange(len(words)), prose(chance.random(), 1))
+        lines += [line, " ".join(words)]
+    lines += [" ".join(chance.choices("abc", k=chance.randint(3, 12))) for _ in range(60)]
+    lines += ["ha " * 120, "ha " * 150, "ha " * 100 + prose("laugh", 25)]
+    docs = list(enumerate(lines))
+    expected = brute_force.deduplicated_lines(docs)
+    assert [row[2] for row in expected[:108]] == [0, 1, 0, 0] * 27
+    result = drop_repeated_lines(frame(spark, docs), LineMatching(lines_per_slice=lines_per_slice))
+    assert_rows(result.select(*COLUMNS), expected)
