@@ -33,8 +33,10 @@ from shelfcast.sinks.scratch import materialize
 
 LINES = r"split(text, '\n')"
 
-# Case, punctuation, spacing and numbers do not tell lines apart.
-WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}]+', 0)"
+# Case, punctuation and spacing do not tell lines apart. Among letters, every number counts as 0; a
+# line without a letter has only its numbers to go by, and keeps them.
+NORMALISED = r"IF(line RLIKE r'\p{L}', regexp_replace(lower(line), '[0-9]+', '0'), line)"
+WORDS = rf"regexp_extract_all({NORMALISED}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
 
 PLACE = f"struct({', '.join(ROW)}, line_no)"
 
@@ -65,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
     The occurrence that stays is the first by ``doc_id`` and line number. Rows without an id come
     last; rows that share one go by a hash of their text, and count as one document if that is equal
-    too. Lines without a letter always stay. A null text stays null and has no lines.
+    too. Lines without a letter or digit always stay. A null text stays null and has no lines.
     """
     return restored(
         _edited(docs, matching),

@@ -124,7 +124,9 @@ def deduplicated_lines(docs, min_similarity=Fraction(4, 5)):
     """For documents with distinct ids."""
 
     def normalised(line):
-        return tuple(regex.findall(r"[\p{L}\p{M}]+", line.lower()))
+        if regex.search(r"\p{L}", line):
+            line = re.sub("[0-9]+", "0", line.lower())
+        return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line))
 
     first_places = {}
     for doc_id, text in sorted(docs):

@@ -75,3 +75,15 @@ def test_edit_similarity_alone_decides_at_every_length(spark, lines_per_slice):
     assert [row[2] for row in expected[:108]] == [0, 1, 0, 0] * 27
     result = drop_repeated_lines(frame(spark, docs), LineMatching(lines_per_slice=lines_per_slice))
     assert_rows(result.select(*COLUMNS), expected)
+
+
+def test_numbers_are_words(spark):
+    # The dates and the phone number are made up for the test.
+    docs = [
+        (1, "1 | 2 | 3\n2001-02-03\n555 0100\n---\nchapter 1"),
+        (2, "1 | 2 | 3\n4 | 5 | 6\n2001/02/03\n2001-02-04\n555 0100\n---\nchapter\nChapter 22"),
+    ]
+    assert_rows(
+        drop_repeated_lines(frame(spark, docs)).select(*COLUMNS),
+        [(1, 5, 0, docs[0][1]), (2, 8, 4, "4 | 5 | 6\n2001-02-04\n---\nchapter")],
+    )
