@@ -1,10 +1,11 @@
 """A linear classifier learnt from positive and unlabelled examples only."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
-from shelfcast.llm.fitting import descend, sigmoid
+from shelfcast.llm.fitting import descend, sigmoid, softplus
 
 STEPS = 400
 RATE = 0.05
@@ -15,16 +16,41 @@ PENALTY = 3.0
 # Chance that the bound used in estimating the prior fails.
 RISK_OF_BOUND = 0.1
 
+# Refining ends when a further pass over the unlabelled rows promises less gain than this.
+LEAST_GAIN = 1e-7
+LEAST_DAMPING = 1e-3
 
-def fit_selection_odds(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Logistic weights that tell the positive rows from the unlabelled ones, which rank alike."""
+# From logits to their losses, and the first and second derivatives of those.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        pull = sigmoid(-(positive @ weights)) @ positive / len(positive)
-        push = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        return push - pull + PENALTY * weights / len(positive)
+# From a loss and weights to the ``loss_sums`` of all unlabelled rows.
+Totals = Callable[[Loss, np.ndarray], np.ndarray]
 
-    return descend(gradient, np.zeros(positive.shape[1]), STEPS, RATE)
+# From weights, and the unlabelled rows' mean loss and its gradient, to a risk and its gradient.
+Risk = Callable[[np.ndarray, float, np.ndarray], tuple[float, np.ndarray]]
+
+
+def loss_sums(loss: Loss, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of rows and their summed loss, gradient and Hessian, as one flat array."""
+    values, slopes, bends = loss(rows @ weights)
+    hessian = (rows.T * bends) @ rows
+    return np.concatenate([[len(rows), values.sum()], slopes @ rows, hessian.ravel()])
+
+
+def fit_selection_odds(
+    positive: np.ndarray, unlabelled: np.ndarray, totals: Totals | None = None
+) -> np.ndarray:
+    """Logistic weights that tell the positive rows from the unlabelled ones, which rank alike.
+
+    With ``totals``, ``unlabelled`` is a sample that only gives the fit its starting point.
+    """
+
+    def risk(weights: np.ndarray, on_unlabelled: float, push: np.ndarray) -> tuple:
+        on_positive, pull = _mean_loss(_logistic_loss, positive, -weights)
+        shrink = PENALTY * weights / len(positive)
+        return on_unlabelled + on_positive + shrink @ weights / 2, push - pull + shrink
+
+    return _minimise(risk, _logistic_loss, unlabelled, totals, np.zeros(positive.shape[1]))
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -43,24 +69,82 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    start: np.ndarray,
+    totals: Totals | None = None,
 ) -> np.ndarray:
     """Weights that minimise the non-negative risk with the sigmoid loss (Kiryo et al., 2017).
 
     The loss on negatives is estimated as that on the unlabelled, less ``prior`` times that on the
     positives. It falls below zero only by overfitting, and then counts as zero.
+    ``totals`` is as in ``fit_selection_odds``.
     """
 
-    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, positive_slope = mean_score(positive, weights)
-        on_unlabelled, unlabelled_slope = mean_score(unlabelled, weights)
-        slope = PENALTY * weights / len(positive) - prior * positive_slope
-        if on_unlabelled - prior * on_positive > 0:
+    def risk(weights: np.ndarray, on_unlabelled: float, unlabelled_slope: np.ndarray) -> tuple:
+        on_positive, positive_slope = _mean_loss(_sigmoid_loss, positive, weights)
+        shrink = PENALTY * weights / len(positive)
+        on_negative = max(on_unlabelled - prior * on_positive, 0)
+        slope = shrink - prior * positive_slope
+        if on_negative:
             slope += unlabelled_slope - prior * positive_slope
-        return slope
+        return prior * (1 - on_positive) + on_negative + shrink @ weights / 2, slope
+
+    return _minimise(risk, _sigmoid_loss, unlabelled, totals, start)
+
+
+def _minimise(
+    risk: Risk, loss: Loss, sample: np.ndarray, totals: Totals | None, start: np.ndarray
+) -> np.ndarray:
+    weights = descend(lambda at: risk(at, *_mean_loss(loss, sample, at))[1], start, STEPS, RATE)
+    return weights if totals is None else _refine(risk, loss, totals, weights)
+
+
+def _refine(risk: Risk, loss: Loss, totals: Totals, weights: np.ndarray) -> np.ndarray:
+    """Minimise the risk on all unlabelled rows, in few passes over them.
+
+    A pass expands their loss to second order, and the risk is minimised with that in its place.
+    The move is kept if the next pass shows that the true risk fell, and is damped otherwise.
+    """
+
+    def expanded(centre: np.ndarray) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+        sums, size = totals(loss, centre), len(centre)
+        (value,), slope, hessian = np.split(sums[1:] / sums[0], [1, 1 + size])
+
+        def near(at: np.ndarray) -> tuple[float, np.ndarray]:
+            bend = hessian.reshape(size, size) @ (at - centre)
+            return risk(at, value + (slope + bend / 2) @ (at - centre), slope + bend)
+
+        return near
+
+    def damped_slope(at: np.ndarray) -> np.ndarray:
+        return model(at)[1] + damping * (at - weights)
+
+    model, damping = expanded(weights), LEAST_DAMPING
+    while True:
+        trial, current = descend(damped_slope, weights, STEPS, RATE), model(weights)[0]
+        promised = current - model(trial)[0]
+        if not promised >= LEAST_GAIN:
+            return weights
+        trial_model = expanded(trial)
+        if current - trial_model(trial)[0] > promised / 10:
+            weights, model, damping = trial, trial_model, damping / 4
+        else:
+            damping = max(8 * damping, LEAST_DAMPING)
+
+
+def _mean_loss(loss: Loss, rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    values, slopes, _ = loss(rows @ weights)
+    return values.mean(), slopes @ rows / len(rows)
+
+
+def _logistic_loss(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores = sigmoid(logits)
+    return softplus(logits), scores, scores * (1 - scores)
+
 
-    return descend(gradient, start, STEPS, RATE)
+def _sigmoid_loss(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores = sigmoid(logits)
+    slopes = scores * (1 - scores)
+    return scores, slopes, slopes * (1 - 2 * scores)

@@ -5,6 +5,7 @@ they resemble the trusted ones; from its scores on the whole corpus follows the
 documents; and with that prior the final model minimises the non-negative risk.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,19 @@ from pyspark.sql import DataFrame
 from shelfcast.frames import aggregate
 from shelfcast.functions.numeric import double_literal
 from shelfcast.llm.corpus import bounded_sample, texts
-from shelfcast.llm.positive_unlabelled import estimate_prior, fit_selection_odds, minimise_risk
+from shelfcast.llm.positive_unlabelled import (
+    Loss,
+    estimate_prior,
+    fit_selection_odds,
+    loss_sums,
+    minimise_risk,
+)
 from shelfcast.llm.text_statistics import NAMES, text_statistics
-from shelfcast.llm.workers import map_texts, utf8_list
+from shelfcast.llm.workers import map_batches, map_texts, utf8_list
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
-# Most trusted rows, and most unlabelled rows, that the weights are fitted on.
+# Most trusted rows that the weights are fitted on. As many unlabelled ones give the starting point.
 MAX_SAMPLE_ROWS = 20_000
 
 SCORE_BINS = 200
@@ -58,8 +65,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the rows whose ``doc_id`` is in ``trusted``, and from all rows as unlabelled.
 
-    The weights are fitted on at most ``max_sample_rows`` rows of each kind, chosen by a hash of the
-    id. The prior is estimated on all rows. Without a trusted row, every text scores one half.
+    At most ``max_sample_rows`` trusted rows are fitted on, chosen by a hash of the id. The
+    deviations, the unlabelled risk and the prior cover all rows. Without a trusted row, every text
+    scores one half.
     """
     trusted_ids = Lookup.stored(trusted.selectExpr("CAST(doc_id AS BIGINT)"), "doc_id")
     trusted_features = trusted_ids.attach(features, "semi", skewed=False)
@@ -67,15 +75,20 @@ def fit_quality_model(
     if not len(positive):
         return QualityModel((0.0,) * (len(NAMES) + 1), prior=0.5)
 
+    deviations = features.selectExpr(*(f"stddev_pop({name})" for name in NAMES)).first()
+
     # Maps a row with a trailing 1 to its standardised form, and so fitted weights to raw ones.
-    scaling = np.diag(np.append(1 / np.maximum(unlabelled.std(axis=0), LEAST_DEVIATION)[:-1], 1))
+    scaling = np.diag(np.append(1 / np.maximum(list(deviations), LEAST_DEVIATION), 1))
     scaling[-1, :-1] = -(positive.mean(axis=0) @ scaling)[:-1]
     positive, unlabelled = positive @ scaling, unlabelled @ scaling
 
-    ranking = fit_selection_odds(positive, unlabelled)
+    def totals(loss: Loss, weights: np.ndarray) -> np.ndarray:
+        return _loss_totals(features, scaling, loss, weights)
+
+    ranking = fit_selection_odds(positive, unlabelled, totals)
     histograms = (_histogram(rows, scaling @ ranking) for rows in (trusted_features, features))
     prior = estimate_prior(*histograms)
-    weights = scaling @ minimise_risk(positive, unlabelled, prior, start=ranking)
+    weights = scaling @ minimise_risk(positive, unlabelled, prior, ranking, totals)
     return QualityModel(tuple(weights.tolist()), prior)
 
 
@@ -89,6 +102,23 @@ def _sample(features: DataFrame, max_rows: int) -> np.ndarray:
     return np.column_stack(rows.toArrow().columns)
 
 
+def _loss_totals(
+    features: DataFrame, scaling: np.ndarray, loss: Loss, weights: np.ndarray
+) -> np.ndarray:
+    """The ``loss_sums`` of all rows, to which each task contributes one array."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        sums = loss_sums(loss, np.empty((0, len(weights))), weights)
+        for batch in batches:
+            rows = np.column_stack([*batch.columns, np.ones(batch.num_rows)])
+            sums += loss_sums(loss, rows @ scaling, weights)
+        yield {"place": np.arange(len(sums)), "part": sums}
+
+    parts = map_batches(features.select(*NAMES), add_up, "place BIGINT, part DOUBLE")
+    totals = aggregate(parts, ["place"], total="sum(part)").collect()
+    return np.array([total for _, total in sorted(totals)])
+
+
 def _histogram(features: DataFrame, weights: np.ndarray) -> np.ndarray:
     bins = features.selectExpr(f"CAST({SCORE_BINS} * {_score(weights)} AS INT) AS bin")
     counts = dict(aggregate(bins, ["bin"], n_rows="count(*)").collect())

@@ -10,8 +10,11 @@ from pytest import approx
 
 from shelfcast.frames import literal_table
 from shelfcast.llm import queries
+from shelfcast.llm.corpus import bounded_sample
 from shelfcast.llm.fitting import sigmoid
 from shelfcast.llm.positive_unlabelled import estimate_prior, fit_selection_odds, minimise_risk
+from shelfcast.llm.quality_classifier import fit_quality_model
+from shelfcast.llm.text_statistics import NAMES
 from shelfcast.llm.toxicity import TrainingLimits, fit_toxicity_model
 from tests.llm.corpora import ODD_ROWS, frame, prose, read_pairs, write_corpus
 from tests.tables import assert_same_table
@@ -79,6 +82,25 @@ def test_prior_and_boundary_are_found_without_negative_labels(prior):
     assert np.mean((unlabelled @ weights > 0) == truth) > 0.97
 
 
+def test_junk_outside_the_starting_sample_is_learnt(spark):
+    ids = spark.range(2000).toDF("doc_id")
+    sampled = {row.doc_id for row in bounded_sample(ids, 400).collect()}
+    junk = [n for n in range(1700, 2000) if n not in sampled]
+    figures = np.random.default_rng(0).normal(1, 0.02, (2000, len(NAMES)))
+    figures[1300:1700, 0] += 1
+    figures[junk, 1] += 1
+    schema = ", ".join(["doc_id BIGINT", *(f"{name} FLOAT" for name in NAMES)])
+    features = literal_table(spark, [(n, *row) for n, row in enumerate(figures.tolist())], schema)
+    features, trusted = features.coalesce(2), ids.where("doc_id < 250")
+
+    # Trusted rows lie below both bounds, so only the starting points differ.
+    bounded, whole = (fit_quality_model(features, trusted, bound) for bound in (400, 2000))
+    scores = [sigmoid(figures @ m.weights[:-1] + m.weights[-1]) for m in (bounded, whole)]
+    assert scores[0][junk].max() < 0.2 and np.median(scores[0][:1300]) > 0.7
+    assert bounded.prior == approx(whole.prior, abs=0.005)
+    assert scores[0] == approx(scores[1], abs=0.02)
+
+
 @pytest.mark.parametrize("limits", [TrainingLimits(), TrainingLimits(200, 50, 600)])
 def test_one_offending_sentence_is_found_in_a_long_text(spark, limits):
     chance = random.Random(0)
