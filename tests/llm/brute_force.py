@@ -163,7 +163,7 @@ def secret_spans(docs):
     results = []
     for doc_id, text in docs:
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, min_length) in enumerate(rules)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= min_length
