@@ -1,11 +1,12 @@
 """One occurrence stays of each connected group of similar lines."""
 
 import random
+from fractions import Fraction
 from itertools import product
 
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import line_dedup, queries
 from shelfcast.llm.line_dedup import LineMatching, drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_rows, edited, frame, prose, read_pairs
@@ -87,3 +88,38 @@ def test_numbers_are_words(spark):
         drop_repeated_lines(frame(spark, docs)).select(*COLUMNS),
         [(1, 5, 0, docs[0][1]), (2, 8, 4, "4 | 5 | 6\n2001-02-04\n---\nchapter")],
     )
+
+
+def test_unlike_lines_of_a_small_vocabulary_rarely_reach_the_edit_check(spark, monkeypatch):
+    # Made up for the test: the same words in any order, and lines that stutter a few of them.
+    chance, vocabulary = random.Random(0), prose(0, 160).split()
+    lines = [chance.sample(vocabulary, 160) for _ in range(200)]
+    lines += [sorted(chance.sample(vocabulary, 6) * 30) for _ in range(200)]
+    n_checked, verified = [], line_dedup._verified
+
+    def counted(pairs, *arguments):
+        n_checked.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    line_dedup.repeated_lines(frame(spark, list(enumerate(map(" ".join, lines)))))
+    assert sum(n_checked) < len(lines)
+
+
+@pytest.mark.parametrize("min_similarity", ["0.4", "0.5", "0.8"])
+def test_buckets_taken_in_several_passes_lose_no_link(spark, monkeypatch, min_similarity):
+    monkeypatch.setattr(line_dedup, "MIN_LINES_PER_PASS", 1)
+    chance, lines = random.Random(1), []
+    for number in range(150):
+        vocabulary = prose(number, chance.choice([3, 80])).split()
+        words = chance.choices(vocabulary, k=chance.choice([2, 5, 8, 12, 20, 60, 110]))
+        lines.append(" ".join(words))
+        for _ in range(round(len(words) * (1 - float(min_similarity)) * chance.uniform(1, 1.6))):
+            at = chance.randrange(len(words) + 1)
+            n_out, n_in = chance.choice([(1, 1), (1, 0), (0, 1)])
+            words[at : at + n_out] = [prose(chance.random(), 1)] * n_in
+        lines.append(" ".join(words))
+    docs = list(enumerate(lines))
+    expected = brute_force.deduplicated_lines(docs, Fraction(min_similarity))
+    result = drop_repeated_lines(frame(spark, docs), LineMatching(float(min_similarity)))
+    assert_rows(result.select(*COLUMNS), expected)
