@@ -123,3 +123,9 @@ def test_buckets_taken_in_several_passes_lose_no_link(spark, monkeypatch, min_si
     expected = brute_force.deduplicated_lines(docs, Fraction(min_similarity))
     result = drop_repeated_lines(frame(spark, docs), LineMatching(float(min_similarity)))
     assert_rows(result.select(*COLUMNS), expected)
+
+
+def test_words_are_ranked_by_their_counts_in_all_documents(spark):
+    docs = spark.range(2**16 + 1).selectExpr("id AS doc_id", "'word' AS text")
+    levels = line_dedup._commonness(line_dedup._occurrences(docs))
+    assert set(levels) == {0, 4 * 17}
