@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from shelfcast.config import BoostedSettings
 from shelfcast.frames import derive
 from shelfcast.functions.numeric import double_literal
 from shelfcast.models.examples import WEIGHT
-from shelfcast.models.trees import HISTOGRAM_MEGABYTES_PER_TASK, TreeData, TreeModel, model_features
+from shelfcast.models.trees import TreeData, TreeModel, fit_tree, model_features
 from shelfcast.sinks.scratch import WorkingTable
 
 logger = logging.getLogger(__name__)
@@ -129,19 +129,7 @@ class _Booster:
         offered = self._chance.sample(features, max(int(len(features) * settings.feature_share), 1))
         # A constant offers no split, but keeps the feature's place in the vector of all trees.
         hidden = {name: "0D" for name in features if name not in offered}
-        leaf_share = (settings.min_leaf_rows - 0.5) / self._totals["drawn"]
-        can_split = leaf_share < 0.5
-        learner = DecisionTreeRegressor(
-            labelCol="residual",
-            weightCol="drawn",
-            maxDepth=settings.max_depth if can_split else 0,
-            minWeightFractionPerNode=leaf_share if can_split else 0.0,
-            maxBins=settings.max_bins,
-            maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
-            seed=settings.seed,
-        )
-        drawn = derive(self._rows.where("drawn > 0"), **hidden)
-        return learner.fit(model_features(drawn, features))
+        return fit_tree(derive(self._rows, **hidden), features, self._totals["drawn"], settings)
 
 
 def _importances(

@@ -1,23 +1,52 @@
-"""A random forest of squared-error trees."""
+"""A random forest of squared-error trees.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+MLlib's ``RandomForestRegressor`` visits every row for every tree and level, and draws a weighted
+row whole or not at all. Here the rows that agree in their bins and label are counted together.
+Each is still drawn on its own, and MLlib fits each tree to the numbers drawn.
+"""
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import ForestSettings
-from shelfcast.functions.numeric import double_literal
+from shelfcast.frames import aggregate, derive
+from shelfcast.functions.numeric import double_literal, has_all
+from shelfcast.models.bins import Edges, bin_edges, binned
 from shelfcast.models.examples import WEIGHT
-from shelfcast.models.trees import HISTOGRAM_MEGABYTES_PER_TASK, TreeData, TreeModel, model_features
+from shelfcast.models.trees import TreeData, TreeModel, fit_tree
+from shelfcast.session import for_each
+from shelfcast.sinks.scratch import WorkingTable
+
+# The trees grow side by side, so each needs no more tasks than keep this bound.
+CELLS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
-    """Predicts the mean over its trees, which lies within the train set's ``label_range``."""
+    """Predicts the mean over its trees, which lies within the train set's ``label_range``.
+
+    Where there are ``edges``, the trees split on the numbers of the bins between them.
+    """
 
     regressor_type = RandomForestRegressionModel
 
     label_range: Sequence[float | None] = (None, None)
+    edges: Edges = field(default_factory=dict)
+
+    def _predict(self, rows: DataFrame, output: str) -> DataFrame:
+        if not self.edges:
+            return super()._predict(rows, output)
+        bins = [f"{output}_{name}_bin" for name in self.features]
+        rows = binned(rows, {name: self.edges[name] for name in self.features}, bins)
+        scored = replace(self, features=bins, edges={}).predict(rows, output).drop(*bins)
+        return derive(scored, **{output: f"IF({has_all(self.features)}, `{output}`, NULL)"})
 
     def _bounded(self, value: str) -> str:
         """Only rounding, in taking the mean label off and adding it again, can leave the range."""
@@ -26,23 +55,15 @@ class ForestModel(TreeModel):
 
 
 def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
-    """Grow all trees together, level by level, each on its own bootstrap of the train rows."""
+    """Grow each tree on its own bootstrap of all train rows."""
     train = data.size("train")
     if not train.n_rows:
         return ForestModel.unfitted(data.features)
-    rows = model_features(data.bundles("train"), data.features).selectExpr(
-        "features",
-        f"explode(array_repeat(label - {double_literal(train.mean)}, {WEIGHT})) AS label",
-    )
-    forest = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="all",
-        maxBins=settings.max_bins,
-        maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
-        seed=settings.seed,
-    ).fit(rows)
+    examples, bins = data.examples("train"), [f"{name}_bin" for name in data.features]
+    edges = bin_edges(examples, data.features, settings.max_bins)
+    rows = derive(binned(examples, edges, bins), residual=f"label - {double_literal(train.mean)}")
+    cells = aggregate(rows, [*bins, "residual"], **{WEIGHT: f"sum({WEIGHT})"})
+    forest = _as_forest(examples.sparkSession, _grow_trees(cells, bins, settings))
     return ForestModel(
         features=data.features,
         start=train.mean,
@@ -50,4 +71,61 @@ def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
         regressors=[forest],
         importances=forest.featureImportances.toArray().tolist(),
         label_range=(train.least, train.greatest),
+        edges=edges,
     )
+
+
+def _grow_trees(
+    cells: DataFrame, bins: Sequence[str], settings: ForestSettings
+) -> list[DecisionTreeRegressionModel]:
+    """Store the draws of all trees, and fit as many trees at a time as keep the cores busy."""
+    spark, draws = cells.sparkSession, [f"drawn{number}" for number in range(settings.trees)]
+    with WorkingTable("bootstraps") as table:
+        cells = table.replace(cells)
+        n_tasks = math.ceil(cells.count() / CELLS_PER_TASK)
+        cells = cells.repartition(n_tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+        totals, sums = Observation(), (F.sum(name).alias(name) for name in draws)
+        cells = table.replace(_bootstrapped(cells, draws, settings.seed).observe(totals, *sums))
+        n_drawn = totals.get
+
+        def grow(draw: str) -> DecisionTreeRegressionModel:
+            rows = cells.selectExpr(*bins, "residual", f"{draw} AS drawn")
+            if not n_drawn[draw]:
+                # MLlib refuses to fit no rows; this gives the single leaf that adds nothing.
+                rows = derive(rows, residual="0D", drawn="1")
+            return fit_tree(rows, bins, max(n_drawn[draw], 1), settings)
+
+        at_once = spark.sparkContext.defaultParallelism // n_tasks + 1
+        return list(for_each(spark, draws, grow, at_once).values())
+
+
+def _bootstrapped(cells: DataFrame, draws: Sequence[str], seed: int) -> DataFrame:
+    """Add how often each bootstrap draws a cell's rows.
+
+    A row is drawn a Poisson number of times with mean 1, as in MLlib, and the sum over n rows is a
+    Poisson number with mean n. The cells' partitions and order decide which numbers they get.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = None
+        for batch in batches:
+            chance = chance or np.random.default_rng([seed % 2**64, batch["part"][0].as_py()])
+            counts = chance.poisson(batch[WEIGHT].to_numpy()[:, None], (len(batch), len(draws)))
+            yield pa.record_batch([*batch.columns, *counts.T], [*batch.schema.names, *draws])
+
+    cells = derive(cells, part="spark_partition_id()")
+    return cells.mapInArrow(draw, derive(cells, **dict.fromkeys(draws, "bigint(NULL)")).schema)
+
+
+def _as_forest(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel]
+) -> RandomForestRegressionModel:
+    """One MLlib model, which scores a row in one call. Only the JVM offers its constructor."""
+    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    array = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    for number, tree in enumerate(trees):
+        array[number] = tree._java_obj
+    built = regression.RandomForestRegressionModel("forest", array, trees[0].numFeatures)
+    forest = RandomForestRegressionModel(built)
+    forest.set(forest.numTrees, len(trees))
+    return forest

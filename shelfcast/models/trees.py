@@ -7,9 +7,16 @@ from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+)
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.config import BoostedSettings, ForestSettings
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, has_all
@@ -61,6 +68,10 @@ class TreeData:
         """The figures of one split."""
         return self._sizes.get(split, SplitSize())
 
+    def examples(self, *splits: str) -> DataFrame:
+        """The distinct rows of the splits, each with its number of ``copies``."""
+        return self._rows.where(self._rows["split"].isin(*splits))
+
     def bundles(self, *splits: str) -> DataFrame:
         """Every row of the splits, as bundles of ``copies`` equal ones with a ``bundle_id``.
 
@@ -71,7 +82,7 @@ class TreeData:
         n_tasks = task_count(self._rows.sparkSession, n_rows, *ROWS_PER_TASK)
         values = ["split", *self.features, "label"]
         cut = derive(
-            self._rows.where(self._rows["split"].isin(*splits)),
+            self.examples(*splits),
             first_copy=f"explode(sequence(0, {WEIGHT} - 1, {ROWS_PER_BUNDLE}))",
         )
         bundles = cut.selectExpr(
@@ -88,6 +99,29 @@ def model_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.setHandleInvalid("keep").transform(rows)
 
 
+def fit_tree(
+    rows: DataFrame,
+    features: Sequence[str],
+    n_drawn: int,
+    settings: BoostedSettings | ForestSettings,
+) -> DecisionTreeRegressionModel:
+    """Fit a tree to ``residual``. A row counts ``drawn`` times, also towards the leaf minimum."""
+    leaf_share = (settings.min_leaf_rows - 0.5) / n_drawn
+    can_split = leaf_share < 0.5
+    learner = DecisionTreeRegressor(
+        labelCol="residual",
+        weightCol="drawn",
+        maxDepth=settings.max_depth if can_split else 0,
+        minWeightFractionPerNode=leaf_share if can_split else 0.0,
+        maxBins=settings.max_bins,
+        maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
+        seed=settings.seed,
+    )
+    # MLlib scans its input three times, and these rows have no null for an assembler to look for.
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    return learner.fit(rows.where("drawn > 0").withColumn("features", vector))
+
+
 @dataclass(frozen=True)
 class TreeModel(Model):
     """``start`` plus ``rate`` times the sum of some MLlib regressors.

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pytest import approx
 
 from shelfcast import BoostedSettings, ForestSettings
@@ -92,6 +92,27 @@ def test_boosting_samples_single_rows_at_every_size(spark, n_rows):
     assert np.std(leaves) == approx(5 * np.sqrt(0.3 / 0.7 / n_rows), rel=0.5)
 
 
+def test_the_forest_draws_from_all_rows_but_fits_one_per_bin_and_label(spark, monkeypatch):
+    fitted, fit = [], DecisionTreeRegressor.fit
+
+    def counted(learner, rows):
+        fitted.append(rows.selectExpr("count(*)", "sum(drawn)").first())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", counted)
+    rows = spark.range(64_000).selectExpr("'train' AS split", "id AS x", "id % 2 AS label")
+    fit_forest(TreeData(Examples.of(rows, ["x"])), ForestSettings(trees=2, max_depth=2))
+    assert fitted == [(64, approx(64_000, rel=0.02))] * 2
+
+
+def test_the_forest_tells_rare_and_infinite_values_from_a_frequent_one(spark):
+    x = "CASE label WHEN 0 THEN double('-inf') WHEN 4 THEN double('inf') ELSE label END AS x"
+    rows = spark.range(5000).selectExpr("'train' AS split", "IF(id < 250, id % 5, 2) AS label", x)
+    model = fit_forest(TreeData(Examples.of(rows, ["x"])), ForestSettings(trees=2))
+    predictions = rows_of(model.predict(rows.distinct()), "label", "prediction")
+    assert predictions == [(label, approx(label, abs=1e-9)) for label in range(5)]
+
+
 def test_a_boosting_round_applies_only_its_own_tree(spark, monkeypatch):
     applied, transform = [], DecisionTreeRegressionModel.transform
 
