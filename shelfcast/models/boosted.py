@@ -87,17 +87,22 @@ def fit_boosted(data: TreeData, settings: BoostedSettings) -> BoostedModel:
 class _Booster:
     """The trees grown so far, and a stored table of the residuals that they leave in both splits.
 
-    A round applies only its own tree to that table. The same pass measures the errors and draws
-    the rows for the next round: each row on its own, with ``drawn`` counting those of a bundle.
+    A round applies only its own tree to that table. The same pass measures the errors and takes up
+    the next round's draw, with ``drawn`` counting a bundle's rows. So its cost follows the bundles.
     """
 
     def __init__(self, data: TreeData, settings: BoostedSettings, table: WorkingTable) -> None:
         self.trees: list[DecisionTreeRegressionModel | None] = []
         self.rmse: dict[str, list[float]] = {split: [] for split in SPLITS}
         self._data, self._settings, self._table = data, settings, table
-        self._chance = random.Random(settings.seed)
-        mean = double_literal(data.size("train").mean)
-        self._store(derive(data.bundles(*SPLITS), residual=f"label - {mean}").drop("label"))
+        chance, features = random.Random(settings.seed), list(data.features)
+        n_offered = max(int(len(features) * settings.feature_share), 1)
+        seeds, self._offered = [], []
+        for _ in range(settings.max_rounds):
+            seeds.append(chance.getrandbits(31))
+            self._offered.append(chance.sample(features, n_offered))
+        rows, mean = data.drawn(seeds, settings.row_share), double_literal(data.size("train").mean)
+        self._store(derive(rows, residual=f"label - {mean}").drop("label"))
 
     def add_tree(self) -> None:
         """Fit a tree to the drawn rows and a sample of the features; None if no row was drawn."""
@@ -113,20 +118,16 @@ class _Booster:
                 self.rmse[split].append(math.sqrt(self._totals[split] / n_rows))
 
     def _store(self, rows: DataFrame) -> None:
-        lot = f"xxhash64(bundle_id, copy, {self._chance.getrandbits(31)}) & {2**32 - 1}"
-        is_drawn = f"{lot} < {round(self._settings.row_share * 2**32)}"
-        n_drawn = f"size(filter(sequence(1, {WEIGHT}), copy -> {is_drawn}))"
+        rows = derive(rows, drawn=f"coalesce(get(draws, {len(self.trees)}), 0)")
         errors = (f"sum(IF(split = '{s}', {WEIGHT} * pow(residual, 2), 0)) AS {s}" for s in SPLITS)
         totals = Observation()
-        observed = derive(rows, drawn=f"IF(split = 'train', {n_drawn}, 0)").observe(
-            totals, *map(F.expr, ("sum(drawn) AS drawn", *errors))
-        )
+        observed = rows.observe(totals, *map(F.expr, ("sum(drawn) AS drawn", *errors)))
         self._rows = self._table.replace(observed)
         self._totals = totals.get
 
     def _fit_tree(self) -> DecisionTreeRegressionModel:
         features, settings = list(self._data.features), self._settings
-        offered = self._chance.sample(features, max(int(len(features) * settings.feature_share), 1))
+        offered = self._offered[len(self.trees)]
         # A constant offers no split, but keeps the feature's place in the vector of all trees.
         hidden = {name: "0D" for name in features if name not in offered}
         return fit_tree(derive(self._rows, **hidden), features, self._totals["drawn"], settings)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
@@ -23,14 +25,19 @@ from shelfcast.functions.numeric import double_literal, has_all
 from shelfcast.models.base import MODEL_FILE, Model
 from shelfcast.models.examples import WEIGHT, Examples
 from shelfcast.session import for_each, task_count
+from shelfcast.sinks.scratch import materialize
 
 Regressor = DecisionTreeRegressionModel | RandomForestRegressionModel
 
-# Equal rows are held together in bundles of at most this many, so that frequent ones spread out.
-ROWS_PER_BUNDLE = 256
+# Least and most. Equal rows are held together in bundles, cut so that frequent ones spread out.
+# Between these sizes, cutting adds about ``N_CUTS`` bundles however many rows there are.
+ROWS_PER_BUNDLE = (256, 65_536)
+N_CUTS = 20_000
 
-# Least and most. A task ships a histogram of all open nodes per tree level, however few its rows.
-ROWS_PER_TASK = (40_000, 1_000_000)
+# A task ships a histogram of all open nodes per tree level, however few its rows. What it holds in
+# memory depends on its bundles alone.
+MIN_ROWS_PER_TASK = 40_000
+MAX_BUNDLES_PER_TASK = 500_000
 
 HISTOGRAM_MEGABYTES_PER_TASK = 64
 
@@ -44,6 +51,7 @@ class SplitSize:
     variance: float = 0.0
     least: float | None = None
     greatest: float | None = None
+    n_distinct: int = 0
 
 
 class TreeData:
@@ -61,8 +69,11 @@ class TreeData:
             variance=f"sum({WEIGHT} * pow(label, 2)) / sum({WEIGHT}) - pow({mean}, 2)",
             least="double(min(label))",
             greatest="double(max(label))",
+            n_distinct="count(*)",
         )
         self._sizes = {split: SplitSize(*figures) for split, *figures in totals.collect()}
+        self._draws: dict[tuple, DataFrame] = {}
+        self._drawing = threading.Lock()
 
     def size(self, split: str) -> SplitSize:
         """The figures of one split."""
@@ -79,19 +90,45 @@ class TreeData:
         however the input was laid out, and again when an executor is lost.
         """
         n_rows = sum(self.size(split).n_rows for split in splits)
-        n_tasks = task_count(self._rows.sparkSession, n_rows, *ROWS_PER_TASK)
+        size = min(max(n_rows // N_CUTS, ROWS_PER_BUNDLE[0]), ROWS_PER_BUNDLE[1])
+        n_bundles = sum(self.size(split).n_distinct for split in splits) + n_rows // size
+        for_cores = task_count(self._rows.sparkSession, n_rows, MIN_ROWS_PER_TASK, max(n_rows, 1))
+        n_tasks = max(for_cores, math.ceil(n_bundles / MAX_BUNDLES_PER_TASK))
         values = ["split", *self.features, "label"]
         cut = derive(
             self.examples(*splits),
-            first_copy=f"explode(sequence(0, {WEIGHT} - 1, {ROWS_PER_BUNDLE}))",
+            first_copy=f"explode(sequence(0, {WEIGHT} - 1, {size}))",
         )
         bundles = cut.selectExpr(
             *values,
-            f"CAST(least({WEIGHT} - first_copy, {ROWS_PER_BUNDLE}) AS INT) AS {WEIGHT}",
+            f"CAST(least({WEIGHT} - first_copy, {size}) AS INT) AS {WEIGHT}",
             f"xxhash64({', '.join(values)}, first_copy) AS bundle_id",
         )
         return bundles.repartition(n_tasks, "bundle_id").sortWithinPartitions("bundle_id", *values)
 
+    def drawn(self, seeds: Sequence[int], share: float) -> DataFrame:
+        """The train and validation ``bundles`` with ``draws``: the number of rows drawn per seed.
+
+        Each train row is drawn on its own, with a chance of ``share``. All seeds take one pass,
+        which is stored for every model that asks for the same.
+        """
+        key = (*seeds, share)
+        with self._drawing:
+            if key not in self._draws:
+                self._draws[key] = materialize(self._draw(seeds, share), "draws")
+            return self._draws[key]
+
+    def _draw(self, seeds: Sequence[int], share: float) -> DataFrame:
+        bundles = self.bundles("train", "validation")
+        rows = derive(bundles, copy=f"explode(sequence(1, IF(split = 'train', {WEIGHT}, 1)))")
+        lots = (f"xxhash64(bundle_id, copy, {seed}) & {2**32 - 1}" for seed in seeds)
+        # The sign bit says whether a lot is below the bound, without a branch to mispredict.
+        bound = round(share * 2**32)
+        hits = (f"int(sum(shiftrightunsigned(({lot}) - {bound}, 63)))" for lot in lots)
+        draws = f"IF(split = 'train', array({', '.join(hits)}), NULL)"
+        counted = aggregate(rows, bundles.columns, draws=draws)
+        return counted.sortWithinPartitions("bundle_id", *bundles.columns)
+
 
 def model_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``features``: the named columns as one vector, with NaN for null."""

@@ -113,6 +113,25 @@ def test_the_forest_tells_rare_and_infinite_values_from_a_frequent_one(spark):
     assert predictions == [(label, approx(label, abs=1e-9)) for label in range(5)]
 
 
+def test_more_copies_of_the_same_rows_make_a_boosting_round_no_larger(spark):
+    def bundles_and_tasks(copies):
+        columns = ("'train' AS split", "id AS x", "id AS label", f"{copies}L AS copies")
+        bundles = TreeData(Examples(["x"], spark.range(10).selectExpr(*columns))).bundles("train")
+        return bundles.count(), bundles.rdd.getNumPartitions()
+
+    assert bundles_and_tasks(10**7) == bundles_and_tasks(6 * 10**7)
+
+
+def test_models_share_one_pass_that_draws_each_row_on_its_own(spark):
+    data = alike_rows(spark, 1000)
+    drawn = data.drawn([3, 4], 0.25)
+    is_drawn = f"xxhash64(bundle_id, copy, seed) & {2**32 - 1} < {2**30}"
+    n_drawn = f"size(filter(sequence(1, copies), copy -> {is_drawn}))"
+    expected = derive(drawn, draws=f"transform(array(3, 4), seed -> {n_drawn})")
+    assert drawn.collect() == expected.collect()
+    assert data.drawn([3, 4], 0.25) is drawn
+
+
 def test_a_boosting_round_applies_only_its_own_tree(spark, monkeypatch):
     applied, transform = [], DecisionTreeRegressionModel.transform
 
