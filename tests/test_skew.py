@@ -66,6 +66,18 @@ def test_an_id_splits_a_hot_key_that_arrives_in_one_partition(spark, names):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("hot_key_rows", [2, 10**6])
+def test_a_shuffled_lookup_gets_more_tasks_for_more_facts(
+    facts, names, set_conf, monkeypatch, hot_key_rows
+):
+    set_conf(HOT_KEY_SETTING, hot_key_rows)
+    monkeypatch.setattr("shelfcast.operators.lookup.FACTS_PER_TASK", 400)
+    joined = Lookup.stored(names, "key").attach(facts)
+    assert joined.rdd.getNumPartitions() == 20
+    assert_same_table(joined, facts.join(names, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("limit", [-1, 240, 10**6])
 def test_sparse_lookup_equals_a_plain_join_at_any_limit(facts, names, set_conf, how, limit):
