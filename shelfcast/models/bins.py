@@ -1,9 +1,10 @@
 """Features cut into a few bins. A tree cannot tell apart the rows that agree in all their bins."""
 
-from collections.abc import Mapping, Sequence
-from math import inf
+from collections.abc import Callable, Mapping, Sequence
+from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row
 
@@ -49,6 +50,20 @@ def binned(rows: DataFrame, edges: Edges, outputs: Sequence[str]) -> DataFrame:
     return derive(numbered, **{name: f"{name} + 0D" for name in outputs})
 
 
+def binner(edges: Edges) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+    """``binned`` for use inside a task: from columns of doubles to rows of bin numbers."""
+    bounds = [np.array([*(inner or [0.0]), nan]) for inner in edges.values()]
+
+    def to_bins(columns: Sequence[pa.Array]) -> np.ndarray:
+        bins = [
+            bound.searchsorted(column.to_numpy(zero_copy_only=False), "right")
+            for bound, column in zip(bounds, columns, strict=True)
+        ]
+        return np.stack(bins, axis=1, dtype=np.int32)
+
+    return to_bins
+
+
 def _edges(ranges: Sequence[Row], max_bins: int) -> list[float]:
     """Cut between ascending ranges. One that holds more than a bin's share counts as one bin."""
     sizes, bins = np.array([r.n_rows for r in ranges]), np.arange(len(ranges))

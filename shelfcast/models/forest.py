@@ -1,57 +1,96 @@
 """A random forest of squared-error trees.
 
-MLlib's ``RandomForestRegressor`` visits every row for every tree and level, and draws a weighted
-row whole or not at all. Here the rows that agree in their bins and label are counted together.
-Each is still drawn on its own, and MLlib fits each tree to the numbers drawn.
+The rows that agree in their bins and label are counted together, and each is still drawn on its
+own. MLlib cannot fit such a forest at once: ``RandomForestRegressor`` draws a weighted row whole or
+not at all, and a ``DecisionTreeRegressor`` per tree goes over the rows a dozen times for each.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import ForestSettings
+from shelfcast.errors import InputError
+from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, has_all
-from shelfcast.models.bins import Edges, bin_edges, binned
+from shelfcast.models.base import MODEL_FILE
+from shelfcast.models.bins import Edges, bin_edges, binned, binner
 from shelfcast.models.examples import WEIGHT
-from shelfcast.models.trees import TreeData, TreeModel, fit_tree
-from shelfcast.session import for_each
+from shelfcast.models.forest_trees import Forest, Node, grow_forest
+from shelfcast.models.trees import TreeData, TreeModel
 from shelfcast.sinks.scratch import WorkingTable
 
-# The trees grow side by side, so each needs no more tasks than keep this bound.
+# The draws follow the partitions, so their number must not depend on the cluster.
 CELLS_PER_TASK = 250_000
 
+# Small files let a pass use all cores even where few tasks have drawn.
+BLOCKS_PER_FILE = 3
+
+TREES_FILE = "trees.json"
+
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
     """Predicts the mean over its trees, which lies within the train set's ``label_range``.
 
-    Where there are ``edges``, the trees split on the numbers of the bins between them.
+    The trees split on the numbers of the bins between the ``edges``.
     """
 
-    regressor_type = RandomForestRegressionModel
-
+    regressors: Sequence[Forest]
     label_range: Sequence[float | None] = (None, None)
     edges: Edges = field(default_factory=dict)
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        if not self.edges:
-            return super()._predict(rows, output)
-        bins = [f"{output}_{name}_bin" for name in self.features]
-        rows = binned(rows, {name: self.edges[name] for name in self.features}, bins)
-        scored = replace(self, features=bins, edges={}).predict(rows, output).drop(*bins)
-        return derive(scored, **{output: f"IF({has_all(self.features)}, `{output}`, NULL)"})
-
-    def _bounded(self, value: str) -> str:
-        """Only rounding, in taking the mean label off and adding it again, can leave the range."""
-        least, greatest = map(double_literal, self.label_range)
-        return f"least(greatest({value}, {least}), {greatest})"
+        if not self.regressors:
+            return derive(rows, **{output: "double(NULL)"})
+        # Only rounding, in taking the mean label off and adding it again, can leave the range.
+        start, least, greatest = map(double_literal, (self.start, *self.label_range))
+        value = f"least(greatest({start} + `{output}`, {least}), {greatest})"
+        scored = rows.withColumn(output, self._mean_leaf())
+        return derive(scored, **{output: f"IF({has_all(self.features)}, {value}, NULL)"})
+
+    def _mean_leaf(self) -> Column:
+        """The rows of a batch that agree in all their bins go down the trees only once."""
+        (forest,) = self.regressors
+        to_bins = binner({name: self.edges[name] for name in self.features})
+        route, n_trees = forest.router(), forest.n_trees
+        values = np.array([node.value for node in forest.nodes])
+
+        @F.arrow_udf("double")
+        def mean_leaf(*columns: pa.Array) -> pa.Array:
+            bins = to_bins(columns)
+            kind = pa.binary(len(columns) * bins.itemsize)
+            keys = pa.Array.from_buffers(kind, len(bins), [None, pa.py_buffer(bins)])
+            keys = keys.dictionary_encode()
+            places = keys.indices.to_numpy()
+            distinct = np.empty_like(bins[: len(keys.dictionary)])
+            distinct[places] = bins
+            total = sum(values.take(route(distinct, tree)) for tree in range(n_trees))
+            return pa.array(total[places] / n_trees)
+
+        return mean_leaf(*(F.col(name).cast("double") for name in self.features))
+
+    def save(self, folder: Location) -> None:
+        values = {field.name: getattr(self, field.name) for field in fields(self)}
+        (folder / TREES_FILE).write_json([vars(forest) for forest in values.pop("regressors")])
+        (folder / MODEL_FILE).write_json(values)
+
+    @classmethod
+    def load(cls, folder: Location) -> Self:
+        if not (folder / TREES_FILE).exists():
+            raise InputError(f"{folder} lacks {TREES_FILE}; train the forest again")
+        forests = [
+            Forest(saved["n_trees"], [Node(*node) for node in saved["nodes"]])
+            for saved in (folder / TREES_FILE).read_json()
+        ]
+        return cls(regressors=forests, **(folder / MODEL_FILE).read_json())
 
 
 def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
@@ -61,71 +100,41 @@ def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
         return ForestModel.unfitted(data.features)
     examples, bins = data.examples("train"), [f"{name}_bin" for name in data.features]
     edges = bin_edges(examples, data.features, settings.max_bins)
-    rows = derive(binned(examples, edges, bins), residual=f"label - {double_literal(train.mean)}")
-    cells = aggregate(rows, [*bins, "residual"], **{WEIGHT: f"sum({WEIGHT})"})
-    forest = _as_forest(examples.sparkSession, _grow_trees(cells, bins, settings))
+    cells = aggregate(binned(examples, edges, bins), [*bins, "label"], **{WEIGHT: f"sum({WEIGHT})"})
+    draws = [f"drawn{number}" for number in range(settings.trees)]
+    with WorkingTable("bootstraps") as table:
+        cells = table.replace(cells)
+        n_tasks = math.ceil(cells.count() / CELLS_PER_TASK)
+        cells = cells.repartition(n_tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+        blocks = table.replace(_bootstrapped(cells, draws, settings.seed), BLOCKS_PER_FILE)
+        forest = grow_forest(blocks, bins, draws, train.mean, settings)
     return ForestModel(
         features=data.features,
         start=train.mean,
         rate=1.0,
         regressors=[forest],
-        importances=forest.featureImportances.toArray().tolist(),
+        importances=forest.importances(len(bins)),
         label_range=(train.least, train.greatest),
         edges=edges,
     )
 
 
-def _grow_trees(
-    cells: DataFrame, bins: Sequence[str], settings: ForestSettings
-) -> list[DecisionTreeRegressionModel]:
-    """Store the draws of all trees, and fit as many trees at a time as keep the cores busy."""
-    spark, draws = cells.sparkSession, [f"drawn{number}" for number in range(settings.trees)]
-    with WorkingTable("bootstraps") as table:
-        cells = table.replace(cells)
-        n_tasks = math.ceil(cells.count() / CELLS_PER_TASK)
-        cells = cells.repartition(n_tasks, *cells.columns).sortWithinPartitions(*cells.columns)
-        totals, sums = Observation(), (F.sum(name).alias(name) for name in draws)
-        cells = table.replace(_bootstrapped(cells, draws, settings.seed).observe(totals, *sums))
-        n_drawn = totals.get
-
-        def grow(draw: str) -> DecisionTreeRegressionModel:
-            rows = cells.selectExpr(*bins, "residual", f"{draw} AS drawn")
-            if not n_drawn[draw]:
-                # MLlib refuses to fit no rows; this gives the single leaf that adds nothing.
-                rows = derive(rows, residual="0D", drawn="1")
-            return fit_tree(rows, bins, max(n_drawn[draw], 1), settings)
-
-        at_once = spark.sparkContext.defaultParallelism // n_tasks + 1
-        return list(for_each(spark, draws, grow, at_once).values())
-
-
 def _bootstrapped(cells: DataFrame, draws: Sequence[str], seed: int) -> DataFrame:
-    """Add how often each bootstrap draws a cell's rows.
+    """Add how often each bootstrap draws a cell's rows, and pack each batch into one ``block``.
 
     A row is drawn a Poisson number of times with mean 1, as in MLlib, and the sum over n rows is a
     Poisson number with mean n. The cells' partitions and order decide which numbers they get.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = None
+        chance, options = None, pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
             chance = chance or np.random.default_rng([seed % 2**64, batch["part"][0].as_py()])
             counts = chance.poisson(batch[WEIGHT].to_numpy()[:, None], (len(batch), len(draws)))
-            yield pa.record_batch([*batch.columns, *counts.T], [*batch.schema.names, *draws])
-
-    cells = derive(cells, part="spark_partition_id()")
-    return cells.mapInArrow(draw, derive(cells, **dict.fromkeys(draws, "bigint(NULL)")).schema)
-
-
-def _as_forest(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel]
-) -> RandomForestRegressionModel:
-    """One MLlib model, which scores a row in one call. Only the JVM offers its constructor."""
-    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
-    array = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    for number, tree in enumerate(trees):
-        array[number] = tree._java_obj
-    built = regression.RandomForestRegressionModel("forest", array, trees[0].numFeatures)
-    forest = RandomForestRegressionModel(built)
-    forest.set(forest.numTrees, len(trees))
-    return forest
+            drawn = pa.record_batch([*batch.columns, *counts.T], [*batch.schema.names, *draws])
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, drawn.schema, options=options) as stream:
+                stream.write(drawn)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    return derive(cells, part="spark_partition_id()").mapInArrow(draw, "block BINARY")

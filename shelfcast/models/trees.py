@@ -1,4 +1,4 @@
-"""What the forest and the boosted model share: their training data and their MLlib trees."""
+"""The training data of the tree models, and models made of MLlib trees."""
 
 from __future__ import annotations
 
@@ -10,15 +10,11 @@ from typing import ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-)
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import BoostedSettings, ForestSettings
+from shelfcast.config import BoostedSettings
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, has_all
@@ -27,8 +23,6 @@ from shelfcast.models.examples import WEIGHT, Examples
 from shelfcast.session import for_each, task_count
 from shelfcast.sinks.scratch import materialize
 
-Regressor = DecisionTreeRegressionModel | RandomForestRegressionModel
-
 # Least and most. Equal rows are held together in bundles, cut so that frequent ones spread out.
 # Between these sizes, cutting adds about ``N_CUTS`` bundles however many rows there are.
 ROWS_PER_BUNDLE = (256, 65_536)
@@ -140,7 +134,7 @@ def fit_tree(
     rows: DataFrame,
     features: Sequence[str],
     n_drawn: int,
-    settings: BoostedSettings | ForestSettings,
+    settings: BoostedSettings,
 ) -> DecisionTreeRegressionModel:
     """Fit a tree to ``residual``. A row counts ``drawn`` times, also towards the leaf minimum."""
     leaf_share = (settings.min_leaf_rows - 0.5) / n_drawn
@@ -168,11 +162,11 @@ class TreeModel(Model):
     feature's share of the reduction in train error.
     """
 
-    regressor_type: ClassVar[type[Regressor]]
+    regressor_type: ClassVar[type[DecisionTreeRegressionModel]]
 
     start: float | None
     rate: float
-    regressors: Sequence[Regressor]
+    regressors: Sequence[DecisionTreeRegressionModel]
     importances: Sequence[float]
 
     @classmethod
@@ -186,13 +180,10 @@ class TreeModel(Model):
         for regressor, term in zip(self.regressors, terms, strict=True):
             scored = regressor.transform(scored, {regressor.predictionCol: term})
         total = f"{double_literal(self.rate)} * ({' + '.join(terms) or '0D'})"
-        value = self._bounded(f"{double_literal(self.start)} + {total}")
+        value = f"{double_literal(self.start)} + {total}"
         prediction = f"IF({has_all(self.features)}, {value}, NULL)"
         return derive(scored, **{output: prediction}).drop("features", *terms)
 
-    def _bounded(self, value: str) -> str:
-        return value
-
     def save(self, folder: Location) -> None:
         values = {field.name: getattr(self, field.name) for field in fields(self)}
         named = {f"{number:04d}": tree for number, tree in enumerate(values.pop("regressors"))}

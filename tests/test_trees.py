@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pytest import approx
 
 from shelfcast import BoostedSettings, ForestSettings
@@ -13,14 +14,17 @@ from shelfcast.columns import MODEL_ROW
 from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.metrics import Errors
-from shelfcast.models import suite
+from shelfcast.models import forest_trees, suite
+from shelfcast.models.bins import binned, binner
 from shelfcast.models.boosted import early_stopping, fit_boosted
 from shelfcast.models.examples import Examples
 from shelfcast.models.forest import fit_forest
-from shelfcast.models.trees import TreeData
+from shelfcast.models.forest_trees import grow_forest
+from shelfcast.models.trees import TreeData, fit_tree
 from shelfcast.plans.evaluate import models as model_jobs
 from shelfcast.plans.forecast.single_model import boosted_forecast, forest_forecast
 from shelfcast.preparation import Preparation
+from tests.costs import count_jobs
 from tests.planted import SMALL_ENSEMBLES
 from tests.tables import assert_same_table, rows_of, stated
 
@@ -92,19 +96,67 @@ def test_boosting_samples_single_rows_at_every_size(spark, n_rows):
     assert np.std(leaves) == approx(5 * np.sqrt(0.3 / 0.7 / n_rows), rel=0.5)
 
 
-def test_the_forest_draws_from_all_rows_but_fits_one_per_bin_and_label(spark, monkeypatch):
-    fitted, fit = [], DecisionTreeRegressor.fit
+def watch_bootstraps(spark, monkeypatch):
+    """A list that receives the rows that each tree of a forest is fitted to."""
+    bootstraps = []
+
+    def watched(blocks, bins, draws, *arguments):
+        cells = pa.concat_tables(pa.ipc.open_stream(b).read_all() for (b,) in blocks.collect())
+        rows = spark.createDataFrame(cells)
+        bootstraps.extend(derive(rows, drawn=draw).where("drawn > 0") for draw in draws)
+        return grow_forest(blocks, bins, draws, *arguments)
+
+    monkeypatch.setattr("shelfcast.models.forest.grow_forest", watched)
+    return bootstraps
 
-    def counted(learner, rows):
-        fitted.append(rows.selectExpr("count(*)", "sum(drawn)").first())
-        return fit(learner, rows)
 
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", counted)
+def test_the_forest_draws_from_all_rows_but_fits_one_per_bin_and_label(spark, monkeypatch):
+    bootstraps = watch_bootstraps(spark, monkeypatch)
     rows = spark.range(64_000).selectExpr("'train' AS split", "id AS x", "id % 2 AS label")
     fit_forest(TreeData(Examples.of(rows, ["x"])), ForestSettings(trees=2, max_depth=2))
+    fitted = [drawn.selectExpr("count(*)", "sum(drawn)").first() for drawn in bootstraps]
     assert fitted == [(64, approx(64_000, rel=0.02))] * 2
 
 
+def noisy_rows(spark):
+    label = "x * y * 40 + pmod(hash(id), 1000) AS label"
+    return spark.range(2000).selectExpr("'train' AS split", "id % 23 AS x", "id % 7 AS y", label)
+
+
+def test_more_trees_take_no_more_passes(spark):
+    data = TreeData(Examples.of(noisy_rows(spark), ["x", "y"]))
+    few, many = (
+        count_jobs(spark, fit_forest, data, ForestSettings(trees=trees, max_depth=2))
+        for trees in (1, 12)
+    )
+    assert many - few < 11
+
+
+@pytest.mark.parametrize("max_sums", [forest_trees.MAX_SUMS_PER_PASS, 700])
+def test_trees_grown_together_equal_those_of_mllib(spark, monkeypatch, max_sums):
+    monkeypatch.setattr(forest_trees, "MAX_SUMS_PER_PASS", max_sums)
+    bootstraps = watch_bootstraps(spark, monkeypatch)
+    rows, settings = noisy_rows(spark), ForestSettings(trees=2, max_depth=4, min_leaf_rows=90)
+    model = fit_forest(TreeData(Examples.of(rows, ["x", "y"])), settings)
+    trees = []
+    for drawn in bootstraps:
+        drawn = drawn.withColumn("residual", drawn.label - model.start)
+        (n_drawn,) = drawn.selectExpr("sum(drawn)").first()
+        trees.append(fit_tree(drawn, ["x_bin", "y_bin"], n_drawn, settings))
+    for x, y, value in model.predict(rows.select("x", "y").distinct()).collect():
+        leaves = [tree.predict(Vectors.dense(x, y)) for tree in trees]
+        assert value == approx(model.start + np.mean(leaves))
+    shares = [tree.featureImportances.toArray() for tree in trees]
+    assert model.importances == approx(np.mean(shares, axis=0))
+
+
+def test_fitting_and_scoring_put_a_value_in_the_same_bin(spark):
+    values, edges = [-np.inf, -1.0, 0.0, 0.5, 2.0, np.inf, np.nan], {"x": [0.5, 2.0], "y": []}
+    rows = spark.createDataFrame([(value, value) for value in values], "x DOUBLE, y DOUBLE")
+    fitted = binned(rows, edges, ["a", "b"]).select("a", "b").collect()
+    assert binner(edges)([pa.array(values)] * 2).tolist() == list(map(list, fitted))
+
+
 def test_the_forest_tells_rare_and_infinite_values_from_a_frequent_one(spark):
     x = "CASE label WHEN 0 THEN double('-inf') WHEN 4 THEN double('inf') ELSE label END AS x"
     rows = spark.range(5000).selectExpr("'train' AS split", "IF(id < 250, id % 5, 2) AS label", x)
