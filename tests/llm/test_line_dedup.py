@@ -8,6 +8,8 @@ import pytest
 
 from shelfcast.llm import line_dedup, queries
 from shelfcast.llm.line_dedup import LineMatching, drop_repeated_lines
+from shelfcast.operators.lookup import BROADCAST_SETTING
+from shelfcast.sinks.scratch import checkpoint_root, materialize
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_rows, edited, frame, prose, read_pairs
 
@@ -129,3 +131,60 @@ def test_words_are_ranked_by_their_counts_in_all_documents(spark):
     docs = spark.range(2**16 + 1).selectExpr("id AS doc_id", "'word' AS text")
     levels = line_dedup._commonness(line_dedup._occurrences(docs))
     assert set(levels) == {0, 4 * 17}
+
+
+def join_sizes(spark, monkeypatch, lines, matching):
+    """The most rows that search in one join of buckets, and the pairs that all joins give."""
+    n_searching, n_pairs, meetings = [], [], line_dedup._meetings
+
+    def counted(searching, *arguments):
+        pairs = meetings(searching, *arguments)
+        n_searching.append(searching.count())
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_meetings", counted)
+    line_dedup.repeated_lines(frame(spark, list(enumerate(lines))), matching)
+    return max(n_searching), sum(n_pairs)
+
+
+def test_a_passage_that_many_lines_quote_fills_no_bucket(spark):
+    # Made up for the test: lines of common words around a passage of rarer ones.
+    chance, vocabulary, passage = random.Random(0), prose(0, 500).split(), prose("quoted", 30)
+    lines = [f"{' '.join(chance.choices(vocabulary, k=900))} {passage}" for _ in range(40)]
+    lines = line_dedup._occurrences(frame(spark, list(enumerate(lines))))
+    levels = line_dedup._commonness(lines), line_dedup._pair_commonness(lines)
+    members = line_dedup._sketched(lines, *levels, LineMatching()).selectExpr("explode(buckets)")
+    assert members.groupBy("col").count().where("count > 20").isEmpty()
+
+
+def test_unlike_long_lines_that_share_a_bucket_are_rarely_paired(spark, monkeypatch):
+    # Made up for the test: lines of random words, which share a few pairs by chance.
+    chance, vocabulary = random.Random(0), prose(0, 600).split()
+    lines = [" ".join(chance.choices(vocabulary, k=220)) for _ in range(300)]
+    _, n_pairs = join_sizes(spark, monkeypatch, lines, LineMatching())
+    assert n_pairs < len(lines)
+
+
+def test_the_copies_of_a_searching_line_do_not_grow_with_its_bucket(spark, monkeypatch):
+    lines = [f"dear {prose(number, 1)} " * 10 for number in range(2000)]
+    n_searching, _ = join_sizes(spark, monkeypatch, lines, LineMatching(lines_per_slice=4))
+    assert n_searching <= len(lines) * 4 * max(16, spark.sparkContext.defaultParallelism)
+
+
+def test_only_the_result_of_the_search_stays_on_disk(spark):
+    before = set(checkpoint_root(spark).names())
+    repeated = line_dedup.repeated_lines(frame(spark, [(1, "one\ntwo"), (2, "three\none")]))
+    assert len(set(checkpoint_root(spark).names()) - before) == 1
+    assert_rows(repeated.select("id_key", "line_no"), [(2, 1)])
+
+
+@pytest.mark.parametrize("limit", [-1, 2**20])
+def test_the_ranking_tables_are_neither_in_the_plan_nor_in_the_rows(spark, set_conf, capsys, limit):
+    set_conf(BROADCAST_SETTING, limit)
+    occurrences = line_dedup._occurrences(frame(spark, [(1, "one two")]))
+    lines = line_dedup._distinct_lines(materialize(occurrences, "lines"))
+    levels = bytes(line_dedup.RANKING_SLOTS)
+    line_dedup._sketched(lines, levels, levels, LineMatching()).explain()
+    plan = capsys.readouterr().out
+    assert 0 < len(plan) < len(levels) and "_levels" not in plan
