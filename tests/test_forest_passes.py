@@ -7,6 +7,7 @@ import pytest
 from shelfcast import BoostedSettings, ForestSettings
 from shelfcast.models import forest_trees
 from shelfcast.plans.evaluate.models import compare_models
+from shelfcast.plans.forecast.stacking import stacked_forecast
 from tests.planted import SMALL_ENSEMBLES
 
 MANY_TREES = replace(
@@ -33,3 +34,9 @@ def test_comparing_models(spark, planted_dir, passes):
     errors = compare_models(spark, planted_dir, MANY_TREES).collect()
     assert [row.validation_rmse > 0 for row in errors] == [True] * 3
     assert passes == [{0}, {1}]
+
+
+def test_stacking(spark, planted_dir, passes):
+    forecast = stacked_forecast(spark, planted_dir, config=MANY_TREES)
+    assert not forecast.where("prediction IS NOT NULL").isEmpty()
+    assert passes == [{0}, {1}]
