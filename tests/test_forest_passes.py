@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast import BoostedSettings, ForestSettings
 from shelfcast.models import forest_trees
-from shelfcast.plans.evaluate.models import compare_models
+from shelfcast.plans.evaluate.models import compare_models, tree_feature_importance
 from shelfcast.plans.forecast.stacking import stacked_forecast
 from tests.planted import SMALL_ENSEMBLES
 
@@ -40,3 +40,9 @@ def test_stacking(spark, planted_dir, passes):
     forecast = stacked_forecast(spark, planted_dir, config=MANY_TREES)
     assert not forecast.where("prediction IS NOT NULL").isEmpty()
     assert passes == [{0}, {1}]
+
+
+def test_ranking_features(spark, planted_dir, passes):
+    ranking = tree_feature_importance(spark, planted_dir, MANY_TREES).where("model = 'forest'")
+    assert sum(row.importance for row in ranking.collect()) == pytest.approx(1)
+    assert passes == [{0}, {1}]
