@@ -2,13 +2,18 @@
 
 from dataclasses import replace
 
+import pyarrow.csv
 import pytest
 
 from shelfcast import BoostedSettings, ForestSettings
 from shelfcast.models import forest_trees
 from shelfcast.plans.evaluate.models import compare_models, tree_feature_importance
+from shelfcast.plans.forecast.run import run_forecast
 from shelfcast.plans.forecast.stacking import stacked_forecast
+from shelfcast.sources.layouts import LAYOUTS
+from tests.awkward import awkward_tables
 from tests.planted import SMALL_ENSEMBLES
+from tests.tables import arrow_table
 
 MANY_TREES = replace(
     SMALL_ENSEMBLES,
@@ -46,3 +51,13 @@ def test_ranking_features(spark, planted_dir, passes):
     ranking = tree_feature_importance(spark, planted_dir, MANY_TREES).where("model = 'forest'")
     assert sum(row.importance for row in ranking.collect()) == pytest.approx(1)
     assert passes == [{0}, {1}]
+
+
+def test_the_whole_run(spark, tmp_path_factory, passes):
+    folder, tables = tmp_path_factory.mktemp("csv"), awkward_tables()
+    for layout in LAYOUTS:
+        table = arrow_table(layout.table, tables[layout.table]).select(layout.columns)
+        pyarrow.csv.write_csv(table.rename_columns(layout.headers), folder / layout.file_name)
+    forecasts = run_forecast(spark, str(folder), str(tmp_path_factory.mktemp("run")), MANY_TREES)
+    assert not forecasts.where("forest_prediction IS NOT NULL").isEmpty()
+    assert passes == [{0}, {1}]
