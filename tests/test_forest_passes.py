@@ -9,6 +9,7 @@ from shelfcast import BoostedSettings, ForestSettings
 from shelfcast.models import forest_trees
 from shelfcast.plans.evaluate.models import compare_models, tree_feature_importance
 from shelfcast.plans.forecast.run import run_forecast
+from shelfcast.plans.forecast.serving import saved_model_scoring
 from shelfcast.plans.forecast.stacking import stacked_forecast
 from shelfcast.sources.layouts import LAYOUTS
 from tests.awkward import awkward_tables
@@ -61,3 +62,9 @@ def test_the_whole_run(spark, tmp_path_factory, passes):
     forecasts = run_forecast(spark, str(folder), str(tmp_path_factory.mktemp("run")), MANY_TREES)
     assert not forecasts.where("forest_prediction IS NOT NULL").isEmpty()
     assert passes == [{0}, {1}]
+
+
+def test_saving_and_scoring(spark, planted_dir, passes):
+    scored = saved_model_scoring(spark, planted_dir, config=MANY_TREES)
+    assert not scored.where("model = 'forest' AND prediction IS NOT NULL").isEmpty()
+    assert passes == [{0}, {1}]
