@@ -19,16 +19,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostedSettings
-from shelfcast.frames import derive
+from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal
 from shelfcast.models.examples import WEIGHT
-from shelfcast.models.trees import TreeData, TreeModel, fit_tree, model_features
+from shelfcast.models.trees import TreeData, TreeModel, drawn_rows, fit_tree, model_features
 from shelfcast.sinks.scratch import WorkingTable
 
 logger = logging.getLogger(__name__)
 
 SPLITS = ("train", "validation")
 
+# With fewer distinct train rows, merging them for a tree takes longer than fitting it to them all.
+MIN_ROWS_TO_MERGE = 50_000
+
 
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
@@ -97,11 +100,12 @@ class _Booster:
         self._data, self._settings, self._table = data, settings, table
         chance, features = random.Random(settings.seed), list(data.features)
         n_offered = max(int(len(features) * settings.feature_share), 1)
-        seeds, self._offered = [], []
+        self._seeds, self._offered = [], []
         for _ in range(settings.max_rounds):
-            seeds.append(chance.getrandbits(31))
+            self._seeds.append(chance.getrandbits(31))
             self._offered.append(chance.sample(features, n_offered))
-        rows, mean = data.drawn(seeds, settings.row_share), double_literal(data.size("train").mean)
+        rows = data.drawn(self._seeds, settings.row_share)
+        mean = double_literal(data.size("train").mean)
         self._store(derive(rows, residual=f"label - {mean}").drop("label"))
 
     def add_tree(self) -> None:
@@ -118,7 +122,9 @@ class _Booster:
                 self.rmse[split].append(math.sqrt(self._totals[split] / n_rows))
 
     def _store(self, rows: DataFrame) -> None:
-        rows = derive(rows, drawn=f"coalesce(get(draws, {len(self.trees)}), 0)")
+        upcoming, share = len(self.trees), self._settings.row_share
+        is_last = upcoming == len(self._seeds)
+        rows = derive(rows, drawn="0" if is_last else drawn_rows(self._seeds, upcoming, share))
         errors = (f"sum(IF(split = '{s}', {WEIGHT} * pow(residual, 2), 0)) AS {s}" for s in SPLITS)
         totals = Observation()
         observed = rows.observe(totals, *map(F.expr, ("sum(drawn) AS drawn", *errors)))
@@ -127,10 +133,30 @@ class _Booster:
 
     def _fit_tree(self) -> DecisionTreeRegressionModel:
         features, settings = list(self._data.features), self._settings
-        offered = self._offered[len(self.trees)]
+        offered = [name for name in features if name in self._offered[len(self.trees)]]
         # A constant offers no split, but keeps the feature's place in the vector of all trees.
         hidden = {name: "0D" for name in features if name not in offered}
-        return fit_tree(derive(self._rows, **hidden), features, self._totals["drawn"], settings)
+        with WorkingTable("merged-residuals") as table:
+            rows = self._rows
+            if self._data.size("train").n_distinct >= MIN_ROWS_TO_MERGE:
+                rows = _merged(rows, offered, table)
+            return fit_tree(derive(rows, **hidden), features, self._totals["drawn"], settings)
+
+
+def _merged(rows: DataFrame, offered: Sequence[str], table: WorkingTable) -> DataFrame:
+    """The drawn rows that agree in the ``offered`` features as one, with their mean residual.
+
+    No cut can part them, so the gain of every cut and the value of every leaf stay as they are.
+    """
+    # With the same names and order in every round, Spark compiles these steps only once.
+    keys = {f"key{place}": f"double({name})" for place, name in enumerate(offered)}
+    merged = aggregate(
+        derive(rows.where("drawn > 0"), **keys),
+        keys,
+        drawn="sum(double(drawn))",
+        residual="sum(drawn * residual) / sum(double(drawn))",
+    )
+    return table.replace(merged.sortWithinPartitions(*keys)).toDF(*offered, "drawn", "residual")
 
 
 def _importances(

@@ -28,6 +28,9 @@ from shelfcast.sinks.scratch import materialize
 ROWS_PER_BUNDLE = (256, 65_536)
 N_CUTS = 20_000
 
+# Up to this size, drawing a bundle's rows when they are needed is quicker than storing the draws.
+SMALL_BUNDLE_ROWS = 12
+
 # A task ships a histogram of all open nodes per tree level, however few its rows. What it holds in
 # memory depends on its bundles alone.
 MIN_ROWS_PER_TASK = 40_000
@@ -104,7 +107,8 @@ class TreeData:
         """The train and validation ``bundles`` with ``draws``: the number of rows drawn per seed.
 
         Each train row is drawn on its own, with a chance of ``share``. All seeds take one pass,
-        which is stored for every model that asks for the same.
+        which is stored for every model that asks for the same. Small bundles, which are most, get
+        no ``draws``; ``drawn_rows`` reads both kinds.
         """
         key = (*seeds, share)
         with self._drawing:
@@ -114,20 +118,32 @@ class TreeData:
 
     def _draw(self, seeds: Sequence[int], share: float) -> DataFrame:
         bundles = self.bundles("train", "validation")
-        rows = derive(bundles, copy=f"explode(sequence(1, IF(split = 'train', {WEIGHT}, 1)))")
-        lots = (f"xxhash64(bundle_id, copy, {seed}) & {2**32 - 1}" for seed in seeds)
-        # The sign bit says whether a lot is below the bound, without a branch to mispredict.
-        bound = round(share * 2**32)
-        hits = (f"int(sum(shiftrightunsigned(({lot}) - {bound}, 63)))" for lot in lots)
-        draws = f"IF(split = 'train', array({', '.join(hits)}), NULL)"
+        is_large = f"split = 'train' AND {WEIGHT} > {SMALL_BUNDLE_ROWS}"
+        rows = derive(bundles, copy=f"explode(sequence(1, IF({is_large}, {WEIGHT}, 1)))")
+        # Doubles count exactly here, and are added without a check for overflow.
+        hits = (f"int(sum(double({_hit('copy', str(seed), share)})))" for seed in seeds)
+        draws = f"IF({is_large}, array({', '.join(hits)}), NULL)"
         counted = aggregate(rows, bundles.columns, draws=draws)
         return counted.sortWithinPartitions("bundle_id", *bundles.columns)
 
 
+def drawn_rows(seeds: Sequence[int], number: int, share: float) -> str:
+    """SQL for how many rows of a bundle of ``TreeData.drawn`` the seed at ``number`` draws."""
+    # Unlike a number, an array is no part of the compiled code, which all seeds can then share.
+    place, seed = (f"array({n}, {n})[{WEIGHT} & 1]" for n in (number, seeds[number]))
+    copies = range(1, SMALL_BUNDLE_ROWS + 1)
+    hits = (f"IF({WEIGHT} < {copy}, 0D, {_hit(str(copy), seed, share)})" for copy in copies)
+    return f"IF(split = 'train', coalesce(get(draws, {place}), int({' + '.join(hits)})), 0)"
+
+
+def _hit(copy: str, seed: str, share: float) -> str:
+    return f"int(xxhash64(bundle_id, {copy}, {seed}) & {2**32 - 1} < {round(share * 2**32)})"
+
+
 def model_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``features``: the named columns as one vector, with NaN for null."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.setHandleInvalid("keep").transform(rows)
+    values = (F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in features)
+    return rows.withColumn("features", array_to_vector(F.array(*values)))
 
 
 def fit_tree(
