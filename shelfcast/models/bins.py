@@ -14,6 +14,7 @@ from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
 Edges = Mapping[str, Sequence[float]]
+Binner = Callable[[Sequence[pa.Array]], np.ndarray]
 
 # A feature's distinct values are first put into ranges, this many per bin, to be counted there.
 RANGES_PER_BIN = 8
@@ -50,13 +51,17 @@ def binned(rows: DataFrame, edges: Edges, outputs: Sequence[str]) -> DataFrame:
     return derive(numbered, **{name: f"{name} + 0D" for name in outputs})
 
 
-def binner(edges: Edges) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+def binner(edges: Edges) -> Binner:
     """``binned`` for use inside a task: from columns of doubles to rows of bin numbers."""
-    bounds = [np.array([*(inner or [0.0]), nan]) for inner in edges.values()]
+    return bins_between([np.array([*(inner or [0.0]), nan]) for inner in edges.values()], "right")
+
+
+def bins_between(bounds: Sequence[np.ndarray], side: str) -> Binner:
+    """Bins by each column's ascending bounds. A value on a bound goes to its ``side``."""
 
     def to_bins(columns: Sequence[pa.Array]) -> np.ndarray:
         bins = [
-            bound.searchsorted(column.to_numpy(zero_copy_only=False), "right")
+            bound.searchsorted(column.to_numpy(zero_copy_only=False), side)
             for bound, column in zip(bounds, columns, strict=True)
         ]
         return np.stack(bins, axis=1, dtype=np.int32)

@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.config import ForestSettings
 from shelfcast.frames import aggregate, derive
+from shelfcast.models.bins import Binner
 
 # A task keeps two sums per node, feature and bin. A level with more of these takes further passes.
 MAX_SUMS_PER_PASS = 8_000_000
@@ -62,6 +64,25 @@ class Forest:
 
         return route
 
+    def leaf_total(self, features: Sequence[str], to_bins: Binner) -> Column:
+        """The sum of a row's leaves. Rows of a batch that agree in all bins go down only once."""
+        route, n_trees = self.router(), self.n_trees
+        values = np.array([node.value for node in self.nodes])
+
+        @F.arrow_udf("double")
+        def leaf_total(*columns: pa.Array) -> pa.Array:
+            bins = to_bins(columns)
+            kind = pa.binary(len(columns) * bins.itemsize)
+            keys = pa.Array.from_buffers(kind, len(bins), [None, pa.py_buffer(bins)])
+            keys = keys.dictionary_encode()
+            places = keys.indices.to_numpy()
+            distinct = np.empty_like(bins[: len(keys.dictionary)])
+            distinct[places] = bins
+            total = sum(values.take(route(distinct, tree)) for tree in range(n_trees))
+            return pa.array(total[places])
+
+        return leaf_total(*(F.col(name).cast("double") for name in features))
+
     def importances(self, n_features: int) -> list[float]:
         """Each feature's share of a tree's gain, averaged over the trees that have a cut."""
         gains = np.zeros((self.n_trees, n_features))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -19,7 +20,9 @@ from shelfcast.folders import Location
 from shelfcast.frames import aggregate, derive
 from shelfcast.functions.numeric import double_literal, has_all
 from shelfcast.models.base import MODEL_FILE, Model
+from shelfcast.models.bins import Binner, bins_between
 from shelfcast.models.examples import WEIGHT, Examples
+from shelfcast.models.forest_trees import Forest, Node
 from shelfcast.session import for_each, task_count
 from shelfcast.sinks.scratch import materialize
 
@@ -38,6 +41,8 @@ MAX_BUNDLES_PER_TASK = 500_000
 
 HISTOGRAM_MEGABYTES_PER_TASK = 64
 
+NODE_TEXT = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 
 @dataclass(frozen=True)
 class SplitSize:
@@ -164,9 +169,36 @@ def fit_tree(
         maxMemoryInMB=HISTOGRAM_MEGABYTES_PER_TASK,
         seed=settings.seed,
     )
-    # MLlib scans its input three times, and these rows have no null for an assembler to look for.
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    return learner.fit(rows.where("drawn > 0").withColumn("features", vector))
+    return learner.fit(model_features(rows.where("drawn > 0"), features))
+
+
+def _as_forest(
+    trees: Sequence[DecisionTreeRegressionModel], n_features: int
+) -> tuple[Forest, Binner]:
+    """The trees as one table of nodes, and the bins that their thresholds cut the features into.
+
+    PySpark shows the nodes of a tree only as text, depth first, with all digits of each number.
+    """
+    nodes = [Node(number) for number in range(len(trees))]
+    thresholds: list[dict[int, float]] = [{} for _ in range(n_features)]
+    for number, tree in enumerate(trees):
+        waiting = [number]
+        for feature, threshold, value in NODE_TEXT.findall(tree.toDebugString):
+            node, left = nodes[at := waiting.pop()], len(nodes)
+            if value:
+                nodes[at] = node._replace(value=float(value))
+            else:
+                nodes[at] = node._replace(feature=int(feature), left=left)
+                thresholds[int(feature)][at] = float(threshold)
+                nodes += [Node(number, node.depth + 1)] * 2
+                waiting += [left + 1, left]
+        if waiting:
+            raise ValueError(f"cannot read the nodes of {tree}")
+    bounds = [np.unique(list(own.values())) for own in thresholds]
+    for own, bound in zip(thresholds, bounds, strict=True):
+        for at, threshold in own.items():
+            nodes[at] = nodes[at]._replace(cut=int(bound.searchsorted(threshold)))
+    return Forest(len(trees), nodes), bins_between(bounds, "left")
 
 
 @dataclass(frozen=True)
@@ -191,14 +223,13 @@ class TreeModel(Model):
         return cls(features, None, 1.0, (), [0.0] * len(features))
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = model_features(rows, self.features)
-        terms = [f"{output}_term{number}" for number in range(len(self.regressors))]
-        for regressor, term in zip(self.regressors, terms, strict=True):
-            scored = regressor.transform(scored, {regressor.predictionCol: term})
-        total = f"{double_literal(self.rate)} * ({' + '.join(terms) or '0D'})"
-        value = f"{double_literal(self.start)} + {total}"
+        total = F.lit(0.0)
+        if self.regressors:
+            forest, to_bins = _as_forest(self.regressors, len(self.features))
+            total = forest.leaf_total(self.features, to_bins)
+        value = f"{double_literal(self.start)} + {double_literal(self.rate)} * `{output}`"
         prediction = f"IF({has_all(self.features)}, {value}, NULL)"
-        return derive(scored, **{output: prediction}).drop("features", *terms)
+        return derive(rows.withColumn(output, total), **{output: prediction})
 
     def save(self, folder: Location) -> None:
         values = {field.name: getattr(self, field.name) for field in fields(self)}
