@@ -131,6 +131,7 @@ def _bootstrapped(cells: DataFrame, draws: Sequence[str], seed: int) -> DataFram
         for batch in batches:
             chance = chance or np.random.default_rng([seed % 2**64, batch["part"][0].as_py()])
             counts = chance.poisson(batch[WEIGHT].to_numpy()[:, None], (len(batch), len(draws)))
+            counts = counts.astype(np.min_scalar_type(-1 - counts.max(initial=2**15 - 1)))
             drawn = pa.record_batch([*batch.columns, *counts.T], [*batch.schema.names, *draws])
             block = pa.BufferOutputStream()
             with pa.ipc.new_stream(block, drawn.schema, options=options) as stream:

@@ -57,8 +57,9 @@ class Forest:
         depth = max(node.depth for node in self.nodes)
 
         def route(bins: np.ndarray, tree: int) -> np.ndarray:
-            at, starts = np.full(len(bins), tree), np.arange(len(bins)) * bins.shape[1]
-            for _ in range(depth):
+            at = lefts[tree] + (bins[:, features[tree]] > cuts[tree])
+            starts = np.arange(0, bins.size, bins.shape[1])
+            for _ in range(depth - 1):
                 at = lefts.take(at) + (bins.take(starts + features.take(at)) > cuts.take(at))
             return at
 
@@ -152,20 +153,23 @@ def _partial_sums(
         places[own] = np.arange(len(own)) * n_bins
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {tree: np.zeros((2, len(bins), len(own) * n_bins)) for tree, own in by_tree.items()}
+        # One complex number holds both sums, so a row is added to a bin in a single step.
+        sums = {t: np.zeros((len(bins), len(own) * n_bins), complex) for t, own in by_tree.items()}
         streams = (pa.ipc.open_stream(one.as_buffer()) for some in batches for one in some["block"])
         for batch in chain.from_iterable(streams):
-            columns = np.array([batch[name].to_numpy() for name in bins], np.intp)
-            matrix, labels = np.ascontiguousarray(columns.T, np.int32), batch["label"].to_numpy()
-            for tree, (counts, totals) in sums.items():
-                place = places.take(route(matrix, tree))
-                drawn = (batch[draws[tree]].to_numpy() * (place >= 0)).astype(float)
-                place, drawn_labels = np.maximum(place, 0), drawn * labels
-                for column, count, total in zip(columns, counts, totals, strict=True):
-                    slots = place + column
-                    count += np.bincount(slots, drawn, len(count))
-                    total += np.bincount(slots, drawn_labels, len(total))
-        for tree, (counts, totals) in sums.items():
+            matrix = np.stack([batch[name].to_numpy() for name in bins], axis=1).astype(np.int32)
+            once = 1 + 1j * batch["label"].to_numpy()
+            for tree, by_feature in sums.items():
+                drawn = batch[draws[tree]].to_numpy()
+                rows = np.flatnonzero(drawn > 0)
+                cells = matrix.take(rows, axis=0)
+                place = places.take(route(cells, tree))
+                amounts = once.take(rows) * (drawn.take(rows) * (place >= 0))
+                place = np.maximum(place, 0)
+                for column, by_bin in zip(cells.T, by_feature, strict=True):
+                    np.add.at(by_bin, place + column, amounts)
+        for tree, by_feature in sums.items():
+            counts, totals = by_feature.real, by_feature.imag
             features, slots = filled = counts.nonzero()
             keys = (np.take(by_tree[tree], slots // n_bins), features, slots % n_bins)
             yield pa.record_batch([*keys, counts[filled], totals[filled]], names)
