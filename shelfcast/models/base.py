@@ -5,12 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
 
+if TYPE_CHECKING:
+    from shelfcast.models.examples import Examples
+
 MODEL_FILE = "model.json"
 
 
@@ -29,6 +33,10 @@ class Model(ABC):
             raise InputError(f"the rows to score lack the feature(s) {', '.join(missing)}")
         return self._predict(rows, output)
 
+    def predict_examples(self, examples: Examples) -> DataFrame:
+        """Split, label, ``copies`` and prediction. A model may merge rows that look alike to it."""
+        return self.predict(examples.rows)
+
     @abstractmethod
     def _predict(self, rows: DataFrame, output: str) -> DataFrame: ...
 

@@ -1,6 +1,6 @@
 """Features cut into a few bins. A tree cannot tell apart the rows that agree in all their bins."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from math import inf, nan
 
 import numpy as np
@@ -9,7 +9,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row
 
 from shelfcast.frames import aggregate, derive
-from shelfcast.models.examples import WEIGHT
+from shelfcast.functions.numeric import double_literal, has_all
+from shelfcast.models.examples import WEIGHT, Examples
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sinks.scratch import materialize
 
@@ -51,6 +52,31 @@ def binned(rows: DataFrame, edges: Edges, outputs: Sequence[str]) -> DataFrame:
     return derive(numbered, **{name: f"{name} + 0D" for name in outputs})
 
 
+def bin_columns(features: Iterable[str]) -> list[str]:
+    """The columns of ``binned_examples`` that hold the numbers of the bins."""
+    return [f"{name}_bin" for name in features]
+
+
+def binned_examples(examples: Examples, edges: Edges) -> DataFrame:
+    """The complete examples counted by split, bins and label, stored once for the same edges."""
+    key = tuple((name, *inner) for name, inner in edges.items())
+    if key not in examples.cells:
+        bins = bin_columns(edges)
+        rows = binned(examples.rows.where(has_all(edges)), edges, bins)
+        cells = aggregate(rows, ["split", *bins, "label"], **{WEIGHT: f"sum({WEIGHT})"})
+        examples.cells[key] = materialize(cells, "cells")
+    return examples.cells[key]
+
+
+def least_values(cells: DataFrame, edges: Edges) -> DataFrame:
+    """Give ``binned_examples`` their features back, each as the least value of its bin."""
+    values = {}
+    for (name, inner), number in zip(edges.items(), bin_columns(edges), strict=True):
+        least = ", ".join(map(double_literal, [-inf, *(inner or [0.0]), nan]))
+        values[name] = f"array({least})[int({number})]"
+    return derive(cells, **values)
+
+
 def binner(edges: Edges) -> Binner:
     """``binned`` for use inside a task: from columns of doubles to rows of bin numbers."""
     return bins_between([np.array([*(inner or [0.0]), nan]) for inner in edges.values()], "right")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +21,13 @@ class Examples:
     """One stored row per distinct split, feature values and label, with its number of ``copies``.
 
     Most panel rows are empty cells that look alike. After one pass over them, fitting and measuring
-    work on a fraction of the rows, and still count every one.
+    work on a fraction of the rows, and still count every one. ``cells`` keeps the yet coarser
+    counts that a model on binned features is both fitted to and measured on.
     """
 
     features: Sequence[str]
     rows: DataFrame
+    cells: dict[tuple, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def of(cls, labelled: DataFrame, features: Sequence[str]) -> Examples:
@@ -41,7 +43,7 @@ class Examples:
         """One row with the model's train RMSE and its validation RMSE, R2 and MAE."""
         train, validation = map(WEIGHTED_ERRORS.in_split, ("train", "validation"))
         return aggregate(
-            model.predict(self.rows),
+            model.predict_examples(self),
             [],
             model=f"'{name}'",
             n_train=train.n_rows,

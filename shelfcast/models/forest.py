@@ -12,17 +12,23 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.config import ForestSettings
 from shelfcast.errors import InputError
 from shelfcast.folders import Location
-from shelfcast.frames import aggregate, derive
+from shelfcast.frames import derive
 from shelfcast.functions.numeric import double_literal, has_all
 from shelfcast.models.base import MODEL_FILE
-from shelfcast.models.bins import Edges, bin_edges, binned, binner
-from shelfcast.models.examples import WEIGHT
+from shelfcast.models.bins import (
+    Edges,
+    bin_columns,
+    bin_edges,
+    binned_examples,
+    binner,
+    least_values,
+)
+from shelfcast.models.examples import WEIGHT, Examples
 from shelfcast.models.forest_trees import Forest, Node, grow_forest
 from shelfcast.models.trees import TreeData, TreeModel
 from shelfcast.sinks.scratch import WorkingTable
@@ -53,29 +59,20 @@ class ForestModel(TreeModel):
         # Only rounding, in taking the mean label off and adding it again, can leave the range.
         start, least, greatest = map(double_literal, (self.start, *self.label_range))
         value = f"least(greatest({start} + `{output}`, {least}), {greatest})"
-        scored = rows.withColumn(output, self._mean_leaf())
+        (forest,) = self.regressors
+        total = forest.leaf_total(self.features, binner(self._ordered_edges))
+        scored = rows.withColumn(output, total / forest.n_trees)
         return derive(scored, **{output: f"IF({has_all(self.features)}, {value}, NULL)"})
 
-    def _mean_leaf(self) -> Column:
-        """The rows of a batch that agree in all their bins go down the trees only once."""
-        (forest,) = self.regressors
-        to_bins = binner({name: self.edges[name] for name in self.features})
-        route, n_trees = forest.router(), forest.n_trees
-        values = np.array([node.value for node in forest.nodes])
-
-        @F.arrow_udf("double")
-        def mean_leaf(*columns: pa.Array) -> pa.Array:
-            bins = to_bins(columns)
-            kind = pa.binary(len(columns) * bins.itemsize)
-            keys = pa.Array.from_buffers(kind, len(bins), [None, pa.py_buffer(bins)])
-            keys = keys.dictionary_encode()
-            places = keys.indices.to_numpy()
-            distinct = np.empty_like(bins[: len(keys.dictionary)])
-            distinct[places] = bins
-            total = sum(values.take(route(distinct, tree)) for tree in range(n_trees))
-            return pa.array(total[places] / n_trees)
-
-        return mean_leaf(*(F.col(name).cast("double") for name in self.features))
+    def predict_examples(self, examples: Examples) -> DataFrame:
+        if not self.regressors:
+            return super().predict_examples(examples)
+        edges = self._ordered_edges
+        return self.predict(least_values(binned_examples(examples, edges), edges))
+
+    @property
+    def _ordered_edges(self) -> Edges:
+        return {name: self.edges[name] for name in self.features}
 
     def save(self, folder: Location) -> None:
         values = {field.name: getattr(self, field.name) for field in fields(self)}
@@ -98,12 +95,11 @@ def fit_forest(data: TreeData, settings: ForestSettings) -> ForestModel:
     train = data.size("train")
     if not train.n_rows:
         return ForestModel.unfitted(data.features)
-    examples, bins = data.examples("train"), [f"{name}_bin" for name in data.features]
-    edges = bin_edges(examples, data.features, settings.max_bins)
-    cells = aggregate(binned(examples, edges, bins), [*bins, "label"], **{WEIGHT: f"sum({WEIGHT})"})
+    bins = bin_columns(data.features)
+    edges = bin_edges(data.examples("train"), data.features, settings.max_bins)
+    cells = binned_examples(data.source, edges).where("split = 'train'").drop("split")
     draws = [f"drawn{number}" for number in range(settings.trees)]
     with WorkingTable("bootstraps") as table:
-        cells = table.replace(cells)
         n_tasks = math.ceil(cells.count() / CELLS_PER_TASK)
         cells = cells.repartition(n_tasks, *cells.columns).sortWithinPartitions(*cells.columns)
         blocks = table.replace(_bootstrapped(cells, draws, settings.seed), BLOCKS_PER_FILE)

@@ -60,6 +60,7 @@ class TreeData:
     """The examples that have all their features."""
 
     def __init__(self, examples: Examples) -> None:
+        self.source = examples
         self.features = examples.features
         self._rows = examples.rows.where(has_all(self.features))
         mean = f"sum({WEIGHT} * double(label)) / sum({WEIGHT})"
