@@ -188,3 +188,28 @@ def test_the_ranking_tables_are_neither_in_the_plan_nor_in_the_rows(spark, set_c
     line_dedup._sketched(lines, levels, levels, LineMatching()).explain()
     plan = capsys.readouterr().out
     assert 0 < len(plan) < len(levels) and "_levels" not in plan
+
+
+def checked_pairs(spark, monkeypatch, lines):
+    """How many pairs are joined to their words, and the numbers of the lines that are removed."""
+    n_checked, verified = [], line_dedup._verified
+
+    def counted(pairs, *arguments):
+        n_checked.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    docs = frame(spark, list(enumerate(lines)))
+    repeated = line_dedup.repeated_lines(docs, LineMatching(lines_per_slice=16))
+    return sum(n_checked), {row.id_key for row in repeated.collect()}
+
+
+def test_near_copies_and_quotations_leave_a_few_pairs_per_line(spark, monkeypatch):
+    # Made up for the test: near copies of a line, and lines with a few words around one passage.
+    copies = [edited(prose(0, 90), number, 2) for number in range(150)]
+    own = ["".join(letters) for letters in product("qxzjk", repeat=5)]
+    passage = prose("quoted", 30)
+    quoting = [" ".join([*own[n : n + 4], passage, *own[n + 4 : n + 8]]) for n in range(0, 1200, 8)]
+    n_checked, removed = checked_pairs(spark, monkeypatch, copies + quoting)
+    assert removed == set(range(1, 150))
+    assert n_checked <= 3 * len(copies + quoting)
