@@ -213,3 +213,19 @@ def test_near_copies_and_quotations_leave_a_few_pairs_per_line(spark, monkeypatc
     n_checked, removed = checked_pairs(spark, monkeypatch, copies + quoting)
     assert removed == set(range(1, 150))
     assert n_checked <= 3 * len(copies + quoting)
+
+
+def test_only_the_words_of_lines_that_met_are_on_disk_while_buckets_are_joined(spark, monkeypatch):
+    root, n_stored, meetings = checkpoint_root(spark), [], line_dedup._meetings
+    before = set(root.names())
+
+    def counted(*arguments):
+        tables = (spark.read.parquet((root / name).path) for name in set(root.names()) - before)
+        n_stored.append(sum(table.count() for table in tables if "words" in table.columns))
+        return meetings(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_meetings", counted)
+    lines = [*(prose(number, 30) for number in range(50)), edited(prose(0, 30), 0, 1), prose(1, 30)]
+    repeated = line_dedup.repeated_lines(frame(spark, list(enumerate(lines))))
+    assert_rows(repeated.select("id_key", "line_no"), [(50, 0), (51, 0)])
+    assert n_stored == [0, 2]
