@@ -3,9 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from shelfcast.llm import line_dedup
 from shelfcast.llm.corpus import read_table
 from shelfcast.sinks.scratch import materialize
-from tests.llm.corpora import prose, write_corpus
+from tests.llm.corpora import edited, frame, prose, write_corpus
 from tests.tables import rows_of
 
 
@@ -42,3 +43,25 @@ def test_odd_and_empty_corpora_pass_through(spark, request, folder, survivors):
     firsts = [row.doc_id for row in packed.where("start = 0").collect()]
     assert all(firsts.count(doc_id) == 1 for doc_id in survivors)
     assert not {3, 7, 16, 17, 18} & set(firsts)
+
+
+@pytest.mark.parametrize("is_joined", [False, True])
+def test_a_join_sets_crowded_buckets_aside_only_if_they_are_many(
+    spark, monkeypatch, capsys, is_joined
+):
+    if is_joined:
+        monkeypatch.setattr(line_dedup, "MAX_HOT_KEYS", 0)
+    fullest, plans, meetings = [], [], line_dedup._meetings
+
+    def watched(members, *arguments):
+        members.explain()
+        plans.append(capsys.readouterr().out)
+        fullest.append(members.groupBy("bucket").count().selectExpr("max(count)").first()[0])
+        return meetings(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_meetings", watched)
+    lines = [prose(1, 30), *(edited(prose(0, 30), number, 1) for number in range(1500))]
+    kept = corpus_pipeline.line_dedup(spark, frame(spark, list(enumerate(lines))), "")
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
+    assert fullest[0] <= line_dedup.LineMatching().lines_per_slice
+    assert ("LeftAnti" in plans[0]) == is_joined
